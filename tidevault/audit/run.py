@@ -3,7 +3,7 @@
 import logging
 import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tidevault.audit import records
 from tidevault.operators.frames import conform, local_frame
-from tidevault.plans.specs import Rule, Severity
-from tidevault.quality.rules import evaluate, rules_frame
+from tidevault.plans.specs import Severity
+from tidevault.quality.rules import TableRule, evaluate, rules_frame
 from tidevault.sources.lakehouse import Lakehouse, Layer
 
 log = logging.getLogger(__name__)
@@ -165,10 +165,10 @@ class JobRun:
         """The records that this run has written."""
         return self.audit.read(records.RUNS).where(F.col("run_id") == self.run_id)
 
-    def check(self, layer: Layer, rules: Iterable[tuple[str | None, str, Rule]]) -> DataFrame:
-        """Evaluate and record rules, each given with its topic and its table in the layer."""
-        spark, rules = self.lakehouse.spark, list(rules)
-        names = {name for _, table, rule in rules for name in (table, rule.ref_table) if name}
+    def check(self, layer: Layer, rules: Sequence[TableRule]) -> DataFrame:
+        """Evaluate rules on the stored tables of a layer; record and return the results."""
+        spark = self.lakehouse.spark
+        names = {name for table, rule, _ in rules for name in (table, rule.ref_table) if name}
         stored = {name: self.lakehouse.table(layer, name) for name in sorted(names)}
         tables = {name: table.read() for name, table in stored.items() if table.exists()}
         # One row per declared rule.

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 from tidevault.functions.text import null_if_empty
 
 _DATE = r"\d{4}-\d{2}-\d{2}"
+_DATE_LENGTH = len("yyyy-MM-dd")
 _DATE_TIME = _DATE + r"T\d{2}:\d{2}:\d{2}"
 _FRACTION = r"(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
@@ -35,9 +36,8 @@ def from_text(text: Column, data_type: DataType) -> Column:
         case StringType():
             return text
         case TimestampType():
-            local = _DATE_TIME + _FRACTION
-            zoned = F.when(_has_form(text, local), F.concat(text, F.lit("Z")))
-            return zoned.when(_has_form(text, local + _ZONE), text).try_cast(data_type)
+            is_time = _has_form(text, f"{_DATE_TIME}{_FRACTION}{_ZONE}?")
+            return F.when(is_time, _with_zone(text)).try_cast(data_type)
         case DateType():
             form = _DATE
         case IntegralType():
@@ -84,5 +84,11 @@ def csv_value(field: Column) -> Column:
     return null_if_empty(F.when(field.startswith('"'), inner).otherwise(field))
 
 
+def _with_zone(time: Column) -> Column:
+    """The time with ``Z`` added unless it has a zone, or it would be read in the session's."""
+    has_zone = time.endswith("Z") | time.contains("+") | (F.locate("-", time, _DATE_LENGTH) > 0)
+    return F.when(has_zone, time).otherwise(F.concat(time, F.lit("Z")))
+
+
 def _has_form(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 from tidevault.functions.parsing import from_text, from_variant
+from tidevault.functions.text import null_if_empty
 from tidevault.operators.frames import schema_of, with_column_once
 from tidevault.sources.broker import MESSAGE_ID, MESSAGE_SCHEMA
 
@@ -37,22 +38,24 @@ def parse_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     * ``well_formed``: whether it is exactly one JSON object in valid UTF-8.
     * ``payload``: a struct of the schema's fields. Missing and mistyped fields are null, and all
       are unless the value is well-formed. Names are case-sensitive; the last of a name counts.
-    * ``mistyped``: the names of the fields whose value has the wrong form, in alphabetical order.
+    * ``mistyped``: the fields whose value has the wrong form, in alphabetical order with commas
+      between them; null if there are none.
     """
     fields = [_JsonField(field) for field in schema]
     objects = _with_json_object(messages, StructType([field.untyped for field in fields]))
-    payload = F.struct([field.value(F.col("_object")).alias(field.name) for field in fields])
+    raw, payload = F.col("_object"), F.col("payload")
+    typed = F.struct([field.value(raw).alias(field.name) for field in fields])
     mistyped = [
-        F.when(field.is_given(F.col("_object")) & F.col("payload")[field.name].isNull(), field.name)
+        F.when(field.is_given(raw) & payload[field.name].isNull(), field.name)
         for field in sorted(fields, key=lambda field: field.name)
         if not isinstance(field.declared.dataType, StringType)
     ]
-    return objects.withColumn("payload", payload).select(
+    return objects.withColumn("payload", typed).select(
         *messages.columns,
-        utf8_text("msg_value").alias("raw_json"),
+        "raw_json",
         F.isnotnull("_object").alias("well_formed"),
         "payload",
-        F.array_compact(F.array(mistyped).cast("array<string>")).alias("mistyped"),
+        null_if_empty(F.concat_ws(",", *mistyped)).alias("mistyped"),
     )
 
 
@@ -62,7 +65,7 @@ def flatten(messages: DataFrame, schema: StructType) -> DataFrame:
     ``RESCUED_DATA`` holds the whole text of a value that is malformed or has a mistyped field.
     Tombstones and blank values have nothing to rescue.
     """
-    damaged = ~F.col("well_formed") | (F.size("mistyped") > 0)
+    damaged = ~F.col("well_formed") | F.isnotnull("mistyped")
     return parse_messages(messages, schema).select(
         *MESSAGE_ID,
         "kafka_timestamp",
@@ -118,17 +121,17 @@ class _JsonField:
 
 
 def _with_json_object(messages: DataFrame, fields: StructType) -> DataFrame:
-    """Add ``_object``: the value's fields, or null unless it is exactly one JSON object.
+    """Add ``raw_json``, and as ``_object`` its fields or null unless it is one JSON object.
 
     ``from_json`` stops after the first value and ignores what follows. Embedded in an outer
     object, the text must parse to its very end for ``closed`` to be reached without an error.
     """
-    text = F.col("msg_value").cast("string")
+    text = F.col("raw_json")
+    is_utf8 = text == F.col("msg_value").cast("string")
     embedded = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     outer_schema = schema_of(values=ArrayType(fields), closed=BooleanType(), error=StringType())
     outer = F.col("_outer")
     is_one_object = outer["closed"] & outer["error"].isNull() & (F.size(outer["values"]) == 1)
-    parsed = F.when(F.is_valid_utf8(text), F.from_json(embedded, outer_schema, _STRICT_JSON))
-    return with_column_once(messages, "_outer", parsed).withColumn(
-        "_object", F.when(is_one_object, F.get(outer["values"], 0))
-    )
+    decoded = messages.withColumn("raw_json", utf8_text("msg_value"))
+    parsed = with_column_once(decoded, "_outer", F.from_json(embedded, outer_schema, _STRICT_JSON))
+    return parsed.withColumn("_object", F.when(is_utf8 & is_one_object, F.get(outer["values"], 0)))

@@ -20,7 +20,7 @@ def fault(topic: Topic) -> Column:
     return (
         F.when(F.isnull("msg_value"), "TOMBSTONE")
         .when(~F.col("well_formed"), "MALFORMED")
-        .when(F.size("mistyped") > 0, "MISTYPED")
+        .when(F.isnotnull("mistyped"), "MISTYPED")
         .when(F.col("payload")[topic.key].isNull(), "NO_ID")
     )
 
@@ -28,8 +28,7 @@ def fault(topic: Topic) -> Column:
 def faulty_messages(messages: DataFrame, topic: Topic) -> DataFrame:
     """The topic's faulty messages, untouched, with their ``reason`` and ``bad_fields``."""
     parsed = parse_messages(messages_of(messages, topic), topic.schema)
-    bad_fields = F.when(F.size("mistyped") > 0, F.array_join("mistyped", ","))
-    verdict = F.struct(fault(topic).alias("reason"), bad_fields.alias("bad_fields"))
+    verdict = F.struct(fault(topic).alias("reason"), F.col("mistyped").alias("bad_fields"))
     # A sound message yields no element, so no filter repeats the parsing.
     verdicts = F.when(fault(topic).isNotNull(), F.array(verdict))
     return parsed.select(*MESSAGE_SCHEMA.names, F.inline(verdicts))

@@ -10,6 +10,7 @@ from tidevault.ingestion.drift import schema_changes
 from tidevault.ingestion.payloads import flatten, flatten_schema
 from tidevault.operators.frames import conform
 from tidevault.plans.specs import Topic
+from tidevault.quality.rules import TableRule
 from tidevault.sources.broker import BronzeTables, MessageSource
 from tidevault.sources.lakehouse import Layer
 
@@ -53,7 +54,7 @@ def flatten_topics(
     try:
         return side_by_side(lakehouse.spark, parse, topics, keep_going=True)
     finally:
-        rules = [(topic.name, topic.name, rule) for topic in finished for rule in topic.rules]
+        rules = [TableRule(each.name, rule, each.name) for each in finished for rule in each.rules]
         run.check(Layer.FLATTEN, rules)
 
 

@@ -4,6 +4,7 @@ from tidevault.audit.run import JobRun, Step
 from tidevault.concurrency import side_by_side
 from tidevault.gold.building import rebuild_table, source_tables
 from tidevault.plans.specs import Dimension, Fact, Model
+from tidevault.quality.rules import TableRule
 from tidevault.sources.lakehouse import Layer
 
 NAME = "rdv_to_gold"
@@ -22,5 +23,6 @@ def build_gold(run: JobRun, model: Model) -> list[Step]:
 
     steps = side_by_side(lakehouse.spark, rebuild, model.dimensions)
     steps += side_by_side(lakehouse.spark, rebuild, model.facts)
-    run.check(Layer.GOLD, [(None, step.entity, rule) for step in steps for rule in model.gold_rules])
+    rules = [TableRule(step.entity, rule) for step in steps for rule in model.gold_rules]
+    run.check(Layer.GOLD, rules)
     return steps

@@ -10,7 +10,7 @@ from tidevault.audit.run import JobRun, Step
 from tidevault.concurrency import DEFAULT_WORKERS, side_by_side
 from tidevault.ingestion.extracts import accepted_records, classify_lines, quarantine_lines
 from tidevault.plans.specs import Topic, VaultTable
-from tidevault.quality.rules import link_rules
+from tidevault.quality.rules import TableRule, link_rules
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.vault.feeds import Feed, event_feed, extract_feed
 from tidevault.vault.loading import load_recorded, set_aside_rejects
@@ -74,7 +74,7 @@ def merge_feeds(
 def check_references(run: JobRun, feeds: Iterable[Feed]) -> DataFrame:
     """Record and return each stored link's orphan rate against each hub that it refers to."""
     rules = [
-        (feed.topic, link.table, rule)
+        TableRule(link.table, rule, feed.topic)
         for feed in feeds
         for link in feed.entity.links
         for rule in link_rules(link)

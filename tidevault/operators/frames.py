@@ -34,14 +34,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give the rows exactly the schema's columns; those they lack are null."""
     present = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema.toNullable()
-        ]
-    )
+    casts = []
+    for field in schema:
+        name = "`" + field.name.replace("`", "``") + "`"
+        value = name if field.name in present else "NULL"
+        casts.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {name}")
+    return rows.selectExpr(*casts)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

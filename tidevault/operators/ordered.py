@@ -8,7 +8,6 @@ the result is exactly that of the plain window.
 A row's slice depends only on its values, so a task that is run again puts it in the same one.
 """
 
-import operator
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -37,7 +36,7 @@ class Measure:
         within: its value over the window of one slice.
         summary: an aggregate that sums a slice up, given the rows' position in the order.
         carry: what a slice takes from the others, given the window over their summaries.
-        combine: the final value from the one within the slice and the carry.
+        combine: the final value from the one within the slice and the carry, which may be null.
         finish: unwraps the final value.
     """
 
@@ -55,14 +54,12 @@ def running_count() -> Measure:
 
 def running_sum(value: Column | str) -> Measure:
     """The total up to and including the row; nulls count 0."""
-    value = F.coalesce(value, F.lit(0))
+    value = F.zeroifnull(value)
     return Measure(
         within=lambda window: F.sum(value).over(window.rowsBetween(*_UP_TO_HERE)),
         summary=lambda _: F.sum(value),
-        carry=lambda sums, window: F.coalesce(
-            F.sum(sums).over(window.rowsBetween(*_BEFORE_HERE)), F.lit(0)
-        ),
-        combine=operator.add,
+        carry=lambda sums, window: F.sum(sums).over(window.rowsBetween(*_BEFORE_HERE)),
+        combine=lambda own, before: own + F.zeroifnull(before),
     )
 
 

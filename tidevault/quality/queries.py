@@ -14,7 +14,7 @@ from tidevault.plans.specs import ARRIVAL_ORDER, Severity, Topic
 from tidevault.quality import references
 from tidevault.quality.gate import publish_sound_batches
 from tidevault.quality.profile import profile_columns
-from tidevault.quality.rules import evaluate, rules_frame
+from tidevault.quality.rules import TableRule, evaluate, rules_frame
 from tidevault.quality.timeliness import arrival_lag_percentiles
 from tidevault.sources.datasets import Dataset
 from tidevault.sources.lakehouse import Lakehouse, Layer
@@ -24,7 +24,7 @@ from tidevault.vault.loading import load_tables
 
 def dq_flatten_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each topic's standing rules. ``table_ok`` says that no critical one failed."""
-    rules = [(topic.name, topic.event_table, rule) for topic in TOPICS for rule in topic.rules]
+    rules = [TableRule(each.event_table, rule, each.name) for each in TOPICS for rule in each.rules]
     is_tolerable = F.col("passed") | (F.col("severity") != Severity.CRITICAL)
     return _recorded(spark, data_dir, rules_frame(spark, rules)).select(
         "table_name",

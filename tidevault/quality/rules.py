@@ -1,42 +1,24 @@
 """Evaluate quality rules, given as rows, against named tables."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from tidevault.functions.hashing import as_text
-from tidevault.functions.money import sum_where, total
-from tidevault.operators.frames import empty_frame, local_frame, schema_of, union_all
+from tidevault.functions.money import sum_where
+from tidevault.operators.frames import local_frame, schema_of, union_all
 from tidevault.plans.specs import CheckType, Link, Rule, Severity
 
-RULE_SCHEMA = schema_of(
-    topic=StringType(),
-    table_name=StringType(),
-    check_type=StringType(),
-    column_name=StringType(),
-    ref_table=StringType(),
-    ref_column=StringType(),
-    threshold=DoubleType(),
-    severity=StringType(),
-)
+type Tables = Mapping[str, DataFrame]
 
-# What has to be counted for a rule. The parts that its check type doesn't use are null.
-_SUBJECT_SCHEMA = schema_of(
-    table_name=StringType(),
-    column_name=StringType(),
-    ref_table=StringType(),
-    ref_column=StringType(),
-)
-_COUNTS_SCHEMA = schema_of(
-    _subject=_SUBJECT_SCHEMA, row_count=LongType(), null_count=LongType(), violations=LongType()
-)
 _ROW_COUNTS = (CheckType.ROW_COUNT_MIN, CheckType.ROW_COUNT_MAX)
 _RATES = (CheckType.NULL_RATE, CheckType.REFERENTIAL_INTEGRITY)
+_COUNTS = ("row_count", "null_count", "violations")
 
 
 class Outcome(StrEnum):
@@ -45,12 +27,50 @@ class Outcome(StrEnum):
     SKIPPED = "SKIPPED"
 
 
-def rules_frame(spark: SparkSession, rules: Iterable[tuple[str | None, str, Rule]]) -> DataFrame:
-    """Declared rules, each with its topic and table name, as rows for ``evaluate``."""
-    records = [
-        {"topic": topic, "table_name": table, **asdict(rule)} for topic, table, rule in rules
-    ]
-    return local_frame(spark, records, RULE_SCHEMA)
+class TableRule(NamedTuple):
+    """A declared rule with the table that it applies to."""
+
+    table_name: str
+    rule: Rule
+    topic: str | None = None
+
+
+class _Subject(NamedTuple):
+    """What a rule measures. Rules that differ only in threshold or severity share one."""
+
+    check_type: str
+    table_name: str
+    column_name: str | None
+    ref_table: str | None
+    ref_column: str | None
+
+    def is_measurable(self, tables: Tables) -> bool:
+        def exists(table: str | None, column: str | None) -> bool:
+            return table in tables and column in tables[table].columns
+
+        if self.check_type in _ROW_COUNTS:
+            return self.table_name in tables
+        if self.is_reference and not exists(self.ref_table, self.ref_column):
+            return False
+        return self.check_type in _RATES and exists(self.table_name, self.column_name)
+
+    @property
+    def is_reference(self) -> bool:
+        return self.check_type == CheckType.REFERENTIAL_INTEGRITY
+
+
+_SUBJECT_TYPES = dict.fromkeys(_Subject._fields, StringType())
+_RULE_SCHEMA = schema_of(
+    topic=StringType(), **_SUBJECT_TYPES, threshold=DoubleType(), severity=StringType()
+)
+_MEASUREMENT_SCHEMA = schema_of(
+    number=IntegerType(), _subject=schema_of(**_SUBJECT_TYPES), **dict.fromkeys(_COUNTS, LongType())
+)
+
+
+def rules_frame(spark: SparkSession, rules: Iterable[TableRule]) -> DataFrame:
+    """Declared rules as rows for ``evaluate``."""
+    return local_frame(spark, [each._asdict() | asdict(each.rule) for each in rules], _RULE_SCHEMA)
 
 
 def link_rules(link: Link) -> list[Rule]:
@@ -83,98 +103,95 @@ def meets_threshold() -> Column:
     )
 
 
-def evaluate(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add to each rule its ``actual`` value, ``outcome`` and ``passed``, and the counts behind them.
+def evaluate(rules: DataFrame, tables: Tables) -> DataFrame:
+    """Add to each rule its ``actual`` value, ``outcome``, ``passed`` and the counts behind them.
 
     A missing threshold is 0 and a missing severity WARNING. A rule of an unknown type, or on a
     table or column that doesn't exist, is SKIPPED: it neither passes nor fails. Rates over an
     empty table are 0.
 
     However many rules there are, a table is scanned once for all its row counts and null rates,
-    and once more per distinct reference.
+    and all references share one shuffle.
     """
-    described = rules.withColumn("_subject", _subject(tables))
-    # Subjects name only existing columns, so their number is bounded by the tables' schemas.
-    subjects = described.where(F.isnotnull("_subject")).select("_subject.*").distinct().collect()
-
-    counts = [empty_frame(rules.sparkSession, _COUNTS_SCHEMA)]
-    columns_by_table = defaultdict(list)
-    for table, column, ref_table, ref_column in subjects:
-        if ref_table is None:
-            columns_by_table[table].append(column)
-        else:
-            counts.append(_count_orphans(tables, table, column, ref_table, ref_column))
-    counts += [_count_nulls(tables, table, columns) for table, columns in columns_by_table.items()]
+    described = rules.withColumn("_subject", F.struct(*_Subject._fields))
+    # Rules are configuration. What they measure shapes the plan, so that much is collected.
+    named = map(_Subject._make, described.select("_subject.*").distinct().collect())
+    subjects = dict(enumerate(subject for subject in named if subject.is_measurable(tables)))
+    measurements = _measure(rules.sparkSession, subjects, tables)
 
     rate = F.try_divide("violations", "row_count")
     actual = F.when(F.col("check_type").isin(*_RATES), rate).otherwise(F.col("row_count"))
+    defaults = {
+        "threshold": F.zeroifnull("threshold"),
+        "severity": F.coalesce("severity", F.lit(Severity.WARNING)),
+        "actual": F.zeroifnull(actual),
+    }
     passed = F.col("passed")
+    outcome = F.when(passed, Outcome.PASS).when(~passed, Outcome.FAIL).otherwise(Outcome.SKIPPED)
     return (
-        described.join(F.broadcast(union_all(counts)), "_subject", "left")
-        .withColumns(
-            {
-                "threshold": F.coalesce("threshold", F.lit(0.0)),
-                "severity": F.coalesce("severity", F.lit(Severity.WARNING)),
-                "actual": F.coalesce(actual, F.lit(0.0)),
-            }
-        )
-        .withColumn("passed", F.when(F.isnotnull("_subject"), meets_threshold()))
-        .withColumn(
-            "outcome",
-            F.when(passed, Outcome.PASS).when(~passed, Outcome.FAIL).otherwise(Outcome.SKIPPED),
-        )
+        described.join(F.broadcast(measurements), "_subject", "left")
+        .withColumns(defaults)
+        .withColumn("passed", F.when(F.isnotnull("row_count"), meets_threshold()))
+        .withColumn("outcome", outcome)
         .drop("_subject")
     )
 
 
-def _subject(tables: Mapping[str, DataFrame]) -> Column:
-    """What a rule needs counted; null if it can't be evaluated."""
+def _measure(spark: SparkSession, subjects: Mapping[int, _Subject], tables: Tables) -> DataFrame:
+    """Exactly one row of counts per subject."""
+    zeros = [
+        {"number": number, "_subject": subject._asdict(), **dict.fromkeys(_COUNTS, 0)}
+        for number, subject in subjects.items()
+    ]
+    parts = [local_frame(spark, zeros, _MEASUREMENT_SCHEMA)]
+    if references := {n: subject for n, subject in subjects.items() if subject.is_reference}:
+        parts.append(_count_orphans(references, tables))
+    if others := {n: subject for n, subject in subjects.items() if not subject.is_reference}:
+        parts.append(_count_nulls(others, tables))
+    greatest = [F.max(name).alias(name) for name in ("_subject", *_COUNTS)]
+    return union_all(parts).groupBy("number").agg(*greatest).drop("number")
 
-    def is_known(table: str, column: str) -> Column:
-        known = F.lit(False)
-        for name, rows in tables.items():
-            known |= (F.col(table) == name) & F.col(column).isin(rows.columns)
-        return known
 
-    check_type, has_column = F.col("check_type"), is_known("table_name", "column_name")
-    parts = [F.col(name) for name in _SUBJECT_SCHEMA.names]
-    is_row_count = check_type.isin(*_ROW_COUNTS) & F.col("table_name").isin(list(tables))
-    is_null_rate = (check_type == CheckType.NULL_RATE) & has_column
-    is_reference = (check_type == CheckType.REFERENTIAL_INTEGRITY) & has_column
-    return (
-        F.when(is_row_count, _subject_of(*parts[:1]))
-        .when(is_null_rate, _subject_of(*parts[:2]))
-        .when(is_reference & is_known("ref_table", "ref_column"), _subject_of(*parts))
-    )
+def _count_nulls(subjects: Mapping[int, _Subject], tables: Tables) -> DataFrame:
+    """Row counts and null counts, from one aggregate per table."""
+
+    def counts(number: int, subject: _Subject) -> Column:
+        is_null = F.isnull(subject.column_name) if subject.check_type in _RATES else F.lit(False)
+        return F.struct(F.lit(number).alias("number"), F.count_if(is_null).alias("null_count"))
 
+    per_table = []
+    for name, rows in tables.items():
+        if own := [counts(n, each) for n, each in subjects.items() if each.table_name == name]:
+            per_table.append(rows.agg(F.count("*").alias("row_count"), F.array(own).alias("own")))
+    counted = union_all(per_table).select("row_count", F.inline("own"))
+    return counted.withColumn("violations", F.col("null_count"))
 
-def _subject_of(*parts: Column | str | None) -> Column:
-    padded = [*parts, *[None] * (len(_SUBJECT_SCHEMA) - len(parts))]
-    return F.struct([F.lit(part) for part in padded]).cast(_SUBJECT_SCHEMA)
-
-
-def _count_nulls(
-    tables: Mapping[str, DataFrame], table: str, columns: Iterable[str | None]
-) -> DataFrame:
-    """One row per column from a single aggregate. The column ``None`` stands for the row count."""
-    entries = []
-    for column in columns:
-        nulls = F.count_if(F.isnull(column)) if column else F.lit(None).cast("long")
-        entries.append(F.struct(_subject_of(table, column), F.count("*"), nulls, nulls))
-    listed = F.array([entry.cast(_COUNTS_SCHEMA) for entry in entries])
-    return tables[table].agg(listed.alias("entries")).select(F.inline("entries"))
-
-
-def _count_orphans(
-    tables: Mapping[str, DataFrame], table: str, column: str, ref_table: str, ref_column: str
-) -> DataFrame:
-    """Rows whose reference is null or has no target. A hot value enters the join as one row."""
-    rows, target = tables[table], tables[ref_table]
-    references = rows.groupBy(as_text(rows.schema[column]).alias("value")).count()
-    known = target.select(as_text(target.schema[ref_column]).alias("known")).distinct()
-    return references.join(known, F.col("value") == F.col("known"), "left").agg(
-        _subject_of(table, column, ref_table, ref_column).alias("_subject"),
-        total("count").alias("row_count"),
-        sum_where(F.isnull("value"), "count").alias("null_count"),
-        sum_where(F.isnull("known"), "count").alias("violations"),
+
+def _count_orphans(subjects: Mapping[int, _Subject], tables: Tables) -> DataFrame:
+    """Rows whose reference is null or has no target.
+
+    References and targets are stacked and counted per value instead of joined, so a hot value
+    leaves each task as one row.
+    """
+
+    def values(number: int, table: str, column: str, is_target: bool) -> DataFrame:
+        rows = tables[table]
+        picked = rows.select(F.lit(number), as_text(rows.schema[column]), F.lit(is_target))
+        return picked.toDF("number", "value", "is_target")
+
+    stacked = []
+    for number, subject in subjects.items():
+        stacked.append(values(number, subject.table_name, subject.column_name, is_target=False))
+        stacked.append(values(number, subject.ref_table, subject.ref_column, is_target=True))
+    is_null = F.isnull("value")
+    return (
+        union_all(stacked)
+        .groupBy("number", "value")
+        .agg(F.count_if(~F.col("is_target")).alias("rows"), F.bool_or("is_target").alias("found"))
+        .groupBy("number")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            sum_where(is_null, "rows").alias("null_count"),
+            sum_where(is_null | ~F.col("found"), "rows").alias("violations"),
+        )
     )

@@ -23,6 +23,9 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Topics and layers run near-identical plans, so compiled code is kept and shared by streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Plans are generated from specs; recording a call site per column only slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
