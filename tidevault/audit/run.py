@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime
+from datetime import datetime
 from types import TracebackType
 from typing import Self
 
@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidevault.audit import records
+from tidevault.functions.times import now
 from tidevault.operators.frames import conform, local_frame
 from tidevault.plans.specs import Severity
-from tidevault.quality.rules import TableRule, evaluate, rules_frame
+from tidevault.quality.rules import TableRule, evaluate_declared
 from tidevault.sources.lakehouse import Lakehouse, Layer
 
 log = logging.getLogger(__name__)
@@ -26,10 +27,6 @@ class CriticalCheckError(RuntimeError):
     """A critical quality rule did not pass, and the run was told to stop on that."""
 
 
-def now() -> datetime:
-    return datetime.now(UTC)
-
-
 @dataclass
 class Step:
     """What one step of a job reports. The step fills in its counts."""
@@ -159,36 +156,38 @@ class JobRun:
         if steps:
             reports = [asdict(step) | self._labels for step in steps]
             frame = local_frame(self.lakehouse.spark, reports, records.REPORT_SCHEMA)
-            self.audit.append(records.RUNS, records.run_records(frame))
+            self.audit.append(records.RUNS, records.run_records(frame).coalesce(1))
 
     def run_records(self) -> DataFrame:
         """The records that this run has written."""
-        return self.audit.read(records.RUNS).where(F.col("run_id") == self.run_id)
+        return self.audit.read_complete(records.RUNS).where(F.col("run_id") == self.run_id)
 
     def check(self, layer: Layer, rules: Sequence[TableRule]) -> DataFrame:
         """Evaluate rules on the stored tables of a layer; record and return the results."""
-        spark = self.lakehouse.spark
         names = {name for table, rule, _ in rules for name in (table, rule.ref_table) if name}
         stored = {name: self.lakehouse.table(layer, name) for name in sorted(names)}
         tables = {name: table.read() for name, table in stored.items() if table.exists()}
-        # One row per declared rule.
-        outcomes = evaluate(rules_frame(spark, rules), tables).toArrow()
-        results = spark.createDataFrame(outcomes).coalesce(1)
-        full_name = F.concat_ws(".", F.lit(self.lakehouse.catalog), F.lit(layer), "table_name")
-        self.record_check_results(layer, results.withColumn("table_name", full_name))
-        self._react_to([result for result in outcomes.to_pylist() if not result["passed"]])
+        results = evaluate_declared(self.lakehouse.spark, rules, tables)
+        if rules:
+            # The results are one row per declared rule.
+            full_name = F.concat(F.lit(f"{self.lakehouse.catalog}.{layer}."), "table_name")
+            checks = self._check_records(layer, results.withColumn("table_name", full_name))
+            self.audit.append(records.CHECKS, checks.coalesce(1))
+            self._react_to([result.asDict() for result in results.collect() if not result.passed])
         return results
 
     def record_check_results(self, layer: Layer, results: DataFrame) -> None:
-        labels = {"run_id": self.run_id, "job_name": self.job_name, "layer": layer}
-        readings = _with_constants(results, **labels, checked_at=now())
-        self.audit.append(records.CHECKS, records.check_records(readings))
+        self.audit.append(records.CHECKS, self._check_records(layer, results))
 
     def record_schema_changes(self, changes: DataFrame) -> None:
         labelled = _with_constants(changes, job_name=self.job_name, detected_at=now())
         table = records.SCHEMA_CHANGES
         self.audit.append(table, conform(labelled, records.SCHEMAS[table]))
 
+    def _check_records(self, layer: Layer, results: DataFrame) -> DataFrame:
+        labels = {"run_id": self.run_id, "job_name": self.job_name, "layer": layer}
+        return records.check_records(_with_constants(results, **labels, checked_at=now()))
+
     def _finish(self, step: Step, error: BaseException | None = None) -> None:
         step.end_time = now()
         if error is not None:

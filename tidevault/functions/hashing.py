@@ -1,6 +1,6 @@
 """Hash keys and change hashes."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,3 +55,8 @@ def unambiguous_text(texts: Iterable[Column | str]) -> Column:
 def unambiguous_hash(texts: Iterable[Column | str]) -> Column:
     """SHA-256 of ``unambiguous_text``, as 64 hex digits."""
     return F.sha2(unambiguous_text(texts), 256)
+
+
+def fingerprint(columns: Sequence[str], seed: int) -> Column:
+    """A fast 64-bit digest for telling rows apart within a query. Nulls count by their place."""
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))

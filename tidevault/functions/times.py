@@ -6,7 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+SECONDS_PER_DAY = 86_400
+MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
+
+
+def now() -> datetime:
+    return datetime.now(UTC)
 
 
 def utc_midnight(day: date) -> datetime:
@@ -20,7 +25,8 @@ def utc_clock(instant: Column | str) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
-    return utc_clock(instant).cast("date")
+    days = F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY)
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def utc_month(instant: Column | str) -> Column:

@@ -16,6 +16,9 @@ def source_tables(lakehouse: Lakehouse, spec: Dimension | Fact) -> dict[str, Tab
 
 def rebuild_table(lakehouse: Lakehouse, spec: Dimension | Fact) -> int:
     """Replace one gold table as a whole and return its row count."""
-    sources = {name: table.read() for name, table in source_tables(lakehouse, spec).items()}
+    sources = {
+        name: table.read_revisions() if name == spec.satellite.table else table.read()
+        for name, table in source_tables(lakehouse, spec).items()
+    }
     rows = fact_rows(sources, spec) if isinstance(spec, Fact) else dimension_rows(sources, spec)
     return lakehouse.table(Layer.GOLD, spec.table).replace(rows)

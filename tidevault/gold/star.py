@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidevault.functions.money import total
-from tidevault.operators.frames import union_all
-from tidevault.operators.joins import lookup
+from tidevault.operators.joins import fan_out, lookup
 from tidevault.operators.picks import last_per_key
-from tidevault.plans.specs import Dimension, DimensionKey, Fact, Grain, Hub, Satellite
+from tidevault.operators.skew import HotKeys
+from tidevault.plans.specs import Dimension, DimensionKey, Fact, Grain, Link, Satellite
+from tidevault.sources.tables import REVISION
 from tidevault.vault.rows import LOAD_DATE, hash_key
 
 type Tables = Mapping[str, DataFrame]
 
+# Where a key's link rows multiply each other, far fewer of them make a task's worth of output.
+_MULTIPLYING_SLICE_ROWS = 500
+
 
 def latest_state(tables: Tables, satellite: Satellite) -> DataFrame:
     """Each hub key with its latest satellite row. Keys without any are left out."""
-    hub = satellite.hub
-    latest = last_per_key(tables[satellite.table], [hub.hash_key], [LOAD_DATE])
+    hub, history = satellite.hub, tables[satellite.table]
+    recency = [name for name in (LOAD_DATE, REVISION) if name in history.columns]
+    latest = last_per_key(history, [hub.hash_key], recency)
     return tables[hub.table].select(hub.hash_key, hub.business_key).join(latest, hub.hash_key)
 
 
@@ -54,8 +59,8 @@ def fact_rows(tables: Tables, fact: Fact) -> DataFrame:
         references = [key.reference for key in fact.keys]
         rows = rows.withColumns({ref.hash_key: hash_key(rows, ref.column) for ref in references})
         rows = _resolved(rows, tables, fact.keys)
-    for keys in _joined_together(fact):
-        rows = lookup(_linked(tables, hub, keys), rows, hub.hash_key, "inner")
+    for link in fact.links:
+        rows = _along_link(rows, tables, fact, link)
     dimension_keys = [key.reference.hash_key for key in fact.keys]
     return rows.select(hub.hash_key, hub.business_key, *fact.measures, *dimension_keys, LOAD_DATE)
 
@@ -80,25 +85,17 @@ def grain_report(rows: DataFrame, fact: Fact) -> DataFrame:
     )
 
 
-def _joined_together(fact: Fact) -> list[list[DimensionKey]]:
-    """The fact's dimension keys, grouped into those that one join with a link supplies."""
-    if fact.grain is Grain.PER_DIMENSION:
-        return [[key] for key in fact.keys]
-    return [[key for key in fact.keys if key.link == link] for link in fact.links]
-
-
-def _linked(tables: Tables, hub: Hub, keys: Sequence[DimensionKey]) -> DataFrame:
-    """A link's rows with resolved dimension keys, and an empty row for each unlinked hub key.
-
-    This is an outer join from the hub, taken apart because Spark cannot split a hot key on the
-    optional side of one.
-    """
-    link = tables[keys[0].link.table]
-    edges = link.select(hub.hash_key, *[key.reference.hash_key for key in keys])
-    unlinked = tables[hub.table].select(hub.hash_key).join(
-        link.select(hub.hash_key).distinct(), hub.hash_key, "left_anti"
-    )
-    return union_all([_resolved(edges, tables, keys), unlinked])
+def _along_link(rows: DataFrame, tables: Tables, fact: Fact, link: Link) -> DataFrame:
+    """Add the dimension keys behind one link. Unless a key is hot, the rows stay where they are."""
+    own, edges = fact.hub.hash_key, tables[link.table]
+    keys = [key for key in fact.keys if key.link == link]
+    joins = [[key] for key in keys] if fact.grain is Grain.PER_DIMENSION else [keys]
+    max_slice_rows = _MULTIPLYING_SLICE_ROWS if len(joins) > 1 else None
+    hot = HotKeys.find(edges, [own], max_slice_rows=max_slice_rows)
+    for together in joins:
+        references = edges.select(link.hash_key, own, *[key.reference.hash_key for key in together])
+        rows = fan_out(rows, _resolved(references, tables, together), own, link.hash_key, hot)
+    return rows
 
 
 def _resolved(rows: DataFrame, tables: Tables, keys: Sequence[DimensionKey]) -> DataFrame:

@@ -41,7 +41,7 @@ def flatten_topics(
         table = lakehouse.stream_table(Layer.FLATTEN, topic.name)
         with run.step(Layer.FLATTEN, table.name, source.describe(topic), topic=topic.name) as step:
             declared = flatten_schema(topic.schema)
-            stored = table.create_if_missing(declared).schema
+            stored = table.snapshot_or_empty(declared).schema
             if stored != declared:
                 changes = schema_changes(lakehouse.spark, topic.name, stored, declared)
                 run.record_schema_changes(changes)
@@ -67,9 +67,9 @@ def import_history(run: JobRun, history: Mapping[Topic, DataFrame]) -> list[Step
     def copy(topic: Topic) -> Step:
         table = run.lakehouse.stream_table(Layer.FLATTEN, topic.name)
         with run.step(Layer.FLATTEN, table.name, topic.event_table, topic=topic.name) as step:
-            base = table.create_if_missing(flatten_schema(topic.schema))
+            base = table.snapshot_or_empty(flatten_schema(topic.schema))
             rows = conform(history[topic], base.schema)
-            step.records_inserted = 0 if base.paths else table.exchange(base, rows)
+            step.records_inserted = 0 if base.folders else table.insert(base, rows)
         return step
 
     return side_by_side(run.lakehouse.spark, copy, history)

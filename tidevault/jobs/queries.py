@@ -37,7 +37,7 @@ from tidevault.sources.broker import MESSAGE_ID, MessageArchive
 from tidevault.sources.datasets import Dataset
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.vault.feeds import Feed, event_feeds, table_feed
-from tidevault.vault.loading import load_tables
+from tidevault.vault.loading import load_tables, merge_feeds
 from tidevault.vault.rows import HASH_DIFF, LOAD_DATE, RECORD_SOURCE
 
 MID_2024 = date(2024, 7, 1)
@@ -119,11 +119,11 @@ def rdv_incremental_load(spark: SparkSession, data_dir: str, since: date = MID_2
     """Load the vault as it stood on a day, then merge all events; return that merge's counts."""
     lakehouse, feeds = Lakehouse.scratch(spark), _feeds(spark, data_dir)
     with JobRun(lakehouse, vault.NAME) as run:
-        vault.merge_feeds(run, [feed.arrived_before(since) for feed in feeds])
+        merge_feeds(run, [feed.arrived_before(since) for feed in feeds])
     with JobRun(lakehouse, vault.NAME) as run:
-        steps = vault.merge_feeds(run, feeds)
+        steps = merge_feeds(run, feeds)
     counts = _load_counts(spark, steps).drop("records_rejected")
-    return counts.join(lakehouse.row_counts(Layer.VAULT), "table_name")
+    return counts.join(lakehouse.row_counts(Layer.VAULT), "table_name", "left").fillna(0)
 
 
 def gold_refresh(spark: SparkSession, data_dir: str, since: date = MID_2024) -> DataFrame:

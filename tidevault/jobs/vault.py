@@ -1,19 +1,17 @@
 """Load the raw data vault from typed rows."""
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tidevault.audit.run import JobRun, Step
-from tidevault.concurrency import DEFAULT_WORKERS, side_by_side
 from tidevault.ingestion.extracts import accepted_records, classify_lines, quarantine_lines
-from tidevault.plans.specs import Topic, VaultTable
+from tidevault.plans.specs import Topic
 from tidevault.quality.rules import TableRule, link_rules
 from tidevault.sources.lakehouse import Lakehouse, Layer
+from tidevault.streaming.vault import stream_into_vault
 from tidevault.vault.feeds import Feed, event_feed, extract_feed
-from tidevault.vault.loading import load_recorded, set_aside_rejects
+from tidevault.vault.loading import merge_feeds
 
 NAME = "flatten_to_rdv"
 EXTRACTS_NAME = "extracts_to_rdv"
@@ -25,50 +23,35 @@ def flatten_feeds(lakehouse: Lakehouse, topics: Iterable[Topic]) -> list[Feed]:
     return [event_feed(topic, table.read(), table.name) for topic, table in tables.items()]
 
 
-def load_vault(
-    run: JobRun,
-    feeds: Sequence[Feed],
-    *,
-    load_time: datetime | None = None,
-    workers: int = DEFAULT_WORKERS,
-) -> list[Step]:
+def load_vault(run: JobRun, feeds: Sequence[Feed]) -> list[Step]:
     """Merge the feeds into their vault tables, then check the links' references.
 
     References are checked only after all tables are loaded, so a target in the same load is no
     orphan.
     """
-    steps = merge_feeds(run, feeds, load_time=load_time, workers=workers)
-    if any(feed.entity.links for feed in feeds):
-        check_references(run, feeds)
+    steps = merge_feeds(run, feeds)
+    check_references(run, feeds)
     return steps
 
 
-def merge_feeds(
-    run: JobRun,
-    feeds: Sequence[Feed],
-    *,
-    load_time: datetime | None = None,
-    workers: int = DEFAULT_WORKERS,
-    streaming: bool = False,
-) -> list[Step]:
-    """Set aside rows without a key, and merge the others into each feed's hub, satellites and links.
-
-    Each table is merged whole or not at all, and no further one is started after a failure.
-    Running the load again completes it.
+def load_new_rows(run: JobRun, topics: Iterable[Topic]) -> None:
+    """Like ``load_vault``, but for the messages flattened since the last such run only.
 
-    Args:
-        feeds: at most one per entity, since a table takes one merge at a time.
-        load_time: the ``load_date`` of new hub and link rows; by default the start of the run.
-        workers: how many tables are merged at once.
+    Imported history is no message; one full load brings it in.
     """
-    lakehouse, load_time = run.lakehouse, load_time or run.started_at
+    tables = {topic: run.lakehouse.stream_table(Layer.FLATTEN, topic.name) for topic in topics}
+    feeds = [event_feed(topic, table.read_stream(), table.name) for topic, table in tables.items()]
+    stream_into_vault(run, feeds)
+    check_references(run, feeds)
 
-    def merge(task: tuple[Feed, VaultTable]) -> Step:
-        return load_recorded(run, *task, load_time, streaming=streaming)
 
-    counted = side_by_side(lakehouse.spark, partial(set_aside_rejects, lakehouse), feeds)
-    tasks = [(feed, spec) for feed in counted for spec in feed.entity.tables]
-    return side_by_side(lakehouse.spark, merge, tasks, workers=workers)
+def load_extracts(
+    run: JobRun, lines: DataFrame, topics: Sequence[Topic], source: str
+) -> list[Step]:
+    """Load master data from the lines of extract files, and quarantine the lines refused."""
+    quarantine_lines(run.lakehouse, classify_lines(lines, topics))
+    feeds = [extract_feed(topic, accepted_records(lines, topic), source) for topic in topics]
+    return load_vault(run, feeds)
 
 
 def check_references(run: JobRun, feeds: Iterable[Feed]) -> DataFrame:
@@ -80,10 +63,3 @@ def check_references(run: JobRun, feeds: Iterable[Feed]) -> DataFrame:
         for rule in link_rules(link)
     ]
     return run.check(Layer.VAULT, rules)
-
-
-def load_extracts(run: JobRun, lines: DataFrame, topics: Sequence[Topic], source: str) -> list[Step]:
-    """Load master data from the lines of extract files, and quarantine the lines refused."""
-    quarantine_lines(run.lakehouse, classify_lines(lines, topics))
-    feeds = [extract_feed(topic, accepted_records(lines, topic), source) for topic in topics]
-    return load_vault(run, feeds)

@@ -87,7 +87,7 @@ class ClaimModel(ABC):
             for metric, value in quality.items()
         ]
         quality_table = lakehouse.table(Layer.AUDIT, QUALITY_TABLE)
-        quality_table.append(local_frame(lakehouse.spark, records, _QUALITY_SCHEMA))
+        quality_table.append(local_frame(lakehouse.spark, records, _QUALITY_SCHEMA).coalesce(1))
         return Trained(location, quality, scored)
 
     def score(self, location: str, features: DataFrame) -> DataFrame:

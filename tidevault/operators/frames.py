@@ -22,9 +22,9 @@ def schema_of(**types: DataType) -> StructType:
 def local_frame(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType
 ) -> DataFrame:
-    """A few rows of configuration or bookkeeping, in one partition and without Python workers."""
+    """A few rows of configuration or bookkeeping, handed over without Python workers."""
     table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
-    return spark.createDataFrame(table).coalesce(1)
+    return spark.createDataFrame(table)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -66,19 +66,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def write_counted(rows: DataFrame, folder: str, where: Column | None = None) -> int:
-    """Write a new Parquet folder; count its rows, or those that meet ``where``, on the way."""
-    observation = Observation()
-    counted = F.count("*") if where is None else F.count_if(where)
-    rows.observe(observation, counted.alias("rows")).write.parquet(folder)
-    return observation.get["rows"]
+def write_counted(
+    rows: DataFrame, folder: str, where: Column | None = None, partition_by: str | None = None
+) -> tuple[int, int]:
+    """Write a new Parquet folder; count its rows, and those that meet ``where``, on the way."""
+    observation, everything = Observation(), F.count("*")
+    matching = everything if where is None else F.count_if(where)
+    observed = rows.observe(observation, everything.alias("rows"), matching.alias("matching"))
+    observed.write.parquet(folder, partitionBy=partition_by)
+    counts = observation.get
+    return counts["rows"], counts["matching"]
 
 
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Like ``materialize``, with the count that tells a loop whether to go on."""
+    """Like ``materialize``, with the number of rows that meet ``where``, or of all."""
     spark = rows.sparkSession
     folder = new_scratch_folder(spark, "rows")
-    count = write_counted(rows, folder, where)
+    _, count = write_counted(rows, folder, where)
     return spark.read.schema(rows.schema).parquet(folder), count
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidevault.operators.frames import union_all
 from tidevault.operators.ordered import last_known, scan
+from tidevault.operators.skew import HotKeys
 
 
 def lookup(
@@ -29,6 +30,35 @@ def lookup(
     return joined.select(*rows.columns, *added)
 
 
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur among the others. Null keys match each other."""
+    other_keys = others.select([F.col(key).alias(f"_other_{key}") for key in keys])
+    return rows.join(other_keys, [F.equal_null(key, f"_other_{key}") for key in keys], "left_anti")
+
+
+def fan_out(
+    parents: DataFrame, children: DataFrame, on: str, child_id: str, hot: HotKeys | None
+) -> DataFrame:
+    """Left join each parent to all of its children, whose ``child_id`` is then dropped.
+
+    Spark cannot split a hot key on the optional side of an outer join. So the children of ``hot``
+    keys are dealt out to all tasks by their id, and each task gets a copy of their parents.
+    """
+    if not hot:
+        return parents.join(children.drop(child_id), on, "left")
+    tasks = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.when(hot.is_hot, tasks).otherwise(1)
+    copies = parents.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    dealt = children.withColumns({"_share": F.pmod(F.hash(child_id), shares), "_met": F.lit(True)})
+    # A stated number of partitions is not coalesced, though few rows may go in and many come out.
+    return (
+        copies.repartition(tasks, on, "_share")
+        .join(dealt.drop(child_id).repartition(tasks, on, "_share"), [on, "_share"], "left")
+        .where(F.col("_met") | ~hot.is_hot)
+        .drop("_share", "_met")
+    )
+
+
 def as_of(
     rows: DataFrame, versions: DataFrame, *, on: str, at: str, since: str, row_id: str
 ) -> DataFrame:

@@ -1,24 +1,22 @@
 """Merges into stored tables, as joins. Each creates its table if missing and can be repeated.
 
-Keys compare null-safely, and incoming rows must be unique per key. A stored file is rewritten
-only if it holds a row that changes.
-
-``small_batch`` says that the incoming rows are few next to the table, as in a stream. The table
-is then first narrowed to their keys, which spares its shuffle whenever Spark finds those keys
-small enough to broadcast.
+Incoming rows must be unique per key. ``small_batch`` says that they are likely to be few next to
+the table, as in a stream. They are then counted, and if they really are few, the table is sifted
+by their keys in place of being shuffled.
 """
 
-import operator
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidevault.operators.frames import cached
-from tidevault.operators.joins import lookup
-from tidevault.sources.tables import FILE, MicroBatch, Table
+from tidevault.sources.tables import Snapshot, Table
+
+# A batch's keys are broadcast as 8-byte hashes, and only up to this many.
+MAX_BROADCAST_KEYS = 4_000_000
 
 # A condition over a stored row and the incoming row with the same key, both given as structs.
 type Comparison = Callable[[Column, Column], Column]
@@ -32,12 +30,12 @@ class MergeCounts(NamedTuple):
 def insert_new(
     table: Table, rows: DataFrame, keys: Sequence[str], *, small_batch: bool = False
 ) -> MergeCounts:
-    """Add the rows whose key the table lacks. Stored rows are never touched."""
-    base = table.create_if_missing(rows.schema)
-    if base.paths:
-        known = table.read(base)
-        rows = without_keys(rows, with_keys(known, rows, keys) if small_batch else known, keys)
-    return MergeCounts(table.exchange(base, rows))
+    """Add the rows whose key, which is never null, the table lacks. Stored rows stay untouched."""
+    base = table.snapshot_or_empty(rows.schema)
+    if not base.folders:
+        return MergeCounts(table.insert(base, rows))
+    with _stored_side(table, base, rows, keys, small_batch) as stored:
+        return MergeCounts(table.insert(base, rows.join(stored, list(keys), "left_anti")))
 
 
 def upsert(
@@ -45,70 +43,57 @@ def upsert(
     rows: DataFrame,
     keys: Sequence[str],
     *,
-    replace_if: Comparison = operator.ne,
+    replace_if: Comparison,
     count_if: Comparison | None = None,
     small_batch: bool = False,
-    batch: MicroBatch | None = None,
 ) -> MergeCounts:
     """Add rows with new keys and replace stored rows where ``replace_if`` holds.
 
-    By default a row is replaced if it differs in any column. ``count_if`` narrows which
-    replacements are reported as updates. A ``batch`` that the table already includes is skipped,
-    which makes it safe to derive the rows from the table itself, as running totals do.
+    Null keys match each other. ``count_if`` narrows which replacements are reported as updates.
     """
-    base = table.create_if_missing(rows.schema)
-    if batch and base.includes(batch):
-        return MergeCounts(0)
-    if not base.paths:
-        return MergeCounts(table.exchange(base, rows, batch=batch))
+    base = table.snapshot_or_empty(rows.schema)
+    if not base.folders:
+        return MergeCounts(table.insert(base, rows))
+
+    old, new, reported = F.col("stored"), F.struct(*rows.columns), Observation()
+    is_reported = count_if(old, new) if count_if else old.isNotNull()
+    with _stored_side(table, base, rows, keys, small_batch) as stored:
+        changes = changes_to(stored, rows, keys, replace_if)
+        observed = changes.observe(reported, F.count_if(is_reported).alias("updated"))
+        inserted, _ = table.apply_changes(base, observed, keys, is_update=old.isNotNull())
+    return MergeCounts(inserted, reported.get["updated"])
+
+
+def changes_to(
+    stored: DataFrame, rows: DataFrame, keys: Sequence[str], replace_if: Comparison
+) -> DataFrame:
+    """The rows that an upsert would write, each with the ``stored`` row it replaces, if any."""
+    old, new = F.col("stored"), F.struct(*rows.columns)
+    same_key = [F.col(key).eqNullSafe(old[key]) for key in keys]
+    paired = rows.join(stored.select(new.alias("stored")), same_key, "left")
+    return paired.where(old.isNull() | replace_if(old, new))
+
+
+def stored_near(
+    table: Table, rows: DataFrame, keys: Sequence[str], base: Snapshot | None = None
+) -> DataFrame:
+    """Stored rows that include all with a key among the rows, and others too if those are many.
+
+    The rows are read twice, so they should be cached.
+    """
+    if rows.count() > MAX_BROADCAST_KEYS:
+        return table.read(base)
+    digest = F.xxhash64(*keys)
+    wanted = F.broadcast(rows.select(digest.alias("_wanted")))
+    return table.read(base, lambda part: part.join(wanted, digest == F.col("_wanted"), "left_semi"))
+
 
-    stored = table.read_with_files(base)
+@contextmanager
+def _stored_side(
+    table: Table, base: Snapshot, rows: DataFrame, keys: Sequence[str], small_batch: bool
+) -> Iterator[DataFrame]:
     if small_batch:
-        stored = with_keys(stored, rows, keys)
-    old, new = F.col("_stored"), F.struct(*base.schema.names)
-    same_key = reduce(operator.and_, [F.col(key).eqNullSafe(old[key]) for key in keys])
-    is_update = F.isnotnull(FILE) & (count_if(old, new) if count_if else F.lit(True))
-    changes = (
-        rows.join(stored.select(new.alias("_stored"), FILE), same_key, "left")
-        .where(F.isnull(FILE) | replace_if(old, new))
-        .select(*rows.columns, FILE, is_update.alias("_is_update"))
-    )
-    with cached(changes):
-        counts = [F.count("*").alias("rows"), F.count_if("_is_update").alias("updates")]
-        per_file = changes.groupBy(FILE).agg(*counts).collect()
-        files = [entry[FILE] for entry in per_file if entry[FILE]]
-        replaced = changes.where(F.isnotnull(FILE))
-        untouched = without_keys(table.read_paths(base, files), replaced, keys)
-        if per_file or batch:
-            table.exchange(base, changes.select(*rows.columns).unionByName(untouched), files, batch)
-    return MergeCounts(
-        inserted=sum(entry.rows for entry in per_file if not entry[FILE]),
-        updated=sum(entry.updates for entry in per_file),
-    )
-
-
-def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> None:
-    """Put the rows in place of all stored rows whose non-null key is among ``groups``."""
-    base = table.create_if_missing(rows.schema)
-    files = []
-    if base.paths:
-        outdated = lookup(table.read_with_files(base), groups, groups.columns, "left_semi")
-        files = [entry[FILE] for entry in outdated.select(FILE).distinct().collect()]
-        others = lookup(table.read_paths(base, files), groups, groups.columns, "left_anti")
-        rows = rows.unionByName(others)
-    table.exchange(base, rows, files)
-
-
-def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs among the others."""
-    return _filter_by_keys(rows, others, keys, "left_semi")
-
-
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur among the others."""
-    return _filter_by_keys(rows, others, keys, "left_anti")
-
-
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other_keys = others.select([F.col(key).alias(f"_other_{key}") for key in keys])
-    return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+        with cached(rows):
+            yield stored_near(table, rows, keys, base)
+    else:
+        yield table.read(base)

@@ -4,24 +4,16 @@ A plain window sorts each group in one task, which stalls when a single policy h
 all bookings. ``OrderedGroups`` cuts large groups into slices along their order. Each slice is
 windowed in its own task and then corrected by what the other slices of its group add up to, so
 the result is exactly that of the plain window.
-
-A row's slice depends only on its values, so a task that is run again puts it in the same one.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-SLICE_ROWS_SETTING = "spark.tidevault.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
-# Bounds the cut points that are collected and the slice summaries that are broadcast. Beyond it
-# slices grow; the result is the same.
-MAX_CUTS = 16_384
+from tidevault.operators.skew import HotKeys
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
@@ -122,61 +114,47 @@ class OrderedGroups:
 
     keys: Sequence[str]
     order: Sequence[str]
-    is_cut: Column | None = None
-    slice_number: Column | None = None
+    hot: HotKeys | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Find the large groups and their cut points with one pass over the key columns.
+        """Find the large groups. Cuts fall where their rows are, however those cluster.
 
-        A row is a cut point if its hash is a multiple of the slice size, so cuts fall where the
-        rows are, however they cluster. Cuts affect speed only: ``rows`` may be any cheap frame
-        distributed like the one to be scanned, such as the events before deduplication.
+        Cuts affect speed only, so ``rows`` may be any cheap frame distributed like the one to be
+        scanned, such as the events before deduplication.
         """
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        group = F.xxhash64(*keys)
-        position = F.struct(group.alias("_group"), *order)
-        marks = rows.where(F.xxhash64(*keys, *order) % slice_rows == 0).select(position.alias("at"))
-        sample = (
-            marks.distinct()
-            .orderBy(F.hash("at"))
-            .limit(MAX_CUTS)
-            .select(F.col("at._group").alias("group"), F.to_json("at").alias("json"))
-            .collect()
-        )
-        large = {key for key, count in Counter(mark.group for mark in sample).items() if count > 1}
-        if not large:
-            return cls(keys, order)
-        cuts = [mark.json for mark in sample if mark.group in large]
-        literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(marks.schema["at"].dataType))
-        slice_number = _count_up_to(F.sort_array(literal), len(cuts), position)
-        return cls(keys, order, group.isin(large), slice_number)
+        return cls(keys, order, HotKeys.find(rows, keys, order))
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Unless a group is large, shuffle by group now, for the steps before a scan as well."""
+        return rows if self.hot else rows.repartition(*self.keys)
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
-        if self.is_cut is None:
+        if not self.hot:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns(
                 {name: measure.finish(measure.within(window)) for name, measure in measures.items()}
             )
 
         # Small groups have no slice and so find no carry.
-        slice_id = F.struct(*self.keys, self.slice_number.alias("_number"))
-        carries = self._carries(rows.where(self.is_cut).withColumn("_slice", slice_id), measures)
+        is_cut = self.hot.is_hot
+        slice_id = F.struct(*self.keys, self.hot.slice_number().alias("_number"))
+        carries = self._carries(rows.where(is_cut).withColumn("_slice", slice_id), measures)
         window = Window.partitionBy(*self.keys, "_slice._number").orderBy(*self.order)
         values = {
             name: measure.finish(measure.combine(measure.within(window), F.col("_carry")[name]))
             for name, measure in measures.items()
         }
         return (
-            rows.withColumn("_slice", F.when(self.is_cut, slice_id))
+            rows.withColumn("_slice", F.when(is_cut, slice_id))
             .join(F.broadcast(carries), "_slice", "left")
             .withColumns(values)
             .drop("_slice", "_carry")
         )
 
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """One row per slice of the large groups: fewer than twice ``MAX_CUTS`` in all."""
+        """One row per slice of the large groups: at most twice ``MAX_SAMPLE_ROWS`` in all."""
         position = F.struct(*self.order)
         summaries = sliced.groupBy("_slice").agg(
             *[measure.summary(position).alias(name) for name, measure in measures.items()]
@@ -192,14 +170,3 @@ def scan(
 ) -> DataFrame:
     """Add one column per measure, computed over each key's rows in ascending order."""
     return OrderedGroups.of(rows, keys, order).scan(rows, **measures)
-
-
-def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most the value, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        reached = F.try_element_at(ascending, count + stride) <= value
-        return F.when(reached, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)

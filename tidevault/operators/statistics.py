@@ -1,11 +1,15 @@
-"""Order statistics and heavy hitters that never hold a whole group in one task."""
+"""Medians, distinct counts and heavy hitters that never hold a whole group in one task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.operators.ordered import OrderedGroups, group_sum, running_sum
+from tidevault.operators.ordered import OrderedGroups, group_sum, previous, running_sum
+
+# How many values a frequent-items sketch tracks for each one that it may have to report.
+_SKETCH_SLACK = 25
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -24,22 +28,43 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return ranked.where(holds_middle).groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
-def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The values on at least ``min_share`` of the non-null rows: ``value, rows, total_rows``.
+def nested_distinct_counts(
+    rows: DataFrame, keys: Sequence[str], **levels: Sequence[str]
+) -> DataFrame:
+    """Per key: its ``rows``, and its exact distinct counts at ever finer levels.
 
-    A first pass keeps a frequent-items summary of ``2 / min_share`` counters, which is sure to
-    hold every such value. A second pass counts just those, so the distinct values, however
-    many, are never shuffled.
+    Each level names the columns that it adds to the level before. Nulls equal each other. In one
+    sort by all levels, a row is new at a level if it differs there from the row before it.
     """
-    values = rows.select(F.col(column).alias("value")).where(F.isnotnull("value"))
-    candidates = values.freqItems(["value"], min_share / 2).select(
-        F.explode("value_freqItems").alias("candidate")
-    )
-    counts = (
-        values.join(F.broadcast(candidates), F.col("value") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("value"))
-        .agg(F.count("*").alias("rows"))
+    coarsest, *finer = levels.values()
+    order = [name for columns in finer for name in columns]
+    rows = rows.select(*keys, *coarsest, *order)
+    groups = OrderedGroups.of(rows, [*coarsest, *keys], order)
+    # No cut can part exact copies, so where any group is large they are counted up beforehand.
+    once = rows.withColumn("count", F.lit(1))
+    counted = rows.groupBy(rows.columns).count() if groups.hot else once
+    is_new, news = F.isnull("_before"), []
+    for level, columns in levels.items():
+        for name in [name for name in columns if name in order]:
+            is_new |= ~F.equal_null(name, F.col("_before")[name])
+        news.append(F.count_if(is_new).alias(level))
+    scanned = groups.scan(counted, _before=previous(F.struct(order)))
+    return scanned.groupBy(*keys).agg(F.sum("count").alias("rows"), *news)
+
+
+def heavy_hitters(rows: DataFrame, keys: Sequence[str], value: str, min_share: float) -> DataFrame:
+    """Per key, the values on at least ``min_share`` of its non-null rows.
+
+    The result has the keys, the value, its ``row_estimate`` and the key's exact ``total_rows``.
+    Each task sends one frequent-items sketch per key, so the values are never shuffled. An
+    estimate is never too low, and too high by a small fraction of ``min_share`` at most.
+    """
+    most = math.ceil(2 / min_share)
+    sketch = F.call_function("approx_top_k", F.col(value), F.lit(most), F.lit(_SKETCH_SLACK * most))
+    return (
+        rows.where(F.isnotnull(value))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("total_rows"), sketch.alias("top"))
+        .select(*keys, F.inline("top").alias(value, "row_estimate"), "total_rows")
+        .where(F.col("row_estimate") / F.col("total_rows") >= min_share)
     )
-    # One row per candidate and one for all other values.
-    totalled = counts.withColumn("total_rows", F.sum("rows").over(Window.partitionBy()))
-    return totalled.where(F.isnotnull("value") & (F.col("rows") / F.col("total_rows") >= min_share))

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from tidevault.audit.run import JobRun
 from tidevault.jobs.vault import check_references
-from tidevault.operators.frames import materialize
 from tidevault.plans.insurer import TOPICS
 from tidevault.plans.specs import ARRIVAL_ORDER, Severity, Topic
 from tidevault.quality import references
 from tidevault.quality.gate import publish_sound_batches
 from tidevault.quality.profile import profile_columns
-from tidevault.quality.rules import TableRule, evaluate, rules_frame
+from tidevault.quality.rules import TableRule, evaluate, evaluate_declared
 from tidevault.quality.timeliness import arrival_lag_percentiles
 from tidevault.sources.datasets import Dataset
 from tidevault.sources.lakehouse import Lakehouse, Layer
@@ -26,7 +25,7 @@ def dq_flatten_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each topic's standing rules. ``table_ok`` says that no critical one failed."""
     rules = [TableRule(each.event_table, rule, each.name) for each in TOPICS for rule in each.rules]
     is_tolerable = F.col("passed") | (F.col("severity") != Severity.CRITICAL)
-    return _recorded(spark, data_dir, rules_frame(spark, rules)).select(
+    return _recorded(evaluate_declared(spark, rules, _event_tables(spark, data_dir))).select(
         "table_name",
         "check_type",
         "column_name",
@@ -40,7 +39,8 @@ def dq_flatten_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_rule_runner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the rules in the table ``quality_rules`` against the event tables."""
-    return _recorded(spark, data_dir, Dataset(spark, data_dir).read("quality_rules")).select(
+    rules = Dataset(spark, data_dir).read("quality_rules")
+    return _recorded(evaluate(rules, _event_tables(spark, data_dir))).select(
         "rule_id", "table_name", "check_type", "threshold", "severity", "actual", "outcome"
     )
 
@@ -93,17 +93,19 @@ def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every payload column of the event tables."""
-    events = _events(spark, data_dir).items()
-    return profile_columns({topic.event_table: rows.drop(*ARRIVAL_ORDER) for topic, rows in events})
+    tables = _event_tables(spark, data_dir)
+    return profile_columns({name: rows.drop(*ARRIVAL_ORDER) for name, rows in tables.items()})
 
 
 def _events(spark: SparkSession, data_dir: str) -> dict[Topic, DataFrame]:
     return Dataset(spark, data_dir).events_by_topic(*TOPICS)
 
 
-def _recorded(spark: SparkSession, data_dir: str, rules: DataFrame) -> DataFrame:
-    tables = {topic.event_table: rows for topic, rows in _events(spark, data_dir).items()}
-    with JobRun(Lakehouse.scratch(spark), "quality_rules") as run:
-        results = materialize(evaluate(rules, tables))
+def _event_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {topic.event_table: rows for topic, rows in _events(spark, data_dir).items()}
+
+
+def _recorded(results: DataFrame) -> DataFrame:
+    with JobRun(Lakehouse.scratch(results.sparkSession), "quality_rules") as run:
         run.record_check_results(Layer.FLATTEN, results)
     return results

@@ -1,76 +1,115 @@
-"""Diagnose the references between entities: which dangle, which wait and which dominate."""
+"""Diagnose the references between entities: which dangle, which wait and which dominate.
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+All declared references are stacked and go through one plan, however many there are.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType
 
 from tidevault.functions.text import loose_id
 from tidevault.functions.times import seconds_between
-from tidevault.operators.frames import union_all
+from tidevault.operators.frames import local_frame, schema_of, union_all
 from tidevault.operators.joins import lookup
 from tidevault.operators.statistics import heavy_hitters
 from tidevault.plans.specs import Topic
 
-
-@dataclass(frozen=True)
-class _Relationship:
-    """One reference column of one topic, with the events on both of its ends."""
-
-    topic: Topic
-    column: str
-    events: DataFrame
-    target_topic: Topic
-    target_events: DataFrame
-
-    def pairs(self) -> DataFrame:
-        """Each own id and ``ref_id`` that occur together, with the time they were ``first_seen``."""
-        own_id = self.topic.key
-        return (
-            self.events.where(F.isnotnull(own_id) & F.isnotnull(self.column))
-            .groupBy(own_id, F.col(self.column).alias("ref_id"))
-            .agg(F.min("kafka_timestamp").alias("first_seen"))
+_TARGET = ("hub_no", "ref_id")
+_LABEL_SCHEMA = schema_of(
+    reference_no=IntegerType(), table_name=StringType(), column_name=StringType()
+)
+
+
+class _References:
+    """The declared references whose both ends are among some topics, numbered."""
+
+    def __init__(self, events: Mapping[Topic, DataFrame]) -> None:
+        self._events = events
+        self._hub_no = {topic.entity.hub: number for number, topic in enumerate(events)}
+        self._declared = [
+            (topic, reference)
+            for topic in events
+            for reference in topic.entity.references
+            if reference.hub in self._hub_no
+        ]
+
+    def mentions(self) -> DataFrame:
+        """One row per event and non-null reference in it."""
+        rows = union_all(
+            self._events[topic].select(
+                F.lit(number).alias("reference_no"),
+                F.lit(self._hub_no[reference.hub]).alias("hub_no"),
+                F.col(reference.column).cast("string").alias("ref_id"),
+                F.col(topic.key).cast("string").alias("own_id"),
+                "kafka_timestamp",
+            )
+            for number, (topic, reference) in enumerate(self._declared)
         )
+        return rows.where(F.isnotnull("ref_id"))
 
     def targets(self) -> DataFrame:
-        """Each ``ref_id`` that exists, with the time at which it ``came``."""
-        key = self.target_topic.key
-        return (
-            self.target_events.where(F.isnotnull(key))
-            .groupBy(F.col(key).alias("ref_id"))
-            .agg(F.min("kafka_timestamp").alias("came"))
+        """Each id of the hubs referred to, with the time at which it ``came``."""
+        referred_to = {reference.hub for _, reference in self._declared}
+        rows = union_all(
+            events.select(
+                F.lit(self._hub_no[topic.entity.hub]).alias("hub_no"),
+                F.col(topic.key).cast("string").alias("ref_id"),
+                "kafka_timestamp",
+            )
+            for topic, events in self._events.items()
+            if topic.entity.hub in referred_to
         )
+        came = F.min("kafka_timestamp").alias("came")
+        return rows.where(F.isnotnull("ref_id")).groupBy(*_TARGET).agg(came)
 
-    def labelled(self, rows: DataFrame) -> DataFrame:
-        table, column = F.lit(self.topic.event_table), F.lit(self.column)
-        return rows.select(table.alias("table_name"), column.alias("column_name"), "*")
+    def labelled(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows with ``table_name`` and ``column_name`` in place of their reference's number."""
+        labels = [
+            {"reference_no": number, "table_name": topic.event_table, "column_name": each.column}
+            for number, (topic, each) in enumerate(self._declared)
+        ]
+        named = local_frame(rows.sparkSession, labels, _LABEL_SCHEMA)
+        return named.join(rows, "reference_no", how).drop("reference_no")
 
 
 def orphan_keys(events: Mapping[Topic, DataFrame]) -> DataFrame:
     """Each referenced id that doesn't exist, and the ``likely_id`` if it is merely misspelt."""
-
-    def orphans(relationship: _Relationship) -> DataFrame:
-        named = relationship.pairs().groupBy("ref_id").agg(
-            F.count("*").alias("referrers"), F.min("first_seen").alias("first_seen")
-        )
-        targets, spelling = relationship.targets(), loose_id("ref_id").alias("spelling")
-        missing = named.join(targets, "ref_id", "left_anti").select("*", spelling)
-        likely = targets.groupBy(spelling).agg(F.min("ref_id").alias("likely_id"))
-        return lookup(missing, likely, "spelling").select(
-            F.col("ref_id").alias("missing_id"), "referrers", "first_seen", "likely_id"
+    references = _References(events)
+    mentions, targets = references.mentions().where(F.isnotnull("own_id")), references.targets()
+    spelling = loose_id("ref_id").alias("spelling")
+    missing = (
+        lookup(mentions, targets, _TARGET, "left_anti")
+        .groupBy("reference_no", *_TARGET)
+        .agg(
+            F.count_distinct("own_id").alias("referrers"),
+            F.min("kafka_timestamp").alias("first_seen"),
         )
-
-    return union_all(each.labelled(orphans(each)) for each in _relationships(events))
+        .select("*", spelling)
+    )
+    likely = targets.groupBy("hub_no", spelling).agg(F.min("ref_id").alias("likely_id"))
+    orphans = lookup(missing, likely, ["hub_no", "spelling"]).select(
+        "reference_no", F.col("ref_id").alias("missing_id"), "referrers", "first_seen", "likely_id"
+    )
+    return references.labelled(orphans)
 
 
 def reference_lag(events: Mapping[Topic, DataFrame]) -> DataFrame:
     """Per reference: how many found their target, waited for it, and for how long, or never did."""
+    references = _References(events)
+    pairs = (
+        references.mentions()
+        .where(F.isnotnull("own_id"))
+        .groupBy("reference_no", *_TARGET, "own_id")
+        .agg(F.min("kafka_timestamp").alias("first_seen"))
+    )
     waited = F.col("came") > F.col("first_seen")
     wait = F.when(waited, seconds_between("first_seen", "came"))
-
-    def lag(relationship: _Relationship) -> DataFrame:
-        return lookup(relationship.pairs(), relationship.targets(), "ref_id").agg(
+    lags = (
+        lookup(pairs, references.targets(), _TARGET)
+        .groupBy("reference_no")
+        .agg(
             F.count("*").alias("pairs"),
             F.count_if(~waited).alias("on_time"),
             F.count_if(waited).alias("waited"),
@@ -78,23 +117,12 @@ def reference_lag(events: Mapping[Topic, DataFrame]) -> DataFrame:
             F.avg(wait).alias("mean_wait_secs"),
             F.max(wait).alias("max_wait_secs"),
         )
-
-    return union_all(each.labelled(lag(each)) for each in _relationships(events))
+    )
+    return references.labelled(lags, "left").fillna(0, ["pairs", "on_time", "waited", "never_came"])
 
 
 def hot_references(events: Mapping[Topic, DataFrame], min_share: float = 0.01) -> DataFrame:
     """Per reference, the ids named by at least ``min_share`` of the rows that name any."""
-    hot = union_all(
-        each.labelled(heavy_hitters(each.events, each.column, min_share))
-        for each in _relationships(events)
-    )
-    return hot.withColumnsRenamed({"value": "ref_id", "rows": "row_estimate"})
-
-
-def _relationships(events: Mapping[Topic, DataFrame]) -> Iterator[_Relationship]:
-    """The declared references whose both ends are among the given topics."""
-    topic_of_hub = {topic.entity.hub: topic for topic in events}
-    for topic, rows in events.items():
-        for reference in topic.entity.references:
-            if target := topic_of_hub.get(reference.hub):
-                yield _Relationship(topic, reference.column, rows, target, events[target])
+    references = _References(events)
+    hot = heavy_hitters(references.mentions(), ["reference_no"], "ref_id", min_share)
+    return references.labelled(hot)

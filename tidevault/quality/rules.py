@@ -1,4 +1,4 @@
-"""Evaluate quality rules, given as rows, against named tables."""
+"""Evaluate quality rules, given as rows or declared in specs, against named tables."""
 
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict
@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tidevault.functions.hashing import as_text
 from tidevault.functions.money import sum_where
@@ -18,7 +18,6 @@ type Tables = Mapping[str, DataFrame]
 
 _ROW_COUNTS = (CheckType.ROW_COUNT_MIN, CheckType.ROW_COUNT_MAX)
 _RATES = (CheckType.NULL_RATE, CheckType.REFERENTIAL_INTEGRITY)
-_COUNTS = ("row_count", "null_count", "violations")
 
 
 class Outcome(StrEnum):
@@ -60,17 +59,15 @@ class _Subject(NamedTuple):
 
 
 _SUBJECT_TYPES = dict.fromkeys(_Subject._fields, StringType())
-_RULE_SCHEMA = schema_of(
-    topic=StringType(), **_SUBJECT_TYPES, threshold=DoubleType(), severity=StringType()
+_COUNT_TYPES = dict.fromkeys(("row_count", "null_count", "violations"), LongType())
+_MEASUREMENT_SCHEMA = schema_of(_subject=schema_of(**_SUBJECT_TYPES), **_COUNT_TYPES)
+_MEASURED_RULE_SCHEMA = schema_of(
+    topic=StringType(),
+    **_SUBJECT_TYPES,
+    threshold=DoubleType(),
+    severity=StringType(),
+    **_COUNT_TYPES,
 )
-_MEASUREMENT_SCHEMA = schema_of(
-    number=IntegerType(), _subject=schema_of(**_SUBJECT_TYPES), **dict.fromkeys(_COUNTS, LongType())
-)
-
-
-def rules_frame(spark: SparkSession, rules: Iterable[TableRule]) -> DataFrame:
-    """Declared rules as rows for ``evaluate``."""
-    return local_frame(spark, [each._asdict() | asdict(each.rule) for each in rules], _RULE_SCHEMA)
 
 
 def link_rules(link: Link) -> list[Rule]:
@@ -115,10 +112,24 @@ def evaluate(rules: DataFrame, tables: Tables) -> DataFrame:
     """
     described = rules.withColumn("_subject", F.struct(*_Subject._fields))
     # Rules are configuration. What they measure shapes the plan, so that much is collected.
-    named = map(_Subject._make, described.select("_subject.*").distinct().collect())
-    subjects = dict(enumerate(subject for subject in named if subject.is_measurable(tables)))
-    measurements = _measure(rules.sparkSession, subjects, tables)
+    named = described.where(F.col("table_name").isin(*tables)).select("_subject.*").distinct()
+    counts = _measure(map(_Subject._make, named.collect()), tables)
+    records = [{"_subject": subject._asdict(), **found} for subject, found in counts.items()]
+    measurements = local_frame(rules.sparkSession, records, _MEASUREMENT_SCHEMA)
+    return _judged(described.join(measurements, "_subject", "left").drop("_subject"))
+
 
+def evaluate_declared(spark: SparkSession, rules: Iterable[TableRule], tables: Tables) -> DataFrame:
+    """``evaluate`` for the rules of specs."""
+    records = [each._asdict() | asdict(each.rule) for each in rules]
+    subjects = [_Subject._make(map(record.get, _Subject._fields)) for record in records]
+    counts = _measure(subjects, tables)
+    for record, subject in zip(records, subjects, strict=True):
+        record.update(counts.get(subject, {}))
+    return _judged(local_frame(spark, records, _MEASURED_RULE_SCHEMA))
+
+
+def _judged(measured: DataFrame) -> DataFrame:
     rate = F.try_divide("violations", "row_count")
     actual = F.when(F.col("check_type").isin(*_RATES), rate).otherwise(F.col("row_count"))
     defaults = {
@@ -129,27 +140,23 @@ def evaluate(rules: DataFrame, tables: Tables) -> DataFrame:
     passed = F.col("passed")
     outcome = F.when(passed, Outcome.PASS).when(~passed, Outcome.FAIL).otherwise(Outcome.SKIPPED)
     return (
-        described.join(F.broadcast(measurements), "_subject", "left")
-        .withColumns(defaults)
+        measured.withColumns(defaults)
         .withColumn("passed", F.when(F.isnotnull("row_count"), meets_threshold()))
         .withColumn("outcome", outcome)
-        .drop("_subject")
     )
 
 
-def _measure(spark: SparkSession, subjects: Mapping[int, _Subject], tables: Tables) -> DataFrame:
-    """Exactly one row of counts per subject."""
-    zeros = [
-        {"number": number, "_subject": subject._asdict(), **dict.fromkeys(_COUNTS, 0)}
-        for number, subject in subjects.items()
-    ]
-    parts = [local_frame(spark, zeros, _MEASUREMENT_SCHEMA)]
+def _measure(named: Iterable[_Subject], tables: Tables) -> dict[_Subject, dict[str, int]]:
+    """The counts of each subject that can be measured, from one query with one row per subject."""
+    counts = {each: dict.fromkeys(_COUNT_TYPES, 0) for each in named if each.is_measurable(tables)}
+    subjects, parts = dict(enumerate(counts)), []
     if references := {n: subject for n, subject in subjects.items() if subject.is_reference}:
         parts.append(_count_orphans(references, tables))
     if others := {n: subject for n, subject in subjects.items() if not subject.is_reference}:
         parts.append(_count_nulls(others, tables))
-    greatest = [F.max(name).alias(name) for name in ("_subject", *_COUNTS)]
-    return union_all(parts).groupBy("number").agg(*greatest).drop("number")
+    for row in union_all(parts).collect() if parts else []:
+        counts[subjects[row.number]] = {name: row[name] for name in _COUNT_TYPES}
+    return counts
 
 
 def _count_nulls(subjects: Mapping[int, _Subject], tables: Tables) -> DataFrame:

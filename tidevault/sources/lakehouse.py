@@ -80,11 +80,12 @@ class Lakehouse:
         return {name: table for name, table in tables.items() if table.exists()}
 
     def row_counts(self, layer: Layer) -> DataFrame:
-        """The ``rows_total`` of each ``table_name`` in a layer that has tables."""
-        return union_all(
-            table.read().agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_total"))
+        """The ``rows_total`` of each ``table_name`` in a layer; empty tables are left out."""
+        names = union_all(
+            table.read().select(F.lit(name).alias("table_name"))
             for name, table in self.tables(layer).items()
         )
+        return names.groupBy("table_name").agg(F.count("*").alias("rows_total"))
 
     def register_views(self, *layers: Layer) -> None:
         """Make the layers' tables, as they are now, available to SQL as ``layer_table``."""

@@ -1,7 +1,7 @@
 """Append-only tables that one stream writes and the next one reads."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidevault.operators.frames import conform
+from tidevault.operators.frames import conform, empty_frame, union_all
 from tidevault.sources.tables import MissingTableError, SchemaMismatchError, Snapshot, Table
 
 # Spark keeps only the latest progress reports, so they are read while the stream runs.
@@ -27,12 +27,17 @@ class StreamTable(Table):
         super().__init__(spark, name, location)
         self._checkpoints = checkpoints
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+    def read(
+        self,
+        snapshot: Snapshot | None = None,
+        key_filter: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         snapshot = snapshot or self.snapshot()
-        if not self._has_sink(snapshot):
-            return super().read(snapshot)
-        streamed = self.read_paths(snapshot, [snapshot.stream_folder])
-        return streamed.unionByName(super().read(snapshot)) if snapshot.paths else streamed
+        parts = [super().read(snapshot, key_filter)] if snapshot.folders else []
+        if self._has_sink(snapshot):
+            # Spark goes by a sink's log only if the sink is the one path that it is given.
+            parts.append(key_filter(self._scan(snapshot.schema, [snapshot.stream_folder])))
+        return union_all(parts) if parts else empty_frame(self.spark, snapshot.schema)
 
     def read_stream(self, **options: str) -> DataFrame:
         """The streamed rows, as a stream."""
@@ -47,7 +52,7 @@ class StreamTable(Table):
 
         New columns widen the table, and columns that the stream lacks are null from now on.
         """
-        base = self.create_if_missing(stream.schema)
+        base = self.snapshot_or_empty(stream.schema)
         schema = self._widened(base.schema, stream.schema.toNullable())
         folder = base.stream_folder or _new_stream_folder()
         if (schema, folder) != (base.schema, base.stream_folder):
@@ -60,13 +65,13 @@ class StreamTable(Table):
         The old rows stay readable until the new ones are complete, and ``drain`` then carries on
         where the replay ended. Imported rows are kept and cast to the new schema.
         """
-        base = self.create_if_missing(stream.schema)
+        base = self.snapshot_or_empty(stream.schema)
         schema, folder = stream.schema.toNullable(), _new_stream_folder()
-        imported = ()
-        if base.paths:
-            imported, _ = self._write(conform(self.read_paths(base, base.paths), schema))
+        imported = {}
+        if base.folders:
+            imported = self._write(conform(super().read(base), schema))
         count = self._run(stream, folder)
-        self._publish(base.successor(schema=schema, paths=imported, stream_folder=folder))
+        self._publish(base.successor(schema=schema, folders=imported, stream_folder=folder))
         return count
 
     def _run(self, stream: DataFrame, folder: str) -> int:

@@ -1,25 +1,33 @@
 """Parquet tables whose changes become visible whole or not at all.
 
-Every write goes to a new folder. It is then published by adding a small numbered snapshot file
-that names the paths the table now consists of. Readers go by the highest number, so they never
-see half a write, and a write that fails leaves nothing to clean up before the next attempt.
-No data is overwritten or deleted here.
+Spark writes every change to a new folder. The change is then published by adding a small numbered
+file that lists the table's folders. Readers go by the highest number, so they never see half a
+write, and a failed write needs no cleanup before the next attempt.
+
+A changed row is written as a *correction* beside the row that it replaces, so a merge writes only
+what changed, however large the table is. No data is overwritten or deleted here.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidevault.operators.frames import empty_frame, write_counted
+from tidevault.operators.joins import without_keys
 from tidevault.sources.files import Folder
 
-FILE = "_file"
+# In corrections: the number of the snapshot that added the row. Null in all other rows.
+REVISION = "_revision"
+# A writer that leaves a table beyond one of these limits compacts it.
+MAX_FOLDERS = 64
+MAX_CORRECTED_SHARE = 0.5
+
 _APPEND_ATTEMPTS = 20
 
 
@@ -47,14 +55,17 @@ class Snapshot:
     """One state of a table.
 
     Attributes:
-        paths: its folders, or the remaining files of a partly rewritten folder.
+        folders: its folders, with the number of rows in each.
+        corrections: likewise for the rows that replace all earlier ones with the same ``key``.
         stream_folder: the folder that a stream appends to, if any.
         batches: per stream, the last micro-batch that this state includes.
     """
 
     version: int
     schema: StructType
-    paths: tuple[str, ...] = ()
+    folders: Mapping[str, int] = field(default_factory=dict)
+    corrections: Mapping[str, int] = field(default_factory=dict)
+    key: Sequence[str] = ()
     stream_folder: str | None = None
     batches: Mapping[str, int] = field(default_factory=dict)
 
@@ -71,12 +82,15 @@ class Snapshot:
     @classmethod
     def from_json(cls, text: str) -> Self:
         stored = json.loads(text)
-        schema, paths = StructType.fromJson(stored.pop("schema")), tuple(stored.pop("paths"))
-        return cls(schema=schema, paths=paths, **stored)
+        return cls(schema=StructType.fromJson(stored.pop("schema")), **stored)
 
 
 class Table:
-    """A named table at a location."""
+    """A named table at a location.
+
+    A write that takes a ``base`` fails unless the table is still in that state. One that takes a
+    ``batch`` notes it in the same step, so that a stream can tell when it is being replayed.
+    """
 
     def __init__(self, spark: SparkSession, name: str, location: str) -> None:
         self.spark = spark
@@ -98,78 +112,149 @@ class Table:
             raise MissingTableError(f"{self.name} does not exist at {self.folder.location}")
         return Snapshot.from_json(self.folder.read_text(_snapshot_file(version)))
 
+    def snapshot_or_empty(self, schema: StructType) -> Snapshot:
+        """The current state or, if there is none, one from which a write creates the table."""
+        return self.snapshot() if self.exists() else Snapshot(0, schema.toNullable())
+
     def create_if_missing(self, schema: StructType) -> Snapshot:
         """The current state, of a new empty table if there was none."""
         first = Snapshot(1, schema.toNullable())
         return first if not self.exists() and self._try_publish(first) else self.snapshot()
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """The table's rows as they are now, or in a given state. Later writes don't show in it."""
-        snapshot = snapshot or self.snapshot()
-        return self.read_paths(snapshot, snapshot.paths)
-
-    def read_paths(self, snapshot: Snapshot, paths: Collection[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, snapshot.schema)
-        return self.spark.read.schema(snapshot.schema).parquet(*map(self.folder.path, paths))
+    def read(
+        self,
+        snapshot: Snapshot | None = None,
+        key_filter: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The table's rows as they are now, or in a given state. Later writes don't show in it.
 
-    def read_with_files(self, snapshot: Snapshot) -> DataFrame:
-        """The rows of a non-empty state, each with the path of its file in the column ``FILE``."""
-        file = F.substring_index("_metadata.file_path", "/", -2)
-        return self.read_paths(snapshot, snapshot.paths).withColumn(FILE, file)
+        ``key_filter`` picks rows by their key, before any corrections are applied to them.
+        """
+        snapshot = snapshot or self.snapshot()
+        rows = key_filter(self._scan(snapshot.schema, snapshot.folders))
+        if not snapshot.corrections:
+            return rows
+        newest_first = Window.partitionBy(*snapshot.key).orderBy(F.desc(REVISION))
+        corrections = key_filter(self._scan(_with_revision(snapshot.schema), snapshot.corrections))
+        in_force = corrections.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1")
+        uncorrected = without_keys(rows, corrections, snapshot.key)
+        return uncorrected.unionByName(in_force.select(rows.columns))
+
+    def read_revisions(self) -> DataFrame:
+        """The rows with their ``REVISION``, replaced ones included.
+
+        It spares ``read``'s join to a caller who picks the last row per key anyway.
+        """
+        snapshot = self.snapshot()
+        folders = [*snapshot.folders, *snapshot.corrections]
+        return self._scan(_with_revision(snapshot.schema), folders)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number. Several writers may append at once."""
-        base = self.create_if_missing(rows.schema)
-        added, count = self._write(self._checked(rows, base))
+        base = self.snapshot_or_empty(rows.schema)
+        added = self._write(self._checked(rows, base))
         for _ in range(_APPEND_ATTEMPTS):
-            if not added or self._try_publish(base.successor(paths=base.paths + added)):
-                return count
-            base = self.snapshot()
+            try:
+                self._extend(base, added)
+                return sum(added.values())
+            except ConcurrentWriteError:
+                base = self.snapshot()
         raise ConcurrentWriteError(f"{self.name} kept changing during an append")
 
-    def replace(self, rows: DataFrame, batch: MicroBatch | None = None) -> int:
-        """Make the rows, with their schema, the whole table and return their number."""
-        paths, count = self._write(rows)
-        schema = rows.schema.toNullable()
-        base = self.snapshot() if self.exists() else Snapshot(0, schema)
-        self._publish(base.successor(batch, schema=schema, paths=paths, stream_folder=None))
-        return count
+    def insert(self, base: Snapshot, rows: DataFrame, batch: MicroBatch | None = None) -> int:
+        """Add rows that were found missing from a state, and return their number."""
+        added = self._write(self._checked(rows, base))
+        self._extend(base, added, batch=batch)
+        return sum(added.values())
 
-    def exchange(
-        self,
-        base: Snapshot,
-        rows: DataFrame,
-        files: Collection[str] = (),
-        batch: MicroBatch | None = None,
-    ) -> int:
-        """Add rows in place of some files, provided the table is still in the state ``base``.
+    def apply_changes(
+        self, base: Snapshot, changes: DataFrame, key: Sequence[str], is_update: Column
+    ) -> tuple[int, int]:
+        """Add some rows and correct others in one step; return how many of each.
 
-        ``batch`` is recorded in the same step, so a stream can tell that it is being replayed.
+        ``changes`` has the table's columns and any others that ``is_update`` needs.
         """
-        added, count = self._write(self._checked(rows, base))
-        if added or files or batch:
-            kept = self._paths_without(base, set(files))
-            self._publish(base.successor(batch, paths=kept + added))
-        return count
-
-    def compact(self) -> None:
-        """Rewrite what many small merges and appends have left as evenly sized files."""
-        base = self.snapshot()
-        if len(base.paths) > 1:
-            paths, _ = self._write(self.read_paths(base, base.paths).hint("rebalance"))
-            self._publish(base.successor(paths=paths))
+        name = _new_folder()
+        rows = changes.select(
+            *base.schema.names,
+            F.when(is_update, _next_revision(base)).alias(REVISION),
+            is_update.alias("is_update"),
+        )
+        self._checked(rows.drop(REVISION, "is_update"), base)
+        total, updated = write_counted(
+            rows, self.folder.path(name), F.col("is_update"), partition_by="is_update"
+        )
+        added = {f"{name}/is_update=false": total - updated} if total > updated else {}
+        corrections = {f"{name}/is_update=true": updated} if updated else {}
+        self._extend(replace(base, key=key), added, corrections)
+        return total - updated, updated
+
+    def overwrite_keys(
+        self, rows: DataFrame, key: Sequence[str], batch: MicroBatch | None = None
+    ) -> None:
+        """Put the rows in place of all that share a key with them, without reading the table."""
+        base = self.snapshot_or_empty(rows.schema)
+        if not base.folders:
+            self.insert(base, rows, batch)
+            return
+        revised = self._checked(rows, base).withColumn(REVISION, _next_revision(base))
+        self._extend(replace(base, key=key), {}, self._write(revised), batch)
+
+    def replace(self, rows: DataFrame, batch: MicroBatch | None = None) -> int:
+        """Make the rows, with their schema, the whole table and return their number."""
+        folders, schema = self._write(rows), rows.schema.toNullable()
+        base = self.snapshot_or_empty(schema)
+        emptied = Snapshot(base.version, schema, batches=base.batches)
+        self._publish(emptied.successor(batch, folders=folders))
+        return sum(folders.values())
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier states and of unfinished writes, for a retention policy to expire."""
         current = self.snapshot()
-        used = {path.split("/")[0] for path in current.paths} | {current.stream_folder}
-        return [self.folder.path(name) for name in self.folder.names_in(".") if name not in used]
+        used = {name.split("/")[0] for name in (*current.folders, *current.corrections)}
+        unused = set(self.folder.names_in(".")) - used - {current.stream_folder}
+        return [self.folder.path(name) for name in sorted(unused)]
 
-    def _write(self, rows: DataFrame) -> tuple[tuple[str, ...], int]:
-        name = f"rows-{uuid.uuid4().hex}"
-        count = write_counted(rows, self.folder.path(name))
-        return (name,) if count else (), count
+    def _extend(
+        self,
+        base: Snapshot,
+        folders: Mapping[str, int],
+        corrections: Mapping[str, int] | None = None,
+        batch: MicroBatch | None = None,
+    ) -> None:
+        if base.version and not (folders or corrections or batch):
+            return
+        extended = base.successor(
+            batch,
+            folders={**base.folders, **folders},
+            corrections={**base.corrections, **(corrections or {})},
+        )
+        self._publish(self._compacted(extended))
+
+    def _compacted(self, state: Snapshot) -> Snapshot:
+        """The same rows within the limits. All are rewritten only once many have changed."""
+        if sum(state.corrections.values()) > MAX_CORRECTED_SHARE * sum(state.folders.values()):
+            return replace(state, folders=self._write(self.read(state)), corrections={})
+
+        def fewer(folders: Mapping[str, int]) -> Mapping[str, int]:
+            if len(folders) <= MAX_FOLDERS:
+                return folders
+            smallest = sorted(folders, key=folders.get)[: MAX_FOLDERS // 2]
+            rows = self._scan(_with_revision(state.schema), smallest).hint("rebalance")
+            kept = {name: count for name, count in folders.items() if name not in smallest}
+            return kept | self._write(rows)
+
+        return replace(state, folders=fewer(state.folders), corrections=fewer(state.corrections))
+
+    def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self.folder.path, folders))
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        name = _new_folder()
+        count, _ = write_counted(rows, self.folder.path(name))
+        return {name: count} if count else {}
 
     def _checked(self, rows: DataFrame, base: Snapshot) -> DataFrame:
         expected = {column.name: column.dataType.simpleString() for column in base.schema}
@@ -178,16 +263,6 @@ class Table:
             raise SchemaMismatchError(f"rows differ from {self.name} in {', '.join(differing)}")
         return rows
 
-    def _paths_without(self, base: Snapshot, files: set[str]) -> tuple[str, ...]:
-        touched = {file.split("/")[0] for file in files}
-        paths = []
-        for path in base.paths:
-            if path in touched:
-                paths += [f"{path}/{name}" for name in self.folder.names_in(path)]
-            else:
-                paths.append(path)
-        return tuple(path for path in paths if path not in files)
-
     def _has_version(self, version: int) -> bool:
         return self.folder.exists(_snapshot_file(version))
 
@@ -199,5 +274,17 @@ class Table:
             raise ConcurrentWriteError(f"{self.name} was changed by another writer")
 
 
+def _with_revision(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(REVISION, LongType())])
+
+
+def _next_revision(base: Snapshot) -> Column:
+    return F.lit(base.version + 1).cast("long")
+
+
+def _new_folder() -> str:
+    return f"rows-{uuid.uuid4().hex}"
+
+
 def _snapshot_file(version: int) -> str:
     return f"_snapshots/{version:010d}.json"

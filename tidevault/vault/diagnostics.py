@@ -1,51 +1,70 @@
 """What the vault's rules do to the events: which are merged, overwritten, late or lost."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidevault.functions.hashing import comparable_text, joined_hash, texts_of, unambiguous_hash
+from tidevault.functions.hashing import fingerprint, joined_hash, texts_of, unambiguous_hash
 from tidevault.functions.money import sum_where, total
 from tidevault.functions.times import MICROS_PER_DAY, micros_between, utc_month
 from tidevault.operators.frames import local_frame, schema_of, union_all
 from tidevault.operators.joins import lookup
 from tidevault.operators.ordered import OrderedGroups, running_max
+from tidevault.operators.skew import HotKeys
+from tidevault.operators.statistics import nested_distinct_counts
 from tidevault.plans.specs import ARRIVAL_ORDER, EVENT_TIME, POSITION, Link, Satellite, Topic
+from tidevault.vault.feeds import ARRIVAL
 from tidevault.vault.history import dated
 from tidevault.vault.rows import HASH_DIFF, LOAD_DATE
 
-_ID = ("entity", "business_key")
-_VERSION = (*_ID, EVENT_TIME)
+# The most telling column comes first, since Spark sorts fastest by that one.
+_ID = ("business_key", "entity")
+_VERSION = (EVENT_TIME, *_ID)
+_PAYLOAD = (*_VERSION, "fingerprint_1", "fingerprint_2")
 
 
 def version_conflicts(events: Mapping[Topic, DataFrame]) -> DataFrame:
     """The ids and times for which different payloads compete, and which event won."""
+    rows = dated(_stacked(events), "business_key")
+    if not HotKeys.find(rows, _VERSION):
+        # Nearly all versions have a single row, and one shuffle serves the groupings of the rest.
+        rivals = F.count("*").over(Window.partitionBy(*_VERSION))
+        rows = rows.withColumn("rivals", rivals).where(F.col("rivals") > 1)
     arrival = F.struct(*ARRIVAL_ORDER, "event_id")
-    messages = dated(_stacked(events), "business_key").distinct()
-    payloads = messages.groupBy(*_VERSION, "fingerprint").agg(
-        F.count("*").alias("messages"), F.min(arrival).alias("first"), F.max(arrival).alias("last")
-    )
+    ends = F.min(arrival).alias("first"), F.max(arrival).alias("last")
     return (
-        payloads.groupBy(*_VERSION)
+        rows.distinct()
+        .groupBy(*_PAYLOAD)
+        .agg(F.count("*").alias("messages"), *ends)
+        .groupBy(*_VERSION)
         .agg(
             F.sum("messages").alias("messages"),
             F.count("*").alias("payloads"),
-            F.min("first")["event_id"].alias("first_event_id"),
-            F.max("last")["event_id"].alias("winning_event_id"),
-            F.max("last")["kafka_timestamp"].alias("settled_at"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
         )
         .where(F.col("payloads") > 1)
+        .select(
+            "entity",
+            "business_key",
+            EVENT_TIME,
+            "messages",
+            "payloads",
+            F.col("first.event_id").alias("first_event_id"),
+            F.col("last.event_id").alias("winning_event_id"),
+            F.col("last.kafka_timestamp").alias("settled_at"),
+        )
     )
 
 
 def late_events(events: Mapping[Topic, DataFrame]) -> DataFrame:
     """Per entity and month of arrival: how many events came after a newer state, and how far."""
     rows = dated(_stacked(events), "business_key").select(*_VERSION, *ARRIVAL_ORDER)
-    arrivals = OrderedGroups.of(rows, _ID, ARRIVAL_ORDER).scan(
-        rows.distinct(), newest=running_max(EVENT_TIME)
-    )
+    ids = OrderedGroups.of(rows, _ID, ARRIVAL_ORDER)
+    arrivals = ids.scan(ids.gather(rows).distinct(), newest=running_max(EVENT_TIME))
     is_overtaken = F.col("newest") > F.col(EVENT_TIME)
     behind = F.unix_seconds(F.timestamp_micros(micros_between(EVENT_TIME, "newest")))
     is_delayed = micros_between(EVENT_TIME, "kafka_timestamp") > MICROS_PER_DAY
@@ -60,28 +79,24 @@ def late_events(events: Mapping[Topic, DataFrame]) -> DataFrame:
 def reconcile(events: Mapping[Topic, DataFrame]) -> DataFrame:
     """Per entity, where each of its typed rows went on the way into the satellite.
 
-    The rows are collapsed step by step: to messages, payloads, versions and ids. What a step
-    removes is the difference between the counts before and after it.
+    The rows collapse step by step: to messages, payloads, versions and ids. What a step removes is
+    the difference between the counts before and after it.
     """
-    rows = _stacked(events).withColumn("source_rows", F.lit(1))
-    counted = ["source_rows"]
-    for level, identity in (
-        ("messages", (*_VERSION, "fingerprint", *POSITION)),
-        ("payloads", (*_VERSION, "fingerprint")),
-        ("versions", _VERSION),
-        ("ids", _ID),
-    ):
-        sums = [F.sum(name).alias(name) for name in counted]
-        rows = rows.groupBy(*identity).agg(*sums, F.lit(1).alias(level))
-        counted.append(level)
-
+    has_id = F.col("has_id")
+    rows = nested_distinct_counts(
+        _stacked(events).withColumn("has_id", F.isnotnull("business_key")),
+        ["entity", "has_id"],
+        ids=["business_key"],
+        versions=[EVENT_TIME],
+        payloads=["fingerprint_1", "fingerprint_2"],
+        messages=POSITION,
+    )
     # An entity without rows must still be reported.
     names = [{"entity": topic.entity_name} for topic in events]
     rows = union_all([rows, local_frame(rows.sparkSession, names, schema_of(entity=StringType()))])
-    has_id = F.isnotnull("business_key")
     return rows.groupBy("entity").agg(
-        total("source_rows").alias("source_rows"),
-        total(F.col("source_rows") - F.col("messages")).alias("stored_twice"),
+        total("rows").alias("source_rows"),
+        total(F.col("rows") - F.col("messages")).alias("stored_twice"),
         sum_where(~has_id, "messages").alias("rejected"),
         sum_where(has_id, F.col("messages") - F.col("payloads")).alias("resent"),
         sum_where(has_id, F.col("payloads") - F.col("versions")).alias("overwritten"),
@@ -90,21 +105,29 @@ def reconcile(events: Mapping[Topic, DataFrame]) -> DataFrame:
     )
 
 
-def merge_actions(before: DataFrame, after: DataFrame, satellite: Satellite) -> DataFrame:
-    """A satellite's rows after a merge, with their ``merge_action``: INSERTED, UPDATED or KEPT."""
+def merge_actions(
+    before: DataFrame, after: DataFrame, satellite: Satellite, batch_start: datetime
+) -> DataFrame:
+    """A satellite's rows after a merge, with their ``merge_action``: INSERTED, UPDATED or KEPT.
+
+    The merged rows arrived from ``batch_start`` on, so older ones need no comparison.
+    """
     key = (satellite.hub.hash_key, LOAD_DATE)
-    # Structs are equal where both hold null, as a version without a time does.
-    version = F.struct(*key).alias("version")
+    earlier = F.col("earlier")
+    in_batch = F.col(ARRIVAL)["arrived_at"] >= batch_start
+    compared = after.where(in_batch).join(
+        before.select(F.struct(*key, HASH_DIFF).alias("earlier")),
+        [F.col(name).eqNullSafe(earlier[name]) for name in key],
+        "left",
+    )
     action = (
-        F.when(F.isnull("earlier"), "INSERTED")
-        .when(F.col("earlier") != F.col(HASH_DIFF), "UPDATED")
+        F.when(earlier[HASH_DIFF].isNull(), "INSERTED")
+        .when(earlier[HASH_DIFF] != F.col(HASH_DIFF), "UPDATED")
         .otherwise("KEPT")
     )
-    return (
-        after.select("*", version)
-        .join(before.select(version, F.col(HASH_DIFF).alias("earlier")), "version", "left")
-        .select(*key, *satellite.attributes, action.alias("merge_action"))
-    )
+    untouched = after.where(~in_batch).withColumn("merge_action", F.lit("KEPT"))
+    rows = union_all([compared.withColumn("merge_action", action), untouched])
+    return rows.select(*key, *satellite.attributes, "merge_action")
 
 
 def rekey_link(events: DataFrame, link: Link) -> DataFrame:
@@ -126,7 +149,7 @@ def rekey_link(events: DataFrame, link: Link) -> DataFrame:
 
 
 def _stacked(events: Mapping[Topic, DataFrame]) -> DataFrame:
-    """All entities' events in one narrow shape, with a digest in place of each payload."""
+    """All entities' events in one narrow shape, with 128 bits in place of each payload."""
     return union_all(
         rows.select(
             F.lit(topic.entity_name).alias("entity"),
@@ -134,7 +157,8 @@ def _stacked(events: Mapping[Topic, DataFrame]) -> DataFrame:
             EVENT_TIME,
             "event_id",
             *ARRIVAL_ORDER,
-            F.unhex(unambiguous_hash(map(comparable_text, topic.schema))).alias("fingerprint"),
+            fingerprint(topic.schema.names, seed=1).alias("fingerprint_1"),
+            fingerprint(topic.schema.names, seed=2).alias("fingerprint_2"),
         )
         for topic, rows in events.items()
     )

@@ -1,8 +1,8 @@
 """Rows staged for the vault.
 
-Several rows can compete for one vault row, and the later arrival wins. A feed gives rows of any
-origin one comparable ``arrival`` column, so streams, extracts and plain tables can load the same
-hubs and satellites in any order and still end with the same vault.
+Several rows can compete for one satellite row, and the later arrival wins. A feed describes the
+arrival of rows of any origin in one comparable shape, so streams, extracts and plain tables can
+load the same hubs and satellites.
 """
 
 from collections.abc import Mapping
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidevault.functions.times import utc_midnight
-from tidevault.plans.specs import Entity, Topic
+from tidevault.plans.specs import ARRIVAL_ORDER, Entity, Topic
 
 ARRIVAL = "arrival"
 
@@ -24,26 +24,29 @@ EXTRACT_SOURCE = "MASTER_FILE"
 TABLE_SOURCE = "BATCH_TABLE"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
-    """An entity's rows with their ``ARRIVAL``.
+    """An entity's rows from one origin.
 
-    ``source``, ``topic`` and the counts, once they have been taken, go into run records.
+    Attributes:
+        order: the columns that tell which row arrived later. The first is the time of arrival.
+        arrival: the same order in the shape that satellites store as ``ARRIVAL``.
+        source, topic: how run records name the origin.
     """
 
     entity: Entity
     rows: DataFrame
+    order: tuple[str, ...]
+    arrival: Column
     record_source: str
     source: str
     topic: str | None = None
-    row_count: int | None = None
-    rejected_count: int | None = None
 
     def arrived_before(self, day: date) -> Self:
-        return replace(self, rows=self.rows.where(_arrived_at() < utc_midnight(day)))
+        return replace(self, rows=self.rows.where(F.col(self.order[0]) < utc_midnight(day)))
 
     def arrived_since(self, day: date) -> Self:
-        return replace(self, rows=self.rows.where(_arrived_at() >= utc_midnight(day)))
+        return replace(self, rows=self.rows.where(F.col(self.order[0]) >= utc_midnight(day)))
 
 
 def event_feed(topic: Topic, events: DataFrame, source: str | None = None) -> Feed:
@@ -52,15 +55,19 @@ def event_feed(topic: Topic, events: DataFrame, source: str | None = None) -> Fe
     A flatten table may also hold imported history, whose rows name no topic. At the same
     position, the message read from the broker wins.
     """
+    order, is_message = ARRIVAL_ORDER, "false"
+    if "topic" in events.columns:
+        events = events.withColumn("_is_message", F.isnotnull("topic"))
+        order, is_message = (*ARRIVAL_ORDER, "_is_message"), "_is_message"
     arrival = _arrival(
-        is_event=True,
-        arrived_at=F.col("kafka_timestamp"),
-        partition=F.col("kafka_partition"),
-        position=F.col("kafka_offset"),
-        is_message=F.isnotnull("topic") if "topic" in events.columns else False,
+        is_event="true",
+        arrived_at="kafka_timestamp",
+        partition="kafka_partition",
+        position="kafka_offset",
+        is_message=is_message,
     )
-    rows = events.select(*topic.schema.names, arrival)
-    return Feed(topic.entity, rows, BROKER_SOURCE, source or topic.event_table, topic.name)
+    source = source or topic.event_table
+    return Feed(topic.entity, events, order, arrival, BROKER_SOURCE, source, topic.name)
 
 
 def event_feeds(events: Mapping[Topic, DataFrame]) -> list[Feed]:
@@ -69,40 +76,30 @@ def event_feeds(events: Mapping[Topic, DataFrame]) -> list[Feed]:
 
 def extract_feed(topic: Topic, records: DataFrame, source: str) -> Feed:
     """Records of extract files, in landing order. An event of the same time outranks them."""
-    arrival = _arrival(
-        is_event=False,
-        arrived_at=F.col("landed_at"),
-        file_name=F.col("file_name"),
-        position=F.col("line_no"),
-    )
-    rows = records.select(*topic.schema.names, arrival)
-    return Feed(topic.entity, rows, EXTRACT_SOURCE, source, topic.name)
+    order = ("landed_at", "file_name", "line_no")
+    arrival = _arrival(arrived_at="landed_at", file_name="file_name", position="line_no")
+    return Feed(topic.entity, records, order, arrival, EXTRACT_SOURCE, source, topic.name)
 
 
 def table_feed(entity: Entity, rows: DataFrame, source: str, read_at: datetime) -> Feed:
     """A plain table. Its rows have no order; those of a later reading win."""
-    arrival = _arrival(is_event=False, arrived_at=F.lit(read_at))
-    return Feed(entity, rows.select("*", arrival), TABLE_SOURCE, source)
-
-
-def _arrived_at() -> Column:
-    return F.col(ARRIVAL)["arrived_at"]
+    dated = rows.withColumn("_read_at", F.lit(read_at))
+    return Feed(entity, dated, ("_read_at",), _arrival(arrived_at="_read_at"), TABLE_SOURCE, source)
 
 
 def _arrival(
     *,
-    is_event: bool,
-    arrived_at: Column,
-    file_name: Column | str = "",
-    partition: Column | int = 0,
-    position: Column | int = 0,
-    is_message: Column | bool = False,
+    is_event: str = "false",
+    arrived_at: str,
+    file_name: str = "''",
+    partition: str = "0",
+    position: str = "0L",
+    is_message: str = "false",
 ) -> Column:
-    return F.struct(
-        F.lit(is_event).alias("is_event"),
-        arrived_at.alias("arrived_at"),
-        F.lit(file_name).alias("file_name"),
-        F.lit(partition).alias("partition"),
-        F.lit(position).cast("long").alias("position"),
-        F.lit(is_message).alias("is_message"),
-    ).alias(ARRIVAL)
+    """A struct of SQL expressions, which compares field by field in this order."""
+    return F.expr(
+        f"""struct(
+            {is_event} AS is_event, {arrived_at} AS arrived_at, {file_name} AS file_name,
+            {partition} AS partition, {position} AS position, {is_message} AS is_message
+        ) AS {ARRIVAL}"""
+    )

@@ -38,14 +38,19 @@ def versions(events: DataFrame, key: str) -> DataFrame:
     return last_per_key(dated(events, key), [key, EVENT_TIME], ARRIVAL_ORDER)
 
 
+def timeline(events: DataFrame, key: str) -> tuple[OrderedGroups, DataFrame]:
+    """The ids as groups in the order of time, and their versions, ready to be scanned."""
+    groups = OrderedGroups.of(dated(events, key), [key], [EVENT_TIME])
+    return groups, versions(groups.gather(dated(events, key)), key)
+
+
 def validity_periods(events: DataFrame, key: str) -> DataFrame:
     """Every version with its ``version_no``, ``valid_from``, ``valid_to`` and ``is_current``.
 
     ``valid_to`` is exclusive, and null for the last version.
     """
-    return _timeline(events, key).scan(
-        versions(events, key), version_no=running_count(), valid_to=following(EVENT_TIME)
-    ).withColumns(
+    ids, rows = timeline(events, key)
+    return ids.scan(rows, version_no=running_count(), valid_to=following(EVENT_TIME)).withColumns(
         {
             "version_no": F.col("version_no").cast("int"),
             "valid_from": F.col(EVENT_TIME),
@@ -62,14 +67,14 @@ def change_periods(events: DataFrame, key: str, watched: Sequence[str]) -> DataF
     ``changed_fields``, which are null for the first period. Going from A to B and back gives
     three periods.
     """
-    timeline = _timeline(events, key)
-    numbered = timeline.scan(
-        versions(events, key).select(key, EVENT_TIME, *watched),
+    ids, rows = timeline(events, key)
+    numbered = ids.scan(
+        rows.select(key, EVENT_TIME, *watched),
         before=previous(F.struct(*watched)),
         version_no=running_count(),
         all_versions=group_sum(F.lit(1)),
     )
-    periods = timeline.scan(
+    periods = ids.scan(
         numbered.where(~F.struct(*watched).eqNullSafe(F.col("before"))),
         period_no=running_count(),
         next_period=following(F.struct(EVENT_TIME, "version_no")),
@@ -86,7 +91,3 @@ def change_periods(events: DataFrame, key: str, watched: Sequence[str]) -> DataF
         F.when(F.isnotnull("before"), F.concat_ws(",", *changed)).alias("changed_fields"),
         (next_version_no - F.col("version_no")).alias("versions_covered"),
     )
-
-
-def _timeline(events: DataFrame, key: str) -> OrderedGroups:
-    return OrderedGroups.of(dated(events, key), [key], [EVENT_TIME])

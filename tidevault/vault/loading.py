@@ -1,29 +1,83 @@
-"""Merge a feed into stored vault tables. Loading the same rows again changes nothing."""
+"""Merge feeds into stored vault tables. Loading the same rows again changes nothing."""
 
-from collections.abc import Iterable
-from dataclasses import replace
+import operator
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidevault.audit.run import JobRun, Step, now
-from tidevault.concurrency import side_by_side
+from tidevault.audit.run import JobRun, Step
+from tidevault.concurrency import DEFAULT_WORKERS, side_by_side
+from tidevault.functions.times import now
+from tidevault.operators.frames import union_all
 from tidevault.operators.merge import MergeCounts, insert_new, upsert
-from tidevault.plans.specs import Hub, Satellite, VaultTable
+from tidevault.plans.specs import Hub, Link, Satellite, VaultTable
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.vault.feeds import ARRIVAL, Feed
 from tidevault.vault.rows import HASH_DIFF, LOAD_DATE, rejected_rows, vault_rows
 
 
-def set_aside_rejects(lakehouse: Lakehouse, feed: Feed) -> Feed:
-    """Quarantine the rows without a business key, and return the feed with its counts."""
-    hub = feed.entity.hub
-    rows, rejected = feed.rows.agg(F.count("*"), F.count_if(F.isnull(hub.business_key))).first()
-    if rejected:
-        quarantine = lakehouse.table(Layer.QUARANTINE, f"{hub.name}_without_key")
-        insert_new(quarantine, rejected_rows(feed), [ARRIVAL, "payload"])
-    return replace(feed, row_count=rows, rejected_count=rejected)
+class FeedCounts(NamedTuple):
+    """A feed's rows, and those of them that have no business key."""
+
+    rows: int
+    rejected: int
+
+
+def merge_feeds(
+    run: JobRun,
+    feeds: Sequence[Feed],
+    *,
+    load_time: datetime | None = None,
+    workers: int = DEFAULT_WORKERS,
+    streaming: bool = False,
+) -> list[Step]:
+    """Merge each feed into its hub, satellites and links, and set aside its rows without a key.
+
+    Each table is merged whole or not at all, and no further one is started after a failure.
+    Running the load again completes it.
+
+    Args:
+        feeds: at most one per entity, since a table takes one merge at a time.
+        load_time: the ``load_date`` of new hub and link rows; by default the start of the run.
+        workers: how many tables are merged at once.
+        streaming: see ``load_table``.
+    """
+    merge = partial(load_recorded, run, load_time=load_time or run.started_at, streaming=streaming)
+    counted = list(zip(feeds, count_feeds(feeds), strict=True))
+    merges = [
+        partial(merge, feed, spec, counts=counts)
+        for feed, counts in counted
+        for spec in feed.entity.tables
+    ]
+    set_aside = partial(set_aside_rejects, run.lakehouse)
+    rejections = [partial(set_aside, feed) for feed, counts in counted if counts.rejected]
+    results = side_by_side(run.lakehouse.spark, operator.call, merges + rejections, workers=workers)
+    return results[: len(merges)]
+
+
+def count_feeds(feeds: Sequence[Feed]) -> list[FeedCounts]:
+    """Count all feeds in one pass over their key columns."""
+    if not feeds:
+        return []
+    keys = union_all(
+        feed.rows.select(
+            F.lit(number).alias("number"), F.isnull(feed.entity.hub.business_key).alias("no_key")
+        )
+        for number, feed in enumerate(feeds)
+    )
+    per_feed = keys.groupBy("number").agg(F.count("*"), F.count_if("no_key")).collect()
+    found = {number: FeedCounts(*counts) for number, *counts in per_feed}
+    return [found.get(number, FeedCounts(0, 0)) for number in range(len(feeds))]
+
+
+def set_aside_rejects(lakehouse: Lakehouse, feed: Feed) -> None:
+    """Quarantine the rows without a business key, each of them once."""
+    quarantine = lakehouse.table(Layer.QUARANTINE, f"{feed.entity.hub.name}_without_key")
+    insert_new(quarantine, rejected_rows(feed), [ARRIVAL, "payload"])
 
 
 def load_table(
@@ -39,31 +93,43 @@ def load_table(
     Hubs and links only gain rows, so a key keeps the time at which it was first seen. A satellite
     row is overwritten by a later arrival with another change hash.
 
-    A stream may deliver arrivals out of order. With ``streaming``, a later arrival therefore
-    takes the row even if it changes nothing, or one in between could overwrite it afterwards.
+    ``streaming`` is for the batches of a stream, which are small and may come out of order. A
+    later arrival then takes a satellite row even if it changes nothing, or one in between could
+    overwrite it afterwards.
     """
     table, rows = lakehouse.table(Layer.VAULT, spec.table), vault_rows(feed, spec, load_time)
-    if not isinstance(spec, Satellite):
-        return insert_new(table, rows, [spec.hash_key], small_batch=streaming)
-    return upsert(
-        table,
-        rows,
-        [spec.hub.hash_key, LOAD_DATE],
-        replace_if=_arrived_later if streaming else _corrects,
-        count_if=_differs,
-        small_batch=streaming,
-    )
+    match spec:
+        case Hub():
+            # The business key stands for its hash key, which is then computed for new rows only.
+            return insert_new(table, rows, [spec.business_key], small_batch=streaming)
+        case Link():
+            return insert_new(table, rows, [spec.hash_key], small_batch=streaming)
+        case Satellite():
+            return upsert(
+                table,
+                rows,
+                [spec.hub.hash_key, LOAD_DATE],
+                replace_if=_supersedes if streaming else _corrects,
+                count_if=_differs,
+                small_batch=streaming,
+            )
 
 
 def load_recorded(
-    run: JobRun, feed: Feed, spec: VaultTable, load_time: datetime, *, streaming: bool = False
+    run: JobRun,
+    feed: Feed,
+    spec: VaultTable,
+    load_time: datetime,
+    *,
+    counts: FeedCounts | None = None,
+    streaming: bool = False,
 ) -> Step:
     """``load_table`` as a step of a job run."""
     target = run.lakehouse.table_name(Layer.VAULT, spec.table)
     with run.step(Layer.VAULT, target, feed.source, topic=feed.topic, entity=spec.table) as step:
         merged = load_table(run.lakehouse, feed, spec, load_time, streaming=streaming)
         step.records_inserted, step.records_updated = merged
-        step.records_in, step.records_rejected = feed.row_count, feed.rejected_count
+        step.records_in, step.records_rejected = counts or (None, None)
     return step
 
 
@@ -81,18 +147,19 @@ def load_tables(lakehouse: Lakehouse, feeds: Iterable[Feed], specs: Iterable[Vau
 def create_tables(lakehouse: Lakehouse, feed: Feed) -> None:
     """Create the feed's vault tables where they are missing, without reading it."""
     for spec in feed.entity.tables:
-        schema = vault_rows(feed, spec, now()).schema
-        lakehouse.table(Layer.VAULT, spec.table).create_if_missing(schema)
+        table = lakehouse.table(Layer.VAULT, spec.table)
+        if not table.exists():
+            table.create_if_missing(vault_rows(feed, spec, now()).schema)
 
 
 def _differs(stored: Column, incoming: Column) -> Column:
     return stored[HASH_DIFF] != incoming[HASH_DIFF]
 
 
-def _arrived_later(stored: Column, incoming: Column) -> Column:
-    return incoming[ARRIVAL] > stored[ARRIVAL]
-
-
 def _corrects(stored: Column, incoming: Column) -> Column:
     # The same arrival can read differently once its topic has been replayed under a new schema.
     return _differs(stored, incoming) & (incoming[ARRIVAL] >= stored[ARRIVAL])
+
+
+def _supersedes(stored: Column, incoming: Column) -> Column:
+    return (incoming[ARRIVAL] > stored[ARRIVAL]) | _corrects(stored, incoming)

@@ -9,8 +9,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidevault.audit.run import JobRun, now
-from tidevault.functions.times import utc_midnight
+from tidevault.audit.run import JobRun
+from tidevault.functions.times import now, utc_midnight
 from tidevault.operators.frames import union_all
 from tidevault.plans.insurer import (
     AGENTS,
@@ -137,7 +137,7 @@ def sat_merge_upsert(
         before = lakehouse.read(Layer.VAULT, SAT_BOOKING.table)
         load_recorded(run, feed.arrived_since(since), SAT_BOOKING, now())
     after = lakehouse.read(Layer.VAULT, SAT_BOOKING.table)
-    return diagnostics.merge_actions(before, after, SAT_BOOKING)
+    return diagnostics.merge_actions(before, after, SAT_BOOKING, utc_midnight(since))
 
 
 def sat_policy_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tidevault.functions.hashing import (
 )
 from tidevault.operators.picks import first_per_key, last_per_key
 from tidevault.plans.specs import Hub, Link, Satellite, VaultTable
-from tidevault.vault.feeds import ARRIVAL, Feed
+from tidevault.vault.feeds import Feed
 
 LOAD_DATE = "load_date"
 HASH_DIFF = "hash_diff"
@@ -64,14 +64,14 @@ def satellite_rows(feed: Feed, satellite: Satellite) -> DataFrame:
         LOAD_DATE, F.col(dated_by) if dated_by else F.lit(None).cast("timestamp")
     )
     # Rows of a plain table all arrive at once; their values then settle it the same way each run.
-    latest = last_per_key(rows, [hub.business_key, LOAD_DATE], [ARRIVAL, *satellite.hashed])
+    latest = last_per_key(rows, [hub.business_key, LOAD_DATE], [*feed.order, *satellite.hashed])
     return latest.select(
         hash_key(rows, hub.business_key).alias(hub.hash_key),
         *satellite.attributes,
         LOAD_DATE,
         joined_hash(texts_of(rows.schema, satellite.hashed)).alias(HASH_DIFF),
         F.lit(feed.record_source).alias(RECORD_SOURCE),
-        ARRIVAL,
+        feed.arrival,
     )
 
 
@@ -81,7 +81,7 @@ def link_rows(feed: Feed, link: Link, load_time: datetime) -> DataFrame:
     texts = texts_of(rows.schema, link.columns)
     identity = link.columns if link.null_safe else [joined_text(texts)]
     digest = unambiguous_hash if link.null_safe else joined_hash
-    return first_per_key(rows, identity, [ARRIVAL, *link.columns]).select(
+    return first_per_key(rows, identity, [*feed.order, *link.columns]).select(
         digest(texts).alias(link.hash_key),
         hash_key(rows, link.hub.business_key).alias(link.hub.hash_key),
         *[hash_key(rows, ref.column).alias(ref.hash_key) for ref in link.references],
@@ -92,12 +92,12 @@ def link_rows(feed: Feed, link: Link, load_time: datetime) -> DataFrame:
 
 def rejected_rows(feed: Feed) -> DataFrame:
     """The distinct rows without a business key, in one shape for all entities."""
-    fields = [name for name in feed.rows.columns if name != ARRIVAL]
+    fields = [name for name in feed.rows.columns if name in feed.entity.source_columns]
     exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
     return (
         feed.rows.where(F.isnull(feed.entity.hub.business_key))
         .select(
-            ARRIVAL,
+            feed.arrival,
             F.lit(feed.record_source).alias(RECORD_SOURCE),
             F.to_json(F.struct(fields), exact_times).alias("payload"),
         )
