@@ -49,7 +49,8 @@ def _load_vault(run: JobRun, options: JobOptions) -> None:
 
 
 def _stream_vault(run: JobRun, options: JobOptions) -> None:
-    streamed_vault.stream_into_vault(run, options.model.topics, BronzeTables(run.lakehouse))
+    feeds = streamed_vault.message_feeds(BronzeTables(run.lakehouse), options.model.topics)
+    streamed_vault.stream_into_vault(run, feeds)
 
 
 def _build_gold(run: JobRun, options: JobOptions) -> None:

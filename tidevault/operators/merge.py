@@ -77,11 +77,13 @@ def changes_to(
 def stored_near(
     table: Table, rows: DataFrame, keys: Sequence[str], base: Snapshot | None = None
 ) -> DataFrame:
-    """Stored rows that include all with a key among the rows, and others too if those are many.
+    """All stored rows of the keys among the rows, and perhaps all of some other keys too.
 
-    The rows are read twice, so they should be cached.
+    The table is sifted only if the rows are few, and fewer than its own. They are then read twice.
     """
-    if rows.count() > MAX_BROADCAST_KEYS:
+    base = base or table.snapshot()
+    limit = min(MAX_BROADCAST_KEYS, sum(base.folders.values()))
+    if not limit or rows.count() >= limit:
         return table.read(base)
     digest = F.xxhash64(*keys)
     wanted = F.broadcast(rows.select(digest.alias("_wanted")))

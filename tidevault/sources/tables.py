@@ -49,6 +49,9 @@ class MicroBatch(NamedTuple):
     stream_id: str
     number: int
 
+    def __str__(self) -> str:
+        return f"{self.stream_id}/{self.number:010d}"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -69,9 +72,6 @@ class Snapshot:
     stream_folder: str | None = None
     batches: Mapping[str, int] = field(default_factory=dict)
 
-    def includes(self, batch: MicroBatch) -> bool:
-        return self.batches.get(batch.stream_id, -1) >= batch.number
-
     def successor(self, batch: MicroBatch | None = None, **changes) -> Self:
         batches = {**self.batches, batch.stream_id: batch.number} if batch else self.batches
         return replace(self, version=self.version + 1, batches=batches, **changes)
@@ -100,6 +100,10 @@ class Table:
     def exists(self) -> bool:
         return self._has_version(1)
 
+    def includes(self, batch: MicroBatch) -> bool:
+        """Whether a write has noted the batch, which must then not be applied again."""
+        return self.exists() and self.snapshot().batches.get(batch.stream_id, -1) >= batch.number
+
     def snapshot(self) -> Snapshot:
         """The current state. Versions have no gaps, so the last is found without listing them."""
         version, stride = 0, 1

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from tidevault.functions.money import finite
 from tidevault.functions.text import clean_code, or_unknown
 from tidevault.functions.times import MICROS_PER_DAY
-from tidevault.operators.frames import cached, empty_frame, materialize, union_all
+from tidevault.operators.frames import empty_frame, materialize, union_all
 from tidevault.operators.joins import lookup
-from tidevault.operators.merge import insert_new, upsert, with_keys, without_keys
+from tidevault.operators.merge import insert_new, stored_near
 from tidevault.operators.ordered import running_max, running_sum, scan
 from tidevault.operators.picks import first_per_key
 from tidevault.plans.specs import ARRIVAL_ORDER
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.sources.tables import MicroBatch, Table
-from tidevault.streaming.batches import for_each_batch
+from tidevault.streaming.batches import for_each_batch, signed, written_by
 
 _SERIES = ("policy_id", "transaction_type", "currency")
 _SUMS = ("bookings", "size_sum", "size_squares")
@@ -117,25 +117,23 @@ def watch_bookings(
     """
     anomalies = lakehouse.table(Layer.LIVE, "booking_anomalies")
     profiles = lakehouse.table(Layer.LIVE, "booking_profiles")
-    judged = lakehouse.table(Layer.LIVE, "bookings_judged")
+    seen = lakehouse.table(Layer.LIVE, "bookings_seen")
     premiums = materialize(policies.select("policy_id", "premium_amount"))
     observations = _observations(events)
 
     def update(rows: DataFrame, batch: MicroBatch) -> None:
-        key = ["booking_id"]
-        firsts = first_per_key(rows, key, ARRIVAL_ORDER)
-        with cached(without_keys(firsts, with_keys(judged.read(), rows, key), key)) as new:
-            # Once the profiles include the batch, its bookings would be judged against themselves.
-            if not profiles.snapshot().includes(batch):
-                known = with_keys(profiles.read(), rows.select(*_SERIES).distinct(), _SERIES)
-                flagged = flag_bookings(new, known, premiums, limits)
-                insert_new(anomalies, flagged, [*key, "anomaly"])
-                learnt = _profiles(union_all([new, known]))
-                upsert(profiles, learnt, _SERIES, small_batch=True, batch=batch)
-            judged.append(new.select(key))
-
-    nothing = empty_frame(lakehouse.spark, observations.schema)
-    judged.create_if_missing(nothing.select("booking_id").schema)
+        # The profiles are written last. Once they include the batch, there is nothing left to do.
+        if profiles.includes(batch):
+            return
+        firsts = first_per_key(rows, ["booking_id"], ARRIVAL_ORDER)
+        insert_new(seen, signed(firsts, batch), ["booking_id"], small_batch=True)
+        new = _with_own_profile(written_by(seen, batch))
+        known = stored_near(profiles, new, _SERIES)
+        if not anomalies.includes(batch):
+            anomalies.insert(anomalies.snapshot(), flag_bookings(new, known, premiums, limits), batch)
+        profiles.overwrite_keys(_profiles(union_all([new, known])), _SERIES, batch)
+
+    nothing = _with_own_profile(empty_frame(lakehouse.spark, observations.schema))
     profiles.create_if_missing(_profiles(nothing).schema)
     anomalies.create_if_missing(flag_bookings(nothing, nothing, premiums, limits).schema)
     for_each_batch(lakehouse, "booking_anomalies", observations, update, every=every)
@@ -143,9 +141,7 @@ def watch_bookings(
 
 
 def _observations(events: DataFrame) -> DataFrame:
-    """The events that move money on a policy, each with the profile of itself alone."""
-    size = F.round(F.log(F.abs("amount")) * _SIZE_UNITS).cast("long")
-    time = F.unix_micros("transaction_date")
+    """The events that move money on a policy."""
     usable = F.isnotnull("booking_id") & F.isnotnull("policy_id") & (finite("amount") != 0)
     return events.where(usable).select(
         "booking_id",
@@ -155,6 +151,15 @@ def _observations(events: DataFrame) -> DataFrame:
         "amount",
         "transaction_date",
         *ARRIVAL_ORDER,
+    )
+
+
+def _with_own_profile(bookings: DataFrame) -> DataFrame:
+    """Each booking with the profile of itself alone."""
+    size = F.round(F.log(F.abs("amount")) * _SIZE_UNITS).cast("long")
+    time = F.unix_micros("transaction_date")
+    return bookings.select(
+        "*",
         F.lit(1).cast("long").alias("bookings"),
         size.alias("size_sum"),
         (size * size).alias("size_squares"),

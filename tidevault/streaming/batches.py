@@ -5,12 +5,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidevault.operators.frames import cached
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.sources.stream_tables import stopping
-from tidevault.sources.tables import MicroBatch
+from tidevault.sources.tables import REVISION, MicroBatch, Table
 
+# Names the batch that wrote a row, so that later steps of that batch can read it back.
+_WRITTEN_BY = "_batch"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 # The local property in which Spark names a stream. The id lives as long as the checkpoint.
 _STREAM_ID = "sql.streaming.queryId"
@@ -25,10 +27,9 @@ def for_each_batch(
     output_mode: str = "append",
     every: str | None = None,
 ) -> None:
-    """Pass each non-empty batch to ``handle``, which must be safe to repeat after a crash.
+    """Pass each batch to ``handle``, which must be safe to repeat after a crash.
 
-    A batch is cached and counted first. It is thus read only once, and joins with stored tables
-    are planned on its real size.
+    Spark prunes nothing across this boundary, so the stream should hold only what is needed.
 
     Args:
         name: identifies the saved progress within the lakehouse.
@@ -38,13 +39,8 @@ def for_each_batch(
 
     def run(rows: DataFrame, number: int) -> None:
         session = rows.sparkSession
-        batch = MicroBatch(session.sparkContext.getLocalProperty(_STREAM_ID), number)
         with _adaptive_execution(session):
-            # Changed state comes in the state store's fixed partitions, however little it is.
-            sized = rows.hint("rebalance") if output_mode == "update" else rows
-            with cached(sized):
-                if sized.count():
-                    handle(sized, batch)
+            handle(rows, MicroBatch(session.sparkContext.getLocalProperty(_STREAM_ID), number))
 
     writer = (
         stream.writeStream.foreachBatch(run)
@@ -57,6 +53,20 @@ def for_each_batch(
         query.awaitTermination()
 
 
+def signed(rows: DataFrame, batch: MicroBatch) -> DataFrame:
+    """Mark rows as written by a batch, for ``written_by`` to find."""
+    return rows.withColumn(_WRITTEN_BY, F.lit(str(batch)))
+
+
+def written_by(table: Table, batch: MicroBatch) -> DataFrame:
+    """The rows that the running batch has ``signed`` and stored, now or before a crash.
+
+    Parquet's statistics let the scan skip the files of all other batches.
+    """
+    rows = table.read_revisions().where(F.col(_WRITTEN_BY) == str(batch))
+    return rows.drop(_WRITTEN_BY, REVISION)
+
+
 @contextmanager
 def _adaptive_execution(session: SparkSession) -> Iterator[None]:
     """Spark turns this off for a stateful stream, but the merges behind it are batch work."""

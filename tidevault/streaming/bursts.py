@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidevault.functions.times import MICROS_PER_DAY, micros_between
 from tidevault.operators.joins import lookup
-from tidevault.operators.merge import insert_new, replace_groups
+from tidevault.operators.merge import insert_new, stored_near
 from tidevault.plans.specs import EVENT_TIME
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.sources.tables import MicroBatch, Table
@@ -56,9 +56,8 @@ def maintain_bursts(lakehouse: Lakehouse, claims: DataFrame, *, every: str | Non
 
     def update(rows: DataFrame, _: MicroBatch) -> None:
         insert_new(history, rows.distinct(), _REPORT, small_batch=True)
-        policies = rows.select("policy_id").distinct()
-        affected = lookup(history.read(), policies, "policy_id", "left_semi")
-        replace_groups(bursts, find_bursts(affected), policies)
+        # Bursts only grow, so a policy that had one always has one to put in its place.
+        bursts.overwrite_keys(find_bursts(stored_near(history, rows, ["policy_id"])), ["policy_id"])
 
     bursts.create_if_missing(find_bursts(reports).schema)
     for_each_batch(lakehouse, "claim_bursts", reports, update, every=every)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.operators.merge import upsert
 from tidevault.plans.specs import EVENT_TIME, Dimension
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.sources.tables import MicroBatch, Table
@@ -40,7 +39,7 @@ def maintain_dimension(
     )
 
     def store(rows: DataFrame, _: MicroBatch) -> None:
-        upsert(table, rows, [key], small_batch=True)
+        table.overwrite_keys(rows, [key])
 
     table.create_if_missing(changed.schema)
     for_each_batch(lakehouse, dimension.table, changed, store, output_mode="update", every=every)

@@ -9,7 +9,6 @@ from pyspark.sql.types import StringType
 from tidevault.functions.times import utc_day
 from tidevault.ingestion.payloads import parse_messages
 from tidevault.operators.frames import schema_of
-from tidevault.operators.merge import upsert
 from tidevault.plans.specs import Topic
 from tidevault.sources.broker import MessageSource, messages_of
 from tidevault.sources.lakehouse import Lakehouse, Layer
@@ -50,7 +49,7 @@ def monitor_quality(
     counts = daily_quality(source.stream(*topics), topics)
 
     def store(rows: DataFrame, _: MicroBatch) -> None:
-        upsert(table, rows, ["topic", "arrival_date"])
+        table.overwrite_keys(rows.hint("rebalance"), ["topic", "arrival_date"])
 
     table.create_if_missing(counts.schema)
     for_each_batch(lakehouse, "message_quality", counts, store, output_mode="update", every=every)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
+from tidevault.concurrency import side_by_side
 from tidevault.functions.times import MICROS_PER_DAY
 from tidevault.operators.frames import cached, schema_of, union_all
-from tidevault.operators.joins import lookup
-from tidevault.operators.merge import insert_new, upsert
+from tidevault.operators.merge import insert_new, stored_near
 from tidevault.operators.ordered import following, last_known, running_sum, scan
 from tidevault.plans.specs import EVENT_TIME
 from tidevault.sources.lakehouse import Lakehouse, Layer
@@ -28,6 +28,7 @@ _MATCH_SCHEMA = schema_of(
 _DEBT = ("policy_id", "claim_amount")
 _PAYMENT = ("claim_id", "policy_id", "paid_at", "claim_amount")
 _PAYOUT = ("booking_id", "policy_id", "booked_at", "claim_amount")
+_SIDES = {"claim_payments": _PAYMENT, "claim_payouts": _PAYOUT}
 
 
 def match_payments(payments: DataFrame, payouts: DataFrame) -> DataFrame:
@@ -76,21 +77,19 @@ def maintain_payout_matches(
 ) -> Table:
     """Keep every payment with its match in a table, whichever side arrives first.
 
-    A batch matches its own payments, and those stored ones whose policy and amount it pays out.
+    Both sides are kept, and each batch matches anew the policies and amounts that it touches.
     """
     matches = lakehouse.table(Layer.LIVE, "payout_matches")
-    payouts = lakehouse.table(Layer.LIVE, "payouts")
 
     def update(rows: DataFrame, _: MicroBatch) -> None:
-        new_payouts = rows.where(F.isnotnull("booking_id")).select(*_PAYOUT)
-        insert_new(payouts, new_payouts.distinct(), _PAYOUT, small_batch=True)
-        new_payments = rows.where(F.isnotnull("claim_id")).select(*_PAYMENT)
-        reopened = _of_debts(matches.read().select(*_PAYMENT), new_payouts)
-        with (
-            cached(new_payments.unionByName(reopened).distinct()) as due,
-            cached(_of_debts(payouts.read(), rows)) as candidates,
-        ):
-            upsert(matches, match_payments(due, candidates), _PAYMENT, small_batch=True)
+        def touched(side: str) -> DataFrame:
+            table, columns = lakehouse.table(Layer.LIVE, side), _SIDES[side]
+            insert_new(table, _complete(rows.select(*columns)).distinct(), columns, small_batch=True)
+            return stored_near(table, rows, _DEBT)
+
+        with cached(rows):
+            payments, payouts = side_by_side(lakehouse.spark, touched, _SIDES)
+            matches.overwrite_keys(match_payments(payments, payouts), _PAYMENT)
 
     matches.create_if_missing(_MATCH_SCHEMA)
     both = union_all([_payments(claims), _payouts(bookings)])
@@ -114,7 +113,3 @@ def _complete(rows: DataFrame) -> DataFrame:
     for name in rows.columns:
         rows = rows.where(F.isnotnull(name))
     return rows
-
-
-def _of_debts(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return lookup(rows, others.select(*_DEBT).distinct(), _DEBT, "left_semi")

@@ -29,9 +29,9 @@ from tidevault.vault.rows import LOAD_DATE
 
 def stream_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the messages into an empty vault batch by batch; return the keys of all its rows."""
-    lakehouse = Lakehouse.scratch(spark)
+    lakehouse, messages = Lakehouse.scratch(spark), MessageArchive.of(Dataset(spark, data_dir))
     with JobRun(lakehouse, vault.NAME) as run:
-        vault.stream_into_vault(run, TOPICS, MessageArchive.of(Dataset(spark, data_dir)))
+        vault.stream_into_vault(run, vault.message_feeds(messages, TOPICS))
 
     def keys(spec: VaultTable) -> DataFrame:
         is_satellite = isinstance(spec, Satellite)

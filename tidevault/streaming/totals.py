@@ -6,11 +6,11 @@ from pyspark.sql.types import DateType, LongType, StringType
 
 from tidevault.functions.money import cents
 from tidevault.functions.times import utc_day
-from tidevault.operators.frames import cached, schema_of
-from tidevault.operators.merge import upsert, with_keys
+from tidevault.operators.frames import empty_frame, schema_of
+from tidevault.operators.merge import changes_to, stored_near
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.sources.tables import MicroBatch, Table
-from tidevault.streaming.batches import for_each_batch
+from tidevault.streaming.batches import for_each_batch, signed, written_by
 from tidevault.vault.history import RECENCY, current
 
 _SCHEMA = schema_of(
@@ -20,6 +20,7 @@ _SCHEMA = schema_of(
     inflow_cents=LongType(),
     outflow_cents=LongType(),
 )
+_BOOKING = ("booking_id",)
 _DAY = ("booking_date", "currency")
 _TOTALS = ("booking_count", "inflow_cents", "outflow_cents")
 
@@ -30,60 +31,51 @@ def maintain_daily_totals(
     """Keep the count, inflow and outflow of bookings per day and currency in a table.
 
     A second table holds what each booking currently contributes. A newer event withdraws that and
-    adds its own, so a batch never adds up the history again.
+    adds its own, so a batch never adds up the history again. Each table notes the batches that it
+    has taken in, so one that is replayed after a crash counts once.
     """
     totals = lakehouse.table(Layer.LIVE, "bookings_daily")
     counted = lakehouse.table(Layer.LIVE, "bookings_counted")
 
     def update(rows: DataFrame, batch: MicroBatch) -> None:
-        with cached(_contributions(rows)) as incoming:
-            stored = counted.read(counted.create_if_missing(incoming.schema))
-            changes = _changes(with_keys(stored, incoming, ["booking_id"]), incoming)
-            # The totals go first and note the batch. If the second write is lost, the replay
-            # skips them; if both are lost, it finds the same changes again.
-            base = totals.snapshot()
-            if not base.includes(batch):
-                totals.replace(_added_up(changes.unionByName(totals.read(base))), batch)
-            upsert(counted, incoming, ["booking_id"], replace_if=_is_newer, small_batch=True)
+        if not counted.includes(batch):
+            counted.overwrite_keys(signed(_newer_states(counted, rows), batch), _BOOKING, batch)
+        if not totals.includes(batch):
+            entries = _entries(written_by(counted, batch))
+            totals.replace(_added_up(entries.unionByName(totals.read())), batch)
 
     totals.create_if_missing(_SCHEMA)
-    needed = events.select("booking_id", "amount", "currency", "transaction_date", *RECENCY)
+    needed = events.select(*_BOOKING, "amount", "currency", "transaction_date", *RECENCY)
     for_each_batch(lakehouse, "bookings_daily", needed, update, every=every)
     return totals
 
 
-def _contributions(events: DataFrame) -> DataFrame:
-    return current(events, "booking_id").select(
-        "booking_id",
-        F.struct(*RECENCY).alias("recency"),
-        utc_day("transaction_date").alias("booking_date"),
-        "currency",
-        cents("amount").alias("cents"),
+def _newer_states(counted: Table, events: DataFrame) -> DataFrame:
+    """For each booking with a newer state: what is ``added`` to the totals and ``withdrawn``."""
+    contribution = F.struct(
+        utc_day("transaction_date").alias("booking_date"), "currency", cents("amount").alias("cents")
     )
+    incoming = current(events, "booking_id").select(
+        *_BOOKING, F.struct(*RECENCY).alias("recency"), contribution.alias("added")
+    )
+    stored = empty_frame(events.sparkSession, incoming.schema)
+    if counted.exists():
+        stored = stored_near(counted, events, _BOOKING)
+    changes = changes_to(stored, incoming, _BOOKING, lambda old, new: new.recency > old.recency)
+    return changes.select(*incoming.columns, F.col("stored.added").alias("withdrawn"))
 
 
-def _is_newer(stored: Column, incoming: Column) -> Column:
-    return incoming["recency"] > stored["recency"]
-
-
-def _changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """For each booking with a newer state: its new contribution, and its old one negated."""
-
-    def entry(row: Column, sign: int) -> Column:
+def _entries(states: DataFrame) -> DataFrame:
+    def entry(contribution: Column, sign: int) -> Column:
         return F.struct(
-            *[row[name].alias(name) for name in _DAY],
+            *[contribution[name].alias(name) for name in _DAY],
             F.lit(sign).cast("long").alias("booking_count"),
-            (sign * F.greatest(row["cents"], F.lit(0))).alias("inflow_cents"),
-            (sign * F.least(row["cents"], F.lit(0))).alias("outflow_cents"),
+            (sign * F.greatest(contribution["cents"], F.lit(0))).alias("inflow_cents"),
+            (sign * F.least(contribution["cents"], F.lit(0))).alias("outflow_cents"),
         )
 
-    old, new = F.col("old"), F.struct(*incoming.columns)
-    return (
-        incoming.join(stored.select("booking_id", new.alias("old")), "booking_id", "left")
-        .where(old.isNull() | _is_newer(old, new))
-        .select(F.inline(F.array(entry(new, 1), entry(old, -1))))
-        .where(F.isnotnull("booking_date"))
-    )
+    both = F.array(entry(F.col("added"), 1), entry(F.col("withdrawn"), -1))
+    return states.select(F.inline(both)).where(F.isnotnull("booking_date"))
 
 
 def _added_up(entries: DataFrame) -> DataFrame:

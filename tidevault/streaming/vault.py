@@ -1,38 +1,50 @@
 """Merge arriving messages straight into the vault, without rereading the typed history."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from tidevault.audit.run import JobRun, now
+from tidevault.audit.run import JobRun
 from tidevault.concurrency import side_by_side
+from tidevault.functions.times import now
 from tidevault.ingestion.payloads import flatten
-from tidevault.jobs.vault import merge_feeds
-from tidevault.plans.specs import ARRIVAL_ORDER, Topic
+from tidevault.operators.frames import cached
+from tidevault.plans.specs import Topic
 from tidevault.sources.broker import MessageSource
 from tidevault.sources.tables import MicroBatch
 from tidevault.streaming.batches import for_each_batch
-from tidevault.vault.feeds import event_feed
-from tidevault.vault.loading import create_tables
+from tidevault.vault.feeds import Feed, event_feed
+from tidevault.vault.loading import create_tables, merge_feeds
 
 NAME = "bronze_to_rdv"
 
 
-def stream_into_vault(
-    run: JobRun, topics: Sequence[Topic], source: MessageSource, *, every: str | None = None
-) -> None:
-    """Run one stream per topic, each merging its batches into the topic's vault tables."""
+def message_feeds(source: MessageSource, topics: Iterable[Topic]) -> list[Feed]:
+    """The topics' raw messages, parsed on the way, as streaming feeds."""
+    return [
+        event_feed(topic, flatten(source.stream(topic), topic.schema), source.describe(topic))
+        for topic in topics
+    ]
 
-    def follow(topic: Topic) -> None:
-        def merge(events: DataFrame, _: MicroBatch) -> None:
-            feed = event_feed(topic, events, source.describe(topic))
-            merge_feeds(run, [feed], load_time=now(), streaming=True)
+
+def stream_into_vault(run: JobRun, feeds: Sequence[Feed], *, every: str | None = None) -> None:
+    """Run one stream per feed, each merging its batches into the feed's vault tables.
+
+    Progress is kept per job and topic. The merges can be repeated, so a replayed batch changes
+    nothing.
+    """
+
+    def follow(feed: Feed) -> None:
+        def merge(rows: DataFrame, _: MicroBatch) -> None:
+            with cached(rows):
+                merge_feeds(run, [replace(feed, rows=rows)], load_time=now(), streaming=True)
             if every:
                 run.flush()
 
-        events = flatten(source.stream(topic), topic.schema)
-        needed = events.select("topic", *topic.schema.names, *ARRIVAL_ORDER)
-        create_tables(run.lakehouse, event_feed(topic, needed))
-        for_each_batch(run.lakehouse, f"vault_{topic.name}", needed, merge, every=every)
+        needed = {*feed.entity.source_columns, *feed.order}
+        stream = feed.rows.select([name for name in feed.rows.columns if name in needed])
+        for_each_batch(run.lakehouse, f"{run.job_name}_{feed.topic}", stream, merge, every=every)
+        create_tables(run.lakehouse, feed)
 
-    side_by_side(run.lakehouse.spark, follow, topics, workers=len(topics), keep_going=True)
+    side_by_side(run.lakehouse.spark, follow, feeds, workers=len(feeds) or 1, keep_going=True)
