@@ -67,16 +67,24 @@ def account_statements(bookings: DataFrame) -> DataFrame:
     ).select(*entry, "entry_no", "amount_cents", "balance_cents")
 
 
-def active_policy_estimates(bookings: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """About how many policies had bookings in each month, each year and over all time."""
-    month = utc_month("transaction_date")
+def active_policy_estimates(bookings: DataFrame, precision_bits: int = 14) -> DataFrame:
+    """About how many policies had bookings in each month, each year and over all time.
+
+    Each row enters one HyperLogLog sketch, its month's, and the longer periods are unions of
+    those. At the default precision the standard error is 0.8%.
+    """
+    month = F.col("month")
     periods = F.array(F.date_format(month, "yyyy-MM"), F.date_format(month, "yyyy"), F.lit("ALL"))
+    # The sketch would ignore an empty id, but not its hash.
+    sketch = F.hll_sketch_agg(F.xxhash64("policy_id"), precision_bits)
     return (
         bookings.where(F.isnotnull("policy_id") & F.isnotnull("transaction_date"))
-        .select("policy_id", F.explode(periods).alias("period_label"))
+        .groupBy(utc_month("transaction_date").alias("month"))
+        .agg(F.count("*").alias("rows"), sketch.alias("policies"))
+        .withColumn("period_label", F.explode(periods))
         .groupBy("period_label")
         .agg(
-            F.count("*").alias("row_count"),
-            F.approx_count_distinct("policy_id", relative_error).alias("policy_estimate"),
+            F.sum("rows").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("policies")).alias("policy_estimate"),
         )
     )

@@ -11,7 +11,7 @@ from tidevault.operators.frames import materialize
 from tidevault.operators.joins import as_of, lookup
 from tidevault.operators.ordered import OrderedGroups, previous
 from tidevault.operators.picks import last_per_key
-from tidevault.operators.snapshots import Calendar, state_on_dates
+from tidevault.operators.snapshots import Calendar, states_with_dates
 from tidevault.operators.statistics import exact_median
 from tidevault.plans.specs import ARRIVAL_ORDER, EVENT_TIME
 from tidevault.vault.history import RECENCY, current, dated, versions
@@ -45,17 +45,19 @@ def status_transitions(claims: DataFrame) -> DataFrame:
 
 
 def development_triangle(claims: DataFrame, valuations: Calendar) -> DataFrame:
-    """What each loss quarter's claims were known to cost just before each valuation date."""
+    """What each loss quarter's claims were known to cost at each valuation date."""
     loss_quarters = (
         current(dated(claims, "claim_id"), "claim_id")
         .where(F.isnotnull("claim_date"))
         .select("claim_id", F.trunc("claim_date", "quarter").alias("loss_quarter"))
     )
-    status, amount = F.col("claim_status"), cents("claim_amount")
+    status, amount = F.col("claim_status"), F.col("cents")
     return (
-        state_on_dates(claims, "claim_id", EVENT_TIME, ARRIVAL_ORDER, valuations, inclusive=False)
+        states_with_dates(claims, "claim_id", EVENT_TIME, ARRIVAL_ORDER, valuations)
         .join(loss_quarters, "claim_id")
-        .groupBy("loss_quarter", F.col("snapshot_date").alias("valuation_date"))
+        .withColumn("cents", cents("claim_amount"))
+        .withColumn("index", F.explode("dates"))
+        .groupBy("loss_quarter", valuations.date_at(F.col("index")).alias("valuation_date"))
         .agg(
             F.count("*").alias("reported_claims"),
             sum_where(~status.eqNullSafe(REJECTED), amount).alias("incurred_cents"),
@@ -92,6 +94,25 @@ def coverage_on_loss_day(claims: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
+def repeated_losses(claims: DataFrame) -> DataFrame:
+    """The current claims that share their policy, day of loss and amount with another.
+
+    Each names the least ``first_claim_id`` of its group, so copies are never paired up.
+    """
+    loss = ["policy_id", "claim_date", "claim_cents"]
+    losses = (
+        current(claims, "claim_id")
+        .withColumn("claim_cents", cents("claim_amount"))
+        .where(F.isnotnull("policy_id") & F.isnotnull("claim_date") & (F.col("claim_cents") > 0))
+        .select("claim_id", *loss, "claim_status")
+    )
+    stored = materialize(losses)
+    groups = stored.groupBy(loss).agg(
+        F.min("claim_id").alias("first_claim_id"), F.count("*").alias("claims_for_loss")
+    )
+    return lookup(stored, groups.where(F.col("claims_for_loss") > 1), loss, "inner")
+
+
 def cost_by_risk_category(claims: DataFrame, risks: DataFrame) -> DataFrame:
     """Claims, fraud and cost by the category of the policy's last assessment before the loss."""
     ratings = last_per_key(

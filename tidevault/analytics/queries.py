@@ -9,7 +9,7 @@ from tidevault.operators.snapshots import Calendar
 from tidevault.plans.insurer import AGENTS, BOOKINGS, CLAIMS, CUSTOMERS, POLICIES, RISKS
 from tidevault.sources.datasets import Dataset
 
-QUARTER_STARTS = Calendar(date(2023, 4, 1), date(2025, 1, 1), months=3)
+QUARTER_STARTS = Calendar(date(2023, 4, 1), date(2025, 1, 1), months=3, inclusive=False)
 
 
 def loss_ratio_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +68,11 @@ def claim_coverage_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims.coverage_on_loss_day(events(CLAIMS), events(POLICIES))
 
 
+def duplicate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims that seem to be for the same loss, so that it isn't paid twice."""
+    return claims.repeated_losses(Dataset(spark, data_dir).events(CLAIMS))
+
+
 def claims_by_risk_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether risk assessments foretell claim cost and fraud."""
     events = Dataset(spark, data_dir).events

@@ -2,23 +2,17 @@
 
 import argparse
 import logging
-import os
 import pkgutil
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
-from tidevault.jobs import bronze
-from tidevault.jobs.runner import JOB_NAMES, JobOptions, jobs_in, run_job
+from tidevault.jobs.runner import JOB_PURPOSES, JobOptions, run_job
 from tidevault.plans import insurer
 from tidevault.plans.specs import Model
 from tidevault.session import build_session
-from tidevault.sources.broker import KafkaBroker, MessageArchive, MessageSource
-
-# Credentials come from the environment, where they don't show in process lists or job logs.
-USERNAME_VARIABLE = "TIDEVAULT_BROKER_USERNAME"
-PASSWORD_VARIABLE = "TIDEVAULT_BROKER_PASSWORD"
+from tidevault.sources import broker
 
 log = logging.getLogger(__name__)
 
@@ -29,15 +23,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tidevault").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"tidevault {args.job}")
     try:
-        options = JobOptions(
-            model=args.model,
-            broker=_broker(spark, args),
-            replay=args.replay,
-            run_type=args.run_type,
-            job_id=args.job_id,
-            job_run_id=args.job_run_id,
-            stop_on_critical=args.stop_on_critical,
-        )
+        given = vars(args) | {"broker": _message_source(spark, args)}
+        options = JobOptions(**{option.name: given[option.name] for option in fields(JobOptions)})
         run_job(spark, args.job, args.catalog, args.env, args.base_location, options)
     except Exception:
         log.exception("%s failed", args.job)
@@ -46,36 +33,37 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="tidevault", description="Run one of the layer jobs.")
-    parser.add_argument("job", choices=JOB_NAMES)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.topics:
+        chosen = tuple(topic for topic in args.model.topics if topic.name in args.topics)
+        if unknown := set(args.topics) - {topic.name for topic in chosen}:
+            parser.error(f"the model has no topic {', '.join(sorted(unknown))}")
+        args.model = replace(args.model, topics=chosen)
+    return args
+
+
+def _parser() -> argparse.ArgumentParser:
+    jobs = "\n".join(f"  {name:20}{purpose}" for name, purpose in JOB_PURPOSES.items())
+    parser = argparse.ArgumentParser(
+        prog="tidevault",
+        description=f"Run one of these jobs:\n{jobs}",
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    parser.add_argument("job", choices=JOB_PURPOSES, metavar="job")
     parser.add_argument("catalog", help="first part of every table name")
     parser.add_argument("env", help="environment, such as dev or prod")
     parser.add_argument("base_location", help="folder or URI for tables and stream progress")
-    parser.add_argument(
-        "--model",
-        type=_load_model,
-        default=insurer.MODEL,
-        metavar="MODULE:NAME",
-        help="the model to build (default: the insurer's)",
-    )
-    parser.add_argument("--topics", nargs="+", metavar="TOPIC", help="only these of its topics")
-    parser.add_argument("--replay", action="store_true", help="rebuild flatten tables from bronze")
-    parser.add_argument(
-        "--stop-on-critical", action="store_true", help="fail when a critical rule doesn't pass"
-    )
-    parser.add_argument(
-        "--run-type", default="SCHEDULED", choices=("SCHEDULED", "MANUAL", "BACKFILL")
-    )
-    parser.add_argument("--job-id", help="the scheduler's id of the job, for the run records")
-    parser.add_argument("--job-run-id", help="the scheduler's id of this run")
 
-    source = parser.add_mutually_exclusive_group()
-    source.add_argument(
+    inputs = parser.add_argument_group("where to read")
+    messages = inputs.add_mutually_exclusive_group()
+    messages.add_argument(
         "--bootstrap-servers",
-        help=f"a live broker; log in with ${USERNAME_VARIABLE} and ${PASSWORD_VARIABLE}",
+        help=f"a live broker (default: ${broker.SERVERS_VARIABLE}); the login comes from"
+        f" ${broker.USERNAME_VARIABLE} and ${broker.PASSWORD_VARIABLE}",
     )
-    source.add_argument("--archive", help="Parquet files of messages, in place of a broker")
-    parser.add_argument(
+    messages.add_argument("--archive", help="Parquet files of messages, in place of a broker")
+    inputs.add_argument(
         "--source-option",
         nargs=2,
         action="append",
@@ -83,16 +71,34 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
         metavar=("NAME", "VALUE"),
         help="a reader option for the broker or archive; may be repeated",
     )
+    inputs.add_argument("--history", metavar="FOLDER", help="holds ENTITY_events.parquet")
+    inputs.add_argument("--extracts", metavar="FOLDER", help="holds TOPIC/*.csv")
 
-    args = parser.parse_args(argv)
-    if bronze.NAME in jobs_in(args.job) and not (args.bootstrap_servers or args.archive):
-        parser.error(f"{args.job} needs --bootstrap-servers or --archive")
-    if args.topics:
-        chosen = tuple(topic for topic in args.model.topics if topic.name in args.topics)
-        if unknown := set(args.topics) - {topic.name for topic in chosen}:
-            parser.error(f"the model has no topic {', '.join(sorted(unknown))}")
-        args.model = replace(args.model, topics=chosen)
-    return args
+    work = parser.add_argument_group("what to do")
+    work.add_argument(
+        "--model",
+        type=_load_model,
+        default=insurer.MODEL,
+        metavar="MODULE:NAME",
+        help="the model to build (default: the insurer's)",
+    )
+    work.add_argument("--topics", nargs="+", metavar="TOPIC", help="only these of its topics")
+    work.add_argument("--replay", action="store_true", help="rebuild flatten tables from bronze")
+    work.add_argument(
+        "--incremental", action="store_true", help="load the vault from new messages only"
+    )
+    work.add_argument(
+        "--stop-on-critical", action="store_true", help="fail when a critical rule doesn't pass"
+    )
+    work.add_argument("--database", help="publish the gold tables as views in this database")
+
+    labels = parser.add_argument_group("for the run records")
+    labels.add_argument(
+        "--run-type", default="SCHEDULED", choices=("SCHEDULED", "MANUAL", "BACKFILL")
+    )
+    labels.add_argument("--job-id", help="the scheduler's id of the job")
+    labels.add_argument("--job-run-id", help="the scheduler's id of this run")
+    return parser
 
 
 def _load_model(name: str) -> Model:
@@ -105,9 +111,8 @@ def _load_model(name: str) -> Model:
     return model
 
 
-def _broker(spark: SparkSession, args: argparse.Namespace) -> MessageSource | None:
+def _message_source(spark: SparkSession, args: argparse.Namespace) -> broker.MessageSource | None:
     options = dict(args.source_option)
-    if args.bootstrap_servers:
-        login = os.environ.get(USERNAME_VARIABLE, ""), os.environ.get(PASSWORD_VARIABLE, "")
-        return KafkaBroker(spark, args.bootstrap_servers, *login, options)
-    return MessageArchive(spark, args.archive, options) if args.archive else None
+    if args.archive:
+        return broker.MessageArchive(spark, args.archive, options)
+    return broker.KafkaBroker.from_environment(spark, args.bootstrap_servers, options)

@@ -9,6 +9,11 @@ UNKNOWN = "UNKNOWN"
 MIN_PHONE_DIGITS = 7
 
 
+def quoted(name: str) -> str:
+    """Any name as a Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 

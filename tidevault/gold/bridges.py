@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.operators.joins import lookup
-from tidevault.operators.snapshots import Calendar, state_on_dates
+from tidevault.operators.joins import as_of, lookup
+from tidevault.operators.snapshots import Calendar, states_with_dates, times_by_date
 from tidevault.plans.specs import ARRIVAL_ORDER, EVENT_TIME
-from tidevault.vault.history import current
+from tidevault.vault.history import current, versions
 
 
 def bridge_claims(
@@ -35,26 +35,45 @@ def bridge_claims(
     )
 
 
+def attribute_bookings(bookings: DataFrame, policies: DataFrame) -> DataFrame:
+    """One row per current booking, with who held and who served its policy when it was booked.
+
+    Money thus stays with the customer and agent of the time when a policy later changes hands.
+    """
+    entries = current(bookings, "booking_id").select(
+        "booking_id", "policy_id", "transaction_date", "amount", "currency"
+    )
+    parties = versions(policies, "policy_id").select(
+        "policy_id", F.col(EVENT_TIME).alias("policy_load_date"), "customer_id", "agent_id"
+    )
+    return as_of(
+        entries,
+        parties,
+        on="policy_id",
+        at="transaction_date",
+        since="policy_load_date",
+        row_id="booking_id",
+    )
+
+
 def point_in_time(
     policies: DataFrame, customers: DataFrame, agents: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """Per snapshot date and policy: which policy, customer and agent versions were valid then."""
 
-    def version_times(events: DataFrame, entity: str) -> DataFrame:
-        key = f"{entity}_id"
-        states = state_on_dates(events.select(key, EVENT_TIME), key, EVENT_TIME, (), calendar)
-        return states.withColumnRenamed(EVENT_TIME, f"{entity}_load_date")
+    def with_times(rows: DataFrame, events: DataFrame, entity: str) -> DataFrame:
+        times = times_by_date(events, f"{entity}_id", EVENT_TIME, calendar)
+        return lookup(rows, times.withColumnRenamed("times", f"{entity}_times"), f"{entity}_id")
 
-    rows = state_on_dates(policies, "policy_id", EVENT_TIME, ARRIVAL_ORDER, calendar)
-    rows = lookup(rows, version_times(customers, "customer"), ["customer_id", "snapshot_date"])
-    rows = lookup(rows, version_times(agents, "agent"), ["agent_id", "snapshot_date"])
-    return rows.select(
-        "snapshot_date",
+    states = states_with_dates(policies, "policy_id", EVENT_TIME, ARRIVAL_ORDER, calendar)
+    states = with_times(with_times(states, customers, "customer"), agents, "agent")
+    return states.withColumn("index", F.explode("dates")).select(
+        calendar.date_at(F.col("index")).alias("snapshot_date"),
         "policy_id",
         F.col(EVENT_TIME).alias("policy_load_date"),
         "status",
         "customer_id",
-        "customer_load_date",
+        F.get("customer_times", "index").alias("customer_load_date"),
         "agent_id",
-        "agent_load_date",
+        F.get("agent_times", "index").alias("agent_load_date"),
     )

@@ -1,7 +1,10 @@
 """Rebuild stored gold tables from the stored vault."""
 
+from pyspark.sql import DataFrame
+
 from tidevault.gold.star import dimension_rows, fact_rows
-from tidevault.plans.specs import Dimension, Fact
+from tidevault.operators.joins import broadcast_if_few
+from tidevault.plans.specs import Dimension, Fact, Satellite, VaultTable
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.sources.tables import Table
 
@@ -16,9 +19,19 @@ def source_tables(lakehouse: Lakehouse, spec: Dimension | Fact) -> dict[str, Tab
 
 def rebuild_table(lakehouse: Lakehouse, spec: Dimension | Fact) -> int:
     """Replace one gold table as a whole and return its row count."""
-    sources = {
-        name: table.read_revisions() if name == spec.satellite.table else table.read()
-        for name, table in source_tables(lakehouse, spec).items()
-    }
+    stored = source_tables(lakehouse, spec)
+    sources = {each.table: _vault_rows(stored[each.table], each) for each in spec.sources}
+    if isinstance(spec, Fact):
+        sources |= {each.table: _member_keys(stored[each.table], each) for each in spec.dimensions}
     rows = fact_rows(sources, spec) if isinstance(spec, Fact) else dimension_rows(sources, spec)
     return lakehouse.table(Layer.GOLD, spec.table).replace(rows)
+
+
+def _vault_rows(table: Table, spec: VaultTable) -> DataFrame:
+    return table.read_revisions(replaced_too=True) if isinstance(spec, Satellite) else table.read()
+
+
+def _member_keys(table: Table, dimension: Dimension) -> DataFrame:
+    """All that a fact needs of a dimension. If the keys are few, no link moves to meet them."""
+    state = table.snapshot()
+    return broadcast_if_few(table.read(state).select(dimension.hub.hash_key), state.stored_rows)

@@ -4,6 +4,7 @@ Functions that store tables do so in a new lakehouse under the session's shared
 only the vault tables that they need.
 """
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -11,21 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.concurrency import side_by_side
-from tidevault.gold.bridges import bridge_claims, point_in_time
+from tidevault.functions.times import now
+from tidevault.gold.bridges import attribute_bookings, bridge_claims, point_in_time
 from tidevault.gold.building import rebuild_table
-from tidevault.gold.star import grain_report, latest_state
+from tidevault.gold.star import Tables, fact_rows, grain_report, latest_state
 from tidevault.ingestion.extracts import accepted_records
 from tidevault.operators.frames import union_all
 from tidevault.operators.snapshots import Calendar
 from tidevault.plans import insurer
-from tidevault.plans.insurer import AGENTS, CLAIMS, CUSTOMERS, POLICIES
-from tidevault.plans.specs import Dimension, Fact, Model
+from tidevault.plans.insurer import AGENTS, BOOKINGS, CLAIMS, CUSTOMERS, POLICIES
+from tidevault.plans.specs import Dimension, Fact, Model, VaultTable
 from tidevault.sources.datasets import Dataset
 from tidevault.sources.lakehouse import Lakehouse, Layer
-from tidevault.vault.feeds import EXTRACT_SOURCE, event_feed, event_feeds, extract_feed
+from tidevault.vault.feeds import (
+    EXTRACT_SOURCE,
+    Feed,
+    event_feed,
+    event_feeds,
+    extract_feed,
+    feed_of,
+)
 from tidevault.vault.history import validity_periods
 from tidevault.vault.loading import load_tables
-from tidevault.vault.rows import LOAD_DATE, RECORD_SOURCE, hash_key
+from tidevault.vault.rows import LOAD_DATE, RECORD_SOURCE, hash_key, vault_rows
 
 MONTH_STARTS = Calendar(date(2023, 2, 1), date(2025, 1, 1))
 
@@ -62,20 +71,26 @@ def fact_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_policies_per_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's latest premium, once per customer and agent that really occurred together."""
-    return _fact(spark, data_dir, insurer.FACT_POLICIES_PER_LINK)
+    fact = insurer.FACT_POLICIES_PER_LINK
+    return fact_rows(_derived(spark, data_dir, fact), fact)
 
 
 def fact_policies_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per policy with its current customer and agent, so that premiums add up."""
-    return _fact(spark, data_dir, insurer.FACT_POLICIES_CURRENT)
+    fact = insurer.FACT_POLICIES_CURRENT
+    return fact_rows(_derived(spark, data_dir, fact), fact)
+
+
+def fact_bookings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booking with the customer and agent that its policy had at the time."""
+    events = Dataset(spark, data_dir).events
+    return attribute_bookings(events(BOOKINGS), events(POLICIES))
 
 
 def fact_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fact of the star: is it empty, does it repeat keys, and how many rows are unresolved?"""
-    lakehouse = _built(spark, data_dir, insurer.MODEL)
-    return union_all(
-        grain_report(lakehouse.read(Layer.GOLD, fact.table), fact) for fact in insurer.MODEL.facts
-    )
+    facts = insurer.MODEL.facts
+    return union_all(grain_report(_derived(spark, data_dir, fact), fact) for fact in facts)
 
 
 def dim_agent_two_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,10 +137,22 @@ def claim_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridge_claims(events(CLAIMS), events(POLICIES), events(CUSTOMERS), events(AGENTS))
 
 
+def _feeds(spark: SparkSession, data_dir: str, specs: Collection[VaultTable]) -> list[Feed]:
+    topics = [topic for topic in insurer.TOPICS if topic.entity.hub in specs]
+    return event_feeds(Dataset(spark, data_dir).events_by_topic(*topics))
+
+
+def _derived(spark: SparkSession, data_dir: str, fact: Fact) -> Tables:
+    """What a fact is built from, without storing any of it. A hub has the keys of its dimension."""
+    specs = {spec.table: spec for spec in fact.sources}
+    specs |= {dimension.table: dimension.hub for dimension in fact.dimensions}
+    feeds = _feeds(spark, data_dir, specs.values())
+    return {name: vault_rows(feed_of(feeds, spec), spec, now()) for name, spec in specs.items()}
+
+
 def _built(spark: SparkSession, data_dir: str, model: Model) -> Lakehouse:
-    lakehouse, needed = Lakehouse.scratch(spark), model.gold_sources
-    topics = [topic for topic in insurer.TOPICS if topic.entity.hub in needed]
-    load_tables(lakehouse, event_feeds(Dataset(spark, data_dir).events_by_topic(*topics)), needed)
+    lakehouse = Lakehouse.scratch(spark)
+    load_tables(lakehouse, _feeds(spark, data_dir, model.gold_sources), model.gold_sources)
     for specs in (model.dimensions, model.facts):
         side_by_side(spark, partial(rebuild_table, lakehouse), specs)
     return lakehouse

@@ -1,8 +1,12 @@
 """Dimensions and facts from vault tables. ``tables`` maps a table's name to its rows."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from itertools import chain
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidevault.functions.money import total
@@ -14,6 +18,8 @@ from tidevault.sources.tables import REVISION
 from tidevault.vault.rows import LOAD_DATE, hash_key
 
 type Tables = Mapping[str, DataFrame]
+# For each time that a fact joins a link: the dimension keys that it takes from it.
+type Joins = list[list[DimensionKey]]
 
 # Where a key's link rows multiply each other, far fewer of them make a task's worth of output.
 _MULTIPLYING_SLICE_ROWS = 500
@@ -59,46 +65,70 @@ def fact_rows(tables: Tables, fact: Fact) -> DataFrame:
         references = [key.reference for key in fact.keys]
         rows = rows.withColumns({ref.hash_key: hash_key(rows, ref.column) for ref in references})
         rows = _resolved(rows, tables, fact.keys)
-    for link in fact.links:
-        rows = _along_link(rows, tables, fact, link)
+    for link, joins in _joins_by_link(fact).items():
+        rows = _along_link(rows, tables, link, joins)
     dimension_keys = [key.reference.hash_key for key in fact.keys]
     return rows.select(hub.hash_key, hub.business_key, *fact.measures, *dimension_keys, LOAD_DATE)
 
 
-def grain_report(rows: DataFrame, fact: Fact) -> DataFrame:
-    """One row on whether a built fact is empty, repeats business keys or lacks dimension keys."""
-    unresolved = F.lit(False)
-    for key in fact.keys:
-        unresolved |= F.isnull(key.reference.hash_key)
-    per_key = rows.groupBy(fact.hub.business_key).agg(
-        F.count("*").alias("rows"), F.count_if(unresolved).alias("unresolved")
-    )
-    return per_key.agg(
+def grain_report(tables: Tables, fact: Fact) -> DataFrame:
+    """One row on whether a fact is empty, repeats business keys or lacks dimension keys.
+
+    A key's fact rows are the product of its link rows, so they are counted without being formed.
+    The report can thus warn of a fact that would be too large to build.
+    """
+    own = fact.hub.hash_key
+    factors = [
+        _count_rows(_resolved(tables[link.table], tables, chain(*joins)), own, joins)
+        for link, joins in _joins_by_link(fact).items()
+    ] or [_count_rows(fact_rows(tables, fact), own, [list(fact.keys)])]
+
+    def multiplied(left: DataFrame, right: DataFrame) -> DataFrame:
+        products = [(left[name] * right[name]).alias(name) for name in ("rows", "resolved")]
+        return left.join(right, own).select(own, *products)
+
+    return reduce(multiplied, factors).agg(
         F.lit(fact.table).alias("table_name"),
         total("rows").alias("fact_rows"),
         F.count("*").alias("business_keys"),
         F.count_if(F.col("rows") > 1).alias("repeated_keys"),
         F.coalesce(F.max("rows"), F.lit(0)).alias("max_rows_per_key"),
-        total("unresolved").alias("unresolved_rows"),
+        (total("rows") - total("resolved")).alias("unresolved_rows"),
         (total("rows") > 0).alias("has_rows"),
         (total("rows") == F.count("*")).alias("grain_ok"),
     )
 
 
-def _along_link(rows: DataFrame, tables: Tables, fact: Fact, link: Link) -> DataFrame:
+def _joins_by_link(fact: Fact) -> dict[Link, Joins]:
+    by_link = {link: [key for key in fact.keys if key.link == link] for link in fact.links}
+    apart = fact.grain is Grain.PER_DIMENSION
+    return {link: [[key] for key in keys] if apart else [keys] for link, keys in by_link.items()}
+
+
+def _along_link(rows: DataFrame, tables: Tables, link: Link, joins: Joins) -> DataFrame:
     """Add the dimension keys behind one link. Unless a key is hot, the rows stay where they are."""
-    own, edges = fact.hub.hash_key, tables[link.table]
-    keys = [key for key in fact.keys if key.link == link]
-    joins = [[key] for key in keys] if fact.grain is Grain.PER_DIMENSION else [keys]
+    own, edges = link.hub.hash_key, tables[link.table]
     max_slice_rows = _MULTIPLYING_SLICE_ROWS if len(joins) > 1 else None
     hot = HotKeys.find(edges, [own], max_slice_rows=max_slice_rows)
-    for together in joins:
-        references = edges.select(link.hash_key, own, *[key.reference.hash_key for key in together])
-        rows = fan_out(rows, _resolved(references, tables, together), own, link.hash_key, hot)
+    for keys in joins:
+        references = edges.select(link.hash_key, own, *[key.reference.hash_key for key in keys])
+        rows = fan_out(rows, _resolved(references, tables, keys), own, link.hash_key, hot)
     return rows
 
 
-def _resolved(rows: DataFrame, tables: Tables, keys: Sequence[DimensionKey]) -> DataFrame:
+def _count_rows(edges: DataFrame, own: str, joins: Joins) -> DataFrame:
+    """Per key: the ``rows`` that the joins make of its edges, and those that are ``resolved``."""
+
+    def has_all(keys: Sequence[DimensionKey]) -> Column:
+        return reduce(and_, [F.isnotnull(key.reference.hash_key) for key in keys], F.lit(True))
+
+    return edges.groupBy(own).agg(
+        math.prod(F.count("*") for _ in joins).alias("rows"),
+        math.prod(F.count_if(has_all(keys)) for keys in joins).alias("resolved"),
+    )
+
+
+def _resolved(rows: DataFrame, tables: Tables, keys: Iterable[DimensionKey]) -> DataFrame:
     """Null each dimension key that its dimension doesn't hold."""
     for key in keys:
         name, held = key.reference.hash_key, F.col(key.dimension.hub.hash_key)

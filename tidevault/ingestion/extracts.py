@@ -7,13 +7,14 @@ header; every other line holds the fields of the topic's schema in order.
 from collections.abc import Iterable
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tidevault.functions.parsing import csv_fields, csv_value, from_text, from_whole_second_text
-from tidevault.operators.frames import union_all, with_column_once
+from tidevault.operators.frames import materialize, union_all, with_column_once
 from tidevault.operators.merge import insert_new
+from tidevault.operators.ordered import running_count, scan
 from tidevault.operators.picks import first_per_key
 from tidevault.plans.specs import EVENT_TIME, Topic
 from tidevault.sources.lakehouse import Lakehouse, Layer
@@ -36,6 +37,25 @@ class LineClass(StrEnum):
 _REFUSED = (LineClass.BLANK, LineClass.MALFORMED, LineClass.NO_ID, LineClass.BAD_TIME)
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the CSV files in a folder that has one subfolder per topic, named like it.
+
+    Spark reads a large file in several splits, so lines are numbered by split and then by their
+    order within it. A file counts as landed when it was last modified.
+    """
+    path = F.col("_metadata.file_path")
+    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+        F.substring_index(path, "/", -2).alias("file_name"),
+        F.split_part(path, F.lit("/"), F.lit(-2)).alias("topic"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_place"),
+    )
+    numbered = scan(materialize(text), ["file_name"], ["_split", "_place"], line_no=running_count())
+    return numbered.select(*LINE_ID, "topic", "landed_at", "line_text")
+
+
 def parse_lines(lines: DataFrame, topic: Topic) -> DataFrame:
     """The topic's lines with their typed ``record`` and their ``line_class``.
 

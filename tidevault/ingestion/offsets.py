@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidevault.ingestion.payloads import utf8_text
 from tidevault.plans.specs import ARRIVAL_ORDER
 
-OFFSETS_PER_BLOCK = 1 << 20
+OFFSETS_PER_BLOCK = 1 << 16
 
 _PARTITION = ("topic", "kafka_partition")
 
@@ -32,10 +32,10 @@ def offset_gaps(messages: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> Dat
             F.max("gap").alias("largest_gap"),
         )
     )
-    in_partition = Window.partitionBy(*_PARTITION).orderBy("block")
+    previous_end = F.lag("last_offset").over(Window.partitionBy(*_PARTITION).orderBy("block"))
     gap = F.col("gap")
     partitions = (
-        blocks.withColumn("gap", _gap(F.lag("last_offset").over(in_partition), F.col("first_offset")))
+        blocks.withColumn("gap", _gap(previous_end, F.col("first_offset")))
         .groupBy(*_PARTITION)
         .agg(
             F.sum("messages").alias("messages"),

@@ -1,12 +1,12 @@
 """Parse JSON messages by a topic's schema. Works alike on streams and on stored messages."""
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     StringType,
     StructField,
@@ -27,6 +27,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# A field name that no message can know, and so none can imitate.
+_SEAL = secrets.token_hex(8)
 
 
 def parse_messages(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -123,15 +125,16 @@ class _JsonField:
 def _with_json_object(messages: DataFrame, fields: StructType) -> DataFrame:
     """Add ``raw_json``, and as ``_object`` its fields or null unless it is one JSON object.
 
-    ``from_json`` stops after the first value and ignores what follows. Embedded in an outer
-    object, the text must parse to its very end for ``closed`` to be reached without an error.
+    ``from_json`` stops after the first value and ignores what follows. So the text is put first in
+    a list of two, and is one whole value exactly if the seal is found second, without an error.
     """
-    text = F.col("raw_json")
+    text, outer = F.col("raw_json"), F.col("_outer")
+    embedded = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    elements = StructType([*fields, StructField(_SEAL, StringType())])
+    outer_schema = schema_of(**{_SEAL: ArrayType(elements)}, error=StringType())
+    first, second = (F.get(outer[_SEAL], index) for index in (0, 1))
     is_utf8 = text == F.col("msg_value").cast("string")
-    embedded = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    outer_schema = schema_of(values=ArrayType(fields), closed=BooleanType(), error=StringType())
-    outer = F.col("_outer")
-    is_one_object = outer["closed"] & outer["error"].isNull() & (F.size(outer["values"]) == 1)
+    is_whole = is_utf8 & outer["error"].isNull() & second[_SEAL].isNotNull()
     decoded = messages.withColumn("raw_json", utf8_text("msg_value"))
     parsed = with_column_once(decoded, "_outer", F.from_json(embedded, outer_schema, _STRICT_JSON))
-    return parsed.withColumn("_object", F.when(is_utf8 & is_one_object, F.get(outer["values"], 0)))
+    return parsed.withColumn("_object", F.when(is_whole, first))

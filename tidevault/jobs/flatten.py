@@ -2,19 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
-
 from tidevault.audit.run import JobRun, Step
 from tidevault.concurrency import side_by_side
 from tidevault.ingestion.drift import schema_changes
 from tidevault.ingestion.payloads import flatten, flatten_schema
-from tidevault.operators.frames import conform
 from tidevault.plans.specs import Topic
 from tidevault.quality.rules import TableRule
 from tidevault.sources.broker import BronzeTables, MessageSource
 from tidevault.sources.lakehouse import Layer
 
 NAME = "bronze_to_flatten"
+HISTORY_NAME = "history_to_flatten"
 
 
 def flatten_topics(
@@ -58,18 +56,18 @@ def flatten_topics(
         run.check(Layer.FLATTEN, rules)
 
 
-def import_history(run: JobRun, history: Mapping[Topic, DataFrame]) -> list[Step]:
+def import_history(run: JobRun, history: Mapping[Topic, str]) -> list[Step]:
     """Start flatten tables off with typed events whose messages have left the broker.
 
-    A table that already has imported rows is left alone, so the import can be repeated.
+    ``history`` names each topic's Parquet files, which are read where they lie. A table that
+    already has a history is left alone, so the import can be repeated.
     """
 
-    def copy(topic: Topic) -> Step:
+    def adopt(topic: Topic) -> Step:
         table = run.lakehouse.stream_table(Layer.FLATTEN, topic.name)
         with run.step(Layer.FLATTEN, table.name, topic.event_table, topic=topic.name) as step:
-            base = table.snapshot_or_empty(flatten_schema(topic.schema))
-            rows = conform(history[topic], base.schema)
-            step.records_inserted = 0 if base.folders else table.insert(base, rows)
+            has_history = table.create_if_missing(flatten_schema(topic.schema)).folders
+            step.records_inserted = 0 if has_history else table.adopt(history[topic])
         return step
 
-    return side_by_side(run.lakehouse.spark, copy, history)
+    return side_by_side(run.lakehouse.spark, adopt, history)

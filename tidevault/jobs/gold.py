@@ -2,10 +2,11 @@
 
 from tidevault.audit.run import JobRun, Step
 from tidevault.concurrency import side_by_side
+from tidevault.functions.text import quoted
 from tidevault.gold.building import rebuild_table, source_tables
 from tidevault.plans.specs import Dimension, Fact, Model
 from tidevault.quality.rules import TableRule
-from tidevault.sources.lakehouse import Layer
+from tidevault.sources.lakehouse import Lakehouse, Layer
 
 NAME = "rdv_to_gold"
 
@@ -26,3 +27,20 @@ def build_gold(run: JobRun, model: Model) -> list[Step]:
     rules = [TableRule(step.entity, rule) for step in steps for rule in model.gold_rules]
     run.check(Layer.GOLD, rules)
     return steps
+
+
+def publish_views(lakehouse: Lakehouse, database: str) -> None:
+    """Point one view per gold table, in a database of Spark's catalog, at its latest build.
+
+    Reporting tools then find the star schema by name, without this library.
+    """
+    spark = lakehouse.spark
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    for name, table in lakehouse.tables(Layer.GOLD).items():
+        state = table.snapshot()
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()})" for field in state.schema]
+        parts = [f"TABLE parquet.{quoted(table.folder.path(part))}" for part in state.folders]
+        rows = " UNION ALL ".join(parts) or f"SELECT * FROM VALUES ({', '.join(nulls)}) LIMIT 0"
+        view = ".".join(map(quoted, [*database.split("."), name]))
+        columns = ", ".join(map(quoted, state.schema.names))
+        spark.sql(f"CREATE OR REPLACE VIEW {view} ({columns}) AS {rows}")

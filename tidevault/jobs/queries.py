@@ -3,7 +3,7 @@
 Each function works in a new lakehouse under the session's shared folder and returns what it wrote.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict
 from datetime import date
 
@@ -33,7 +33,7 @@ from tidevault.plans.insurer import (
     TOPICS,
 )
 from tidevault.plans.specs import POSITION, Dimension, Fact, Model, Satellite
-from tidevault.sources.broker import MESSAGE_ID, MessageArchive
+from tidevault.sources.broker import MESSAGE_ID, KafkaBroker, MessageArchive
 from tidevault.sources.datasets import Dataset
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.vault.feeds import Feed, event_feeds, table_feed
@@ -69,6 +69,26 @@ def kafka_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(lakehouse.read(Layer.BRONZE, topic.name) for topic in TOPICS)
 
 
+def secured_broker_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topics from the broker that the environment names; return the offsets landed.
+
+    The broker is reached over TLS with the environment's login. Where none is named, the folder's
+    archived messages are landed instead. The column ``source`` tells which it was.
+    """
+    source = KafkaBroker.from_environment(spark) or MessageArchive.of(Dataset(spark, data_dir))
+    with JobRun(Lakehouse.scratch(spark), bronze.NAME) as run:
+        steps = bronze.land_topics(run, TOPICS, source)
+    landed = union_all(
+        run.lakehouse.read(Layer.BRONZE, step.topic).withColumn("source", F.lit(step.source_table))
+        for step in steps
+    )
+    return landed.groupBy("source", "topic", "kafka_partition").agg(
+        F.count("*").alias("messages"),
+        F.min("kafka_offset").alias("first_offset"),
+        F.max("kafka_offset").alias("last_offset"),
+    )
+
+
 def bronze_to_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the configured topics' messages; return all typed rows, with the columns of all."""
     lakehouse = Lakehouse.scratch(spark)
@@ -107,14 +127,27 @@ def kafka_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the claims fact.
     """
-    data, lakehouse = Dataset(spark, data_dir), Lakehouse.scratch(spark)
-    with JobRun(lakehouse, "import_history", run_type="BACKFILL") as run:
-        flatten.import_history(run, data.events_by_topic(*TOPICS))
-    options = JobOptions(broker=MessageArchive.of(data))
-    run_job(spark, ALL_LAYERS, lakehouse.catalog, lakehouse.env, lakehouse.base_location, options)
+    lakehouse = Lakehouse.scratch(spark)
+    options = JobOptions(broker=MessageArchive.of(Dataset(spark, data_dir)), history=data_dir)
+    _run(lakehouse, options, flatten.HISTORY_NAME, ALL_LAYERS)
     return lakehouse.read(Layer.GOLD, FACT_CLAIMS.table)
 
 
+def rdv_load_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the history's vault up to date from the waiting messages, without rereading it.
+
+    Returns, for each vault table whose topic had messages, their number and the rows they added.
+    """
+    lakehouse = Lakehouse.scratch(spark)
+    options = JobOptions(broker=MessageArchive.of(Dataset(spark, data_dir)), incremental=True)
+    tables = [spec for topic in TOPICS for spec in topic.entity.tables]
+    load_tables(lakehouse, _feeds(spark, data_dir), tables)
+    run = _run(lakehouse, options, bronze.NAME, flatten.NAME, vault.NAME)
+    counts = [F.sum(name).alias(name) for name in ("records_in", "records_inserted")]
+    per_table = run.run_records().groupBy(F.col("entity").alias("table_name")).agg(*counts)
+    return per_table.where(F.col("records_in") > 0)
+
+
 def rdv_incremental_load(spark: SparkSession, data_dir: str, since: date = MID_2024) -> DataFrame:
     """Load the vault as it stood on a day, then merge all events; return that merge's counts."""
     lakehouse, feeds = Lakehouse.scratch(spark), _feeds(spark, data_dir)
@@ -127,14 +160,14 @@ def rdv_incremental_load(spark: SparkSession, data_dir: str, since: date = MID_2
 
 
 def gold_refresh(spark: SparkSession, data_dir: str, since: date = MID_2024) -> DataFrame:
-    """Build gold as it stood on a day, then again from all events.
+    """Build gold as it stood on a day, then again once the vault has taken in all later events.
 
     Returns the policy dimension, with what the refresh did to each policy.
     """
     lakehouse, feeds = Lakehouse.scratch(spark), _feeds(spark, data_dir)
     _refresh_gold(lakehouse, [feed.arrived_before(since) for feed in feeds], MODEL)
     before = lakehouse.read(Layer.GOLD, DIM_POLICY.table)
-    _refresh_gold(lakehouse, feeds, MODEL)
+    _refresh_gold(lakehouse, [feed.arrived_since(since) for feed in feeds], MODEL)
     return dimension_changes(before, lakehouse.read(Layer.GOLD, DIM_POLICY.table), DIM_POLICY)
 
 
@@ -165,8 +198,7 @@ def onboard_payments_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lakehouse = Lakehouse.scratch(spark)
     options = JobOptions(Model(topics=(PAYMENTS,)), MessageArchive.of(Dataset(spark, data_dir)))
-    for job in (bronze.NAME, flatten.NAME, vault.NAME):
-        run_job(spark, job, lakehouse.catalog, lakehouse.env, lakehouse.base_location, options)
+    _run(lakehouse, options, bronze.NAME, flatten.NAME, vault.NAME)
     hub, satellite, link = PAYMENTS.entity.tables
     ties = lakehouse.read(Layer.VAULT, link.table).groupBy(hub.hash_key).count()
     return lookup(_versions_with_keys(lakehouse, satellite), ties, hub.hash_key).select(
@@ -212,6 +244,13 @@ def star_from_batch_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse.read(Layer.GOLD, wholesale.FACT_ORDERS.table)
 
 
+def _run(lakehouse: Lakehouse, options: JobOptions, *job_names: str) -> JobRun:
+    """Run jobs as a scheduler would, and return the last run."""
+    place = lakehouse.catalog, lakehouse.env, lakehouse.base_location
+    runs = [run for name in job_names for run in run_job(lakehouse.spark, name, *place, options)]
+    return runs[-1]
+
+
 def _load_counts(spark: SparkSession, steps: Iterable[Step]) -> DataFrame:
     counts = local_frame(spark, map(asdict, steps), _LOAD_COUNTS_SCHEMA)
     skipped = F.col("records_in") - F.col("records_inserted") - F.col("records_updated")
@@ -222,8 +261,8 @@ def _feeds(spark: SparkSession, data_dir: str) -> list[Feed]:
     return event_feeds(Dataset(spark, data_dir).events_by_topic(*TOPICS))
 
 
-def _refresh_gold(lakehouse: Lakehouse, feeds: Iterable[Feed], model: Model) -> None:
-    load_tables(lakehouse, feeds, model.gold_sources)
+def _refresh_gold(lakehouse: Lakehouse, new_rows: Sequence[Feed], model: Model) -> None:
+    load_tables(lakehouse, new_rows, model.gold_sources, incremental=True)
     with JobRun(lakehouse, gold.NAME) as run:
         gold.build_gold(run, model)
 

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tidevault.audit.run import JobRun
+from tidevault.ingestion.extracts import read_lines
 from tidevault.jobs import bronze, flatten, gold, vault
 from tidevault.plans import insurer
 from tidevault.plans.specs import Model
 from tidevault.sources.broker import BronzeTables, MessageSource
+from tidevault.sources.datasets import Dataset
 from tidevault.sources.lakehouse import Lakehouse
 from tidevault.streaming import vault as streamed_vault
 
@@ -23,13 +25,21 @@ class JobOptions:
     Attributes:
         model: the topics and gold tables to build.
         broker: where the landing job reads messages. Later jobs read only the layer before.
+        history: a folder with each topic's earlier events as ``ENTITY_events.parquet``.
+        extracts: a folder with each topic's CSV extracts as ``TOPIC/*.csv``.
         replay: rebuild the flatten tables from all of bronze.
+        incremental: load the vault only from the messages flattened since the last such run.
+        database: where in Spark's catalog to publish the gold tables as views.
         run_type, job_id, job_run_id, stop_on_critical: see ``JobRun``.
     """
 
     model: Model = insurer.MODEL
     broker: MessageSource | None = None
+    history: str | None = None
+    extracts: str | None = None
     replay: bool = False
+    incremental: bool = False
+    database: str | None = None
     run_type: str = "SCHEDULED"
     job_id: str | None = None
     job_run_id: str | None = None
@@ -37,43 +47,64 @@ class JobOptions:
 
 
 def _land(run: JobRun, options: JobOptions) -> None:
+    """Land the topics' waiting messages, untouched."""
     bronze.land_topics(run, options.model.topics, options.broker)
 
 
 def _flatten(run: JobRun, options: JobOptions) -> None:
+    """Parse landed messages into typed tables, noting drift and checking quality."""
     flatten.flatten_topics(run, options.model.topics, replay=options.replay)
 
 
 def _load_vault(run: JobRun, options: JobOptions) -> None:
-    vault.load_vault(run, vault.flatten_feeds(run.lakehouse, options.model.topics))
-
-
-def _stream_vault(run: JobRun, options: JobOptions) -> None:
-    feeds = streamed_vault.message_feeds(BronzeTables(run.lakehouse), options.model.topics)
-    streamed_vault.stream_into_vault(run, feeds)
+    """Merge the typed tables into hubs, satellites and links, and check references."""
+    if options.incremental:
+        vault.load_new_rows(run, options.model.topics)
+    else:
+        vault.load_vault(run, vault.flatten_feeds(run.lakehouse, options.model.topics))
 
 
 def _build_gold(run: JobRun, options: JobOptions) -> None:
+    """Rebuild the dimensions and facts from the vault."""
     gold.build_gold(run, options.model)
+    if options.database:
+        gold.publish_views(run.lakehouse, options.database)
+
+
+def _import_history(run: JobRun, options: JobOptions) -> None:
+    """Start the typed tables off with events that have left the broker."""
+    export = Dataset(run.lakehouse.spark, options.history)
+    paths = {topic: export.path(topic.event_table) for topic in options.model.topics}
+    flatten.import_history(run, paths)
+
+
+def _load_extracts(run: JobRun, options: JobOptions) -> None:
+    """Load CSV extracts of master data into the vault, setting refused lines aside."""
+    lines = read_lines(run.lakehouse.spark, options.extracts)
+    vault.load_extracts(run, lines, options.model.topics, options.extracts)
+
+
+def _stream_vault(run: JobRun, options: JobOptions) -> None:
+    """Merge landed messages straight into the vault, without typed tables."""
+    landed = BronzeTables(run.lakehouse)
+    streamed_vault.stream_messages_into_vault(run, options.model.topics, landed)
 
 
 _JOBS: dict[str, Callable[[JobRun, JobOptions], None]] = {
     bronze.NAME: _land,
     flatten.NAME: _flatten,
     vault.NAME: _load_vault,
-    streamed_vault.NAME: _stream_vault,
     gold.NAME: _build_gold,
+    flatten.HISTORY_NAME: _import_history,
+    vault.EXTRACTS_NAME: _load_extracts,
+    streamed_vault.NAME: _stream_vault,
 }
-JOB_NAMES = (*_JOBS, ALL_LAYERS)
-
+# The option that names the input of each job that reads from outside the lakehouse.
+_INPUTS = {bronze.NAME: "broker", flatten.HISTORY_NAME: "history", vault.EXTRACTS_NAME: "extracts"}
 
-def jobs_in(job_name: str) -> tuple[str, ...]:
-    """The jobs that a name stands for, in running order."""
-    if job_name == ALL_LAYERS:
-        return (bronze.NAME, flatten.NAME, vault.NAME, gold.NAME)
-    if job_name not in _JOBS:
-        raise ValueError(f"unknown job {job_name!r}; choose from {', '.join(JOB_NAMES)}")
-    return (job_name,)
+JOB_PURPOSES = {name: job.__doc__ for name, job in _JOBS.items()} | {
+    ALL_LAYERS: "Run the four layers in order, from the broker to the star schema."
+}
 
 
 def run_job(
@@ -82,15 +113,17 @@ def run_job(
     catalog: str,
     env: str,
     base_location: str,
-    options: JobOptions = JobOptions(),
+    options: JobOptions | None = None,
 ) -> list[JobRun]:
     """Run a job, or all layers in order, each under a run id of its own.
 
     A failure is recorded and raised, and no later layer starts.
     """
-    names = jobs_in(job_name)
-    if bronze.NAME in names and options.broker is None:
-        raise ValueError(f"{job_name} needs a broker to read from")
+    options = options or JobOptions()
+    names = _jobs_in(job_name)
+    for name in names:
+        if name in _INPUTS and not getattr(options, _INPUTS[name]):
+            raise ValueError(f"{name} has no {_INPUTS[name]} to read from")
     lakehouse = Lakehouse(spark, catalog, env, base_location)
     runs = []
     for name in names:
@@ -105,3 +138,11 @@ def run_job(
             _JOBS[name](run, options)
         runs.append(run)
     return runs
+
+
+def _jobs_in(job_name: str) -> tuple[str, ...]:
+    if job_name == ALL_LAYERS:
+        return (bronze.NAME, flatten.NAME, vault.NAME, gold.NAME)
+    if job_name not in _JOBS:
+        raise ValueError(f"unknown job {job_name!r}; choose from {', '.join(JOB_PURPOSES)}")
+    return (job_name,)

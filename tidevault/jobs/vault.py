@@ -37,12 +37,16 @@ def load_vault(run: JobRun, feeds: Sequence[Feed]) -> list[Step]:
 def load_new_rows(run: JobRun, topics: Iterable[Topic]) -> None:
     """Like ``load_vault``, but for the messages flattened since the last such run only.
 
-    Imported history is no message; one full load brings it in.
+    Imported history is no message; one full load brings it in. Progress is tied to a flatten
+    table's stream folder, so a table that was replayed is read from its start.
     """
-    tables = {topic: run.lakehouse.stream_table(Layer.FLATTEN, topic.name) for topic in topics}
-    feeds = [event_feed(topic, table.read_stream(), table.name) for topic, table in tables.items()]
+    feeds = {}
+    for topic in topics:
+        table = run.lakehouse.stream_table(Layer.FLATTEN, topic.name)
+        progress = f"vault_{topic.name}_{table.snapshot().stream_folder}"
+        feeds[progress] = event_feed(topic, table.read_stream(), table.name)
     stream_into_vault(run, feeds)
-    check_references(run, feeds)
+    check_references(run, feeds.values())
 
 
 def load_extracts(

@@ -1,6 +1,6 @@
 """Building, combining and keeping DataFrames."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
+from tidevault.functions.text import quoted
 from tidevault.session import new_scratch_folder
 
+# Codes and statuses fit a small dictionary. Hashes, ids and times fit none, so Parquet should
+# give up on them early.
+PARQUET_OPTIONS = {"parquet.dictionary.page.size": str(64 * 1024)}
+
 
 def schema_of(**types: DataType) -> StructType:
     """A schema of nullable fields, in the order given. Needs no session."""
@@ -36,7 +41,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     present = set(rows.columns)
     casts = []
     for field in schema:
-        name = "`" + field.name.replace("`", "``") + "`"
+        name = quoted(field.name)
         value = name if field.name in present else "NULL"
         casts.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {name}")
     return rows.selectExpr(*casts)
@@ -67,22 +72,30 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def write_counted(
-    rows: DataFrame, folder: str, where: Column | None = None, partition_by: str | None = None
-) -> tuple[int, int]:
-    """Write a new Parquet folder; count its rows, and those that meet ``where``, on the way."""
-    observation, everything = Observation(), F.count("*")
-    matching = everything if where is None else F.count_if(where)
-    observed = rows.observe(observation, everything.alias("rows"), matching.alias("matching"))
-    observed.write.parquet(folder, partitionBy=partition_by)
-    counts = observation.get
-    return counts["rows"], counts["matching"]
+    rows: DataFrame,
+    folder: str,
+    *conditions: Column,
+    omit: Sequence[str] = (),
+    partition_by: str | None = None,
+) -> list[int]:
+    """Write a new Parquet folder; return the number of its rows, then of those per condition.
+
+    The rows are counted in the writing stage, where a task that is run again counts once.
+    ``omit`` names columns that only the conditions need.
+    """
+    counts = [F.count("*"), *map(F.count_if, conditions)]
+    observation = Observation()
+    observed = rows.observe(observation, *[each.alias(str(n)) for n, each in enumerate(counts)])
+    observed.drop(*omit).write.options(**PARQUET_OPTIONS).parquet(folder, partitionBy=partition_by)
+    found = observation.get
+    return [found[str(n)] for n in range(len(counts))]
 
 
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """Like ``materialize``, with the number of rows that meet ``where``, or of all."""
     spark = rows.sparkSession
     folder = new_scratch_folder(spark, "rows")
-    _, count = write_counted(rows, folder, where)
+    _, count = write_counted(rows, folder, F.lit(True) if where is None else where)
     return spark.read.schema(rows.schema).parquet(folder), count
 
 

@@ -22,8 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, edge_count = materialize_counted(_simple(edges))
     while edge_count:
-        seed = F.lit(len(merges))
-        ranked = [F.struct(F.xxhash64(seed, end), F.col(end).alias("node")) for end in edges.columns]
+        seed, ends = F.lit(len(merges)), map(F.col, edges.columns)
+        ranked = [F.struct(F.xxhash64(seed, end), end.alias("node")) for end in ends]
         merged = materialize(
             _both_ways(edges)
             .groupBy(F.col("src").alias("node"))
@@ -134,4 +134,5 @@ def _bypasses(edges: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their component; nodes without one stay."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return lookup(rows, renamed, column).withColumn(column, F.coalesce("_label", column)).drop("_label")
+    labelled = lookup(rows, renamed, column)
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -9,6 +9,13 @@ from tidevault.operators.frames import union_all
 from tidevault.operators.ordered import last_known, scan
 from tidevault.operators.skew import HotKeys
 
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Broadcast keys of a fixed width if their count allows; beyond it they are shuffled."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
 
 def lookup(
     rows: DataFrame, targets: DataFrame, on: str | Sequence[str], how: str = "left"

@@ -1,23 +1,23 @@
 """Merges into stored tables, as joins. Each creates its table if missing and can be repeated.
 
-Incoming rows must be unique per key. ``small_batch`` says that they are likely to be few next to
-the table, as in a stream. They are then counted, and if they really are few, the table is sifted
-by their keys in place of being shuffled.
+Incoming rows must be unique per key. Keys are never null; a part that can be goes into a struct,
+within which nulls are equal. Rows that were just reduced by the same key are not shuffled again.
+
+``small_batch`` says that the rows are likely to be few next to the table, as in a stream. They are
+then counted, and if they really are few, the table is sifted by their keys instead of shuffled.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidevault.operators.frames import cached
+from tidevault.operators.joins import MAX_BROADCAST_KEYS
 from tidevault.sources.tables import Snapshot, Table
 
-# A batch's keys are broadcast as 8-byte hashes, and only up to this many.
-MAX_BROADCAST_KEYS = 4_000_000
-
 # A condition over a stored row and the incoming row with the same key, both given as structs.
 type Comparison = Callable[[Column, Column], Column]
 
@@ -30,7 +30,7 @@ class MergeCounts(NamedTuple):
 def insert_new(
     table: Table, rows: DataFrame, keys: Sequence[str], *, small_batch: bool = False
 ) -> MergeCounts:
-    """Add the rows whose key, which is never null, the table lacks. Stored rows stay untouched."""
+    """Add the rows whose key the table lacks. Stored rows stay untouched."""
     base = table.snapshot_or_empty(rows.schema)
     if not base.folders:
         return MergeCounts(table.insert(base, rows))
@@ -49,29 +49,29 @@ def upsert(
 ) -> MergeCounts:
     """Add rows with new keys and replace stored rows where ``replace_if`` holds.
 
-    Null keys match each other. ``count_if`` narrows which replacements are reported as updates.
+    ``count_if`` narrows which replacements are reported as updates.
     """
     base = table.snapshot_or_empty(rows.schema)
     if not base.folders:
         return MergeCounts(table.insert(base, rows))
-
-    old, new, reported = F.col("stored"), F.struct(*rows.columns), Observation()
-    is_reported = count_if(old, new) if count_if else old.isNotNull()
+    is_update = F.col("is_update")
+    is_reported = count_if(F.col("stored"), F.struct(*rows.columns)) if count_if else is_update
     with _stored_side(table, base, rows, keys, small_batch) as stored:
-        changes = changes_to(stored, rows, keys, replace_if)
-        observed = changes.observe(reported, F.count_if(is_reported).alias("updated"))
-        inserted, _ = table.apply_changes(base, observed, keys, is_update=old.isNotNull())
-    return MergeCounts(inserted, reported.get["updated"])
+        changes = changes_to(stored, table.checked(rows, base), keys, replace_if)
+        return MergeCounts(*table.apply_changes(base, changes, keys, is_update, is_reported))
 
 
 def changes_to(
     stored: DataFrame, rows: DataFrame, keys: Sequence[str], replace_if: Comparison
 ) -> DataFrame:
-    """The rows that an upsert would write, each with the ``stored`` row it replaces, if any."""
-    old, new = F.col("stored"), F.struct(*rows.columns)
-    same_key = [F.col(key).eqNullSafe(old[key]) for key in keys]
-    paired = rows.join(stored.select(new.alias("stored")), same_key, "left")
-    return paired.where(old.isNull() | replace_if(old, new))
+    """The rows that an upsert would write, with ``is_update`` and the ``stored`` row they replace.
+
+    Only those fields of the stored rows are read that a caller goes on to use.
+    """
+    whole_row = F.struct(*rows.columns)
+    known = stored.select(*keys, whole_row.alias("stored"), F.lit(True).alias("is_update"))
+    paired = rows.join(known, list(keys), "left").withColumn("is_update", F.isnotnull("is_update"))
+    return paired.where(~F.col("is_update") | replace_if(F.col("stored"), whole_row))
 
 
 def stored_near(
@@ -82,7 +82,7 @@ def stored_near(
     The table is sifted only if the rows are few, and fewer than its own. They are then read twice.
     """
     base = base or table.snapshot()
-    limit = min(MAX_BROADCAST_KEYS, sum(base.folders.values()))
+    limit = min(MAX_BROADCAST_KEYS, base.stored_rows)
     if not limit or rows.count() >= limit:
         return table.read(base)
     digest = F.xxhash64(*keys)

@@ -13,11 +13,15 @@ from tidevault.operators.picks import last_per_key
 
 @dataclass(frozen=True)
 class Calendar:
-    """Midnight UTC on the first day of every ``months``-th month, from ``first`` to ``last``."""
+    """Midnight UTC on the first day of every ``months``-th month, from ``first`` to ``last``.
+
+    ``inclusive`` says whether a date already sees an event at exactly its midnight.
+    """
 
     first: date
     last: date
     months: int = 1
+    inclusive: bool = True
 
     def __post_init__(self) -> None:
         if self.first.day != 1 or self.last < self.first or self.months < 1:
@@ -30,39 +34,41 @@ class Calendar:
     def date_at(self, index: Column) -> Column:
         return F.add_months(F.lit(self.first), index * self.months)
 
-    def index_after(self, instant: Column) -> Column:
-        """The index of the first date later than the instant; the length if there is none."""
-        day = utc_day(instant)
+    def first_index_seeing(self, instant: Column) -> Column:
+        """The index of the first date that sees an event of that time; the length if none does."""
+        day = utc_day(F.timestamp_micros(F.unix_micros(instant) - 1) if self.inclusive else instant)
         elapsed = (F.year(day) - self.first.year) * 12 + F.month(day) - self.first.month
         index = F.floor(elapsed / self.months).cast("int") + 1
         return F.least(F.greatest(index, F.lit(0)), F.lit(len(self)))
 
 
-def state_on_dates(
+def states_with_dates(
     events: DataFrame,
     key: str,
     time: str,
     tie_break: Sequence[str],
     calendar: Calendar,
-    *,
-    inclusive: bool = True,
 ) -> DataFrame:
-    """Each key's latest event at each ``snapshot_date`` of the calendar, where it has one.
+    """The events that are their key's latest at some date, with those dates' indexes as ``dates``.
 
-    ``inclusive`` says whether an event exactly at midnight is already part of that snapshot.
     Events are first reduced to the last one per key and period, so the window that follows holds
-    no more rows per key than the calendar has dates.
+    no more rows per key than the calendar has dates. Join before exploding the dates.
     """
-    instant = F.timestamp_micros(F.unix_micros(time) - 1) if inclusive else F.col(time)
-    in_range = (
-        events.where(F.isnotnull(key) & F.isnotnull(time))
-        .withColumn("_from", calendar.index_after(instant))
-        .where(F.col("_from") < len(calendar))
-    )
     until = F.lead("_from", 1, len(calendar)).over(Window.partitionBy(key).orderBy("_from"))
+    latest = last_per_key(_placed(events, key, time, calendar), [key, "_from"], [time, *tie_break])
+    return latest.select(*events.columns, F.sequence("_from", until - 1).alias("dates"))
+
+
+def times_by_date(events: DataFrame, key: str, time: str, calendar: Calendar) -> DataFrame:
+    """One row per key, whose ``times`` hold at each date's index that of its latest event then."""
+    latest = [F.max(F.when(F.col("_from") <= index, F.col(time))) for index in range(len(calendar))]
+    return _placed(events, key, time, calendar).groupBy(key).agg(F.array(latest).alias("times"))
+
+
+def _placed(events: DataFrame, key: str, time: str, calendar: Calendar) -> DataFrame:
+    """The events that some date can see, with the index of the first as ``_from``."""
     return (
-        last_per_key(in_range, [key, "_from"], [time, *tie_break])
-        .withColumn("_until", until)
-        .withColumn("_index", F.explode(F.sequence("_from", F.col("_until") - 1)))
-        .select(calendar.date_at(F.col("_index")).alias("snapshot_date"), *events.columns)
+        events.where(F.isnotnull(key) & F.isnotnull(time))
+        .withColumn("_from", calendar.first_index_seeing(F.col(time)))
+        .where(F.col("_from") < len(calendar))
     )

@@ -26,6 +26,8 @@ from tidevault.plans.specs import (
     Topic,
 )
 
+_EVENT = schema_of(event_id=StringType(), event_timestamp=TimestampType(), event_type=StringType())
+
 
 def event_topic(
     topic: str, hub: Hub, attributes: StructType, refers_to: tuple[Hub, ...] = ()
@@ -36,10 +38,9 @@ def event_topic(
     feeds one satellite and, if it has references, one link.
     """
     ids: dict[str, DataType] = {each.business_key: StringType() for each in (hub, *refers_to)}
-    event = schema_of(event_id=StringType(), event_timestamp=TimestampType(), event_type=StringType())
     satellite = Satellite(hub, (*attributes.names, "event_type", "event_id"))
     links = (Link(hub, tuple(map(Reference, refers_to))),) if refers_to else ()
-    schema = StructType(schema_of(**ids).fields + attributes.fields + event.fields)
+    schema = StructType(schema_of(**ids).fields + attributes.fields + _EVENT.fields)
     return Topic(topic, schema, Entity(hub, (satellite,), links))
 
 

@@ -67,12 +67,14 @@ class Satellite:
     Attributes:
         hashed: the attributes whose change counts as one, in hashing order; by default all.
         event_time: the column that dates a version. Without one, each key has a single version.
+        null_safe: use a change hash that also notices a value moving to a neighbouring attribute.
     """
 
     hub: Hub
     attributes: tuple[str, ...]
     hashed: tuple[str, ...] = ()
     event_time: str | None = EVENT_TIME
+    null_safe: bool = False
     table: str = ""
 
     def __post_init__(self) -> None:
@@ -141,9 +143,7 @@ class Entity:
     links: tuple[Link, ...] = ()
 
     def __post_init__(self) -> None:
-        strangers = [spec.table for spec in self.satellites + self.links if spec.hub != self.hub]
-        if strangers:
-            raise ValueError(f"{', '.join(strangers)} must belong to {self.hub.table}")
+        _require_same_hub(self.hub, self.satellites + self.links)
 
     @property
     def tables(self) -> tuple[VaultTable, ...]:
@@ -180,7 +180,8 @@ class Topic:
     def __post_init__(self) -> None:
         has_key = Rule(CheckType.NULL_RATE, 0.0, self.key, Severity.CRITICAL)
         _default(self, broker_topic=self.name, rules=(has_key, NOT_EMPTY))
-        _require(f"topic {self.name}", self.entity.source_columns, self.schema.names)
+        columns = [*self.schema.names, *ARRIVAL_ORDER]
+        _require(f"topic {self.name}", self.entity.source_columns, columns)
 
     @property
     def key(self) -> str:
@@ -257,6 +258,7 @@ class Fact:
 
     def __post_init__(self) -> None:
         _require(self.table, self.measures, self.satellite.attributes)
+        _require_same_hub(self.hub, [key.link for key in self.keys])
         if self.grain is Grain.CURRENT:
             references = [key.reference.column for key in self.keys]
             _require(self.table, references, self.satellite.attributes)
@@ -326,6 +328,12 @@ def _default(spec: object, **values: object) -> None:
             object.__setattr__(spec, name, value)
 
 
+def _require_same_hub(hub: Hub, specs: Iterable[Satellite | Link]) -> None:
+    strangers = [spec.table for spec in specs if spec.hub != hub]
+    if strangers:
+        raise ValueError(f"{', '.join(strangers)} must belong to {hub.table}")
+
+
 def _require(owner: str, needed: Iterable[str], available: Iterable[str]) -> None:
     missing = sorted(set(needed) - set(available))
     if missing:

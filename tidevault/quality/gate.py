@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tidevault.audit.run import JobRun
 from tidevault.concurrency import side_by_side
 from tidevault.functions.times import utc_day
-from tidevault.operators.frames import materialize, union_all
-from tidevault.operators.joins import lookup
+from tidevault.operators.frames import materialize_counted, union_all
+from tidevault.operators.joins import broadcast_if_few, lookup
 from tidevault.plans.specs import CheckType, Severity, Topic
 from tidevault.quality.rules import meets_threshold
 from tidevault.sources.lakehouse import Layer
@@ -65,7 +65,8 @@ def publish_sound_batches(run: JobRun, events: Mapping[Topic, DataFrame]) -> Dat
     The reported ``rows_published`` and ``rows_held`` are counted in the written tables.
     """
     lakehouse = run.lakehouse
-    verdicts = materialize(union_all(judge_batches(*each) for each in events.items()))
+    judged = union_all(judge_batches(*each) for each in events.items())
+    verdicts, failures = materialize_counted(judged, where=~F.col("passed"))
     run.record_check_results(Layer.PUBLISHED, verdicts.where(F.isnotnull("check_type")))
 
     def write(destination: tuple[Topic, Layer]) -> DataFrame:
@@ -73,9 +74,10 @@ def publish_sound_batches(run: JobRun, events: Mapping[Topic, DataFrame]) -> Dat
         is_held = layer is Layer.QUARANTINE
         table = lakehouse.table(layer, topic.event_table)
         failed = verdicts.where((F.col("entity") == topic.entity_name) & ~F.col("passed"))
+        failed = broadcast_if_few(failed.select(*BATCH), failures)
         how = "left_semi" if is_held else "left_anti"
         with run.step(layer, table.name, topic.event_table, topic=topic.name) as step:
-            rows = lookup(_in_batches(events[topic]), failed.select(*BATCH), BATCH, how)
+            rows = lookup(_in_batches(events[topic]), failed, BATCH, how)
             step.records_inserted = table.replace(rows)
         return table.read().select(
             F.lit(topic.entity_name).alias("entity"), *BATCH, F.lit(is_held).alias("is_held")

@@ -1,5 +1,6 @@
 WITH described AS (
-    SELECT *, NOT regexp_matches(column_name, '(amount|score|years|flag|date|timestamp)$') AS is_text
+    SELECT *,
+        NOT regexp_matches(column_name, '(amount|score|years|flag|date|timestamp)$') AS is_text
     FROM event_columns
     WHERE column_name NOT LIKE 'kafka%'
 )

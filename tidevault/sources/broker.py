@@ -1,5 +1,6 @@
 """Sources of raw messages. All give the same seven columns, so jobs don't care which they read."""
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol, Self
@@ -24,6 +25,11 @@ MESSAGE_SCHEMA = schema_of(
 )
 MESSAGE_ID = ("topic", "kafka_partition", "kafka_offset")
 
+# Credentials come from the environment, where they don't show in process lists or job logs.
+SERVERS_VARIABLE = "TIDEVAULT_BROKER_SERVERS"
+USERNAME_VARIABLE = "TIDEVAULT_BROKER_USERNAME"
+PASSWORD_VARIABLE = "TIDEVAULT_BROKER_PASSWORD"
+
 # The Kafka connector's names for the message columns, in the same order.
 _CONNECTOR_COLUMNS = ("topic", "partition", "offset", "timestamp", "timestampType", "key", "value")
 _PLAIN_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
@@ -59,6 +65,18 @@ class KafkaBroker:
         if not (self.bootstrap_servers and self.username and self.password):
             raise ValueError("a broker needs bootstrap servers, a username and a password")
 
+    @classmethod
+    def from_environment(
+        cls,
+        spark: SparkSession,
+        bootstrap_servers: str | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> Self | None:
+        """The broker with the environment's login; None if no servers are named here or there."""
+        servers = bootstrap_servers or os.environ.get(SERVERS_VARIABLE)
+        login = os.environ.get(USERNAME_VARIABLE, ""), os.environ.get(PASSWORD_VARIABLE, "")
+        return cls(spark, servers, *login, options or {}) if servers else None
+
     def connector_options(self, *topics: Topic) -> dict[str, str]:
         """The connector's settings. A first run starts at the earliest offset."""
         login = f"username={_jaas_string(self.username)} password={_jaas_string(self.password)}"
@@ -125,5 +143,5 @@ class BronzeTables:
 
 def _jaas_string(text: str) -> str:
     """Quote a credential so that it cannot end its string and add login options of its own."""
-    escaped = text.translate({ord("\\"): r"\\", ord('"'): r"\"", ord("\n"): r"\n", ord("\r"): r"\r"})
-    return f'"{escaped}"'
+    escapes = str.maketrans({"\\": r"\\", '"': r"\"", "\n": r"\n", "\r": r"\r"})
+    return f'"{text.translate(escapes)}"'

@@ -17,8 +17,14 @@ class Folder:
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_type(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location in full, which means the same to every session."""
+        return self._files.makeQualified(self._path_type(self.location)).toString()
+
     def path(self, name: str) -> str:
-        return f"{self.location}/{name}"
+        """Where an entry lies. A ``uri`` stands for itself."""
+        return name if ":/" in name else f"{self.location}/{name}"
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._resolve(name))

@@ -1,7 +1,7 @@
 """Append-only tables that one stream writes and the next one reads."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidevault.operators.frames import conform, empty_frame, union_all
-from tidevault.sources.tables import MissingTableError, SchemaMismatchError, Snapshot, Table
+from tidevault.operators.frames import PARQUET_OPTIONS, conform
+from tidevault.sources.files import Folder
+from tidevault.sources.tables import (
+    KeyFilter,
+    MissingTableError,
+    SchemaMismatchError,
+    Snapshot,
+    Table,
+)
 
 # Spark keeps only the latest progress reports, so they are read while the stream runs.
 _PROGRESS_POLL_SECONDS = 1
@@ -19,7 +26,7 @@ _PROGRESS_POLL_SECONDS = 1
 class StreamTable(Table):
     """A table fed through Spark's file sink, whose log shows each batch exactly once.
 
-    Rows added with ``append``, such as imported history, are read along with the streamed ones.
+    Rows that were added otherwise, such as imported history, are read along with the streamed ones.
     A sink folder and its checkpoint share a name, so neither is ever resumed without the other.
     """
 
@@ -27,17 +34,27 @@ class StreamTable(Table):
         super().__init__(spark, name, location)
         self._checkpoints = checkpoints
 
-    def read(
-        self,
-        snapshot: Snapshot | None = None,
-        key_filter: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
+    def read(self, snapshot: Snapshot | None = None, only: KeyFilter | None = None) -> DataFrame:
         snapshot = snapshot or self.snapshot()
-        parts = [super().read(snapshot, key_filter)] if snapshot.folders else []
-        if self._has_sink(snapshot):
-            # Spark goes by a sink's log only if the sink is the one path that it is given.
-            parts.append(key_filter(self._scan(snapshot.schema, [snapshot.stream_folder])))
-        return union_all(parts) if parts else empty_frame(self.spark, snapshot.schema)
+        if not self._has_sink(snapshot):
+            return super().read(snapshot, only)
+        # Spark goes by a sink's log only if the sink is the one path that it is given.
+        rows = self._scan(snapshot.schema, [snapshot.stream_folder])
+        if snapshot.folders:
+            rows = rows.unionByName(super().read(snapshot))
+        return only(rows) if only else rows
+
+    def adopt(self, path: str) -> int:
+        """Make existing Parquet files part of the table where they lie; return their row count.
+
+        Nothing is copied, so the files must stay as they are. Columns that they lack are null.
+        """
+        base, uri = self.snapshot(), Folder(self.spark, path).uri
+        rows = self.spark.read.parquet(uri)
+        self._widened(base.schema, rows.schema.toNullable())
+        count = rows.count()
+        self._publish(base.successor(folders={**base.folders, uri: count}))
+        return count
 
     def read_stream(self, **options: str) -> DataFrame:
         """The streamed rows, as a stream."""
@@ -79,7 +96,7 @@ class StreamTable(Table):
             stream.observe("written", F.count("*").alias("rows"))
             .writeStream.format("parquet")
             .queryName(f"{self.name}/{folder}")
-            .option("checkpointLocation", f"{self._checkpoints}/{folder}")
+            .options(checkpointLocation=f"{self._checkpoints}/{folder}", **PARQUET_OPTIONS)
             .trigger(availableNow=True)
         )
         rows_per_batch, finished = {}, False

@@ -22,7 +22,7 @@ from tidevault.operators.frames import empty_frame, write_counted
 from tidevault.operators.joins import without_keys
 from tidevault.sources.files import Folder
 
-# In corrections: the number of the snapshot that added the row. Null in all other rows.
+# The number of the snapshot in which a row took the place of another. Null in first rows.
 REVISION = "_revision"
 # A writer that leaves a table beyond one of these limits compacts it.
 MAX_FOLDERS = 64
@@ -30,6 +30,9 @@ MAX_CORRECTED_SHARE = 0.5
 
 _APPEND_ATTEMPTS = 20
 
+# Picks rows by their key, and so can be applied before corrections are.
+type KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class MissingTableError(LookupError):
     """The table has not been created yet."""
@@ -72,6 +75,11 @@ class Snapshot:
     stream_folder: str | None = None
     batches: Mapping[str, int] = field(default_factory=dict)
 
+    @property
+    def stored_rows(self) -> int:
+        """The number of rows, replaced ones included."""
+        return sum(self.folders.values()) + sum(self.corrections.values())
+
     def successor(self, batch: MicroBatch | None = None, **changes) -> Self:
         batches = {**self.batches, batch.stream_id: batch.number} if batch else self.batches
         return replace(self, version=self.version + 1, batches=batches, **changes)
@@ -125,38 +133,24 @@ class Table:
         first = Snapshot(1, schema.toNullable())
         return first if not self.exists() and self._try_publish(first) else self.snapshot()
 
-    def read(
-        self,
-        snapshot: Snapshot | None = None,
-        key_filter: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """The table's rows as they are now, or in a given state. Later writes don't show in it.
+    def read(self, snapshot: Snapshot | None = None, only: KeyFilter | None = None) -> DataFrame:
+        """The rows as they are now, or in a given state. Later writes don't show in them."""
+        return self._in_force(snapshot or self.snapshot(), only).drop(REVISION)
 
-        ``key_filter`` picks rows by their key, before any corrections are applied to them.
-        """
-        snapshot = snapshot or self.snapshot()
-        rows = key_filter(self._scan(snapshot.schema, snapshot.folders))
-        if not snapshot.corrections:
-            return rows
-        newest_first = Window.partitionBy(*snapshot.key).orderBy(F.desc(REVISION))
-        corrections = key_filter(self._scan(_with_revision(snapshot.schema), snapshot.corrections))
-        in_force = corrections.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1")
-        uncorrected = without_keys(rows, corrections, snapshot.key)
-        return uncorrected.unionByName(in_force.select(rows.columns))
-
-    def read_revisions(self) -> DataFrame:
-        """The rows with their ``REVISION``, replaced ones included.
-
-        It spares ``read``'s join to a caller who picks the last row per key anyway.
+    def read_revisions(self, *, replaced_too: bool) -> DataFrame:
+        """The rows with their ``REVISION``.
+
+        Taking the replaced ones too spares a join to a caller who picks the last per key anyway.
         """
-        snapshot = self.snapshot()
-        folders = [*snapshot.folders, *snapshot.corrections]
-        return self._scan(_with_revision(snapshot.schema), folders)
+        state = self.snapshot()
+        if replaced_too:
+            return self._scan(_with_revision(state.schema), [*state.folders, *state.corrections])
+        return self._in_force(state)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number. Several writers may append at once."""
         base = self.snapshot_or_empty(rows.schema)
-        added = self._write(self._checked(rows, base))
+        added = self._write(self.checked(rows, base))
         for _ in range(_APPEND_ATTEMPTS):
             try:
                 self._extend(base, added)
@@ -167,31 +161,37 @@ class Table:
 
     def insert(self, base: Snapshot, rows: DataFrame, batch: MicroBatch | None = None) -> int:
         """Add rows that were found missing from a state, and return their number."""
-        added = self._write(self._checked(rows, base))
+        added = self._write(self.checked(rows, base))
         self._extend(base, added, batch=batch)
         return sum(added.values())
 
     def apply_changes(
-        self, base: Snapshot, changes: DataFrame, key: Sequence[str], is_update: Column
+        self,
+        base: Snapshot,
+        changes: DataFrame,
+        key: Sequence[str],
+        is_update: Column,
+        counted: Column,
     ) -> tuple[int, int]:
-        """Add some rows and correct others in one step; return how many of each.
+        """Add some rows and correct others in one step; return how many are added and ``counted``.
 
-        ``changes`` has the table's columns and any others that ``is_update`` needs.
+        ``changes`` has the table's columns and any others that the two conditions need.
         """
         name = _new_folder()
         rows = changes.select(
             *base.schema.names,
             F.when(is_update, _next_revision(base)).alias(REVISION),
             is_update.alias("is_update"),
+            counted.alias("_counted"),
         )
-        self._checked(rows.drop(REVISION, "is_update"), base)
-        total, updated = write_counted(
-            rows, self.folder.path(name), F.col("is_update"), partition_by="is_update"
+        conditions = F.col("is_update"), F.col("_counted")
+        total, updated, count = write_counted(
+            rows, self.folder.path(name), *conditions, omit=["_counted"], partition_by="is_update"
         )
         added = {f"{name}/is_update=false": total - updated} if total > updated else {}
         corrections = {f"{name}/is_update=true": updated} if updated else {}
         self._extend(replace(base, key=key), added, corrections)
-        return total - updated, updated
+        return total - updated, count
 
     def overwrite_keys(
         self, rows: DataFrame, key: Sequence[str], batch: MicroBatch | None = None
@@ -201,7 +201,7 @@ class Table:
         if not base.folders:
             self.insert(base, rows, batch)
             return
-        revised = self._checked(rows, base).withColumn(REVISION, _next_revision(base))
+        revised = self.checked(rows, base).withColumn(REVISION, _next_revision(base))
         self._extend(replace(base, key=key), {}, self._write(revised), batch)
 
     def replace(self, rows: DataFrame, batch: MicroBatch | None = None) -> int:
@@ -219,6 +219,26 @@ class Table:
         unused = set(self.folder.names_in(".")) - used - {current.stream_folder}
         return [self.folder.path(name) for name in sorted(unused)]
 
+    def checked(self, rows: DataFrame, base: Snapshot) -> DataFrame:
+        """The rows, which must have exactly the columns and types of that state."""
+        expected = {column.name: column.dataType.simpleString() for column in base.schema}
+        if dict(rows.dtypes) != expected:
+            differing = sorted({name for name, _ in set(rows.dtypes) ^ set(expected.items())})
+            raise SchemaMismatchError(f"rows differ from {self.name} in {', '.join(differing)}")
+        return rows
+
+    def _in_force(self, state: Snapshot, only: KeyFilter | None = None) -> DataFrame:
+        def scan(folders: Collection[str]) -> DataFrame:
+            rows = self._scan(_with_revision(state.schema), folders)
+            return only(rows) if only else rows
+
+        if not state.corrections:
+            return scan(state.folders)
+        corrections = scan(state.corrections)
+        rank = F.rank().over(Window.partitionBy(*state.key).orderBy(F.desc(REVISION)))
+        newest = corrections.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+        return without_keys(scan(state.folders), corrections, state.key).unionByName(newest)
+
     def _extend(
         self,
         base: Snapshot,
@@ -238,7 +258,7 @@ class Table:
     def _compacted(self, state: Snapshot) -> Snapshot:
         """The same rows within the limits. All are rewritten only once many have changed."""
         if sum(state.corrections.values()) > MAX_CORRECTED_SHARE * sum(state.folders.values()):
-            return replace(state, folders=self._write(self.read(state)), corrections={})
+            return replace(state, folders=self._write(self._in_force(state)), corrections={})
 
         def fewer(folders: Mapping[str, int]) -> Mapping[str, int]:
             if len(folders) <= MAX_FOLDERS:
@@ -257,16 +277,9 @@ class Table:
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         name = _new_folder()
-        count, _ = write_counted(rows, self.folder.path(name))
+        [count] = write_counted(rows, self.folder.path(name))
         return {name: count} if count else {}
 
-    def _checked(self, rows: DataFrame, base: Snapshot) -> DataFrame:
-        expected = {column.name: column.dataType.simpleString() for column in base.schema}
-        if dict(rows.dtypes) != expected:
-            differing = sorted({name for name, _ in set(rows.dtypes) ^ set(expected.items())})
-            raise SchemaMismatchError(f"rows differ from {self.name} in {', '.join(differing)}")
-        return rows
-
     def _has_version(self, version: int) -> bool:
         return self.folder.exists(_snapshot_file(version))
 

@@ -130,7 +130,8 @@ def watch_bookings(
         new = _with_own_profile(written_by(seen, batch))
         known = stored_near(profiles, new, _SERIES)
         if not anomalies.includes(batch):
-            anomalies.insert(anomalies.snapshot(), flag_bookings(new, known, premiums, limits), batch)
+            flagged = flag_bookings(new, known, premiums, limits)
+            anomalies.insert(anomalies.snapshot(), flagged, batch)
         profiles.overwrite_keys(_profiles(union_all([new, known])), _SERIES, batch)
 
     nothing = _with_own_profile(empty_frame(lakehouse.spark, observations.schema))

@@ -63,7 +63,7 @@ def written_by(table: Table, batch: MicroBatch) -> DataFrame:
 
     Parquet's statistics let the scan skip the files of all other batches.
     """
-    rows = table.read_revisions().where(F.col(_WRITTEN_BY) == str(batch))
+    rows = table.read_revisions(replaced_too=True).where(F.col(_WRITTEN_BY) == str(batch))
     return rows.drop(_WRITTEN_BY, REVISION)
 
 

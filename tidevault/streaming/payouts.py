@@ -7,6 +7,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 from tidevault.concurrency import side_by_side
 from tidevault.functions.times import MICROS_PER_DAY
 from tidevault.operators.frames import cached, schema_of, union_all
+from tidevault.operators.joins import lookup
 from tidevault.operators.merge import insert_new, stored_near
 from tidevault.operators.ordered import following, last_known, running_sum, scan
 from tidevault.plans.specs import EVENT_TIME
@@ -82,14 +83,17 @@ def maintain_payout_matches(
     matches = lakehouse.table(Layer.LIVE, "payout_matches")
 
     def update(rows: DataFrame, _: MicroBatch) -> None:
-        def touched(side: str) -> DataFrame:
+        def keep(side: str) -> DataFrame:
             table, columns = lakehouse.table(Layer.LIVE, side), _SIDES[side]
-            insert_new(table, _complete(rows.select(*columns)).distinct(), columns, small_batch=True)
+            own = _complete(rows.select(*columns)).distinct()
+            insert_new(table, own, columns, small_batch=True)
             return stored_near(table, rows, _DEBT)
 
         with cached(rows):
-            payments, payouts = side_by_side(lakehouse.spark, touched, _SIDES)
-            matches.overwrite_keys(match_payments(payments, payouts), _PAYMENT)
+            payments, payouts = side_by_side(lakehouse.spark, keep, _SIDES)
+            # Only for the batch's own policies and amounts are the payouts sure to be complete.
+            touched = lookup(payments, rows.select(*_DEBT).distinct(), _DEBT, "left_semi")
+            matches.overwrite_keys(match_payments(touched, payouts), _PAYMENT)
 
     matches.create_if_missing(_MATCH_SCHEMA)
     both = union_all([_payments(claims), _payouts(bookings)])

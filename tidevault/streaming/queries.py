@@ -31,7 +31,7 @@ def stream_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the messages into an empty vault batch by batch; return the keys of all its rows."""
     lakehouse, messages = Lakehouse.scratch(spark), MessageArchive.of(Dataset(spark, data_dir))
     with JobRun(lakehouse, vault.NAME) as run:
-        vault.stream_into_vault(run, vault.message_feeds(messages, TOPICS))
+        vault.stream_messages_into_vault(run, TOPICS, messages)
 
     def keys(spec: VaultTable) -> DataFrame:
         is_satellite = isinstance(spec, Satellite)

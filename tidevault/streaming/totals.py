@@ -52,9 +52,8 @@ def maintain_daily_totals(
 
 def _newer_states(counted: Table, events: DataFrame) -> DataFrame:
     """For each booking with a newer state: what is ``added`` to the totals and ``withdrawn``."""
-    contribution = F.struct(
-        utc_day("transaction_date").alias("booking_date"), "currency", cents("amount").alias("cents")
-    )
+    day = utc_day("transaction_date").alias("booking_date")
+    contribution = F.struct(day, "currency", cents("amount").alias("cents"))
     incoming = current(events, "booking_id").select(
         *_BOOKING, F.struct(*RECENCY).alias("recency"), contribution.alias("added")
     )

@@ -1,6 +1,6 @@
 """Merge arriving messages straight into the vault, without rereading the typed history."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -20,31 +20,37 @@ from tidevault.vault.loading import create_tables, merge_feeds
 NAME = "bronze_to_rdv"
 
 
-def message_feeds(source: MessageSource, topics: Iterable[Topic]) -> list[Feed]:
-    """The topics' raw messages, parsed on the way, as streaming feeds."""
-    return [
-        event_feed(topic, flatten(source.stream(topic), topic.schema), source.describe(topic))
-        for topic in topics
-    ]
+def stream_messages_into_vault(
+    run: JobRun, topics: Iterable[Topic], source: MessageSource, *, every: str | None = None
+) -> None:
+    """Parse the topics' raw messages on their way into the vault."""
 
+    def feed(topic: Topic) -> Feed:
+        events = flatten(source.stream(topic), topic.schema)
+        return event_feed(topic, events, source.describe(topic))
 
-def stream_into_vault(run: JobRun, feeds: Sequence[Feed], *, every: str | None = None) -> None:
+    stream_into_vault(run, {f"vault_{topic.name}": feed(topic) for topic in topics}, every=every)
+
+
+def stream_into_vault(run: JobRun, feeds: Mapping[str, Feed], *, every: str | None = None) -> None:
     """Run one stream per feed, each merging its batches into the feed's vault tables.
 
-    Progress is kept per job and topic. The merges can be repeated, so a replayed batch changes
-    nothing.
+    A feed's progress is kept under its name. The merges can be repeated, so a replayed batch
+    changes nothing.
     """
 
-    def follow(feed: Feed) -> None:
+    def follow(name: str) -> None:
+        feed = feeds[name]
+
         def merge(rows: DataFrame, _: MicroBatch) -> None:
             with cached(rows):
-                merge_feeds(run, [replace(feed, rows=rows)], load_time=now(), streaming=True)
+                merge_feeds(run, [replace(feed, rows=rows)], load_time=now(), incremental=True)
             if every:
                 run.flush()
 
         needed = {*feed.entity.source_columns, *feed.order}
         stream = feed.rows.select([name for name in feed.rows.columns if name in needed])
-        for_each_batch(run.lakehouse, f"{run.job_name}_{feed.topic}", stream, merge, every=every)
+        for_each_batch(run.lakehouse, name, stream, merge, every=every)
         create_tables(run.lakehouse, feed)
 
     side_by_side(run.lakehouse.spark, follow, feeds, workers=len(feeds) or 1, keep_going=True)

@@ -16,9 +16,10 @@ from tidevault.operators.ordered import OrderedGroups, running_max
 from tidevault.operators.skew import HotKeys
 from tidevault.operators.statistics import nested_distinct_counts
 from tidevault.plans.specs import ARRIVAL_ORDER, EVENT_TIME, POSITION, Link, Satellite, Topic
+from tidevault.sources.tables import REVISION, Table
 from tidevault.vault.feeds import ARRIVAL
 from tidevault.vault.history import dated
-from tidevault.vault.rows import HASH_DIFF, LOAD_DATE
+from tidevault.vault.rows import LOAD_DATE
 
 # The most telling column comes first, since Spark sorts fastest by that one.
 _ID = ("business_key", "entity")
@@ -105,29 +106,19 @@ def reconcile(events: Mapping[Topic, DataFrame]) -> DataFrame:
     )
 
 
-def merge_actions(
-    before: DataFrame, after: DataFrame, satellite: Satellite, batch_start: datetime
-) -> DataFrame:
-    """A satellite's rows after a merge, with their ``merge_action``: INSERTED, UPDATED or KEPT.
+def merge_actions(table: Table, satellite: Satellite, since: datetime) -> DataFrame:
+    """A stored satellite's rows with what the arrivals since a time did to each.
 
-    The merged rows arrived from ``batch_start`` on, so older ones need no comparison.
+    That is its ``merge_action``: INSERTED, UPDATED or KEPT.
     """
-    key = (satellite.hub.hash_key, LOAD_DATE)
-    earlier = F.col("earlier")
-    in_batch = F.col(ARRIVAL)["arrived_at"] >= batch_start
-    compared = after.where(in_batch).join(
-        before.select(F.struct(*key, HASH_DIFF).alias("earlier")),
-        [F.col(name).eqNullSafe(earlier[name]) for name in key],
-        "left",
-    )
     action = (
-        F.when(earlier[HASH_DIFF].isNull(), "INSERTED")
-        .when(earlier[HASH_DIFF] != F.col(HASH_DIFF), "UPDATED")
-        .otherwise("KEPT")
+        F.when(F.col(ARRIVAL)["arrived_at"] < since, "KEPT")
+        .when(F.isnull(REVISION), "INSERTED")
+        .otherwise("UPDATED")
+    )
+    return table.read_revisions(replaced_too=False).select(
+        satellite.hub.hash_key, LOAD_DATE, *satellite.attributes, action.alias("merge_action")
     )
-    untouched = after.where(~in_batch).withColumn("merge_action", F.lit("KEPT"))
-    rows = union_all([compared.withColumn("merge_action", action), untouched])
-    return rows.select(*key, *satellite.attributes, "merge_action")
 
 
 def rekey_link(events: DataFrame, link: Link) -> DataFrame:

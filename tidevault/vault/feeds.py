@@ -5,7 +5,7 @@ arrival of rows of any origin in one comparable shape, so streams, extracts and
 load the same hubs and satellites.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import Self
@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidevault.functions.times import utc_midnight
-from tidevault.plans.specs import ARRIVAL_ORDER, Entity, Topic
+from tidevault.plans.specs import ARRIVAL_ORDER, Entity, Hub, Topic, VaultTable
 
-ARRIVAL = "arrival"
+ARRIVAL = "_arrival"
 
 # Values of the vault's record_source column.
 BROKER_SOURCE = "KAFKA"
@@ -42,6 +42,10 @@ class Feed:
     source: str
     topic: str | None = None
 
+    def ranking(self, values: Sequence[str]) -> list[str]:
+        """Orders competing rows. Among those that arrived at once, the values settle it."""
+        return [*self.order, *values]
+
     def arrived_before(self, day: date) -> Self:
         return replace(self, rows=self.rows.where(F.col(self.order[0]) < utc_midnight(day)))
 
@@ -87,6 +91,15 @@ def table_feed(entity: Entity, rows: DataFrame, source: str, read_at: datetime)
     return Feed(entity, dated, ("_read_at",), _arrival(arrived_at="_read_at"), TABLE_SOURCE, source)
 
 
+def feed_of(feeds: Iterable[Feed], spec: VaultTable) -> Feed:
+    """The feed that brings the keys of a vault table's hub."""
+    hub = spec if isinstance(spec, Hub) else spec.hub
+    for feed in feeds:
+        if feed.entity.hub == hub:
+            return feed
+    raise LookupError(f"nothing feeds {spec.table}")
+
+
 def _arrival(
     *,
     is_event: str = "false",

@@ -18,7 +18,7 @@ from tidevault.operators.ordered import (
     running_count,
 )
 from tidevault.operators.picks import last_per_key
-from tidevault.plans.specs import ARRIVAL_ORDER, EVENT_TIME
+from tidevault.plans.specs import ARRIVAL_ORDER, EVENT_TIME, POSITION
 
 RECENCY = (EVENT_TIME, *ARRIVAL_ORDER)
 
@@ -91,3 +91,26 @@ def change_periods(events: DataFrame, key: str, watched: Sequence[str]) -> DataF
         F.when(F.isnotnull("before"), F.concat_ws(",", *changed)).alias("changed_fields"),
         (next_version_no - F.col("version_no")).alias("versions_covered"),
     )
+
+
+def status_changes(messages: DataFrame) -> DataFrame:
+    """Each key's first message, and those with which it was deleted or came back.
+
+    A tombstone has no payload and so never reaches a satellite. These rows track it instead, under
+    the key's hash and in the order of arrival. ``superseded_at`` is when the next change came.
+    """
+    rows = messages.where(F.isnotnull("msg_key")).select(
+        "msg_key", "topic", *ARRIVAL_ORDER, F.isnull("msg_value").alias("is_deleted")
+    )
+    keys = OrderedGroups.of(rows, ["msg_key", "topic"], ARRIVAL_ORDER)
+    changes = keys.scan(rows, was_deleted=previous("is_deleted")).where(
+        ~F.equal_null("was_deleted", "is_deleted")
+    )
+    return keys.scan(changes, superseded_at=following("kafka_timestamp")).select(
+        "topic",
+        F.md5("msg_key").alias("hash_key"),
+        *POSITION,
+        F.col("kafka_timestamp").alias("changed_at"),
+        "superseded_at",
+        "is_deleted",
+    )

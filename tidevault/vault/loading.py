@@ -16,8 +16,8 @@ from tidevault.operators.frames import union_all
 from tidevault.operators.merge import MergeCounts, insert_new, upsert
 from tidevault.plans.specs import Hub, Link, Satellite, VaultTable
 from tidevault.sources.lakehouse import Lakehouse, Layer
-from tidevault.vault.feeds import ARRIVAL, Feed
-from tidevault.vault.rows import HASH_DIFF, LOAD_DATE, rejected_rows, vault_rows
+from tidevault.vault.feeds import ARRIVAL, Feed, feed_of
+from tidevault.vault.rows import HASH_DIFF, VERSION, rejected_rows, vault_rows
 
 
 class FeedCounts(NamedTuple):
@@ -33,7 +33,7 @@ def merge_feeds(
     *,
     load_time: datetime | None = None,
     workers: int = DEFAULT_WORKERS,
-    streaming: bool = False,
+    incremental: bool = False,
 ) -> list[Step]:
     """Merge each feed into its hub, satellites and links, and set aside its rows without a key.
 
@@ -44,12 +44,12 @@ def merge_feeds(
         feeds: at most one per entity, since a table takes one merge at a time.
         load_time: the ``load_date`` of new hub and link rows; by default the start of the run.
         workers: how many tables are merged at once.
-        streaming: see ``load_table``.
+        incremental: see ``load_table``.
     """
-    merge = partial(load_recorded, run, load_time=load_time or run.started_at, streaming=streaming)
+    load_time = load_time or run.started_at
     counted = list(zip(feeds, count_feeds(feeds), strict=True))
     merges = [
-        partial(merge, feed, spec, counts=counts)
+        partial(load_recorded, run, feed, spec, load_time, counts=counts, incremental=incremental)
         for feed, counts in counted
         for spec in feed.entity.tables
     ]
@@ -86,32 +86,32 @@ def load_table(
     spec: VaultTable,
     load_time: datetime,
     *,
-    streaming: bool = False,
+    incremental: bool = False,
 ) -> MergeCounts:
     """Merge the feed into one vault table.
 
     Hubs and links only gain rows, so a key keeps the time at which it was first seen. A satellite
     row is overwritten by a later arrival with another change hash.
 
-    ``streaming`` is for the batches of a stream, which are small and may come out of order. A
-    later arrival then takes a satellite row even if it changes nothing, or one in between could
-    overwrite it afterwards.
+    ``incremental`` is for feeds that hold only new rows, as the batches of a stream do. These are
+    small and may come out of order. A later arrival then takes a satellite row even if it changes
+    nothing, or one in between could overwrite it afterwards.
     """
     table, rows = lakehouse.table(Layer.VAULT, spec.table), vault_rows(feed, spec, load_time)
     match spec:
         case Hub():
             # The business key stands for its hash key, which is then computed for new rows only.
-            return insert_new(table, rows, [spec.business_key], small_batch=streaming)
+            return insert_new(table, rows, [spec.business_key], small_batch=incremental)
         case Link():
-            return insert_new(table, rows, [spec.hash_key], small_batch=streaming)
+            return insert_new(table, rows, [spec.hash_key], small_batch=incremental)
         case Satellite():
             return upsert(
                 table,
                 rows,
-                [spec.hub.hash_key, LOAD_DATE],
-                replace_if=_supersedes if streaming else _corrects,
+                [spec.hub.hash_key, VERSION],
+                replace_if=_supersedes if incremental else _corrects,
                 count_if=_differs,
-                small_batch=streaming,
+                small_batch=incremental,
             )
 
 
@@ -122,24 +122,29 @@ def load_recorded(
     load_time: datetime,
     *,
     counts: FeedCounts | None = None,
-    streaming: bool = False,
+    incremental: bool = False,
 ) -> Step:
     """``load_table`` as a step of a job run."""
     target = run.lakehouse.table_name(Layer.VAULT, spec.table)
     with run.step(Layer.VAULT, target, feed.source, topic=feed.topic, entity=spec.table) as step:
-        merged = load_table(run.lakehouse, feed, spec, load_time, streaming=streaming)
+        merged = load_table(run.lakehouse, feed, spec, load_time, incremental=incremental)
         step.records_inserted, step.records_updated = merged
         step.records_in, step.records_rejected = counts or (None, None)
     return step
 
 
-def load_tables(lakehouse: Lakehouse, feeds: Iterable[Feed], specs: Iterable[VaultTable]) -> None:
+def load_tables(
+    lakehouse: Lakehouse,
+    feeds: Sequence[Feed],
+    specs: Iterable[VaultTable],
+    *,
+    incremental: bool = False,
+) -> None:
     """Merge just the given tables, side by side, each from the feed of its hub."""
-    feed_of_hub, load_time = {feed.entity.hub: feed for feed in feeds}, now()
+    load_time = now()
 
     def load(spec: VaultTable) -> None:
-        hub = spec if isinstance(spec, Hub) else spec.hub
-        load_table(lakehouse, feed_of_hub[hub], spec, load_time)
+        load_table(lakehouse, feed_of(feeds, spec), spec, load_time, incremental=incremental)
 
     side_by_side(lakehouse.spark, load, specs)
 

@@ -29,13 +29,14 @@ from tidevault.plans.insurer import (
     TOPICS,
 )
 from tidevault.plans.specs import Topic, VaultTable
+from tidevault.sources.broker import MessageArchive
 from tidevault.sources.datasets import Dataset
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.vault import diagnostics
-from tidevault.vault.feeds import ARRIVAL, event_feed, event_feeds
-from tidevault.vault.history import change_periods
+from tidevault.vault.feeds import event_feed, event_feeds
+from tidevault.vault.history import change_periods, status_changes
 from tidevault.vault.loading import load_recorded, load_tables
-from tidevault.vault.rows import LOAD_DATE, RECORD_SOURCE
+from tidevault.vault.rows import BOOKKEEPING, LOAD_DATE, RECORD_SOURCE
 
 
 def hub_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +134,10 @@ def sat_merge_upsert(
     lakehouse = Lakehouse.scratch(spark)
     feed = event_feed(BOOKINGS, Dataset(spark, data_dir).events(BOOKINGS))
     with JobRun(lakehouse, "satellite_backfill", run_type="BACKFILL") as run:
-        load_recorded(run, feed.arrived_before(since), SAT_BOOKING, now())
-        before = lakehouse.read(Layer.VAULT, SAT_BOOKING.table)
-        load_recorded(run, feed.arrived_since(since), SAT_BOOKING, now())
-    after = lakehouse.read(Layer.VAULT, SAT_BOOKING.table)
-    return diagnostics.merge_actions(before, after, SAT_BOOKING, utc_midnight(since))
+        for batch in (feed.arrived_before(since), feed.arrived_since(since)):
+            load_recorded(run, batch, SAT_BOOKING, now())
+    table = lakehouse.table(Layer.VAULT, SAT_BOOKING.table)
+    return diagnostics.merge_actions(table, SAT_BOOKING, utc_midnight(since))
 
 
 def sat_policy_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +152,11 @@ def sat_policy_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sat_record_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each entity appeared on the broker, was deleted by its producer, or came back."""
+    return status_changes(MessageArchive.of(Dataset(spark, data_dir)).read())
+
+
 def link_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each policy belonged to which customer and agent, which the link can't tell."""
     key, *parties = LINK_POLICY.columns
@@ -191,4 +196,4 @@ def _loaded(
 def _satellite(spark: SparkSession, data_dir: str, topic: Topic) -> DataFrame:
     [satellite] = topic.entity.satellites
     lakehouse = _loaded(spark, data_dir, [topic], [satellite])
-    return lakehouse.read(Layer.VAULT, satellite.table).drop(ARRIVAL)
+    return lakehouse.read(Layer.VAULT, satellite.table).drop(*BOOKKEEPING)

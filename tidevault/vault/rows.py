@@ -1,28 +1,28 @@
 """The hub, satellite and link rows that a feed yields. Rows without a business key yield none.
 
 Keys are taken as they are: nothing is trimmed, case counts, and empty text is a key. Rows are
-reduced before they are hashed, so hashes are neither computed for duplicates nor shuffled.
+reduced by the key that they are merged on, so one shuffle serves both steps. All other hashes are
+computed after it.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.functions.hashing import (
-    as_text,
-    joined_hash,
-    joined_text,
-    texts_of,
-    unambiguous_hash,
-)
+from tidevault.functions.hashing import as_text, joined_hash, texts_of, unambiguous_hash
 from tidevault.operators.picks import first_per_key, last_per_key
 from tidevault.plans.specs import Hub, Link, Satellite, VaultTable
-from tidevault.vault.feeds import Feed
+from tidevault.vault.feeds import ARRIVAL, Feed
 
 LOAD_DATE = "load_date"
 HASH_DIFF = "hash_diff"
 RECORD_SOURCE = "record_source"
+# A satellite row's load date as part of its key: in a struct, so that a null one matches itself.
+VERSION = "_version"
+# The columns of a satellite that only its merges need.
+BOOKKEEPING = (VERSION, ARRIVAL)
 
 
 def hash_key(rows: DataFrame, column: str) -> Column:
@@ -58,33 +58,29 @@ def satellite_rows(feed: Feed, satellite: Satellite) -> DataFrame:
     ``load_date`` is the event time, so a late event takes its place in history and never
     displaces a newer state. The arrival is kept, to judge later corrections by.
     """
-    hub = satellite.hub
-    dated_by = satellite.event_time
-    rows = _identified(feed, hub).withColumn(
-        LOAD_DATE, F.col(dated_by) if dated_by else F.lit(None).cast("timestamp")
-    )
-    # Rows of a plain table all arrive at once; their values then settle it the same way each run.
-    latest = last_per_key(rows, [hub.business_key, LOAD_DATE], [*feed.order, *satellite.hashed])
-    return latest.select(
-        hash_key(rows, hub.business_key).alias(hub.hash_key),
+    hub, dated_by = satellite.hub, satellite.event_time
+    load_date = (F.col(dated_by) if dated_by else F.lit(None).cast("timestamp")).alias(LOAD_DATE)
+    key = {hub.hash_key: hash_key(feed.rows, hub.business_key), VERSION: F.struct(load_date)}
+    rows = _identified(feed, hub).withColumns(key)
+    return last_per_key(rows, list(key), feed.ranking(satellite.attributes)).select(
+        hub.hash_key,
         *satellite.attributes,
-        LOAD_DATE,
-        joined_hash(texts_of(rows.schema, satellite.hashed)).alias(HASH_DIFF),
+        load_date,
+        _composite_hash(feed, satellite.hashed, satellite.null_safe).alias(HASH_DIFF),
         F.lit(feed.record_source).alias(RECORD_SOURCE),
+        VERSION,
         feed.arrival,
     )
 
 
 def link_rows(feed: Feed, link: Link, load_time: datetime) -> DataFrame:
     """One row per link key. Where combinations share a key, the first arrival supplies the row."""
-    rows = _identified(feed, link.hub)
-    texts = texts_of(rows.schema, link.columns)
-    identity = link.columns if link.null_safe else [joined_text(texts)]
-    digest = unambiguous_hash if link.null_safe else joined_hash
-    return first_per_key(rows, identity, [*feed.order, *link.columns]).select(
-        digest(texts).alias(link.hash_key),
-        hash_key(rows, link.hub.business_key).alias(link.hub.hash_key),
-        *[hash_key(rows, ref.column).alias(ref.hash_key) for ref in link.references],
+    key = _composite_hash(feed, link.columns, link.null_safe)
+    rows = _identified(feed, link.hub).withColumn(link.hash_key, key)
+    return first_per_key(rows, [link.hash_key], feed.ranking(link.columns)).select(
+        link.hash_key,
+        hash_key(feed.rows, link.hub.business_key).alias(link.hub.hash_key),
+        *[hash_key(feed.rows, ref.column).alias(ref.hash_key) for ref in link.references],
         F.lit(load_time).alias(LOAD_DATE),
         F.lit(feed.record_source).alias(RECORD_SOURCE),
     )
@@ -105,5 +101,10 @@ def rejected_rows(feed: Feed) -> DataFrame:
     )
 
 
+def _composite_hash(feed: Feed, columns: Sequence[str], null_safe: bool) -> Column:
+    texts = texts_of(feed.rows.schema, columns)
+    return unambiguous_hash(texts) if null_safe else joined_hash(texts)
+
+
 def _identified(feed: Feed, hub: Hub) -> DataFrame:
     return feed.rows.where(F.isnotnull(hub.business_key))
