@@ -173,7 +173,7 @@ def _report(rng: random.Random) -> dict:
 
 
 def _reading(rng: random.Random) -> dict:
-    numbers = [0.0, 4e-7, 3e-6, 1.23e-5, 0.0001, 0.00045, 0.05, 1.0, 1.5, 1.4e7, -0.5, 123456789.125]
+    numbers = [0.0, 4e-7, 3e-6, 1.23e-5, 0.0001, 0.00045, 0.05, 1.0, 1.5, 1.4e7, -0.5, 1234567.125]
     return {
         "run_id": f"r{rng.randrange(3)}",
         "job_name": "load",

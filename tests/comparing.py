@@ -1,5 +1,7 @@
 """Compare Spark results with each other and with DuckDB, ignoring row order."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -7,6 +9,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tidevault.definitions import sql_definition
+from tidevault.query import Query
+
 
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     """Run a statement in an in-process DuckDB, with each table of the folder as a view."""
@@ -34,6 +39,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted)
 
 
+def assert_as_defined(query: Query, result: DataFrame | pa.Table, folder: str | Path) -> None:
+    """The result has the rows that the query's SQL gives on the folder, in the SQL's columns."""
+    expected = run_sql(folder, sql_definition(query))
+    assert_same_rows(result.select(expected.column_names), expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9) or (math.isnan(one) and math.isnan(other))

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.building import Producer
+from tidevault.operators.skew import SLICE_ROWS_SETTING
 from tidevault.session import SHARED_FOLDER_SETTING, build_session
 from tidevault.sources.lakehouse import Lakehouse
 
@@ -15,6 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # On a few rows, generated code is thrown away long before a thorough compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -22,16 +26,36 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session("tidevault tests", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
-        session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def strained_spark(spark: SparkSession) -> SparkSession:
+    """A session that treats a handful of rows as a hot key, and doesn't keep its clock in UTC."""
+    settings = {
+        SLICE_ROWS_SETTING: "4",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture
 def lakehouse(spark: SparkSession, tmp_path: Path) -> Lakehouse:
     return Lakehouse(spark, "acme", "test", str(tmp_path / "lakehouse"))
 
 
+@pytest.fixture
+def producer(spark: SparkSession, tmp_path: Path) -> Producer:
+    return Producer(spark, tmp_path / "archive")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample exports sf0.001, sf0.01 and sf0.1."""
