@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # On a few rows, generated code is thrown away long before a thorough compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -46,6 +48,23 @@ def strained_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request: pytest.FixtureRequest) -> Iterator[Callable]:
+    """Start the work of a test's selected cases in threads. On so little data, several fit at once.
+
+    Gives the futures by the values of the named parameters, which are also passed to the work.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(test: Callable, work: Callable, *parameters: str) -> dict[tuple, Future]:
+        items = [item for item in request.session.items if item.function is test]
+        cases = [tuple(item.callspec.params[name] for name in parameters) for item in items]
+        return {case: pool.submit(work, *case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def lakehouse(spark: SparkSession, tmp_path: Path) -> Lakehouse:
     return Lakehouse(spark, "acme", "test", str(tmp_path / "lakehouse"))

@@ -13,7 +13,7 @@ from tidevault.audit.records import CHECKS, RUNS, SCHEMA_CHANGES
 from tidevault.audit.run import CriticalCheckError
 from tidevault.jobs import bronze, flatten, gold, vault
 from tidevault.jobs.runner import JobOptions, run_job
-from tidevault.plans.insurer import CLAIMS, DIM_POLICY, FACT_CLAIMS, POLICIES
+from tidevault.plans.insurer import BOOKINGS, CLAIMS, DIM_POLICY, FACT_CLAIMS, MODEL, POLICIES
 from tidevault.plans.specs import Model
 from tidevault.sources.lakehouse import Layer
 from tidevault.sources.tables import MissingTableError, SchemaMismatchError
@@ -211,3 +211,15 @@ def test_extract_files_load_the_vault_once(command, stored, tmp_path):
     assert versions == [("Doe, Ann", None, "MASTER_FILE")]
     refused = stored(Layer.QUARANTINE, "extract_lines", "file_name", "line_no", "reason")
     assert refused == [("agents/first.csv", 3, "MALFORMED")]
+
+
+def test_landed_messages_feed_the_vault_and_the_live_tables_directly(run, producer, stored):
+    booking = {"booking_id": "B", "amount": 2.5, "transaction_date": "2024-01-02T00:00:00"}
+    producer.send(POLICIES, {"policy_id": "P", "premium_amount": 10})
+    producer.send(CLAIMS, claim(policy_id="P", claim_amount=51, event_type="CLAIM_CREATED"))
+    producer.send(BOOKINGS, booking)
+    last = run(BRONZE, "bronze_to_rdv", GOLD, "bronze_to_live", model=MODEL)
+    assert rows_of(last.run_records().groupBy("status").count()) == [("SUCCESS", 8)]
+    assert stored(Layer.LIVE, "claim_alerts", "claim_id", "alert") == [("C", "LARGE")]
+    assert stored(Layer.LIVE, "bookings_daily", "inflow_cents") == [(250,)]
+    assert stored(Layer.LIVE, "message_quality", "passed") == [(True,)] * 3

@@ -1,7 +1,5 @@
 """Every query against its SQL definition: on the sample, on awkward rows and on empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.comparing import assert_as_defined
@@ -29,17 +27,11 @@ def inputs(spark, strained_spark, sample_dir, awkward_dir, empty_dir):
 
 
 @pytest.fixture(scope="module")
-def results(request, inputs):
-    """The selected cases' results. On so little data, several queries fit the cores at once."""
-
+def results(run_ahead, inputs):
     def run(name, data):
         return QUERIES[name](*inputs[data]).toArrow()
 
-    items = [item for item in request.session.items if "results" in item.fixturenames]
-    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in items]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    return run_ahead(test_query_returns_what_its_sql_states, run, "name", "data")
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -1,6 +1,8 @@
 """Streams end with the same tables however their input is cut, ordered and interrupted."""
 
 import random
+import threading
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,66 +15,87 @@ from tidevault.definitions import sql_definition
 from tidevault.plans.insurer import BOOKINGS, POLICIES
 from tidevault.query import queries_in
 from tidevault.sources.files import Folder
-from tidevault.sources.lakehouse import Lakehouse
+from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.streaming.queries import stream_booking_anomalies
 
 STREAMS = {name: query for name, query in queries_in("streaming").items() if sql_definition(query)}
 TABLES = ("booking_events", "broker_messages", "claim_events", "policy_events")
 
 
-@pytest.fixture
-def deliveries(spark, lakehouse, tmp_path, monkeypatch):
-    """Run a query after each delivery, in one lakehouse, and return its last result.
+class Ordeal:
+    """Runs queries after each delivery of rows, each query in a lakehouse that it keeps.
 
-    From the second delivery on, the stream crashes once right after its first write to each table.
+    From the second delivery on, a stream crashes once right after its first write to each table.
     """
-    monkeypatch.setattr(Lakehouse, "scratch", lambda _: lakehouse)
-    publish, crashed = Folder.publish_text, set()
-
-    def publish_then_crash(folder, name, text):
-        published = publish(folder, name, text)
-        if folder.location not in crashed and "/audit/" not in folder.location:
-            crashed.add(folder.location)
-            raise ConnectionError("made-up crash")
-        return published
-
-    def restarting(query):
-        while True:
-            crashes = len(crashed)
-            try:
-                return query(spark, str(tmp_path))
-            except StreamingQueryException:
-                if len(crashed) == crashes:
-                    raise
-
-    def run(query, parts):
-        for number, tables in enumerate(parts):
+
+    def __init__(self, spark, monkeypatch, folders):
+        self._spark, self._folders = spark, folders
+        self._running = threading.local()
+        self._crashed_tables = {}
+        publish = Folder.publish_text
+
+        def publish_then_crash(folder, name, text):
+            published = publish(folder, name, text)
+            root, layer, _ = folder.location.rsplit("/", 2)
+            crashed = self._crashed_tables.get(root)
+            if crashed is not None and layer != Layer.AUDIT and folder.location not in crashed:
+                crashed.add(folder.location)
+                raise ConnectionError("made-up crash")
+            return published
+
+        monkeypatch.setattr(Folder, "publish_text", publish_then_crash)
+        monkeypatch.setattr(Lakehouse, "scratch", lambda _: self._running.lakehouse)
+
+    def run(self, query, deliveries):
+        folder = self._folders.mktemp("deliveries")
+        lakehouse = self._running.lakehouse = Lakehouse(self._spark, "acme", "test", str(folder))
+        for number, tables in enumerate(deliveries):
             for name, rows in tables.items():
-                (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
-                pq.write_table(rows, tmp_path / f"{name}.parquet" / f"{number}.parquet")
-            result = restarting(query)
-            monkeypatch.setattr(Folder, "publish_text", publish_then_crash)
-        assert crashed
+                (folder / f"{name}.parquet").mkdir(exist_ok=True)
+                pq.write_table(rows, folder / f"{name}.parquet" / f"{number}.parquet")
+            result = self._restarting(query, folder)
+            self._crashed_tables.setdefault(lakehouse.root, set())
+        assert self._crashed_tables[lakehouse.root]
         return result
 
-    return run
+    def _restarting(self, query, folder):
+        try:
+            return query(self._spark, str(folder))
+        except StreamingQueryException as error:
+            if "made-up crash" not in str(error):
+                raise
+        return self._restarting(query, folder)
+
+
+@pytest.fixture(scope="module")
+def ordeal(spark, tmp_path_factory):
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        yield Ordeal(spark, monkeypatch, tmp_path_factory)
+
+
+@pytest.fixture(scope="module")
+def results(ordeal, run_ahead, awkward_dir):
+    def run(name):
+        deliveries = [{}, {}, {}]
+        for table in TABLES:
+            rows = pq.read_table(Path(awkward_dir) / f"{table}.parquet")
+            rows = rows.take(random.Random(table).sample(range(len(rows)), len(rows)))
+            is_static = (name, table) == ("stream_claim_alerts", "policy_events")
+            # The last part is small, so that the stored tables are sifted for it.
+            cuts = [0, len(rows)] if is_static else [0, len(rows) // 2, len(rows) - 60, len(rows)]
+            for delivery, (start, end) in zip(deliveries, pairwise(cuts), strict=False):
+                delivery[table] = rows[start:end]
+        return ordeal.run(STREAMS[name], deliveries)
+
+    return run_ahead(test_shuffled_batches_and_crashes_change_nothing, run, "name")
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_crashes_change_nothing(name, deliveries, awkward_dir):
-    parts = [{}, {}, {}]
-    for table in TABLES:
-        rows = pq.read_table(Path(awkward_dir) / f"{table}.parquet")
-        rows = rows.take(random.Random(table).sample(range(len(rows)), len(rows)))
-        is_static = (name, table) == ("stream_claim_alerts", "policy_events")
-        # The last part is small, so that the stored tables are sifted for it.
-        cuts = [0, len(rows)] if is_static else [0, len(rows) // 2, len(rows) - 60, len(rows)]
-        for part, start, end in zip(parts, cuts, cuts[1:], strict=False):
-            part[table] = rows[start:end]
-    assert_as_defined(STREAMS[name], deliveries(STREAMS[name], parts), awkward_dir)
-
-
-def test_planted_booking_anomalies_are_flagged_once_each(spark, deliveries):
+def test_shuffled_batches_and_crashes_change_nothing(name, results, awkward_dir):
+    assert_as_defined(STREAMS[name], results[(name,)].result(), awkward_dir)
+
+
+def test_planted_booking_anomalies_are_flagged_once_each(spark, ordeal):
     usual = [(f"usual {month}", 30 * month, 100.0 + month) for month in range(10)]
     planted = [("large", 300, 12_000.0), ("rapid", 300.001, 100.0), ("silent", 900, 100.0)]
     harmless = [("late", 45, 100.0), ("large", 300, 12_000.0), ("void", 930, float("nan"))]
@@ -93,7 +116,7 @@ def test_planted_booking_anomalies_are_flagged_once_each(spark, deliveries):
         {"booking_events": bookings[7:11]},
         {"booking_events": bookings[11:]},
     ]
-    assert rows_of(deliveries(stream_booking_anomalies, parts).select("booking_id", "anomaly")) == [
+    assert rows_of(ordeal.run(stream_booking_anomalies, parts).select("booking_id", "anomaly")) == [
         ("large", "OVER_PREMIUM"),
         ("large", "UNUSUAL_AMOUNT"),
         ("rapid", "RAPID_REPEAT"),

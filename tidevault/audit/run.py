@@ -134,7 +134,7 @@ class JobRun:
     def step(
         self,
         layer: Layer,
-        target: str,
+        target: str | None,
         source: str,
         *,
         topic: str | None = None,
@@ -193,7 +193,8 @@ class JobRun:
         if error is not None:
             step.status, step.error_message = records.FAILED, f"{type(error).__name__}: {error}"
             self._has_failed_step = True
-        log.info("%s: %s %s", self.job_name, step.target_table or "run", step.status)
+        level = logging.INFO if error is None else logging.ERROR
+        log.log(level, "%s: %s %s", self.job_name, step.target_table or "run", step.status)
         with self._lock:
             self._unwritten.append(step)
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tidevault.audit.run import JobRun
 from tidevault.ingestion.extracts import read_lines
-from tidevault.jobs import bronze, flatten, gold, vault
+from tidevault.jobs import bronze, flatten, gold, live, vault
 from tidevault.plans import insurer
 from tidevault.plans.specs import Model
 from tidevault.sources.broker import BronzeTables, MessageSource
@@ -90,6 +90,11 @@ def _stream_vault(run: JobRun, options: JobOptions) -> None:
     streamed_vault.stream_messages_into_vault(run, options.model.topics, landed)
 
 
+def _update_live_tables(run: JobRun, _: JobOptions) -> None:
+    """Update alerts, totals and the other live tables from landed messages."""
+    live.update_live_tables(run)
+
+
 _JOBS: dict[str, Callable[[JobRun, JobOptions], None]] = {
     bronze.NAME: _land,
     flatten.NAME: _flatten,
@@ -98,6 +103,7 @@ _JOBS: dict[str, Callable[[JobRun, JobOptions], None]] = {
     flatten.HISTORY_NAME: _import_history,
     vault.EXTRACTS_NAME: _load_extracts,
     streamed_vault.NAME: _stream_vault,
+    live.NAME: _update_live_tables,
 }
 # The option that names the input of each job that reads from outside the lakehouse.
 _INPUTS = {bronze.NAME: "broker", flatten.HISTORY_NAME: "history", vault.EXTRACTS_NAME: "extracts"}
