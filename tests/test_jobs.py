@@ -1,6 +1,7 @@
 """The jobs as a scheduler runs them: what they store and record, and how they fail and resume."""
 
 import hashlib
+import os
 from dataclasses import replace
 
 import pytest
@@ -114,6 +115,15 @@ def test_a_restart_reads_only_new_messages_and_counts_all_batches(run, producer,
     assert stored(Layer.BRONZE, "claims", "kafka_offset") == [(0,), (1,), (2,), (3,)]
 
 
+def test_a_backdated_file_is_landed_too(run, producer, stored):
+    producer.send(CLAIMS, claim())
+    run(BRONZE)
+    producer.send(CLAIMS, claim())
+    os.utime(f"{producer.archive.path}/1.parquet", (day(0).timestamp(),) * 2)
+    run(BRONZE)
+    assert stored(Layer.BRONZE, "claims", "kafka_offset") == [(0,), (1,)]
+
+
 def test_a_failing_topic_does_not_hold_up_the_others(run, producer, stored):
     producer.send(CLAIMS, claim())
     run(BRONZE)

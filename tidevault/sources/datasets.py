@@ -38,10 +38,12 @@ class Dataset:
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Stream a Parquet folder or a single file.
 
-    Spark's file source refuses a path that is no folder, but takes a pattern that matches it.
+    Spark's file source refuses a path that is no folder, but takes a pattern that matches it. By
+    default it would also pass over a new file that is dated a week before those it has seen.
     """
     pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
-    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.options(**options).parquet(pattern)
 
 
 def _event_schema(topic: Topic) -> StructType:
