@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, DoubleType, StructField, StructType, Tim
 
 from tidevault.audit.records import REPORT_SCHEMA
 from tidevault.plans.insurer import AGENTS, CUSTOMERS, PAYMENTS, TOPICS
-from tidevault.plans.specs import POSITION_SCHEMA, Topic
+from tidevault.plans.specs import Topic
 from tidevault.sources.broker import MESSAGE_SCHEMA
 
 _MIDNIGHTS = [
@@ -46,10 +46,9 @@ _DAMAGED_MESSAGES = [None, "", "  ", "[]", "null", "not json", '{"cut": "of', "{
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     rng = random.Random(seed)
     for topic in TOPICS:
-        schema = StructType(topic.schema.fields + POSITION_SCHEMA.fields)
         events = [_payload(rng, topic) | _position(rng, offset) for offset in range(300)]
         events += [event | _position(rng, 400 + n) for n, event in enumerate(events[:30])]
-        _write(folder, topic.event_table, events + events[-40:], schema)
+        _write(folder, topic.event_table, events + events[-40:], topic.event_schema)
     messages = [_message(rng, topic, n) for topic in (*TOPICS, PAYMENTS) for n in range(0, 240, 2)]
     _write(folder, "broker_messages", messages, MESSAGE_SCHEMA)
     lines = [_line(rng, topic, n) for topic in (AGENTS, CUSTOMERS) for n in range(150)]

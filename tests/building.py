@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidevault.operators.frames import local_frame
-from tidevault.plans.specs import POSITION_SCHEMA, Topic
+from tidevault.plans.specs import Topic
 from tidevault.sources.broker import MESSAGE_SCHEMA, MessageArchive
 
 
@@ -28,7 +28,7 @@ def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
 def events(spark: SparkSession, topic: Topic, *payloads: dict) -> DataFrame:
     """Typed events that arrive in the order given, unless they name their ``kafka_offset``."""
     rows = [_position(each.get("kafka_offset", n)) | each for n, each in enumerate(payloads)]
-    return local_frame(spark, rows, StructType(topic.schema.fields + POSITION_SCHEMA.fields))
+    return local_frame(spark, rows, topic.event_schema)
 
 
 class Producer:
@@ -51,7 +51,9 @@ class Producer:
             for offset, value in enumerate(values, self._sent)
         ]
         table = pa.Table.from_pylist(rows, to_arrow_schema(MESSAGE_SCHEMA))
-        pq.write_table(table, self._folder / f"{self._sent}.parquet")
+        hidden = self._folder / "_unfinished"
+        pq.write_table(table, hidden)
+        hidden.rename(self._folder / f"{self._sent}.parquet")
         self._sent += len(values)
 
 

@@ -35,7 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def strained_spark(spark: SparkSession) -> SparkSession:
     """A session that treats a handful of rows as a hot key, and doesn't keep its clock in UTC."""
     settings = {
-        SLICE_ROWS_SETTING: "4",
+        SLICE_ROWS_SETTING: "1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",

@@ -233,3 +233,13 @@ def test_landed_messages_feed_the_vault_and_the_live_tables_directly(run, produc
     assert stored(Layer.LIVE, "claim_alerts", "claim_id", "alert") == [("C", "LARGE")]
     assert stored(Layer.LIVE, "bookings_daily", "inflow_cents") == [(250,)]
     assert stored(Layer.LIVE, "message_quality", "passed") == [(True,)] * 3
+
+
+def test_screening_holds_back_the_day_of_a_damaged_message_only(run, producer, stored):
+    producer.send(CLAIMS, claim("A"), b"made-up damage", claim("B"))
+    run(BRONZE, FLATTEN, "bronze_to_quarantine", "flatten_to_published")
+    assert stored(Layer.QUARANTINE, "messages", "kafka_offset", "reason") == [(1, "MALFORMED")]
+    assert stored(Layer.QUARANTINE, "claim_events", "kafka_offset") == [(1,)]
+    assert stored(Layer.PUBLISHED, "claim_events", "claim_id") == [("A",), ("B",)]
+    checks = stored(Layer.AUDIT, CHECKS, "layer", "passed")
+    assert [passed for layer, passed in checks if layer == Layer.PUBLISHED] == [False, True, True]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import assert_same_rows, plan_of, rows_of
-from tidevault.operators import joins, ordered
+from tidevault.operators import joins, ordered, skew
 from tidevault.operators.picks import first_per_key, last_per_key
 from tidevault.operators.skew import SLICE_ROWS_SETTING, HotKeys
 from tidevault.operators.statistics import exact_median, heavy_hitters, nested_distinct_counts
@@ -26,9 +26,11 @@ def lopsided_rows(count: int, seed: int) -> list[tuple]:
     return [(n, rng.choice(keys), rng.choice(times), rng.choice(values)) for n in range(count)]
 
 
-@pytest.fixture(params=["spark", "strained_spark"])
-def session(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=["whole groups", "tiny slices", "thinned sample"])
+def session(request, spark, strained_spark, monkeypatch):
+    if request.param == "thinned sample":
+        monkeypatch.setattr(skew, "MAX_SAMPLE_ROWS", 60)
+    return spark if request.param == "whole groups" else strained_spark
 
 
 @pytest.fixture
@@ -52,9 +54,9 @@ def largest_share(rows) -> float:
     return max(tasks.values()) / tasks.total()
 
 
-def test_scans_equal_plain_windows(session):
+def test_scans_equal_plain_windows(session, strained_spark):
     rows = frame(session, COLUMNS, lopsided_rows(300, seed=1))
-    assert bool(HotKeys.find(rows, ["key"])) == (session.conf.get(SLICE_ROWS_SETTING, "") == "4")
+    assert bool(HotKeys.find(rows, ["key"], ["time", "id"])) == (session is strained_spark)
     window = Window.partitionBy("key").orderBy("time", "id")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     twins = {

@@ -2,6 +2,8 @@
 
 import random
 import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 from pathlib import Path
 
@@ -12,10 +14,11 @@ from pyspark.errors import StreamingQueryException
 from tests.building import day, events
 from tests.comparing import assert_as_defined, rows_of
 from tidevault.definitions import sql_definition
-from tidevault.plans.insurer import BOOKINGS, POLICIES
+from tidevault.plans.insurer import BOOKINGS, CLAIMS, POLICIES
 from tidevault.query import queries_in
 from tidevault.sources.files import Folder
 from tidevault.sources.lakehouse import Lakehouse, Layer
+from tidevault.streaming.monitor import monitor_quality
 from tidevault.streaming.queries import stream_booking_anomalies
 
 STREAMS = {name: query for name, query in queries_in("streaming").items() if sql_definition(query)}
@@ -122,3 +125,24 @@ def test_planted_booking_anomalies_are_flagged_once_each(spark, ordeal):
         ("rapid", "RAPID_REPEAT"),
         ("silent", "AFTER_SILENCE"),
     ]
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, lakehouse, producer):
+    table = lakehouse.table(Layer.LIVE, "message_quality")
+
+    def await_days(count):
+        deadline = time.monotonic() + 120
+        while not (table.exists() and table.read().count() == count):
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(monitor_quality, lakehouse, producer.archive, [CLAIMS], every="1 second")
+        try:
+            for days, value in enumerate([{"claim_id": "C"}, None], 1):
+                producer.send(CLAIMS, value)
+                await_days(days)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(table.read().select("tombstones", "passed")) == [(0, True), (1, False)]

@@ -22,7 +22,7 @@ type Tables = Mapping[str, DataFrame]
 type Joins = list[list[DimensionKey]]
 
 # Where a key's link rows multiply each other, far fewer of them make a task's worth of output.
-_MULTIPLYING_SLICE_ROWS = 500
+_MULTIPLYING_SLICE_ROWS = 50
 
 
 def latest_state(tables: Tables, satellite: Satellite) -> DataFrame:

@@ -8,7 +8,7 @@ from tidevault.audit.run import JobRun, Step
 from tidevault.concurrency import side_by_side
 from tidevault.ingestion.payloads import flatten
 from tidevault.plans.insurer import BOOKINGS, CLAIMS, DIM_POLICY, POLICIES, TOPICS
-from tidevault.plans.specs import POSITION_SCHEMA, Topic
+from tidevault.plans.specs import Topic
 from tidevault.sources.broker import BronzeTables
 from tidevault.sources.lakehouse import Layer
 from tidevault.sources.tables import Table
@@ -36,8 +36,7 @@ def update_live_tables(run: JobRun) -> list[Step]:
     lakehouse, landed = run.lakehouse, BronzeTables(run.lakehouse)
 
     def events(topic: Topic) -> DataFrame:
-        rows = flatten(landed.stream(topic), topic.schema)
-        return rows.select(*topic.schema.names, *POSITION_SCHEMA.names)
+        return flatten(landed.stream(topic), topic.schema).select(topic.event_schema.names)
 
     def terms() -> DataFrame:
         return lakehouse.read(Layer.GOLD, DIM_POLICY.table)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tidevault.audit.run import JobRun
 from tidevault.ingestion.extracts import read_lines
-from tidevault.jobs import bronze, flatten, gold, live, vault
+from tidevault.jobs import bronze, flatten, gold, live, screening, vault
 from tidevault.plans import insurer
 from tidevault.plans.specs import Model
 from tidevault.sources.broker import BronzeTables, MessageSource
@@ -95,6 +95,16 @@ def _update_live_tables(run: JobRun, _: JobOptions) -> None:
     live.update_live_tables(run)
 
 
+def _quarantine(run: JobRun, options: JobOptions) -> None:
+    """Set damaged messages aside, so that producers can repair and resend them."""
+    screening.quarantine_landed(run, options.model.topics)
+
+
+def _publish(run: JobRun, options: JobOptions) -> None:
+    """Publish the daily batches that keep the critical rules, and hold back the others."""
+    screening.publish_flattened(run, options.model.topics)
+
+
 _JOBS: dict[str, Callable[[JobRun, JobOptions], None]] = {
     bronze.NAME: _land,
     flatten.NAME: _flatten,
@@ -104,6 +114,8 @@ _JOBS: dict[str, Callable[[JobRun, JobOptions], None]] = {
     vault.EXTRACTS_NAME: _load_extracts,
     streamed_vault.NAME: _stream_vault,
     live.NAME: _update_live_tables,
+    screening.QUARANTINE_NAME: _quarantine,
+    screening.GATE_NAME: _publish,
 }
 # The option that names the input of each job that reads from outside the lakehouse.
 _INPUTS = {bronze.NAME: "broker", flatten.HISTORY_NAME: "history", vault.EXTRACTS_NAME: "extracts"}

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 SLICE_ROWS_SETTING = "spark.tidevault.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 5_000
 # Bounds what is collected, and all that is later broadcast per hot key or slice. On tables too
 # large for it the sample is thinned further, and slices grow.
 MAX_SAMPLE_ROWS = 16_384
-# An ordinary key is practically never sampled this often.
-_HITS_OF_A_HOT_KEY = 3
+# Slices are small, so that they deal out evenly. It takes this many to be worth the splitting.
+_MIN_SLICES = 20
+# In a thinned sample they are large, and an ordinary key is still hardly ever drawn this often.
+_MIN_LARGE_SLICES = 3
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,9 @@ class HotKeys:
         hits = Counter()
         for row in sample:
             hits[row.key] += row.hits
-        hot = {each for each, count in hits.items() if count >= _HITS_OF_A_HOT_KEY}
+        # Without an order, the limit drops the rarest keys and thins out no other key's hits.
+        needed = _MIN_LARGE_SLICES if order and len(sample) == MAX_SAMPLE_ROWS else _MIN_SLICES
+        hot = {each for each, count in hits.items() if count >= needed}
         if not hot:
             return None
         cuts = [row.json for row in sample if row.key in hot]

@@ -196,6 +196,11 @@ class Topic:
         """The name under which its typed events are exported."""
         return f"{self.entity_name}_events"
 
+    @property
+    def event_schema(self) -> StructType:
+        """A typed event: its payload, and where and when it reached the broker."""
+        return StructType(self.schema.fields + POSITION_SCHEMA.fields)
+
 
 @dataclass(frozen=True)
 class Dimension:

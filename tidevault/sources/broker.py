@@ -133,6 +133,10 @@ class BronzeTables:
     lakehouse: Lakehouse
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def read(self, *topics: Topic) -> DataFrame:
+        """All the topics' messages at once."""
+        return union_all(self.lakehouse.read(Layer.BRONZE, topic.name) for topic in topics)
+
     def stream(self, *topics: Topic) -> DataFrame:
         tables = [self.lakehouse.stream_table(Layer.BRONZE, topic.name) for topic in topics]
         return union_all(table.read_stream(**self.options) for table in tables)

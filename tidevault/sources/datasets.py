@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidevault.plans.specs import POSITION_SCHEMA, Topic
+from tidevault.plans.specs import Topic
 
 
 @dataclass(frozen=True)
@@ -25,14 +25,14 @@ class Dataset:
         return reader.parquet(self.path(name))
 
     def events(self, topic: Topic) -> DataFrame:
-        return self.read(topic.event_table, _event_schema(topic))
+        return self.read(topic.event_table, topic.event_schema)
 
     def events_by_topic(self, *topics: Topic) -> dict[Topic, DataFrame]:
         return {topic: self.events(topic) for topic in topics}
 
     def event_stream(self, topic: Topic, **options: str) -> DataFrame:
         path = self.path(topic.event_table)
-        return stream_parquet(self.spark, path, _event_schema(topic), **options)
+        return stream_parquet(self.spark, path, topic.event_schema, **options)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
@@ -44,7 +44,3 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
     pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.options(**options).parquet(pattern)
-
-
-def _event_schema(topic: Topic) -> StructType:
-    return StructType(topic.schema.fields + POSITION_SCHEMA.fields)

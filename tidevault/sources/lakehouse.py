@@ -7,8 +7,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tidevault.operators.frames import union_all
+from tidevault.operators.frames import empty_frame, schema_of, union_all
 from tidevault.session import new_scratch_folder
 from tidevault.sources.files import Folder
 from tidevault.sources.stream_tables import StreamTable
@@ -81,10 +82,11 @@ class Lakehouse:
 
     def row_counts(self, layer: Layer) -> DataFrame:
         """The ``rows_total`` of each ``table_name`` in a layer; empty tables are left out."""
-        names = union_all(
+        parts = [
             table.read().select(F.lit(name).alias("table_name"))
             for name, table in self.tables(layer).items()
-        )
+        ]
+        names = union_all([empty_frame(self.spark, schema_of(table_name=StringType())), *parts])
         return names.groupBy("table_name").agg(F.count("*").alias("rows_total"))
 
     def register_views(self, *layers: Layer) -> None:
