@@ -75,13 +75,16 @@ def test_creating_leaves_an_existing_table_alone(table, rows):
     assert rows_of(table.read()) == [("a", 1)]
 
 
-@pytest.mark.parametrize("small_batch", [False, True])
-def test_merges_count_their_changes_and_can_be_repeated(table, rows, small_batch):
+@pytest.mark.parametrize("sifted", [False, True])
+def test_merges_count_their_changes_and_can_be_repeated(table, rows, sifted):
+    def keys(batch):
+        return batch.select("key") if sifted else None
+
     def insert(batch):
-        return merge.insert_new(table, batch, ["key"], small_batch=small_batch)
+        return merge.insert_new(table, batch, ["key"], sift_by=keys(batch))
 
     def upsert(batch):
-        return merge.upsert(table, batch, ["key"], replace_if=is_greater, small_batch=small_batch)
+        return merge.upsert(table, batch, ["key"], replace_if=is_greater, sift_by=keys(batch))
 
     assert insert(rows(a=5, b=5, c=5, d=5)) == (4, 0)
     assert insert(rows(a=9, e=5)) == (1, 0)
@@ -95,9 +98,10 @@ def test_merges_count_their_changes_and_can_be_repeated(table, rows, small_batch
 
 def test_a_table_is_sifted_only_by_a_small_batch(table, rows, monkeypatch):
     table.append(rows(a=1, b=2, c=3))
-    assert rows_of(merge.stored_near(table, rows(a=0, b=0), ["key"])) == [("a", 1), ("b", 2)]
+    keys = rows(a=0, b=0).select("key")
+    assert rows_of(merge.stored_near(table, keys)) == [("a", 1), ("b", 2)]
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 1)
-    unsifted = merge.stored_near(table, rows(a=0, b=0), ["key"])
+    unsifted = merge.stored_near(table, keys)
     assert unsifted.count() == 3
     assert "Broadcast" not in plan_of(unsifted)
 

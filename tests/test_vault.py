@@ -80,6 +80,14 @@ def test_the_last_arrival_wins_in_whatever_order_batches_come(lakehouse, feed):
     assert statuses(lakehouse) == [(day(1), "A")]
 
 
+def test_a_small_batch_adds_one_file_per_table(lakehouse, feed):
+    for first in (0, 50):
+        batch = feed(*[{"policy_id": f"P{number}"} for number in range(first, first + 50)])
+        load_tables(lakehouse, [batch], POLICIES.entity.tables, incremental=True)
+    tables = lakehouse.tables(Layer.VAULT).values()
+    assert [len(table.read().inputFiles()) for table in tables] == [2, 2, 2]
+
+
 @pytest.mark.parametrize(
     ("options", "resent", "updated"),
     [

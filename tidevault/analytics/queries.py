@@ -30,7 +30,10 @@ def earned_premium_monthly(
     first_day: date = date(2023, 1, 1),
     last_day: date = date(2024, 12, 31),
 ) -> DataFrame:
-    """Earned premium and days of exposure per month and policy type."""
+    """Earned premium and days of exposure per month and policy type.
+
+    A premium is earned evenly over the days of cover, whenever it was booked.
+    """
     return portfolio.earned_premium(Dataset(spark, data_dir).events(POLICIES), first_day, last_day)
 
 
@@ -41,7 +44,10 @@ def bookings_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each policy's account statement with a running balance."""
+    """Each policy's account statement with a running balance.
+
+    There is one account per currency. A corrected or moved booking appears once, as it is now.
+    """
     return bookings.account_statements(Dataset(spark, data_dir).events(BOOKINGS))
 
 
@@ -58,7 +64,10 @@ def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_development_triangle(
     spark: SparkSession, data_dir: str, valuations: Calendar = QUARTER_STARTS
 ) -> DataFrame:
-    """How the cost of each loss quarter's claims developed in later quarters."""
+    """How the cost of each loss quarter's claims developed in later quarters.
+
+    Reserves for recent losses are estimated from how older ones grew.
+    """
     return claims.development_triangle(Dataset(spark, data_dir).events(CLAIMS), valuations)
 
 
@@ -86,11 +95,17 @@ def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_same_as(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ids that may be one person or household, by shared emails and phones."""
+    """Customer ids that may be one person or household, by shared emails and phones.
+
+    Ties are followed over any number of steps, so a group is a candidate for review, not a merge.
+    """
     return customers.same_as_groups(Dataset(spark, data_dir).events(CUSTOMERS))
 
 
 def fraud_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many steps each customer is from known fraud."""
+    """How many steps each customer is from known fraud.
+
+    A step is a shared policy, email or phone. Investigators start with the nearest customers.
+    """
     events = Dataset(spark, data_dir).events
     return customers.steps_from_fraud(events(CUSTOMERS), events(POLICIES), events(CLAIMS))

@@ -44,7 +44,7 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
 
 
 def _parser() -> argparse.ArgumentParser:
-    jobs = "\n".join(f"  {name:20}{purpose}" for name, purpose in JOB_PURPOSES.items())
+    jobs = "\n".join(f"  {name:21} {purpose}" for name, purpose in JOB_PURPOSES.items())
     parser = argparse.ArgumentParser(
         prog="tidevault",
         description=f"Run one of these jobs:\n{jobs}",

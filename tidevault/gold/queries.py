@@ -40,7 +40,10 @@ MONTH_STARTS = Calendar(date(2023, 2, 1), date(2025, 1, 1))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer with the latest contact details."""
+    """One row per customer with the latest contact details.
+
+    All come from the latest version; a null there is not filled from an older one.
+    """
     return _dimension(spark, data_dir, insurer.DIM_CUSTOMER)
 
 
@@ -55,7 +58,10 @@ def dim_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each claim's latest amount, once per policy that it was ever tied to."""
+    """Each claim's latest amount, once per policy that it was ever tied to.
+
+    A claim on an unknown policy stays, with a null policy key.
+    """
     return _fact(spark, data_dir, insurer.FACT_CLAIMS)
 
 
@@ -65,7 +71,10 @@ def fact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each policy's latest premium, with its customers and its agents resolved independently."""
+    """Each policy's latest premium, with its customers and its agents resolved independently.
+
+    A policy with n links has n squared rows, so don't add up premiums here.
+    """
     return _fact(spark, data_dir, insurer.FACT_POLICIES)
 
 
@@ -110,7 +119,10 @@ def dim_agent_two_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each customer with the period in which it was valid."""
+    """Every version of each customer with the period in which it was valid.
+
+    Periods neither overlap nor leave gaps, so a report on a past day finds at most one row.
+    """
     spec, events = insurer.DIM_CUSTOMER, Dataset(spark, data_dir).events(CUSTOMERS)
     return validity_periods(events, CUSTOMERS.key).select(
         hash_key(events, CUSTOMERS.key).alias(spec.hub.hash_key),
@@ -126,13 +138,19 @@ def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_point_in_time(
     spark: SparkSession, data_dir: str, calendar: Calendar = MONTH_STARTS
 ) -> DataFrame:
-    """The policy, customer and agent versions that were valid at the start of each month."""
+    """The policy, customer and agent versions that were valid at the start of each month.
+
+    With these pointers, a report on a past month joins the satellites on equal keys and times.
+    """
     events = Dataset(spark, data_dir).events
     return point_in_time(events(POLICIES), events(CUSTOMERS), events(AGENTS), calendar)
 
 
 def claim_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One flat row per claim, from the claim through its policy to customer and agent."""
+    """One flat row per claim, from the claim through its policy to customer and agent.
+
+    It follows current references only, so earlier links never multiply a claim.
+    """
     events = Dataset(spark, data_dir).events
     return bridge_claims(events(CLAIMS), events(POLICIES), events(CUSTOMERS), events(AGENTS))
 

@@ -23,12 +23,18 @@ def corrupt_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that producers send although the topic's schema lacks them."""
+    """The fields that producers send although the topic's schema lacks them.
+
+    Parsing ignores them, so this is the only sign that a schema has fallen behind its producer.
+    """
     return unknown_fields(_messages(spark, data_dir), TOPICS)
 
 
 def bronze_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing offsets and uneven load per topic and partition."""
+    """Missing offsets and uneven load per topic and partition.
+
+    A gap means that messages expired or were compacted away before they were landed.
+    """
     return offset_gaps(_messages(spark, data_dir))
 
 

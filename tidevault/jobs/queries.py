@@ -62,7 +62,11 @@ _LOAD_COUNTS_SCHEMA = schema_of(
 
 
 def kafka_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the configured topics' messages; return all bronze rows."""
+    """Land the configured topics' messages; return all bronze rows.
+
+    Nothing is parsed or deduplicated, so every later layer can be rebuilt from bronze after the
+    broker has dropped the messages.
+    """
     lakehouse = Lakehouse.scratch(spark)
     with JobRun(lakehouse, bronze.NAME) as run:
         bronze.land_topics(run, TOPICS, MessageArchive.of(Dataset(spark, data_dir)))
@@ -90,7 +94,11 @@ def secured_broker_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_to_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the configured topics' messages; return all typed rows, with the columns of all."""
+    """Parse the configured topics' messages; return all typed rows, with the columns of all.
+
+    Every message yields a row. A mistyped field is null and spares the others, and a broken message
+    has only null fields.
+    """
     lakehouse = Lakehouse.scratch(spark)
     with JobRun(lakehouse, flatten.NAME) as run:
         flatten.flatten_topics(run, TOPICS, MessageArchive.of(Dataset(spark, data_dir)))
@@ -101,7 +109,11 @@ def bronze_to_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_to_rdv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load an empty vault from the typed events; return each vault table's counts."""
+    """Load an empty vault from the typed events; return each vault table's counts.
+
+    Skipped rows are those that added nothing: repeats, further versions of a known key, and the
+    rejected ones without a key.
+    """
     with JobRun(Lakehouse.scratch(spark), vault.NAME) as run:
         steps = vault.load_vault(run, _feeds(spark, data_dir))
     return _load_counts(spark, steps)

@@ -23,7 +23,10 @@ HELD_OUT_FROM = date(2024, 7, 1)
 def claim_fraud_model(
     spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """Each claim's probability of being fraud, next to its label."""
+    """Each claim's probability of being fraud, next to its label.
+
+    It learns from the decided claims reported before ``held_out_from`` and is judged on the rest.
+    """
     scored = _scored(FraudModel(), Dataset(spark, data_dir), held_out_from)
     return scored.select("claim_id", "held_out", "fraud_label", "fraud_score")
 
@@ -31,7 +34,10 @@ def claim_fraud_model(
 def claim_severity_model(
     spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """Each claim's typical cost, next to its actual amount."""
+    """Each claim's typical cost, next to its actual amount.
+
+    A claim far above its estimate deserves a second look.
+    """
     scored = _scored(SeverityModel(), Dataset(spark, data_dir), held_out_from)
     return scored.select("claim_id", "held_out", "claim_amount", "expected_amount")
 

@@ -3,18 +3,16 @@
 Incoming rows must be unique per key. Keys are never null; a part that can be goes into a struct,
 within which nulls are equal. Rows that were just reduced by the same key are not shuffled again.
 
-``small_batch`` says that the rows are likely to be few next to the table, as in a stream. They are
-then counted, and if they really are few, the table is sifted by their keys instead of shuffled.
+A stream's batch is usually small next to the table. It passes ``sift_by``: some or all of its key
+columns, taken before any shuffle so that they are cheap to read. See ``stored_near``.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.operators.frames import cached
 from tidevault.operators.joins import MAX_BROADCAST_KEYS
 from tidevault.sources.tables import Snapshot, Table
 
@@ -28,14 +26,13 @@ class MergeCounts(NamedTuple):
 
 
 def insert_new(
-    table: Table, rows: DataFrame, keys: Sequence[str], *, small_batch: bool = False
+    table: Table, rows: DataFrame, keys: Sequence[str], *, sift_by: DataFrame | None = None
 ) -> MergeCounts:
     """Add the rows whose key the table lacks. Stored rows stay untouched."""
     base = table.snapshot_or_empty(rows.schema)
-    if not base.folders:
-        return MergeCounts(table.insert(base, rows))
-    with _stored_side(table, base, rows, keys, small_batch) as stored:
-        return MergeCounts(table.insert(base, rows.join(stored, list(keys), "left_anti")))
+    if base.folders:
+        rows = rows.join(stored_near(table, sift_by, base), list(keys), "left_anti")
+    return MergeCounts(table.insert(base, rows))
 
 
 def upsert(
@@ -45,7 +42,7 @@ def upsert(
     *,
     replace_if: Comparison,
     count_if: Comparison | None = None,
-    small_batch: bool = False,
+    sift_by: DataFrame | None = None,
 ) -> MergeCounts:
     """Add rows with new keys and replace stored rows where ``replace_if`` holds.
 
@@ -56,9 +53,9 @@ def upsert(
         return MergeCounts(table.insert(base, rows))
     is_update = F.col("is_update")
     is_reported = count_if(F.col("stored"), F.struct(*rows.columns)) if count_if else is_update
-    with _stored_side(table, base, rows, keys, small_batch) as stored:
-        changes = changes_to(stored, table.checked(rows, base), keys, replace_if)
-        return MergeCounts(*table.apply_changes(base, changes, keys, is_update, is_reported))
+    stored = stored_near(table, sift_by, base)
+    changes = changes_to(stored, table.checked(rows, base), keys, replace_if)
+    return MergeCounts(*table.apply_changes(base, changes, keys, is_update, is_reported))
 
 
 def changes_to(
@@ -74,28 +71,16 @@ def changes_to(
     return paired.where(~F.col("is_update") | replace_if(F.col("stored"), whole_row))
 
 
-def stored_near(
-    table: Table, rows: DataFrame, keys: Sequence[str], base: Snapshot | None = None
-) -> DataFrame:
-    """All stored rows of the keys among the rows, and perhaps all of some other keys too.
+def stored_near(table: Table, keys: DataFrame | None, base: Snapshot | None = None) -> DataFrame:
+    """All stored rows of the given keys, and perhaps all of some other keys too.
 
-    The table is sifted only if the rows are few, and fewer than its own. They are then read twice.
+    The keys are counted. If they are few, and fewer than the table's rows, their hashes are
+    broadcast to sift the table, which then need not be shuffled. Otherwise all of it is returned.
     """
     base = base or table.snapshot()
     limit = min(MAX_BROADCAST_KEYS, base.stored_rows)
-    if not limit or rows.count() >= limit:
+    if keys is None or not limit or keys.count() >= limit:
         return table.read(base)
-    digest = F.xxhash64(*keys)
-    wanted = F.broadcast(rows.select(digest.alias("_wanted")))
+    digest = F.xxhash64(*keys.columns)
+    wanted = F.broadcast(keys.select(digest.alias("_wanted")))
     return table.read(base, lambda part: part.join(wanted, digest == F.col("_wanted"), "left_semi"))
-
-
-@contextmanager
-def _stored_side(
-    table: Table, base: Snapshot, rows: DataFrame, keys: Sequence[str], small_batch: bool
-) -> Iterator[DataFrame]:
-    if small_batch:
-        with cached(rows):
-            yield stored_near(table, rows, keys, base)
-    else:
-        yield table.read(base)

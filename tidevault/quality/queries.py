@@ -38,7 +38,10 @@ def dq_flatten_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_rule_runner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the rules in the table ``quality_rules`` against the event tables."""
+    """Evaluate the rules in the table ``quality_rules`` against the event tables.
+
+    A rule that can't be measured is SKIPPED, and the others still run.
+    """
     rules = Dataset(spark, data_dir).read("quality_rules")
     return _recorded(evaluate(rules, _event_tables(spark, data_dir))).select(
         "rule_id", "table_name", "check_type", "threshold", "severity", "actual", "outcome"
@@ -46,7 +49,11 @@ def dq_rule_runner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the links and the hubs that they refer to, and check each reference for orphans."""
+    """Load the links and the hubs that they refer to, and check each reference for orphans.
+
+    A null reference counts as an orphan. Some orphans are tolerated, since topics overtake each
+    other on the broker.
+    """
     lakehouse, feeds = Lakehouse.scratch(spark), event_feeds(_events(spark, data_dir))
     links = [link for topic in TOPICS for link in topic.entity.links]
     hubs = {reference.hub for link in links for reference in link.references}
@@ -82,17 +89,26 @@ def dq_reference_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The policies, customers and agents that hold 1% or more of a reference column."""
+    """The policies, customers and agents that hold 1% or more of a reference column.
+
+    These are the keys on which a plain join or window would stall.
+    """
     return references.hot_references(_events(spark, data_dir))
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the delay between an event and its arrival."""
+    """Percentiles of the delay between an event and its arrival.
+
+    They tell how long to wait before a period's figures can be taken as complete.
+    """
     return arrival_lag_percentiles(_events(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every payload column of the event tables."""
+    """A profile of every payload column of the event tables.
+
+    Its null rates, distinct counts and lengths are what quality thresholds should be set by.
+    """
     tables = _event_tables(spark, data_dir)
     return profile_columns({name: rows.drop(*ARRIVAL_ORDER) for name, rows in tables.items()})
 

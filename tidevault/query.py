@@ -60,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _listing(area: str) -> str:
     purposes = {name: query.__doc__.splitlines()[0] for name, query in queries_in(area).items()}
-    return "\n".join([f"{area}:", *(f"  {name:28}{text}" for name, text in purposes.items())])
+    return "\n".join([f"{area}:", *(f"  {name:27} {text}" for name, text in purposes.items())])
 
 
 if __name__ == "__main__":

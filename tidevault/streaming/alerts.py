@@ -46,7 +46,7 @@ def raise_claim_alerts(
 
     def store(rows: DataFrame, _: MicroBatch) -> None:
         alerts = screen_claims(rows.distinct(), terms)
-        insert_new(table, alerts, [*POSITION, "alert"], small_batch=True)
+        insert_new(table, alerts, [*POSITION, "alert"], sift_by=rows.select(*POSITION))
 
     table.create_if_missing(screen_claims(reports, terms).schema)
     for_each_batch(lakehouse, "claim_alerts", reports, store, every=every)

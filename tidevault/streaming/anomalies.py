@@ -126,9 +126,9 @@ def watch_bookings(
         if profiles.includes(batch):
             return
         firsts = first_per_key(rows, ["booking_id"], ARRIVAL_ORDER)
-        insert_new(seen, signed(firsts, batch), ["booking_id"], small_batch=True)
+        insert_new(seen, signed(firsts, batch), ["booking_id"], sift_by=rows.select("booking_id"))
         new = _with_own_profile(written_by(seen, batch))
-        known = stored_near(profiles, new, _SERIES)
+        known = stored_near(profiles, rows.select(*_SERIES))
         if not anomalies.includes(batch):
             flagged = flag_bookings(new, known, premiums, limits)
             anomalies.insert(anomalies.snapshot(), flagged, batch)

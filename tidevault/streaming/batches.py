@@ -39,6 +39,9 @@ def for_each_batch(
 
     def run(rows: DataFrame, number: int) -> None:
         session = rows.sparkSession
+        if output_mode == "update":
+            # Changed state comes in the state store's fixed partitions, however little it is.
+            rows = rows.hint("rebalance")
         with _adaptive_execution(session):
             handle(rows, MicroBatch(session.sparkContext.getLocalProperty(_STREAM_ID), number))
 

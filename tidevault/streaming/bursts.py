@@ -55,9 +55,10 @@ def maintain_bursts(lakehouse: Lakehouse, claims: DataFrame, *, every: str | Non
     reports = claims.where(F.col("event_type") == FIRST_REPORT).select(*_REPORT).dropna()
 
     def update(rows: DataFrame, _: MicroBatch) -> None:
-        insert_new(history, rows.distinct(), _REPORT, small_batch=True)
+        insert_new(history, rows.distinct(), _REPORT, sift_by=rows)
+        affected = stored_near(history, rows.select("policy_id"))
         # Bursts only grow, so a policy that had one always has one to put in its place.
-        bursts.overwrite_keys(find_bursts(stored_near(history, rows, ["policy_id"])), ["policy_id"])
+        bursts.overwrite_keys(find_bursts(affected), ["policy_id"])
 
     bursts.create_if_missing(find_bursts(reports).schema)
     for_each_batch(lakehouse, "claim_bursts", reports, update, every=every)

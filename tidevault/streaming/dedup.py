@@ -13,29 +13,24 @@ from tidevault.streaming.batches import for_each_batch
 EVENT_KEY = "event_key"
 
 
-def first_arrivals(events: DataFrame) -> DataFrame:
-    """The first arrival of each ``EVENT_KEY``: the event's id or, lacking one, its position."""
-    by_id = F.concat(F.lit("id:"), "event_id")
-    by_position = F.concat_ws(":", F.lit("at"), *POSITION)
-    keyed = events.withColumn(EVENT_KEY, F.coalesce(by_id, by_position))
-    return first_per_key(keyed, [EVENT_KEY], ARRIVAL_ORDER)
-
-
 def deduplicate_events(
     lakehouse: Lakehouse, events: DataFrame, name: str, *, every: str | None = None
 ) -> Table:
-    """Keep the first arrival of every event in a table.
+    """Keep the first arrival per ``EVENT_KEY``: the event's id or, lacking one, its position.
 
     The table itself remembers what was seen. Unlike ``dropDuplicates``, this needs no horizon
     after which a resend slips through, and an earlier arrival that is read later still wins.
     """
     table = lakehouse.table(Layer.LIVE, name)
+    by_id, by_position = F.concat(F.lit("id:"), "event_id"), F.concat_ws(":", *POSITION)
+    keyed = events.withColumn(EVENT_KEY, F.coalesce(by_id, by_position))
 
     def store(rows: DataFrame, _: MicroBatch) -> None:
-        upsert(table, first_arrivals(rows), [EVENT_KEY], replace_if=_came_first, small_batch=True)
+        firsts = first_per_key(rows, [EVENT_KEY], ARRIVAL_ORDER)
+        upsert(table, firsts, [EVENT_KEY], replace_if=_came_first, sift_by=rows.select(EVENT_KEY))
 
-    table.create_if_missing(first_arrivals(events).schema)
-    for_each_batch(lakehouse, name, events, store, every=every)
+    table.create_if_missing(keyed.schema)
+    for_each_batch(lakehouse, name, keyed, store, every=every)
     return table
 
 

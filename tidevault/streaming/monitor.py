@@ -49,7 +49,7 @@ def monitor_quality(
     counts = daily_quality(source.stream(*topics), topics)
 
     def store(rows: DataFrame, _: MicroBatch) -> None:
-        table.overwrite_keys(rows.hint("rebalance"), ["topic", "arrival_date"])
+        table.overwrite_keys(rows, ["topic", "arrival_date"])
 
     table.create_if_missing(counts.schema)
     for_each_batch(lakehouse, "message_quality", counts, store, output_mode="update", every=every)

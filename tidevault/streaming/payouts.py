@@ -85,9 +85,9 @@ def maintain_payout_matches(
     def update(rows: DataFrame, _: MicroBatch) -> None:
         def keep(side: str) -> DataFrame:
             table, columns = lakehouse.table(Layer.LIVE, side), _SIDES[side]
-            own = _complete(rows.select(*columns)).distinct()
-            insert_new(table, own, columns, small_batch=True)
-            return stored_near(table, rows, _DEBT)
+            own = _complete(rows.select(*columns))
+            insert_new(table, own.distinct(), columns, sift_by=own)
+            return stored_near(table, rows.select(*_DEBT))
 
         with cached(rows):
             payments, payouts = side_by_side(lakehouse.spark, keep, _SIDES)

@@ -64,14 +64,22 @@ def stream_bookings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_claim_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for fraud review on newly reported claims."""
+    """Alerts for fraud review on newly reported claims.
+
+    A claim raises one for an unknown policy, a loss outside or early in the term, and an amount far
+    above the premium.
+    """
     data = Dataset(spark, data_dir)
     policies = current(data.events(POLICIES), POLICIES.key)
     return raise_claim_alerts(Lakehouse.scratch(spark), data.event_stream(CLAIMS), policies).read()
 
 
 def stream_payout_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each paid claim with its payout booking, if it has one."""
+    """Each paid claim with its payout booking, if it has one.
+
+    A match pays the same amount on the same policy within a week. Claims without one are shown as
+    paid although no money is known to have left.
+    """
     claims, bookings = map(Dataset(spark, data_dir).event_stream, (CLAIMS, BOOKINGS))
     return maintain_payout_matches(Lakehouse.scratch(spark), claims, bookings).read()
 
@@ -83,13 +91,19 @@ def stream_claim_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Message quality per topic and day."""
+    """Message quality per topic and day.
+
+    It shows a producer's fault on the day it starts, which a rate over the whole table would hide.
+    """
     messages = MessageArchive.of(Dataset(spark, data_dir))
     return monitor_quality(Lakehouse.scratch(spark), messages, TOPICS).read()
 
 
 def stream_booking_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bookings whose amount or timing is unusual for their policy."""
+    """The bookings whose amount or timing is unusual for their policy.
+
+    They point to slipped decimal points, double charges and dormant policies that come to life.
+    """
     data = Dataset(spark, data_dir)
     policies = current(data.events(POLICIES), POLICIES.key)
     return watch_bookings(Lakehouse.scratch(spark), data.event_stream(BOOKINGS), policies).read()

@@ -59,7 +59,7 @@ def _newer_states(counted: Table, events: DataFrame) -> DataFrame:
     )
     stored = empty_frame(events.sparkSession, incoming.schema)
     if counted.exists():
-        stored = stored_near(counted, events, _BOOKING)
+        stored = stored_near(counted, events.select(*_BOOKING))
     changes = changes_to(stored, incoming, _BOOKING, lambda old, new: new.recency > old.recency)
     return changes.select(*incoming.columns, F.col("stored.added").alias("withdrawn"))
 

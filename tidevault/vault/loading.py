@@ -14,10 +14,10 @@ from tidevault.concurrency import DEFAULT_WORKERS, side_by_side
 from tidevault.functions.times import now
 from tidevault.operators.frames import union_all
 from tidevault.operators.merge import MergeCounts, insert_new, upsert
-from tidevault.plans.specs import Hub, Link, Satellite, VaultTable
+from tidevault.plans.specs import Satellite, VaultTable
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.vault.feeds import ARRIVAL, Feed, feed_of
-from tidevault.vault.rows import HASH_DIFF, VERSION, rejected_rows, vault_rows
+from tidevault.vault.rows import HASH_DIFF, merge_key, rejected_rows, vault_rows
 
 
 class FeedCounts(NamedTuple):
@@ -98,21 +98,12 @@ def load_table(
     nothing, or one in between could overwrite it afterwards.
     """
     table, rows = lakehouse.table(Layer.VAULT, spec.table), vault_rows(feed, spec, load_time)
-    match spec:
-        case Hub():
-            # The business key stands for its hash key, which is then computed for new rows only.
-            return insert_new(table, rows, [spec.business_key], small_batch=incremental)
-        case Link():
-            return insert_new(table, rows, [spec.hash_key], small_batch=incremental)
-        case Satellite():
-            return upsert(
-                table,
-                rows,
-                [spec.hub.hash_key, VERSION],
-                replace_if=_supersedes if incremental else _corrects,
-                count_if=_differs,
-                small_batch=incremental,
-            )
+    key = merge_key(feed, spec)
+    sift_by = feed.rows.withColumns(key).select(*key) if incremental else None
+    if not isinstance(spec, Satellite):
+        return insert_new(table, rows, list(key), sift_by=sift_by)
+    replace_if = _supersedes if incremental else _corrects
+    return upsert(table, rows, list(key), replace_if=replace_if, count_if=_differs, sift_by=sift_by)
 
 
 def load_recorded(

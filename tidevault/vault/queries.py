@@ -40,7 +40,10 @@ from tidevault.vault.rows import BOOKKEEPING, LOAD_DATE, RECORD_SOURCE
 
 
 def hub_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register each business key of every entity once; return the rows of all hubs."""
+    """Register each business key of every entity once; return the rows of all hubs.
+
+    An id that is only ever referred to enters no hub, which is what makes orphans detectable.
+    """
     hubs = [topic.entity.hub for topic in TOPICS]
     lakehouse = _loaded(spark, data_dir, TOPICS, hubs)
     return union_all(
@@ -86,7 +89,10 @@ def sat_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_policy_customer_agent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each combination of policy, customer and agent that was ever seen."""
+    """Each combination of policy, customer and agent that was ever seen.
+
+    A link only grows, so it can't tell which combination holds now; ``link_effectivity`` can.
+    """
     return _loaded(spark, data_dir, [POLICIES], [LINK_POLICY]).read(Layer.VAULT, LINK_POLICY.table)
 
 
@@ -141,7 +147,10 @@ def sat_merge_upsert(
 
 
 def sat_policy_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The policy versions that change a business attribute, with what they changed."""
+    """The policy versions that change a business attribute, with what they changed.
+
+    The satellite's change hash covers the event's id, so there every event looks like a change.
+    """
     terms = DIM_POLICY.attributes
     return change_periods(Dataset(spark, data_dir).events(POLICIES), POLICIES.key, terms).select(
         POLICIES.key,
@@ -166,22 +175,34 @@ def link_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_null_safe_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collision-free keys for the policy link, next to the old keys that they replace."""
+    """Collision-free keys for the policy link, next to the old keys that they replace.
+
+    It is the mapping for a move to ``null_safe`` keys, and shows which relationships were merged.
+    """
     return diagnostics.rekey_link(Dataset(spark, data_dir).events(POLICIES), LINK_POLICY)
 
 
 def sat_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The satellite rows for which events with different contents compete."""
+    """The satellite rows for which events with different contents compete.
+
+    The last arrival overwrites the others, whose contents then show nowhere in the vault.
+    """
     return diagnostics.version_conflicts(Dataset(spark, data_dir).events_by_topic(*TOPICS))
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often events arrive after a newer state of their entity."""
+    """How often events arrive after a newer state of their entity.
+
+    Such events enter history without changing gold, so reports on past states can still move.
+    """
     return diagnostics.late_events(Dataset(spark, data_dir).events_by_topic(*TOPICS))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An account of every typed row: repeated, rejected, resent, overwritten or kept."""
+    """An account of every typed row: repeated, rejected, resent, overwritten or kept.
+
+    The parts add up to the source's rows, which explains why a satellite is smaller than its topic.
+    """
     return diagnostics.reconcile(Dataset(spark, data_dir).events_by_topic(*TOPICS))
 
 

@@ -41,6 +41,19 @@ def vault_rows(feed: Feed, spec: VaultTable, load_time: datetime) -> DataFrame:
             return satellite_rows(feed, spec)
 
 
+def merge_key(feed: Feed, spec: VaultTable) -> dict[str, Column]:
+    """The columns that identify a row of a vault table, as they follow from the feed's."""
+    match spec:
+        case Hub():
+            # The business key stands for its hash key, which is then computed for new rows only.
+            return {spec.business_key: F.col(spec.business_key)}
+        case Link():
+            return {spec.hash_key: _composite_hash(feed, spec.columns, spec.null_safe)}
+        case Satellite():
+            own = hash_key(feed.rows, spec.hub.business_key)
+            return {spec.hub.hash_key: own, VERSION: F.struct(_event_time(spec))}
+
+
 def hub_rows(feed: Feed, hub: Hub, load_time: datetime) -> DataFrame:
     """One row per business key."""
     keys = _identified(feed, hub).select(hub.business_key).distinct()
@@ -58,14 +71,12 @@ def satellite_rows(feed: Feed, satellite: Satellite) -> DataFrame:
     ``load_date`` is the event time, so a late event takes its place in history and never
     displaces a newer state. The arrival is kept, to judge later corrections by.
     """
-    hub, dated_by = satellite.hub, satellite.event_time
-    load_date = (F.col(dated_by) if dated_by else F.lit(None).cast("timestamp")).alias(LOAD_DATE)
-    key = {hub.hash_key: hash_key(feed.rows, hub.business_key), VERSION: F.struct(load_date)}
+    hub, key = satellite.hub, merge_key(feed, satellite)
     rows = _identified(feed, hub).withColumns(key)
     return last_per_key(rows, list(key), feed.ranking(satellite.attributes)).select(
         hub.hash_key,
         *satellite.attributes,
-        load_date,
+        _event_time(satellite),
         _composite_hash(feed, satellite.hashed, satellite.null_safe).alias(HASH_DIFF),
         F.lit(feed.record_source).alias(RECORD_SOURCE),
         VERSION,
@@ -75,8 +86,7 @@ def satellite_rows(feed: Feed, satellite: Satellite) -> DataFrame:
 
 def link_rows(feed: Feed, link: Link, load_time: datetime) -> DataFrame:
     """One row per link key. Where combinations share a key, the first arrival supplies the row."""
-    key = _composite_hash(feed, link.columns, link.null_safe)
-    rows = _identified(feed, link.hub).withColumn(link.hash_key, key)
+    rows = _identified(feed, link.hub).withColumns(merge_key(feed, link))
     return first_per_key(rows, [link.hash_key], feed.ranking(link.columns)).select(
         link.hash_key,
         hash_key(feed.rows, link.hub.business_key).alias(link.hub.hash_key),
@@ -101,6 +111,11 @@ def rejected_rows(feed: Feed) -> DataFrame:
     )
 
 
+def _event_time(satellite: Satellite) -> Column:
+    dated_by = satellite.event_time
+    return (F.col(dated_by) if dated_by else F.lit(None).cast("timestamp")).alias(LOAD_DATE)
+
+
 def _composite_hash(feed: Feed, columns: Sequence[str], null_safe: bool) -> Column:
     texts = texts_of(feed.rows.schema, columns)
     return unambiguous_hash(texts) if null_safe else joined_hash(texts)
