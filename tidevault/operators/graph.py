@@ -5,6 +5,9 @@ that grows only with the logarithm of a chain's length. Every pass is written to
 so plans stay small and the loss of an executor costs part of one pass.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,15 @@ from tidevault.operators.frames import materialize, materialize_counted, union_a
 from tidevault.operators.joins import lookup
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Finisher:
+    """A way to label the components of up to ``max_edges`` edges in one step."""
+
+    max_edges: int = 0
+    label: Callable[[DataFrame], DataFrame] = lambda no_edges: no_edges.toDF("node", "component")
+
+
+def connected_components(edges: DataFrame, finisher: Finisher = Finisher()) -> DataFrame:
     """Each ``node`` that has a neighbour, with one node of its ``component`` as a label.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the one with
@@ -21,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges, edge_count = materialize_counted(_simple(edges))
-    while edge_count:
+    while edge_count > finisher.max_edges:
         seed, ends = F.lit(len(merges)), map(F.col, edges.columns)
         ranked = [F.struct(F.xxhash64(seed, end), end.alias("node")) for end in ends]
         merged = materialize(
@@ -33,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted = _relabel(_relabel(edges, "src", merged), "dst", merged)
         edges, edge_count = materialize_counted(_simple(contracted))
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    labels = merges.pop() if merges and not edge_count else finisher.label(edges)
     for merged in reversed(merges):
         labels = _relabel(merged, "component", labels)
     return labels

@@ -36,12 +36,12 @@ def queries_in(*areas: str) -> dict[str, Query]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    queries = queries_in(*AREAS)
+def main(argv: Sequence[str] | None = None, areas: Sequence[str] = AREAS) -> int:
+    queries = queries_in(*areas)
     parser = argparse.ArgumentParser(
         prog="tidevault-query",
         description="Run a query on a folder of exported tables.",
-        epilog="\n\n".join(map(_listing, AREAS)),
+        epilog="\n\n".join(map(_listing, areas)),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
