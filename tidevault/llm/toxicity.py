@@ -35,7 +35,9 @@ _LEVEL = 4
 _COMMON_WORDS = 8
 _MAX_TYPICAL_WORDS = 2_000
 # A word is typical of one side if it is this much likelier there, with this log-likelihood ratio.
-_MIN_ODDS, _MIN_EVIDENCE = 12.0, 5.5
+_MIN_ODDS, _MIN_EVIDENCE = 12.0, 4.0
+# Among many words some pass by chance. Shuffled labels show how many, and this share is tolerated.
+_SHUFFLES, _MAX_CHANCE_SHARE = 8, 0.05
 _FOLDS = 3
 _SHINGLE_WORDS = 5
 _THRESHOLDS = (2, 4, 6, 8, 10, 12, 16, 24)
@@ -166,11 +168,11 @@ class _CodedTexts:
             seen |= least
         return np.array(is_first, bool)
 
-    def holders(self) -> np.ndarray:
-        """For each word, how many of the texts have it."""
+    def distinct_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number paired once with each word that it has."""
         lengths = np.diff(self.offsets)
         pairs = np.sort(np.repeat(np.arange(len(lengths)) << 32, lengths) | self.words)
-        return np.bincount(pairs[run_starts(pairs)] & 0xFFFFFFFF, minlength=len(self.codes))
+        return np.divmod(pairs[run_starts(pairs)], 1 << 32)
 
     def savings(
         self, ordinary: zstandard.ZstdCompressor, toxic: zstandard.ZstdCompressor
@@ -197,26 +199,43 @@ def _train_dictionaries(texts: _CodedTexts, is_toxic: np.ndarray) -> tuple[bytes
     """The ordinary and the toxic dictionary; both empty unless there are texts of both kinds."""
     if is_toxic.all() or not is_toxic.any():
         return b"", b""
-    ordinary, toxic = texts.only(~is_toxic), texts.only(is_toxic)
-    in_ordinary, in_toxic = ordinary.holders(), toxic.holders()
-    common = np.argsort(-np.minimum(in_ordinary, in_toxic), kind="stable")[:_COMMON_WORDS]
-    share = is_toxic.mean()
+    holder, word = texts.distinct_words()
+    holders = np.bincount(word, minlength=len(texts.codes))
+    common = np.argsort(-holders, kind="stable")[:_COMMON_WORDS]
+
+    def leaning(labels: np.ndarray) -> np.ndarray:
+        in_toxic = np.bincount(word[labels[holder]], minlength=len(holders))
+        return _leaning(in_toxic, holders - in_toxic, labels.mean())
+
+    shuffle = np.random.default_rng(0).permutation
+    found = leaning(is_toxic)
+    chance = np.concatenate([leaning(shuffle(is_toxic)) for _ in range(_SHUFFLES)])
+    chance = chance[chance != 0]
     return (
-        _train(ordinary, np.union1d(common, _typical(in_ordinary, in_toxic, 1 - share))),
-        _train(toxic, np.union1d(common, _typical(in_toxic, in_ordinary, share))),
+        _train(texts.only(~is_toxic), np.union1d(common, _typical(-found, -chance))),
+        _train(texts.only(is_toxic), np.union1d(common, _typical(found, chance))),
     )
 
 
-def _typical(here: np.ndarray, there: np.ndarray, share_here: float) -> np.ndarray:
-    """The words that one side's texts hold far more often than the other's, beyond chance."""
-    sides = (here, share_here), (there, 1 - share_here)
+def _leaning(in_toxic: np.ndarray, in_ordinary: np.ndarray, toxic_share: float) -> np.ndarray:
+    """Each word's evidence of being toxic, or negated of being ordinary; 0 where it is weak."""
+    rates = in_toxic / toxic_share, in_ordinary / (1 - toxic_share)
+    holders = np.maximum(in_toxic + in_ordinary, 1)
     evidence = sum(
-        count * np.log(np.maximum(count, 1) / (np.maximum(here + there, 1) * share))
-        for count, share in sides
+        count * np.log(np.maximum(rate, 1) / holders)
+        for count, rate in zip((in_toxic, in_ordinary), rates, strict=True)
     )
-    likelier = here / share_here >= _MIN_ODDS * there / (1 - share_here)
-    words = np.flatnonzero(likelier & (evidence >= _MIN_EVIDENCE))
-    return words[np.argsort(-evidence[words], kind="stable")[:_MAX_TYPICAL_WORDS]]
+    is_strong = (evidence >= _MIN_EVIDENCE) & (np.maximum(*rates) >= _MIN_ODDS * np.minimum(*rates))
+    return is_strong * np.sign(rates[0] - rates[1]) * evidence
+
+
+def _typical(evidence: np.ndarray, by_chance: np.ndarray) -> np.ndarray:
+    """As many of the words with the most evidence as can be taken with few chance finds."""
+    words = np.flatnonzero(evidence > 0)
+    words = words[np.argsort(-evidence[words], kind="stable")[:_MAX_TYPICAL_WORDS]]
+    chance_finds = np.searchsorted(np.sort(-by_chance), -evidence[words], "right") / _SHUFFLES
+    taken = np.arange(1, len(words) + 1)
+    return words[: taken[chance_finds <= _MAX_CHANCE_SHARE * taken].max(initial=0)]
 
 
 def _train(texts: _CodedTexts, vocabulary: np.ndarray) -> bytes:
