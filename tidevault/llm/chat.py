@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidevault.llm.columns import or_empty
+from tidevault.operators.frames import materialize
 from tidevault.operators.ordered import OrderedGroups, running_count, running_max, running_sum, scan
 
 MESSAGE, DELTA, EDIT, REGENERATE = "message", "delta", "edit", "regenerate"
@@ -29,9 +30,9 @@ _EARLIEST = -(1 << 63)
 class Template:
     """How a turn is marked: ``role_start``, role, ``role_end``, a line feed, text, ``turn_end``.
 
-    These three and the ``reserved`` strings are control strings. Inside a role or a text, each gets
-    a backslash after its first character, and so does what already looks like such an escape.
-    All other text stays as it is.
+    These three and the ``reserved`` strings are control strings. Inside a text, each gets a
+    backslash after its first character, and so does what already looks like such an escape. All
+    other text stays as it is. Roles are URL-encoded, which leaves ordinary ones alone.
 
     Attributes:
         learned_roles: whose texts the loss mask covers.
@@ -65,7 +66,7 @@ class Template:
         def turn(marked: Column) -> Column:
             inner = F.substr(marked, F.lit(len(self.role_start) + 1))
             role, text = (F.split(inner, _literal(self.role_end + "\n"), 2)[at] for at in (0, 1))
-            return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
+            return F.struct(F.url_decode(role).alias("role"), self.unescape(text).alias("text"))
 
         return F.transform(F.array_remove(F.split(rendered, _literal(self.turn_end)), ""), turn)
 
@@ -95,7 +96,7 @@ def format_chats(
     ``part_chars`` goes on in further rows, cut between turns; ``offset`` says where each begins.
     """
     conversations = _conversations(events)
-    role = template.escape("role")
+    role = F.url_encode("role")
     head = F.concat(F.lit(template.role_start), role, F.lit(template.role_end + "\n"))
     size = F.length("head") + F.length("body") + len(template.turn_end)
     turns = _fold(events, conversations)
@@ -200,7 +201,9 @@ def _fold(events: DataFrame, conversations: OrderedGroups) -> DataFrame:
     )
     branched = conversations.scan(messages, branched=running_max("revised", inclusive=False))
     is_current = F.col("started") >= F.coalesce("branched", "started")
-    return branched.where(is_current).select("conv_id", "turn", "role", "text")
+    current = branched.where(is_current).select("conv_id", "turn", "role", "text")
+    # A scan over slices reads its input twice, which must not mean folding the log twice.
+    return materialize(current) if conversations.hot else current
 
 
 def _joined_in_order(pieces: Column) -> Column:
