@@ -61,7 +61,9 @@ def visible_lines(html: str) -> list[Line]:
     reader = _LineReader()
     # Older versions of the parser reject marked sections that browsers read as comments.
     reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    # A page that breaks off inside a tag or comment ends before it, as in a browser.
+    if not reader.rawdata.startswith("<"):
+        reader.close()
     reader.end_line()
     return reader.lines
 
