@@ -1,4 +1,4 @@
-"""Strict readers from text and JSON values to typed values.
+"""Strict readers from text to typed values.
 
 Spark's casts are generous: they trim, and read ``2025`` as a date and ``"17"`` as a number. A
 producer's slip should show instead, so each reader checks the form first and gives null for
@@ -21,7 +21,9 @@ from tidevault.functions.text import null_if_empty
 
 _DATE = r"\d{4}-\d{2}-\d{2}"
 _DATE_LENGTH = len("yyyy-MM-dd")
-_DATE_TIME = _DATE + r"T\d{2}:\d{2}:\d{2}"
+_DATE_MINUTE = _DATE + r"T\d{2}:\d{2}"
+_MINUTE_LENGTH = len("yyyy-MM-ddTHH:mm")
+_SECOND = r":\d{2}"
 _FRACTION = r"(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
 _INTEGER = r"[+-]?\d+"
@@ -36,8 +38,8 @@ def from_text(text: Column, data_type: DataType) -> Column:
         case StringType():
             return text
         case TimestampType():
-            is_time = _has_form(text, f"{_DATE_TIME}{_FRACTION}{_ZONE}?")
-            return F.when(is_time, _with_zone(text)).try_cast(data_type)
+            is_time = _has_form(text, f"{_DATE_MINUTE}(?:{_SECOND}{_FRACTION})?{_ZONE}?")
+            return F.when(is_time, _completed(text)).try_cast(data_type)
         case DateType():
             form = _DATE
         case IntegralType():
@@ -53,22 +55,8 @@ def from_text(text: Column, data_type: DataType) -> Column:
 
 def from_whole_second_text(text: Column) -> Column:
     """Read exactly ``yyyy-MM-ddTHH:mm:ss`` as a time in UTC."""
-    return F.when(_has_form(text, _DATE_TIME), F.concat(text, F.lit("Z"))).try_cast("timestamp")
-
-
-def from_variant(value: Column, data_type: DataType) -> Column:
-    """Read a JSON value as the type. Numbers and booleans must be unquoted, integers whole."""
-    kind = F.schema_of_variant(value)
-    match data_type:
-        case IntegralType():
-            fits = kind == "BIGINT"
-        case NumericType():
-            fits = F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-        case BooleanType():
-            fits = kind == "BOOLEAN"
-        case _:
-            fits = F.lit(True)
-    return F.when(fits, value.try_cast(data_type))
+    is_time = _has_form(text, _DATE_MINUTE + _SECOND)
+    return F.when(is_time, F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
 def csv_fields(line: Column, count: int) -> Column:
@@ -84,10 +72,12 @@ def csv_value(field: Column) -> Column:
     return null_if_empty(F.when(field.startswith('"'), inner).otherwise(field))
 
 
-def _with_zone(time: Column) -> Column:
-    """The time with ``Z`` added unless it has a zone, or it would be read in the session's."""
+def _completed(time: Column) -> Column:
+    """The time with seconds, and with a zone, or it would be read in the session's."""
     has_zone = time.endswith("Z") | time.contains("+") | (F.locate("-", time, _DATE_LENGTH) > 0)
-    return F.when(has_zone, time).otherwise(F.concat(time, F.lit("Z")))
+    has_seconds = F.substring(time, _MINUTE_LENGTH + 1, 1) == ":"
+    padded = F.overlay(time, F.lit(":00"), _MINUTE_LENGTH + 1, 0)
+    return F.concat_ws("", F.when(has_seconds, time).otherwise(padded), F.when(~has_zone, "Z"))
 
 
 def _has_form(text: Column, pattern: str) -> Column:

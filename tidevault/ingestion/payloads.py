@@ -1,21 +1,23 @@
 """Parse JSON messages by a topic's schema. Works alike on streams and on stored messages."""
 
 import secrets
-from dataclasses import dataclass
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
+    DataType,
     DateType,
+    NumericType,
     StringType,
     StructField,
     StructType,
     TimestampType,
-    VariantType,
 )
 
-from tidevault.functions.parsing import from_text, from_variant
+from tidevault.functions.parsing import from_text
 from tidevault.functions.text import null_if_empty
 from tidevault.operators.frames import schema_of, with_column_once
 from tidevault.sources.broker import MESSAGE_ID, MESSAGE_SCHEMA
@@ -29,6 +31,13 @@ _STRICT_JSON = {
 }
 # A field name that no message can know, and so none can imitate.
 _SEAL = secrets.token_hex(8)
+# Read as a string, a JSON value no longer shows whether it was quoted, and 1.10 turns into 1.1. So
+# each number and boolean is first quoted behind the seal. The pattern goes from one to the next,
+# over whole strings, and stops for good at anything that isn't JSON.
+_BARE_VALUE = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[\s{}\[\]:,]++|null)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false)(?=\s*+[,}\]])"
+)
 
 
 def parse_messages(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -43,22 +52,9 @@ def parse_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     * ``mistyped``: the fields whose value has the wrong form, in alphabetical order with commas
       between them; null if there are none.
     """
-    fields = [_JsonField(field) for field in schema]
-    objects = _with_json_object(messages, StructType([field.untyped for field in fields]))
-    raw, payload = F.col("_object"), F.col("payload")
-    typed = F.struct([field.value(raw).alias(field.name) for field in fields])
-    mistyped = [
-        F.when(field.is_given(raw) & payload[field.name].isNull(), field.name)
-        for field in sorted(fields, key=lambda field: field.name)
-        if not isinstance(field.declared.dataType, StringType)
-    ]
-    return objects.withColumn("payload", typed).select(
-        *messages.columns,
-        "raw_json",
-        F.isnotnull("_object").alias("well_formed"),
-        "payload",
-        null_if_empty(F.concat_ws(",", *mistyped)).alias("mistyped"),
-    )
+    objects = with_json_object(messages, schema.names).withColumn("payload", typed_payload(schema))
+    mistyped = mistyped_fields(schema, F.col("payload")).alias("mistyped")
+    return objects.select(*messages.columns, "raw_json", "well_formed", "payload", mistyped)
 
 
 def flatten(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -91,50 +87,46 @@ def utf8_text(data: str) -> Column:
     return F.make_valid_utf8(F.col(data).cast("string"))
 
 
-@dataclass(frozen=True)
-class _JsonField:
-    """A field that is first read without a type, so that a wrong form fails nothing else.
-
-    Text, dates and times are read as strings. All others are read as variants, which remember
-    whether a value was quoted.
-    """
-
-    declared: StructField
-
-    @property
-    def name(self) -> str:
-        return self.declared.name
-
-    @property
-    def is_textual(self) -> bool:
-        return isinstance(self.declared.dataType, StringType | DateType | TimestampType)
-
-    @property
-    def untyped(self) -> StructField:
-        return StructField(self.name, StringType() if self.is_textual else VariantType())
+def typed_payload(schema: StructType) -> Column:
+    """The struct of a schema's fields, for rows ``with_json_object``."""
+    raw = F.col("_object")
+    return F.struct([_typed(raw[each.name], each.dataType).alias(each.name) for each in schema])
 
-    def value(self, json_object: Column) -> Column:
-        read = from_text if self.is_textual else from_variant
-        return read(json_object[self.name], self.declared.dataType)
 
-    def is_given(self, json_object: Column) -> Column:
-        raw = json_object[self.name]
-        return raw.isNotNull() if self.is_textual else raw.isNotNull() & ~F.is_variant_null(raw)
+def mistyped_fields(schema: StructType, payload: Column) -> Column:
+    """The fields that were given and yet are null in the ``typed_payload``, as a text or null."""
+    names = sorted(field.name for field in schema if not isinstance(field.dataType, StringType))
+    lost = [F.when(F.col("_object")[n].isNotNull() & payload[n].isNull(), n) for n in names]
+    return null_if_empty(F.concat_ws(",", *lost))
 
 
-def _with_json_object(messages: DataFrame, fields: StructType) -> DataFrame:
-    """Add ``raw_json``, and as ``_object`` its fields or null unless it is one JSON object.
+def with_json_object(messages: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add ``raw_json`` and ``well_formed``, and read the named fields, as yet without a type.
 
     ``from_json`` stops after the first value and ignores what follows. So the text is put first in
     a list of two, and is one whole value exactly if the seal is found second, without an error.
     """
     text, outer = F.col("raw_json"), F.col("_outer")
-    embedded = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
-    elements = StructType([*fields, StructField(_SEAL, StringType())])
+    sealed = F.regexp_replace(text, _BARE_VALUE, f'$1"{_SEAL}$2"')
+    embedded = F.concat(F.lit(f'{{"{_SEAL}":['), sealed, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    elements = schema_of(**dict.fromkeys([*names, _SEAL], StringType()))
     outer_schema = schema_of(**{_SEAL: ArrayType(elements)}, error=StringType())
     first, second = (F.get(outer[_SEAL], index) for index in (0, 1))
     is_utf8 = text == F.col("msg_value").cast("string")
     is_whole = is_utf8 & outer["error"].isNull() & second[_SEAL].isNotNull()
     decoded = messages.withColumn("raw_json", utf8_text("msg_value"))
     parsed = with_column_once(decoded, "_outer", F.from_json(embedded, outer_schema, _STRICT_JSON))
-    return parsed.withColumn("_object", F.when(is_whole, first))
+    objects = parsed.withColumn("_object", F.when(is_whole, first))
+    return objects.withColumn("well_formed", F.isnotnull("_object"))
+
+
+def _typed(raw: Column, data_type: DataType) -> Column:
+    """A field's value. Numbers and booleans must have been bare, and dates and times quoted."""
+    if isinstance(data_type, DateType | TimestampType):
+        return from_text(raw, data_type)
+    bare = F.when(raw.startswith(_SEAL), F.substr(raw, F.lit(len(_SEAL) + 1)))
+    if isinstance(data_type, NumericType | BooleanType):
+        return from_text(bare, data_type)
+    nested = F.when(raw.contains(_SEAL), F.regexp_replace(raw, f'"{_SEAL}([^"]*)"', "$1"))
+    text = F.coalesce(bare, nested, raw)
+    return text if isinstance(data_type, StringType) else F.try_parse_json(text).try_cast(data_type)

@@ -1,12 +1,11 @@
 """Set aside the messages that can't be loaded whole, so that producers can repair them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.ingestion.payloads import parse_messages
-from tidevault.operators.frames import union_all
+from tidevault.ingestion.payloads import mistyped_fields, typed_payload, with_json_object
 from tidevault.operators.merge import insert_new
 from tidevault.operators.picks import first_per_key
 from tidevault.plans.specs import Topic
@@ -15,30 +14,39 @@ from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.sources.tables import Table
 
 
-def fault(topic: Topic) -> Column:
-    """The first thing wrong with a parsed message; null for a sound one."""
-    return (
+def faulty_messages(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
+    """The topics' faulty messages, untouched, with their first ``reason`` and ``bad_fields``.
+
+    One scan parses each message once, and judges it by the schema of its own topic.
+    """
+
+    def by_topic(value_of: Callable[[Topic], Column]) -> Column:
+        own = [F.when(F.col("topic") == topic.broker_topic, value_of(topic)) for topic in topics]
+        return F.coalesce(*own)
+
+    def lacks_id(topic: Topic) -> Column:
+        return typed_payload(topic.schema)[topic.key].isNull() if topic.key else F.lit(False)
+
+    names = [name for topic in topics for name in topic.schema.names]
+    bad_fields = by_topic(lambda topic: mistyped_fields(topic.schema, typed_payload(topic.schema)))
+    reason = (
         F.when(F.isnull("msg_value"), "TOMBSTONE")
         .when(~F.col("well_formed"), "MALFORMED")
-        .when(F.isnotnull("mistyped"), "MISTYPED")
-        .when(F.col("payload")[topic.key].isNull(), "NO_ID")
+        .when(F.isnotnull("bad_fields"), "MISTYPED")
+        .when(by_topic(lacks_id), "NO_ID")
     )
-
-
-def faulty_messages(messages: DataFrame, topic: Topic) -> DataFrame:
-    """The topic's faulty messages, untouched, with their ``reason`` and ``bad_fields``."""
-    parsed = parse_messages(messages_of(messages, topic), topic.schema)
-    verdict = F.struct(fault(topic).alias("reason"), F.col("mistyped").alias("bad_fields"))
+    parsed = with_json_object(messages_of(messages, *topics), names)
     # A sound message yields no element, so no filter repeats the parsing.
-    verdicts = F.when(fault(topic).isNotNull(), F.array(verdict))
-    return parsed.select(*MESSAGE_SCHEMA.names, F.inline(verdicts))
+    reasons = F.explode(F.array_compact(F.array(reason))).alias("reason")
+    judged = parsed.withColumn("bad_fields", bad_fields)
+    return judged.select(*MESSAGE_SCHEMA.names, reasons, "bad_fields")
 
 
 def quarantine_messages(
-    lakehouse: Lakehouse, messages: DataFrame, topics: Iterable[Topic]
+    lakehouse: Lakehouse, messages: DataFrame, topics: Sequence[Topic]
 ) -> Table:
     """Add the topics' faulty messages to the quarantine table, each of them once."""
-    faulty = union_all(faulty_messages(messages, topic) for topic in topics)
+    faulty = faulty_messages(messages, topics)
     table = lakehouse.table(Layer.QUARANTINE, "messages")
     insert_new(table, first_per_key(faulty, MESSAGE_ID, ["kafka_timestamp"]), MESSAGE_ID)
     return table

@@ -4,7 +4,7 @@ SELECT *, json_extract_string(doc, '/' || field) AS text, json_type(doc, '/' ||
         WHEN text IS NULL THEN NULL
         WHEN field IN ('event_timestamp', 'transaction_date') THEN
             TRY_CAST(text AS TIMESTAMPTZ) IS NOT NULL AND regexp_full_match(
-                text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d(:?\d\d)?)?')
+                text, '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,6})?)?(Z|[+-]\d\d(:?\d\d)?)?')
         WHEN field LIKE '%date' THEN
             TRY_CAST(text AS DATE) IS NOT NULL AND regexp_full_match(text, '\d{4}-\d\d-\d\d')
         WHEN field LIKE '%amount' OR field = 'risk_score' THEN
