@@ -78,3 +78,13 @@ def test_later_outcomes_change_no_prediction_of_a_saved_model(spark, lakehouse,
     assert np.isfinite(list(original.values())).all()
     assert predictions(altered) == pytest.approx(original)
     assert lakehouse.read(Layer.AUDIT, QUALITY_TABLE).select("location").distinct().count() == 2
+
+
+@pytest.mark.parametrize("model", [FraudModel(), SeverityModel()], ids=lambda model: model.name)
+def test_without_labelled_claims_nothing_is_saved_and_all_get_a_constant(spark, lakehouse, model):
+    claims = events(spark, CLAIMS, {"claim_id": "K", "event_timestamp": day(1)})
+    features = claim_features(claims, events(spark, POLICIES), events(spark, RISKS))
+    with JobRun(lakehouse, "train") as run:
+        location, quality, scored = model.train(run, features, day(9))
+    assert (location, quality["trained"]) == (None, 0)
+    assert rows_of(scored.select(model.output)) == [(model.untrained_output,)]

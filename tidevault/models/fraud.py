@@ -15,7 +15,8 @@ class FraudModel(ClaimModel):
 
     name = "claim_fraud"
     inputs = (*CONTEXT_INPUTS, *TIMING_INPUTS, *AMOUNT_INPUTS)
-    neutral_labels = (0.0, 1.0)
+    output = "fraud_score"
+    untrained_output = 0.5
 
     def label(self) -> Column:
         return F.col("fraud_label").cast("double")
@@ -24,7 +25,7 @@ class FraudModel(ClaimModel):
         return LogisticRegression(family="binomial", regParam=0.001, maxIter=50, tol=1e-4)
 
     def prediction(self) -> Column:
-        return vector_to_array(F.col("probability"))[1].alias("fraud_score")
+        return vector_to_array(F.col("probability"))[1]
 
     def quality(self, held_out: DataFrame) -> dict[str, float | None]:
         measures = held_out.agg(

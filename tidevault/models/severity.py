@@ -17,7 +17,8 @@ class SeverityModel(ClaimModel):
 
     name = "claim_severity"
     inputs = CONTEXT_INPUTS
-    neutral_labels = (0.0,)
+    output = "expected_amount"
+    untrained_output = 1.0
 
     def label(self) -> Column:
         return F.log(finite("claim_amount"))
@@ -27,7 +28,7 @@ class SeverityModel(ClaimModel):
 
     def prediction(self) -> Column:
         log_amount = clamp(F.col("prediction"), -_MAX_LOG_AMOUNT, _MAX_LOG_AMOUNT)
-        return F.exp(log_amount).alias("expected_amount")
+        return F.exp(log_amount)
 
     def quality(self, held_out: DataFrame) -> dict[str, float | None]:
         """The error of the logarithms, next to that of the best constant estimate."""

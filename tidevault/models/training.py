@@ -14,7 +14,6 @@ from pyspark.sql.types import DoubleType, StringType, TimestampType
 from tidevault.audit.run import JobRun
 from tidevault.models.features import CATEGORY
 from tidevault.operators.frames import local_frame, materialize_counted, schema_of
-from tidevault.sources.lakehouse import Layer
 
 QUALITY_TABLE = "model_quality"
 # Policy types are hashed, so a new or misspelt one needs no vocabulary and fails nothing.
@@ -31,9 +30,12 @@ _QUALITY_SCHEMA = schema_of(
 
 
 class Trained(NamedTuple):
-    """Where a model was saved, its held-out quality, and all claims with its prediction."""
+    """Where a model was saved, its held-out quality, and all claims with its prediction.
 
-    location: str
+    With no labelled claim to learn from, nothing is saved and the location is None.
+    """
+
+    location: str | None
     quality: Mapping[str, float | None]
     scored: DataFrame
 
@@ -43,8 +45,9 @@ class ClaimModel(ABC):
 
     name: str
     inputs: Sequence[str]
-    # What the model learns when no claim has a label yet, so that every claim still gets a score.
-    neutral_labels: Sequence[float]
+    output: str
+    # What every claim gets while the model is untrained.
+    untrained_output: float
 
     @abstractmethod
     def label(self) -> Column:
@@ -56,7 +59,7 @@ class ClaimModel(ABC):
 
     @abstractmethod
     def prediction(self) -> Column:
-        """The named result, from the learner's output columns."""
+        """The result, from the learner's output columns."""
 
     @abstractmethod
     def quality(self, held_out: DataFrame) -> dict[str, float | None]:
@@ -65,37 +68,34 @@ class ClaimModel(ABC):
     def train(self, run: JobRun, features: DataFrame, held_out_from: datetime) -> Trained:
         """Learn from the claims reported before a time, and judge the result on the later ones."""
         lakehouse = run.lakehouse
-        location = lakehouse.model_location(self.name, run.run_id)
         held_out, has_label = F.col("held_out"), F.isnotnull("label")
         split = {"held_out": F.col("reported_at") >= held_out_from, "label": self.label()}
         claims, examples = materialize_counted(features.withColumns(split), ~held_out & has_label)
-        training = claims.where(~held_out & has_label) if examples else self._neutral(claims)
-
-        stages = [
-            FeatureHasher(inputCols=[CATEGORY], outputCol="kinds", numFeatures=_CATEGORY_SLOTS),
-            VectorAssembler(inputCols=[*self.inputs, "kinds"], outputCol="features"),
-            self.estimator(),
-        ]
-        Pipeline(stages=stages).fit(training).save(location)
+        location = lakehouse.model_location(self.name, run.run_id) if examples else None
+        if location:
+            self._pipeline().fit(claims.where(~held_out & has_label)).save(location)
 
         # What is judged is the saved model, which unlike the fitted one holds no training data.
         scored = self.score(location, claims)
-        quality = {"training_claims": examples, **self.quality(scored.where(held_out & has_label))}
+        quality = {"trained": float(examples > 0), "training_claims": examples}
+        quality |= self.quality(scored.where(held_out & has_label))
         about = {"model": self.name, "run_id": run.run_id, "trained_at": run.started_at}
         records = [
             {**about, "location": location, "metric": metric, "value": value}
             for metric, value in quality.items()
         ]
-        quality_table = lakehouse.table(Layer.AUDIT, QUALITY_TABLE)
-        quality_table.append(local_frame(lakehouse.spark, records, _QUALITY_SCHEMA).coalesce(1))
+        quality_table = lakehouse.audit_log(QUALITY_TABLE)
+        quality_table.add(local_frame(lakehouse.spark, records, _QUALITY_SCHEMA))
         return Trained(location, quality, scored)
 
-    def score(self, location: str, features: DataFrame) -> DataFrame:
-        """Add the prediction of a saved model to any claims."""
+    def score(self, location: str | None, features: DataFrame) -> DataFrame:
+        """Add the prediction of a saved model to any claims, or ``untrained_output`` for none."""
+        if location is None:
+            return features.withColumn(self.output, F.lit(self.untrained_output))
         predicted = PipelineModel.load(location).transform(features)
-        return predicted.select(*features.columns, self.prediction())
+        return predicted.select(*features.columns, self.prediction().alias(self.output))
 
-    def _neutral(self, claims: DataFrame) -> DataFrame:
-        blank = {CATEGORY: "", **dict.fromkeys(self.inputs, 0.0)}
-        examples = [{**blank, "label": label} for label in self.neutral_labels]
-        return local_frame(claims.sparkSession, examples, claims.select(*blank, "label").schema)
+    def _pipeline(self) -> Pipeline:
+        kinds = FeatureHasher(inputCols=[CATEGORY], outputCol="kinds", numFeatures=_CATEGORY_SLOTS)
+        features = VectorAssembler(inputCols=[*self.inputs, "kinds"], outputCol="features")
+        return Pipeline(stages=[kinds, features, self.estimator()])
