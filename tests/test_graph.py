@@ -5,6 +5,8 @@ from collections import defaultdict, deque
 
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
+from tidevault.operators import graph
+from tidevault.operators.frames import materialize
 from tidevault.operators.graph import connected_components, nearest_sources, shortest_paths
 
 CHAIN = [(node, node + 1) for node in range(150)]
@@ -47,6 +49,17 @@ def test_nearest_source_is_the_least_at_the_shortest_distance(spark):
     assert_same_rows(found, [(node, *min(offered)) for node, offered in offers.items()])
 
 
+def test_a_long_chain_with_side_branches_takes_few_passes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(graph, "materialize", lambda rows: passes.append(1) or materialize(rows))
+    branches = [(node + side, node + side + 1_000) for node in range(151) for side in (0, 1_000)]
+    edges = frame(spark, "src int, dst int, length int", [(*edge, 1) for edge in CHAIN + branches])
+    found = rows_of(nearest_sources(edges, frame(spark, "node int, source int", [(0, 0)])))
+    assert all(distance == sum(divmod(node, 1_000)) for node, distance, _ in found)
+    assert len(found) == 3 * 151
+    assert len(passes) <= 16
+
+
 def test_shortest_paths_follow_the_direction_and_survive_cycles(spark):
     expected = [
         (src, dst, hops)

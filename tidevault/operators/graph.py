@@ -1,8 +1,7 @@
 """Graph algorithms as repeated joins. An edge is a row with the columns ``src`` and ``dst``.
 
-Each loop runs until nothing changes, with no limit on depth, and each needs a number of passes
-that grows only with the logarithm of a chain's length. Every pass is written to the shared folder,
-so plans stay small and the loss of an executor costs part of one pass.
+Each loop runs until nothing changes, with no limit on depth. Every pass is written to the shared
+folder, so plans stay small and the loss of an executor costs part of one pass.
 """
 
 from collections.abc import Callable
@@ -14,6 +13,9 @@ from pyspark.sql import functions as F
 from tidevault.operators.frames import materialize, materialize_counted, union_all
 from tidevault.operators.joins import lookup
 
+# Leaves are peeled off again only while that still removes this share of the edges.
+_MIN_PEELED_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Finisher:
@@ -56,37 +58,41 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Edges are undirected and have a positive integer ``length``. ``sources`` has the columns
     ``node`` and ``source``.
 
-    Each pass spreads the labels that improved in the pass before by one edge. It also adds
-    shortcuts, twice as long as the previous ones, over nodes that merely continue a chain. They
-    are lengths of real paths and so change no result, but they let a label cross a long chain in
-    few passes.
+    Each pass spreads the labels that improved in the pass before by one edge, and writes only those
+    that improve again. It also adds shortcuts, twice as long as the previous ones, over nodes that
+    merely continue a chain once side branches are set aside. They are lengths of real paths and so
+    change no result, but a label crosses such a chain in a logarithmic number of passes. Where
+    paths keep branching and rejoining, as in a grid, it still takes one pass per edge.
     """
-    shortcuts, shortcut_count = materialize_counted(_shortest_both_ways(edges))
-    network = [shortcuts]
+    direct, edge_count = materialize_counted(_shortest_both_ways(edges))
+    shortcuts, shortcut_count = _without_side_branches(direct, edge_count)
     start = F.struct(F.lit(0).cast("long").alias("distance"), "source")
-    labels, improved = materialize_counted(
-        sources.groupBy("node").agg(F.min(start).alias("label"), F.lit(True).alias("improved"))
-    )
+    improved, count = materialize_counted(sources.groupBy("node").agg(F.min(start).alias("label")))
+    network, labels = [direct], [improved]
     # No path has more edges than the graph, so longer shortcuts only go round in circles.
     useful_doublings = shortcut_count.bit_length()
-    while improved:
+    while count:
         if shortcut_count and len(network) <= useful_doublings:
             shortcuts, shortcut_count = materialize_counted(_bypasses(shortcuts))
             network.append(shortcuts)
-        frontier = labels.where("improved").select(F.col("node").alias("src"), "label.*")
+        frontier = improved.select(F.col("node").alias("src"), "label.*")
         reached = F.struct((F.col("distance") + F.col("length")).alias("distance"), "source")
-        offers = lookup(union_all(network), frontier, "src", "inner").select(
-            F.col("dst").alias("node"), reached.alias("offer")
+        offers = materialize(
+            lookup(union_all(network), frontier, "src", "inner")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min(reached).alias("offer"))
         )
-        held = F.min("label")
-        best = F.least(held, F.min("offer"))
-        labels, improved = materialize_counted(
-            union_all([labels, offers])
+        held = lookup(union_all(labels), offers.select("node"), "node", "left_semi")
+        improved, count = materialize_counted(
+            union_all([held, offers])
             .groupBy("node")
-            .agg(best.alias("label"), (~best.eqNullSafe(held)).alias("improved")),
-            where=F.col("improved"),
+            .agg(F.min("label").alias("held"), F.min("offer").alias("label"))
+            .where(F.isnull("held") | (F.col("label") < F.col("held")))
+            .drop("held")
         )
-    return labels.select("node", "label.*")
+        labels.append(improved)
+    best = union_all(labels).groupBy("node").agg(F.min("label").alias("label"))
+    return best.select("node", "label.*")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -131,6 +137,18 @@ def _shortest_both_ways(edges: DataFrame) -> DataFrame:
     return directed.groupBy("src", "dst").agg(F.min("length").cast("long").alias("length"))
 
 
+def _without_side_branches(edges: DataFrame, count: int) -> tuple[DataFrame, int]:
+    """Peel off leaves, layer by layer, so that a chain shows as one despite what hangs on it."""
+    while count:
+        inner = edges.groupBy("src").count().where("count > 1").select("src")
+        core = lookup(edges, inner, "src", "left_semi")
+        core = lookup(core, inner.toDF("dst"), "dst", "left_semi")
+        before, (edges, count) = count, materialize_counted(core)
+        if count > (1 - _MIN_PEELED_SHARE) * before:
+            break
+    return edges, count
+
+
 def _bypasses(edges: DataFrame) -> DataFrame:
     """For each node with exactly two neighbours, an edge between those two."""
     around = edges.groupBy(F.col("src").alias("node")).agg(
