@@ -1,73 +1,86 @@
-"""The anomaly detector against one that keeps every booking and judges them one by one."""
+"""The anomaly detector on made-up bookings in which the anomalies are planted, and so known."""
 
 import math
 import random
-import statistics
-from collections import defaultdict
 
-from tests.building import day, events, frame
-from tests.comparing import rows_of
+import pytest
+
+from tests.building import events, frame
+from tests.comparing import assert_same_rows, rows_of
 from tidevault.plans.insurer import BOOKINGS
 from tidevault.sources.datasets import Dataset
 from tidevault.sources.lakehouse import Lakehouse
-from tidevault.streaming.anomalies import Sensitivity, watch_bookings
-
-LIMITS = Sensitivity()
-PREMIUMS = {"hot": 400.0, "P1": 0.0, "P2": None}
-
-
-def made_up_bookings() -> list[dict]:
-    rng, today, bookings = random.Random(3), 0.0, []
-    for number in range(500):
-        today += rng.choices([1, 0, 300], [80, 19, 1])[0]
-        odd_amount = rng.choice([None, 0.0, math.nan, math.inf, 0.01, 2e4, -2e4])
-        bookings.append(
-            {
-                "booking_id": rng.choices([f"B{number}", f"B{number // 2}", None], [18, 1, 1])[0],
-                "policy_id": rng.choice(["hot", "hot", "hot", "P1", "P2", "P3", None]),
-                "transaction_type": rng.choice(["PREMIUM", "PREMIUM", " premium", "FEE"]),
-                "amount": odd_amount if rng.random() < 0.1 else rng.uniform(80, 120),
-                "transaction_date": rng.choices([day(today), day(today / 2), None], [18, 1, 1])[0],
-            }
-        )
-    return bookings
-
-
-def anomalies_of(booking: dict, earlier: list[dict]):
-    def size(each):
-        return round(math.log(abs(each["amount"])), 2)
-
-    if len(earlier) >= LIMITS.min_history:
-        sizes = list(map(size, earlier))
-        bounds = LIMITS.amount_sigmas * statistics.pstdev(sizes), math.log(LIMITS.amount_factor)
-        if abs(size(booking) - statistics.mean(sizes)) > max(bounds):
-            yield "UNUSUAL_AMOUNT"
-    premium = PREMIUMS.get(booking["policy_id"]) if booking["transaction_type"] != "FEE" else None
-    if premium and abs(booking["amount"]) > LIMITS.premium_factor * premium:
-        yield "OVER_PREMIUM"
-    time = booking["transaction_date"]
-    times = {each["transaction_date"] for each in earlier} - {None}
-    if len(earlier) >= LIMITS.min_rhythm_history and len(times) > 1 and time and time >= max(times):
-        gap, mean_gap = time - max(times), (max(times) - min(times)) / (len(earlier) - 1)
-        if gap < LIMITS.rapid_share * mean_gap:
-            yield "RAPID_REPEAT"
-        if gap > LIMITS.silence_factor * mean_gap:
-            yield "AFTER_SILENCE"
-
-
-def test_sliced_profiles_flag_what_whole_histories_do(strained_spark, tmp_path):
-    bookings, histories, seen, expected = made_up_bookings(), defaultdict(list), {None}, []
-    for booking in bookings:
-        moves_money = booking["amount"] and math.isfinite(booking["amount"])
-        if moves_money and booking["policy_id"] and booking["booking_id"] not in seen:
-            earlier = histories[booking["policy_id"], booking["transaction_type"].strip().upper()]
-            expected += [(booking["booking_id"], kind) for kind in anomalies_of(booking, earlier)]
-            earlier.append(booking)
-            seen.add(booking["booking_id"])
-
-    data = Dataset(strained_spark, str(tmp_path))
-    events(strained_spark, BOOKINGS, *bookings).write.parquet(data.path(BOOKINGS.event_table))
-    policies = frame(strained_spark, "policy_id string, premium_amount double", [*PREMIUMS.items()])
-    table = watch_bookings(Lakehouse.scratch(strained_spark), data.event_stream(BOOKINGS), policies)
-    assert len({kind for _, kind in expected}) == 4
-    assert rows_of(table.read().select("booking_id", "anomaly")) == sorted(expected)
+from tidevault.streaming.anomalies import watch_bookings
+
+# Per type: a policy's bookings, the typical amount, and how its logarithm varies between policies.
+HABITS = {"PREMIUM": (12, 200, 0.7), "COMMISSION": (4, -30, 0.6), "FEE": (2, 15, 0.4)}
+
+
+def watch(spark, folder, *batches):
+    data, lakehouse, offset = Dataset(spark, str(folder)), Lakehouse.scratch(spark), 0
+    policies = frame(spark, "policy_id string, premium_amount double", [])
+    for batch in batches:
+        arrivals = [each | {"kafka_offset": at} for at, each in enumerate(batch, offset)]
+        events(spark, BOOKINGS, *arrivals).write.parquet(data.path("booking_events"), "append")
+        table = watch_bookings(lakehouse, data.event_stream(BOOKINGS), policies)
+        offset += len(batch)
+    return table.read()
+
+
+def fee(name, amount):
+    return {"booking_id": name, "policy_id": "P", "transaction_type": "FEE", "amount": amount}
+
+
+@pytest.fixture(scope="module")
+def bookings():
+    """After the first few, one booking in forty is a hundred times too large."""
+    rng, made = random.Random(3), []
+    for kind, (count, typical, spread) in HABITS.items():
+        for policy in range(250):
+            level = typical * rng.lognormvariate(0, spread)
+            series = {"policy_id": f"P{policy}", "transaction_type": kind}
+            length = count * (1 if policy else 30)
+            made += [series | {"amount": level * rng.uniform(0.8, 1.2)} for _ in range(length)]
+    rng.shuffle(made)
+    for number, booking in enumerate(made):
+        is_planted = number > 200 and rng.random() < 0.025
+        booking["booking_id"] = f"{'planted' if is_planted else 'usual'} {number}"
+        booking["amount"] *= 100 if is_planted else 1
+    return made
+
+
+@pytest.fixture(scope="module")
+def flagged(spark, tmp_path_factory, bookings):
+    return watch(spark, tmp_path_factory.mktemp("bookings"), bookings)
+
+
+@pytest.mark.parametrize("kind", HABITS)
+def test_planted_amounts_are_found_with_few_false_alarms(kind, bookings, flagged):
+    own = {each["booking_id"] for each in bookings if each["transaction_type"] == kind}
+    planted = {name for name in own if name.startswith("planted")}
+    found = own & {name for (name,) in rows_of(flagged.select("booking_id"))}
+    assert len(planted) >= 10
+    assert len(found & planted) >= 0.9 * len(planted)
+    assert len(found & planted) >= 0.9 * len(found)
+
+
+def test_slices_and_batches_change_no_flag(strained_spark, tmp_path, bookings, flagged):
+    assert_same_rows(watch(strained_spark, tmp_path, bookings[:900], bookings[900:]), flagged)
+
+
+def test_repeated_outliers_and_raising_corrections_are_all_flagged(spark, tmp_path):
+    usual = [fee(f"usual {number}", 100.0 + number) for number in range(10)]
+    outliers = [fee(f"outlier {number}", 10_000.0) for number in range(3)]
+    void = [fee("void", amount) for amount in (None, 0.0, math.nan, math.inf)]
+    corrections = [fee("usual 0", 10_000.0), fee("outlier 0", 100.0), fee("usual 1", 120.0)]
+    found = watch(spark, tmp_path, usual + outliers + void, corrections + outliers[1:])
+    assert rows_of(found.select("booking_id", "anomaly")) == [
+        *[(f"outlier {number}", "UNUSUAL_AMOUNT") for number in range(3)],
+        ("usual 0", "RAISED_BY_CORRECTION"),
+        ("usual 0", "UNUSUAL_AMOUNT"),
+    ]
+
+
+def test_a_corrected_amount_no_longer_counts_as_usual(spark, tmp_path):
+    slips, mended = ([fee(name, amount) for name in "ABC"] for amount in (1.0, 9.0))
+    assert watch(spark, tmp_path, [*slips, *mended, fee("D", 12.0)]).isEmpty()

@@ -5,12 +5,12 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql.streaming import DataStreamReader
 
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tidevault.ingestion.extracts import read_lines
 from tidevault.ingestion.payloads import RESCUED_DATA, flatten
-from tidevault.ingestion.quarantine import quarantine_messages
+from tidevault.ingestion.quarantine import faulty_messages, quarantine_messages
 from tidevault.jobs.queries import secured_broker_ingest
-from tidevault.plans.insurer import AGENTS, CLAIMS
+from tidevault.plans.insurer import AGENTS, CLAIMS, TOPICS
 from tidevault.sources import broker
 from tidevault.sources.broker import KafkaBroker
 
@@ -31,6 +31,9 @@ def flattened(strained_spark, producer):
     ("topic", "field", "readable", "mistyped"),
     [
         (CLAIMS, "claim_amount", {"17": 17.0, "-1.5e2": -150.0}, ['"17"', '"NaN"', "true", "[1]"]),
+        (CLAIMS, "claim_amount", {}, ['{"x":1,"x":2}']),
+        (CLAIMS, "policy_id", {"1.10": "1.10", "1e3": "1e3", "[1.10,true]": "[1.10,true]"}, []),
+        (CLAIMS, "policy_id", {r'"\": 1, \\"': '": 1, \\', "true": "true"}, []),
         (CLAIMS, "fraud_flag", {"false": False}, ['"true"', "1"]),
         (AGENTS, "experience_years", {"-1": -1}, ["1.5", '"3"', "2147483648"]),
         (CLAIMS, "claim_date", {'"2025-01-05"': date(2025, 1, 5)}, ['"2025-1-5"', '"2025-02-30"']),
@@ -40,6 +43,9 @@ def flattened(strained_spark, producer):
             "event_timestamp",
             {
                 '"2025-01-05T12:00:00"': NOON,
+                '"2025-01-05T12:00Z"': NOON,
+                '"2025-01-05T12:00"': NOON,
+                '"2025-01-05T13:00+01:00"': NOON,
                 '"2025-01-05T07:00:00-05:00"': NOON,
                 '"2025-01-05T12:00:00.000001Z"': NOON.replace(microsecond=1),
             },
@@ -62,6 +68,7 @@ def test_anything_but_one_json_object_gives_no_field(flattened):
     sound = '{"claim_id": "K"}'
     broken = [sound[:-1], sound + "x", sound + sound, f"[{sound}]", sound.replace('"', "'"), "null"]
     broken += [f"{sound},{sound}", sound + ",{}]}", sound + '],"more":[']
+    broken += ['{1: 2, "claim_id": "K"}', '{"claim_id": 01}', '{"claim_id": 1 2}', "17"]
     found = flattened(CLAIMS, [text.encode() for text in broken], "claim_id", RESCUED_DATA)
     assert found == [(None, text) for text in broken]
 
@@ -88,6 +95,18 @@ def test_quarantine_keeps_the_original_bytes_once(lakehouse, producer):
     ]
 
 
+def test_quarantine_scans_the_messages_of_all_topics_once(producer):
+    producer.send(CLAIMS, None)
+    assert plan_of(faulty_messages(producer.archive.read(), TOPICS)).count("ReadSchema") == 1
+
+
+def test_a_source_that_is_passed_in_comes_before_the_environment(spark, producer, monkeypatch):
+    monkeypatch.setenv(broker.SERVERS_VARIABLE, "broker.example:9093")
+    producer.send(CLAIMS, None)
+    landed = secured_broker_ingest(spark, "unused", producer.archive)
+    assert rows_of(landed) == [("archive:claims", "claims", 0, 1, 0, 0)]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")

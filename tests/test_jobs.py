@@ -7,14 +7,23 @@ from dataclasses import replace
 import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tests.building import day, events
+from tests.building import day, events, frame
 from tests.comparing import rows_of
 from tidevault import cli
 from tidevault.audit.records import CHECKS, RUNS, SCHEMA_CHANGES
 from tidevault.audit.run import CriticalCheckError
 from tidevault.jobs import bronze, flatten, gold, vault
 from tidevault.jobs.runner import JobOptions, run_job
-from tidevault.plans.insurer import BOOKINGS, CLAIMS, DIM_POLICY, FACT_CLAIMS, MODEL, POLICIES
+from tidevault.plans.insurer import (
+    BOOKINGS,
+    CLAIMS,
+    DIM_POLICY,
+    FACT_CLAIMS,
+    MODEL,
+    POLICIES,
+    POLICIES_WITH_COVER,
+    UNMODELLED_PAYMENTS,
+)
 from tidevault.plans.specs import Model
 from tidevault.sources.lakehouse import Layer
 from tidevault.sources.tables import MissingTableError, SchemaMismatchError
@@ -55,10 +64,11 @@ def test_one_command_carries_a_claim_into_the_star_schema(spark, command, produc
     producer.send(CLAIMS, claim(policy_id="P", claim_amount=5000.0))
     producer.send(POLICIES, {"policy_id": "P", "customer_id": "unknown"})
     options = ["--archive", producer.archive.path, "--model", f"{__name__}:SMALL_MODEL"]
-    assert command("kafka_to_gold", *options, "--database", "star", "--job-id", "7") == 0
+    assert command("kafka_to_gold", *options, "--job-id", "7") == 0
 
     keys = [hashlib.md5(key).hexdigest() for key in (b"C", b"P")]
-    assert rows_of(spark.table("star.fact_claims")) == [(keys[0], "C", 5000.0, keys[1], day(1))]
+    fact = spark.table("acme_test_gold.fact_claims")
+    assert rows_of(fact) == [(keys[0], "C", 5000.0, keys[1], day(1))]
     assert len(set(stored(Layer.AUDIT, RUNS, "job_name", "run_id"))) == 4
     assert set(stored(Layer.AUDIT, RUNS, "status", "job_id", "env")) == {("SUCCESS", "7", "test")}
     assert set(stored(Layer.AUDIT, RUNS, "source_table", "target_table")) > {
@@ -77,8 +87,8 @@ def test_one_command_carries_a_claim_into_the_star_schema(spark, command, produc
 
 
 def test_no_messages_give_empty_tables_and_failed_row_checks(spark, run, stored):
-    run("kafka_to_gold", model=SMALL_MODEL, database="empty_star")
-    assert spark.table("empty_star.dim_policy").select("policy_id", "status").isEmpty()
+    run("kafka_to_gold", model=SMALL_MODEL)
+    assert spark.table("acme_test_gold.dim_policy").select("policy_id", "status").isEmpty()
     checks = stored(Layer.AUDIT, CHECKS, "check_type", "passed")
     assert checks.count(("row_count_min", False)) == 4
 
@@ -147,7 +157,7 @@ def test_a_critical_rule_stops_later_layers_only_on_request(lakehouse, run, prod
 
 
 def test_a_failed_audit_write_is_reported_but_fails_no_job(spark, lakehouse, run, producer, stored):
-    lakehouse.table(Layer.AUDIT, RUNS).append(spark.range(1))
+    lakehouse.audit_log(RUNS).add(spark.range(1))
     producer.send(CLAIMS, claim())
     [warning] = run(BRONZE).audit.warnings
     assert warning.startswith(RUNS)
@@ -243,3 +253,62 @@ def test_screening_holds_back_the_day_of_a_damaged_message_only(run, producer, s
     assert stored(Layer.PUBLISHED, "claim_events", "claim_id") == [("A",), ("B",)]
     checks = stored(Layer.AUDIT, CHECKS, "layer", "passed")
     assert [passed for layer, passed in checks if layer == Layer.PUBLISHED] == [False, True, True]
+
+
+def test_plain_sql_sees_a_second_run_in_every_layer(spark, run, producer):
+    def by_name(table, value):
+        return spark.sql(f"SELECT {value} FROM acme_test_{table}").first()[0]
+
+    for runs in (1, 2):
+        producer.send(CLAIMS, claim(claim_amount=runs))
+        run("kafka_to_gold", "compact_tables", model=SMALL_MODEL)
+        assert by_name("bronze.claims", "count(*)") == by_name("flatten.claims", "count(*)") == runs
+        assert by_name("rdv.sat_claim", "sum(claim_amount)") == runs
+        assert by_name("gold.fact_claims", "sum(claim_amount)") == runs
+        assert by_name("audit.pipeline_runs", "count_if(entity = 'fact_claims')") == runs
+        assert by_name("audit.schema_changes", "count(topic)") == 0
+
+
+def test_a_table_of_rules_takes_the_place_of_the_standing_ones(
+    spark, command, producer, stored, tmp_path
+):
+    columns = "table_name string, check_type string, column_name string, ref_table string"
+    target = "policy_events", "policy_id"
+    rules = [
+        ("claim_events", "null_rate", "claim_amount", None, None, 0.4, "CRITICAL"),
+        ("claim_events", "referential_integrity", "policy_id", *target, 0.5, None),
+        ("claim_events", "referential_integrity", "claim_id", *target, 1.0, None),
+        ("no_such_table", "row_count_min", None, None, None, None, None),
+    ]
+    path, more = str(tmp_path / "rules"), "ref_column string, threshold double, severity string"
+    frame(spark, f"{columns}, {more}", rules).write.parquet(path)
+    producer.send(CLAIMS, claim("A", policy_id="P", claim_amount=1), claim("B", policy_id="Q"))
+    producer.send(POLICIES, {"policy_id": "P"})
+    options = ["--archive", producer.archive.path, "--model", f"{__name__}:SMALL_MODEL"]
+    assert command("kafka_to_gold", *options, "--rules", path) == 0
+    checks = stored(Layer.AUDIT, CHECKS, "job_name", "table_name", "actual", "passed")
+    assert [check for check in checks if check[0] != GOLD] == [
+        (FLATTEN, "acme.flatten.claims", "0.5", False),
+        (FLATTEN, "acme.flatten.no_such_table", "0.0", None),
+        (VAULT, "acme.rdv.claim_events", "0.0", None),
+        (VAULT, "acme.rdv.link_claim_policy", "0.5", True),
+    ]
+
+
+def test_a_topic_without_a_hub_ends_in_its_flatten_table(lakehouse, run, producer, stored):
+    producer.send(UNMODELLED_PAYMENTS, {"amount": 2.5}, {"amount": "2.5"})
+    producer.send(CLAIMS, claim())
+    run(BRONZE, FLATTEN, VAULT, "bronze_to_quarantine", model=Model((UNMODELLED_PAYMENTS, CLAIMS)))
+    assert stored(Layer.FLATTEN, "payments", "amount") == [(None,), (2.5,)]
+    assert stored(Layer.QUARANTINE, "messages", "reason") == [("MISTYPED",)]
+    assert list(lakehouse.tables(Layer.VAULT)) == ["hub_claim", "link_claim_policy", "sat_claim"]
+    steps = stored(Layer.AUDIT, RUNS, "topic", "layer")
+    assert [layer for topic, layer in steps if topic == "payments"] == ["bronze", "flatten"]
+    assert set(stored(Layer.AUDIT, CHECKS, "topic")) == {("claims",)}
+
+
+def test_an_incremental_load_fills_a_new_satellite_from_the_start(run, producer, stored):
+    for topic, status in ((POLICIES, "old"), (POLICIES_WITH_COVER, "new")):
+        producer.send(POLICIES, {"policy_id": status, "status": status})
+        run(BRONZE, FLATTEN, VAULT, model=Model((topic,)), incremental=True)
+    assert stored(Layer.VAULT, "sat_policy_cover", "status") == [("new",), ("old",)]

@@ -14,12 +14,19 @@ from pyspark.errors import StreamingQueryException
 from tests.building import day, events
 from tests.comparing import assert_as_defined, rows_of
 from tidevault.definitions import sql_definition
-from tidevault.plans.insurer import BOOKINGS, CLAIMS, POLICIES
+from tidevault.plans.insurer import BOOKINGS, CLAIMS, DIM_POLICY, POLICIES
 from tidevault.query import queries_in
+from tidevault.session import STATE_STORE_SETTINGS
+from tidevault.sources.datasets import Dataset
 from tidevault.sources.files import Folder
 from tidevault.sources.lakehouse import Lakehouse, Layer
+from tidevault.streaming.bursts import maintain_bursts
+from tidevault.streaming.dedup import deduplicate_events
+from tidevault.streaming.dimensions import maintain_dimension
 from tidevault.streaming.monitor import monitor_quality
+from tidevault.streaming.payouts import maintain_payout_matches
 from tidevault.streaming.queries import stream_booking_anomalies
+from tidevault.streaming.totals import ABSURD_AMOUNTS, maintain_daily_totals
 
 STREAMS = {name: query for name, query in queries_in("streaming").items() if sql_definition(query)}
 TABLES = ("booking_events", "broker_messages", "claim_events", "policy_events")
@@ -38,13 +45,12 @@ class Ordeal:
         publish = Folder.publish_text
 
         def publish_then_crash(folder, name, text):
-            published = publish(folder, name, text)
+            publish(folder, name, text)
             root, layer, _ = folder.location.rsplit("/", 2)
             crashed = self._crashed_tables.get(root)
             if crashed is not None and layer != Layer.AUDIT and folder.location not in crashed:
                 crashed.add(folder.location)
                 raise ConnectionError("made-up crash")
-            return published
 
         monkeypatch.setattr(Folder, "publish_text", publish_then_crash)
         monkeypatch.setattr(Lakehouse, "scratch", lambda _: self._running.lakehouse)
@@ -127,6 +133,85 @@ def test_planted_booking_anomalies_are_flagged_once_each(spark, ordeal):
     ]
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Add events to a topic's table, and return the stream of all of them."""
+    data = Dataset(spark, str(tmp_path))
+
+    def deliver(topic, *payloads):
+        events(spark, topic, *payloads).write.parquet(data.path(topic.event_table), mode="append")
+        return data.event_stream(topic)
+
+    return deliver
+
+
+def spoil(table):
+    """Damage a table's files on purpose, so that any later read of them fails."""
+    for file in Path(table.folder.location).rglob("*.parquet"):
+        file.write_bytes(b"no longer Parquet")
+
+
+def last_write(spark, table, *columns):
+    folder = table.folder.path(table.snapshot().folders_of()[-1])
+    return rows_of(spark.read.parquet(folder).select(*columns))
+
+
+def test_deduplicating_a_batch_reads_nothing_that_is_stored(spark, deliver):
+    lakehouse = Lakehouse.scratch(spark)
+    first = deliver(BOOKINGS, {"event_id": "A"}, {"event_id": "B"})
+    spoil(deduplicate_events(lakehouse, first, "cleaned"))
+    second = deliver(BOOKINGS, *[{"event_id": name, "kafka_offset": 7} for name in "BC"])
+    table = deduplicate_events(lakehouse, second, "cleaned")
+    assert last_write(spark, table, "event_id", "kafka_offset") == [("B", 1), ("C", 7)]
+
+
+def test_matching_a_batch_reads_no_distant_payment_and_rewrites_none(spark, deliver):
+    lakehouse, debt = Lakehouse.scratch(spark), {"policy_id": "P", "claim_amount": 5.0}
+    for name, time in (("old", day(1)), ("new", day(300))):
+        paid = {"claim_id": name, "claim_status": "PAID", "event_timestamp": time}
+        booked = {"booking_id": name, "transaction_type": "CLAIM_PAYOUT", "transaction_date": time}
+        streams = deliver(CLAIMS, debt | paid), deliver(BOOKINGS, debt | booked | {"amount": -5.0})
+        table = maintain_payout_matches(lakehouse, *streams)
+        assert last_write(spark, table, "claim_id", "booking_id") == [(name, name)]
+        for each in lakehouse.tables(Layer.LIVE).values():
+            spoil(each)
+
+
+def test_a_busy_policy_is_kept_as_a_row_per_week_and_others_are_not_rewritten(spark, deliver):
+    def reports(policy, numbers):
+        shared = {"policy_id": policy, "event_type": "CLAIM_CREATED"}
+        return [shared | {"claim_id": str(n), "event_timestamp": day(n / 100)} for n in numbers]
+
+    lakehouse = Lakehouse.scratch(spark)
+    first = deliver(CLAIMS, *reports("hot", range(200)), *reports("P", range(3)))
+    maintain_bursts(lakehouse, first)
+    table = maintain_bursts(lakehouse, deliver(CLAIMS, *reports("hot", range(199, 202))))
+    assert last_write(spark, table, "policy_id", "claim_count") == [("hot", 202)]
+    assert lakehouse.read(Layer.LIVE, "claim_report_slots").count() == 3
+
+
+def test_an_absurd_amount_is_set_aside_and_stops_no_total(lakehouse, deliver):
+    amounts = {"absurd": 1e17, "usual": 2.5}
+    bookings = [{"booking_id": name, "amount": amount} for name, amount in amounts.items()]
+    stream = deliver(BOOKINGS, *[each | {"transaction_date": day(1)} for each in bookings])
+    totals = maintain_daily_totals(lakehouse, stream).read()
+    assert rows_of(totals.select("booking_count", "inflow_cents")) == [(2, 250)]
+    aside = lakehouse.read(Layer.QUARANTINE, ABSURD_AMOUNTS).select("booking_id", "reason")
+    assert rows_of(aside) == [("absurd", "AMOUNT_OUT_OF_RANGE")]
+
+
+def test_a_plain_session_keeps_stream_state_in_rocksdb(spark, deliver, tmp_path):
+    plain = spark.newSession()
+    for setting in STATE_STORE_SETTINGS:
+        plain.conf.unset(setting)
+    deliver(POLICIES, {"policy_id": "P"})
+    lakehouse = Lakehouse(plain, "acme", "test", str(tmp_path))
+    maintain_dimension(lakehouse, Dataset(plain, str(tmp_path)).event_stream(POLICIES), DIM_POLICY)
+    progress = Path(lakehouse.checkpoint(Layer.LIVE, DIM_POLICY.table), "offsets", "0")
+    assert "RocksDBStateStoreProvider" in progress.read_text()
+    assert not any(plain.conf.get(setting, None) for setting in STATE_STORE_SETTINGS)
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, lakehouse, producer):
     table = lakehouse.table(Layer.LIVE, "message_quality")
 

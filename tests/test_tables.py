@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparing import plan_of, rows_of
 from tidevault.concurrency import side_by_side
-from tidevault.operators import merge
+from tidevault.jobs.maintenance import compact
+from tidevault.operators import joins, merge
 from tidevault.sources import tables
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.sources.tables import MicroBatch
@@ -14,7 +15,7 @@ from tidevault.sources.tables import MicroBatch
 
 @pytest.fixture
 def table(lakehouse):
-    return lakehouse.table(Layer.LIVE, "numbers")
+    return lakehouse.table(Layer.VAULT, "numbers")
 
 
 @pytest.fixture
@@ -26,6 +27,12 @@ def is_greater(stored, incoming):
     return incoming["value"] > stored["value"]
 
 
+def upsert(table, batch, sift_by=None):
+    """Keep the greatest value of each key, partitioned by the key's first letter."""
+    options = {"partition": F.substring("key", 1, 1), "replace_if": is_greater, "sift_by": sift_by}
+    return merge.upsert(table, batch, ["key"], **options)
+
+
 def test_a_reader_keeps_the_state_that_it_opened(table, rows):
     table.replace(rows(a=1))
     opened = table.read()
@@ -48,14 +55,19 @@ def test_a_merge_on_an_outdated_state_is_refused(table, rows):
     outdated = table.snapshot()
     table.append(rows(b=2))
     with pytest.raises(tables.ConcurrentWriteError):
-        table.insert(outdated, rows(b=3))
+        table.write(outdated, rows(b=3))
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
     assert len(table.unused_folders()) == 1
 
 
-def test_simultaneous_appends_all_arrive(spark, table, rows):
-    side_by_side(spark, table.append, [rows(a=number) for number in range(8)])
-    assert rows_of(table.read()) == [("a", number) for number in range(8)]
+def test_simultaneous_audit_records_all_arrive(spark, lakehouse, rows):
+    def add(number):
+        lakehouse.audit_log("numbers").add(rows(a=number))
+
+    side_by_side(spark, add, range(8))
+    expected = [("a", number) for number in range(8)]
+    assert rows_of(lakehouse.read(Layer.AUDIT, "numbers")) == expected
+    assert rows_of(spark.table("acme_test_audit.numbers")) == expected
 
 
 def test_rows_of_another_schema_are_refused(table, rows):
@@ -64,7 +76,7 @@ def test_rows_of_another_schema_are_refused(table, rows):
     with pytest.raises(tables.SchemaMismatchError, match="value"):
         table.append(retyped)
     with pytest.raises(tables.SchemaMismatchError, match="value"):
-        merge.upsert(table, retyped, ["key"], replace_if=is_greater)
+        upsert(table, retyped)
 
 
 def test_creating_leaves_an_existing_table_alone(table, rows):
@@ -83,53 +95,77 @@ def test_merges_count_their_changes_and_can_be_repeated(table, rows, sifted):
     def insert(batch):
         return merge.insert_new(table, batch, ["key"], sift_by=keys(batch))
 
-    def upsert(batch):
-        return merge.upsert(table, batch, ["key"], replace_if=is_greater, sift_by=keys(batch))
+    def correct(batch):
+        return upsert(table, batch, keys(batch))
 
     assert insert(rows(a=5, b=5, c=5, d=5)) == (4, 0)
     assert insert(rows(a=9, e=5)) == (1, 0)
-    assert upsert(rows(a=6, b=4, f=5)) == (1, 1)
-    assert upsert(rows(a=7)) == (0, 1)
+    assert correct(rows(a=6, b=4, f=5)) == (1, 1)
+    assert correct(rows(a=7)) == (0, 1)
     settled = table.snapshot()
-    assert upsert(rows(a=6, b=4, f=5)) == insert(rows(a=9, e=5)) == (0, 0)
+    assert correct(rows(a=6, b=4, f=5)) == insert(rows(a=9, e=5)) == (0, 0)
     assert table.snapshot() == settled
     assert rows_of(table.read()) == rows_of(rows(a=7, b=5, c=5, d=5, e=5, f=5))
 
 
-def test_a_table_is_sifted_only_by_a_small_batch(table, rows, monkeypatch):
-    table.append(rows(a=1, b=2, c=3))
-    keys = rows(a=0, b=0).select("key")
-    assert rows_of(merge.stored_near(table, keys)) == [("a", 1), ("b", 2)]
-    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 1)
-    unsifted = merge.stored_near(table, keys)
-    assert unsifted.count() == 3
-    assert "Broadcast" not in plan_of(unsifted)
-
-
-def test_many_small_writes_are_compacted_without_changing_a_row(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 4)
-    expected = dict.fromkeys("abcdef", 0)
-    table.append(rows(**expected))
-    for number in range(1, 9):
-        table.append(rows(**{f"new{number}": number}))
-        table.overwrite_keys(rows(**{"abc"[number % 3]: number}), ["key"])
-        expected |= {f"new{number}": number, "abc"[number % 3]: number}
-        assert rows_of(table.read()) == sorted(expected.items())
-        assert max(len(table.snapshot().folders), len(table.snapshot().corrections)) <= 4
+def test_the_number_of_keys_decides_how_a_table_is_sifted_but_not_whether(
+    strained_spark, monkeypatch
+):
+    stored = frame(strained_spark, "key string", [("a",), ("b",), ("c",)])
+    keys = frame(strained_spark, "key string", [("a",), ("b",)] * 5)
+    for limit in (2, 1):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+        sifted = joins.matching(stored, keys)
+        assert ("Broadcast" in plan_of(sifted)) == (limit == 2)
+        assert rows_of(sifted) == [("a",), ("b",)]
+
+
+def test_a_merge_rewrites_only_the_partitions_that_it_corrects(table, rows):
+    upsert(table, rows(a1=1, a2=1, b1=1, c1=1))
+    before = table.snapshot().folders
+    assert upsert(table, rows(a1=2, b2=2, c1=0)) == (1, 1)
+    after = table.snapshot().folders
+    assert (after["b"][:-1], after["c"]) == (before["b"], before["c"])
+    assert table.unused_folders() == [table.folder.path(*before["a"])]
+    assert rows_of(table.read()) == rows_of(rows(a1=2, a2=1, b1=1, b2=2, c1=1))
+
+
+def test_compacting_changes_no_row(spark, lakehouse, table, rows):
+    log = lakehouse.change_log("numbers")
+    log.create_if_missing(rows().schema, ["key"])
+    for number in range(3):
+        upsert(table, rows(**{f"a{number}": number, f"{'bcd'[number]}": number}))
+        log.append(rows(**{"same": number, f"new{number}": number}))
+    current = rows_of(rows(same=2, new0=0, new1=1, new2=2))
+    assert rows_of(log.read()) == rows_of(spark.table("acme_test_live.numbers")) == current
+    for each in (table, log):
+        before = rows_of(each.read())
+        compact(each, min_folders=2)
+        assert {len(folders) for folders in each.snapshot().folders.values()} == {1}
+        assert rows_of(each.read()) == before
+    log.append(rows(same=3))
+    assert rows_of(log.read_keys(rows(same=0))) == [("same", 3)]
 
 
 def test_a_table_remembers_the_batches_of_each_stream(table, rows):
     table.replace(rows(a=1), MicroBatch("one", 3))
-    table.overwrite_keys(rows(), ["key"], MicroBatch("other", 0))
+    table.append(rows(), MicroBatch("other", 0))
+    assert table.append(rows(b=2), MicroBatch("one", 3)) == 0
     asked = [MicroBatch("one", 3), MicroBatch("other", 0), MicroBatch("other", 1)]
     assert [table.includes(batch) for batch in asked] == [True, True, False]
 
 
-def test_tables_can_be_queried_by_name(spark, lakehouse, table, rows):
-    table.append(rows(a=1))
-    lakehouse.register_views(Layer.LIVE)
-    assert table.name == "acme.live.numbers"
-    assert rows_of(spark.table("live_numbers")) == [("a", 1)]
+def test_plain_sql_sees_every_write_under_one_name(spark, table, rows):
+    def by_name():
+        return rows_of(spark.newSession().sql("SELECT key, value FROM acme_test_rdv.numbers"))
+
+    table.create_if_missing(rows().schema)
+    assert (table.name, by_name()) == ("acme.rdv.numbers", [])
+    upsert(table, rows(a=1, b=1))
+    upsert(table, rows(a=2, c=2))
+    assert by_name() == [("a", 2), ("b", 1), ("c", 2)]
+    table.replace(rows(d=3))
+    assert by_name() == [("d", 3)]
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/b"])

@@ -3,8 +3,10 @@
 import hashlib
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import day, events
 from tests.comparing import assert_same_rows, plan_of, rows_of
@@ -103,6 +105,56 @@ def test_the_spec_decides_what_counts_as_a_change(lakehouse, feed, options, rese
     assert load_table(lakehouse, feed(first, first | resent), spec, day(9)) == (0, updated)
 
 
+def test_a_batch_of_one_month_neither_reads_nor_rewrites_another(lakehouse, feed):
+    lakehouse = replace(lakehouse, in_catalog=False)
+    history = feed({"status": "wrong"}, {"event_timestamp": day(40)}, {"event_timestamp": None})
+    load_table(lakehouse, history, SAT_POLICY, day(99))
+    table = lakehouse.table(Layer.VAULT, SAT_POLICY.table)
+    others = table.snapshot().folders_of(["202402", "undated"])
+    assert len(others) == 2
+    for folder in others:
+        for file in Path(table.folder.path(folder)).glob("*.parquet"):
+            # Damaged on purpose, so that reading it would fail the merge.
+            file.write_bytes(b"no longer Parquet")
+    batch = feed({"status": "right", "kafka_offset": 9}, {"event_timestamp": day(2)})
+    assert load_table(lakehouse, batch, SAT_POLICY, day(99), incremental=True) == (1, 1)
+    assert table.snapshot().folders_of(["202402", "undated"]) == others
+    assert rows_of(table.read(partitions=["202401"]).select("status")) == [(None,), ("right",)]
+
+
+def test_a_load_that_broke_halfway_is_on_record_and_a_rerun_completes_it(lakehouse, feed):
+    sound = feed({"status": "A"}, {"policy_id": "Q", "status": "B"})
+    unreadable = F.when(F.col("policy_id") == "Q", F.raise_error("made-up fault")).otherwise("A")
+    # This run is never closed, as if its process had been killed.
+    broken = JobRun(lakehouse, "load")
+    with pytest.raises(Exception, match="made-up fault"):
+        faulty = replace(sound, rows=sound.rows.repartition(2).withColumn("status", unreadable))
+        merge_feeds(broken, [faulty], workers=1)
+    with JobRun(lakehouse, "load") as rerun:
+        merge_feeds(rerun, [sound])
+
+    def inserted(run):
+        return dict(rows_of(run.run_records().select("entity", "records_inserted")))
+
+    assert inserted(broken) == {HUB_POLICY.table: 2, SAT_POLICY.table: None}
+    assert inserted(rerun) == {HUB_POLICY.table: 0, SAT_POLICY.table: 2, LINK_POLICY.table: 2}
+    assert statuses(lakehouse) == [(day(1), "A"), (day(1), "B")]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_pairs_that_share_a_link_row_stay_apart_across_batches(spark, lakehouse, feed, step):
+    fact = insurer.FACT_CLAIMS
+    load_tables(lakehouse, [feed({"policy_id": "b"})], DIM_POLICY.sources)
+    for pair in [{"claim_id": "a||b"}, {"claim_id": "a", "policy_id": "b"}][::step]:
+        batch = event_feed(insurer.CLAIMS, events(spark, insurer.CLAIMS, pair))
+        load_tables(lakehouse, [batch], fact.sources, incremental=True)
+    for spec in (DIM_POLICY, fact):
+        rebuild_table(lakehouse, spec)
+    assert lakehouse.read(Layer.VAULT, insurer.LINK_CLAIM.table).count() == 1
+    keys = lakehouse.read(Layer.GOLD, fact.table).select("claim_id", "policy_hash_key")
+    assert rows_of(keys) == [("a", md5("b")), ("a||b", None)]
+
+
 def with_a_link_per_party(fact):
     links = {each: Link(HUB_POLICY, (Reference(each.hub),)) for each in fact.dimensions}
     return replace(fact, keys=tuple(DimensionKey(link, each) for each, link in links.items()))

@@ -3,6 +3,7 @@
 import logging
 import threading
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -22,6 +23,9 @@ from tidevault.sources.lakehouse import Lakehouse, Layer
 
 log = logging.getLogger(__name__)
 
+STEP_COUNTS = ("records_in", "records_rejected", "records_inserted", "records_updated")
+_MAX_LOGGED_RESULTS = 100
+
 
 class CriticalCheckError(RuntimeError):
     """A critical quality rule did not pass, and the run was told to stop on that."""
@@ -55,14 +59,14 @@ class AuditTables:
 
     def __init__(self, lakehouse: Lakehouse) -> None:
         self.warnings: list[str] = []
-        self._tables = {name: lakehouse.table(Layer.AUDIT, name) for name in records.SCHEMAS}
+        self._tables = {name: lakehouse.audit_log(name) for name in records.SCHEMAS}
         for name, table in self._tables.items():
             with self._tolerating_failure(name):
                 table.create_if_missing(records.SCHEMAS[name])
 
     def append(self, name: str, rows: DataFrame) -> None:
         with self._tolerating_failure(name):
-            self._tables[name].append(rows)
+            self._tables[name].add(rows)
 
     def read(self, name: str) -> DataFrame:
         return self._tables[name].read()
@@ -83,7 +87,11 @@ class AuditTables:
 
 
 class JobRun:
-    """Collects a run's steps and writes them in one append when its ``with`` block ends.
+    """Stores a record as each step ends, so that even a killed run accounts for what it finished.
+
+    Attributes:
+        totals: the ``STEP_COUNTS`` of each entity, added up over its steps.
+        check_results: what the last evaluation of rules found, one row per rule.
 
     Args:
         run_type: how the run came about: SCHEDULED, MANUAL or BACKFILL.
@@ -106,6 +114,8 @@ class JobRun:
         self.run_id = str(uuid.uuid4())
         self.started_at = now()
         self.audit = AuditTables(lakehouse)
+        self.totals: dict[str, Counter] = defaultdict(Counter)
+        self.check_results: DataFrame | None = None
         self._stop_on_critical = stop_on_critical
         self._labels = {
             "run_id": self.run_id,
@@ -118,7 +128,7 @@ class JobRun:
         }
         self._unwritten: list[Step] = []
         self._has_failed_step = False
-        self._lock = threading.Lock()
+        self._lock, self._writing = threading.Lock(), threading.Lock()
 
     def __enter__(self) -> Self:
         return self
@@ -128,7 +138,6 @@ class JobRun:
     ) -> None:
         if error is not None and not self._has_failed_step:
             self._finish(Step(layer=None, start_time=self.started_at), error)
-        self.flush()
 
     @contextmanager
     def step(
@@ -149,15 +158,6 @@ class JobRun:
             raise
         self._finish(step)
 
-    def flush(self) -> None:
-        """Write the steps finished so far. Streams call this after each batch."""
-        with self._lock:
-            steps, self._unwritten = self._unwritten, []
-        if steps:
-            reports = [asdict(step) | self._labels for step in steps]
-            frame = local_frame(self.lakehouse.spark, reports, records.REPORT_SCHEMA)
-            self.audit.append(records.RUNS, records.run_records(frame).coalesce(1))
-
     def run_records(self) -> DataFrame:
         """The records that this run has written."""
         return self.audit.read_complete(records.RUNS).where(F.col("run_id") == self.run_id)
@@ -169,13 +169,18 @@ class JobRun:
         tables = {name: table.read() for name, table in stored.items() if table.exists()}
         results = evaluate_declared(self.lakehouse.spark, rules, tables)
         if rules:
-            # The results are one row per declared rule.
-            full_name = F.concat(F.lit(f"{self.lakehouse.catalog}.{layer}."), "table_name")
-            checks = self._check_records(layer, results.withColumn("table_name", full_name))
-            self.audit.append(records.CHECKS, checks.coalesce(1))
-            self._react_to([result.asDict() for result in results.collect() if not result.passed])
+            self.conclude(layer, results)
         return results
 
+    def conclude(self, layer: Layer, results: DataFrame) -> None:
+        """Record one result per rule on a layer's tables, and stop if a critical one demands it."""
+        self.check_results = results
+        full_name = F.concat(F.lit(f"{self.lakehouse.catalog}.{layer}."), "table_name")
+        self.record_check_results(layer, results.withColumn("table_name", full_name))
+        unmet = results.where(~F.col("passed").eqNullSafe(True))
+        worst_first = unmet.orderBy(F.col("severity") != Severity.CRITICAL, "table_name")
+        self._react_to([result.asDict() for result in worst_first.take(_MAX_LOGGED_RESULTS)])
+
     def record_check_results(self, layer: Layer, results: DataFrame) -> None:
         self.audit.append(records.CHECKS, self._check_records(layer, results))
 
@@ -197,6 +202,18 @@ class JobRun:
         log.log(level, "%s: %s %s", self.job_name, step.target_table or "run", step.status)
         with self._lock:
             self._unwritten.append(step)
+            self.totals[step.entity].update({key: getattr(step, key) or 0 for key in STEP_COUNTS})
+        self._write_steps()
+
+    def _write_steps(self) -> None:
+        """Steps that end during a write share the next one. None returns before it is stored."""
+        with self._writing:
+            with self._lock:
+                steps, self._unwritten = self._unwritten, []
+            if steps:
+                reports = [asdict(step) | self._labels for step in steps]
+                frame = local_frame(self.lakehouse.spark, reports, records.REPORT_SCHEMA)
+                self.audit.append(records.RUNS, records.run_records(frame))
 
     def _react_to(self, unmet: list[dict]) -> None:
         describe = "{severity} {check_type} on {table_name}: {outcome} at {actual}".format_map

@@ -8,6 +8,7 @@ from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
+from tidevault.concurrency import DEFAULT_WORKERS
 from tidevault.jobs.runner import JOB_PURPOSES, JobOptions, run_job
 from tidevault.plans import insurer
 from tidevault.plans.specs import Model
@@ -23,7 +24,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tidevault").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"tidevault {args.job}")
     try:
-        given = vars(args) | {"broker": _message_source(spark, args)}
+        rules = spark.read.parquet(args.rules) if args.rules else None
+        given = vars(args) | {"broker": _message_source(spark, args), "rules": rules}
         options = JobOptions(**{option.name: given[option.name] for option in fields(JobOptions)})
         run_job(spark, args.job, args.catalog, args.env, args.base_location, options)
     except Exception:
@@ -73,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     inputs.add_argument("--history", metavar="FOLDER", help="holds ENTITY_events.parquet")
     inputs.add_argument("--extracts", metavar="FOLDER", help="holds TOPIC/*.csv")
+    inputs.add_argument("--rules", help="a Parquet table of quality rules, in place of the model's")
 
     work = parser.add_argument_group("what to do")
     work.add_argument(
@@ -90,7 +93,9 @@ def _parser() -> argparse.ArgumentParser:
     work.add_argument(
         "--stop-on-critical", action="store_true", help="fail when a critical rule doesn't pass"
     )
-    work.add_argument("--database", help="publish the gold tables as views in this database")
+    work.add_argument(
+        "--workers", type=int, default=DEFAULT_WORKERS, help="vault tables to merge at once"
+    )
 
     labels = parser.add_argument_group("for the run records")
     labels.add_argument(

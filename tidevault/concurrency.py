@@ -31,7 +31,7 @@ def side_by_side[Item, Result](
             return None
         try:
             return work(item)
-        except Exception:
+        except BaseException:
             failed.set()
             raise
 

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# From here on, a handful of amounts would overflow a total in cents.
+MAX_AMOUNT = 1e16
+
 
 def finite(number: Column | str) -> Column:
     """The number, or null for NaN and the infinities."""
@@ -10,9 +13,14 @@ def finite(number: Column | str) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def is_absurd(amount: Column | str) -> Column:
+    """Whether a finite amount is too large to be counted in cents."""
+    return F.abs(finite(amount)) > MAX_AMOUNT
+
+
 def cents(amount: Column | str) -> Column:
-    """The amount in cents, halves rounded away from zero. Null and non-finite amounts count 0."""
-    return F.coalesce(F.round(finite(amount) * 100).cast("long"), F.lit(0))
+    """The amount in cents, halves rounded away from zero; 0 if null, non-finite or absurd."""
+    return F.zeroifnull(F.round(F.when(~is_absurd(amount), finite(amount)) * 100).cast("long"))
 
 
 def total(value: Column | str) -> Column:

@@ -41,3 +41,9 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed seconds with their fraction, negative if the times are reversed."""
     return micros_between(start, end) / MICROS_PER_SECOND
+
+
+def period_number(instant: Column | str, days: int) -> Column:
+    """Which period of so many days, counted from 1970, holds the instant."""
+    micros, length = F.unix_micros(instant), F.lit(days * MICROS_PER_DAY)
+    return F.call_function("div", micros - F.pmod(micros, length), length)

@@ -1,12 +1,14 @@
 """Rebuild stored gold tables from the stored vault."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidevault.gold.star import dimension_rows, fact_rows
 from tidevault.operators.joins import broadcast_if_few
-from tidevault.plans.specs import Dimension, Fact, Satellite, VaultTable
+from tidevault.plans.specs import Dimension, Fact, Grain, Link
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.sources.tables import Table
+from tidevault.vault.loading import SHARED_KEY
 
 
 def source_tables(lakehouse: Lakehouse, spec: Dimension | Fact) -> dict[str, Table]:
@@ -20,18 +22,26 @@ def source_tables(lakehouse: Lakehouse, spec: Dimension | Fact) -> dict[str, Tab
 def rebuild_table(lakehouse: Lakehouse, spec: Dimension | Fact) -> int:
     """Replace one gold table as a whole and return its row count."""
     stored = source_tables(lakehouse, spec)
-    sources = {each.table: _vault_rows(stored[each.table], each) for each in spec.sources}
+    sources = {each.table: stored[each.table].read() for each in spec.sources}
     if isinstance(spec, Fact):
         sources |= {each.table: _member_keys(stored[each.table], each) for each in spec.dimensions}
+        if spec.grain is Grain.PER_COMBINATION:
+            sources |= {link.table: _combinations(lakehouse, link) for link in spec.links}
     rows = fact_rows(sources, spec) if isinstance(spec, Fact) else dimension_rows(sources, spec)
     return lakehouse.table(Layer.GOLD, spec.table).replace(rows)
 
 
-def _vault_rows(table: Table, spec: VaultTable) -> DataFrame:
-    return table.read_revisions(replaced_too=True) if isinstance(spec, Satellite) else table.read()
+def _combinations(lakehouse: Lakehouse, link: Link) -> DataFrame:
+    """The link's rows, and the combinations that lost theirs to another."""
+    rows = lakehouse.read(Layer.VAULT, link.table)
+    if not (link.collisions and lakehouse.table(Layer.QUARANTINE, link.collisions).exists()):
+        return rows
+    listed = lakehouse.read(Layer.QUARANTINE, link.collisions)
+    pairs = listed.select(F.col(SHARED_KEY).alias(link.hash_key), link.hub.hash_key)
+    return rows.join(pairs, pairs.columns, "left_anti").unionByName(listed.drop(SHARED_KEY))
 
 
 def _member_keys(table: Table, dimension: Dimension) -> DataFrame:
     """All that a fact needs of a dimension. If the keys are few, no link moves to meet them."""
-    state = table.snapshot()
-    return broadcast_if_few(table.read(state).select(dimension.hub.hash_key), state.stored_rows)
+    keys = table.read().select(dimension.hub.hash_key)
+    return broadcast_if_few(keys, keys.count())

@@ -21,7 +21,7 @@ from tidevault.operators.frames import union_all
 from tidevault.operators.snapshots import Calendar
 from tidevault.plans import insurer
 from tidevault.plans.insurer import AGENTS, BOOKINGS, CLAIMS, CUSTOMERS, POLICIES
-from tidevault.plans.specs import Dimension, Fact, Model, VaultTable
+from tidevault.plans.specs import Dimension, Fact, Grain, Model, VaultTable
 from tidevault.sources.datasets import Dataset
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.vault.feeds import (
@@ -34,7 +34,7 @@ from tidevault.vault.feeds import (
 )
 from tidevault.vault.history import validity_periods
 from tidevault.vault.loading import load_tables
-from tidevault.vault.rows import LOAD_DATE, RECORD_SOURCE, hash_key, vault_rows
+from tidevault.vault.rows import LOAD_DATE, RECORD_SOURCE, combination_rows, hash_key, vault_rows
 
 MONTH_STARTS = Calendar(date(2023, 2, 1), date(2025, 1, 1))
 
@@ -58,11 +58,11 @@ def dim_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each claim's latest amount, once per policy that it was ever tied to.
+    """Each claim's latest amount, once per link to a policy.
 
-    A claim on an unknown policy stays, with a null policy key.
+    A claim on an unknown policy, or whose link row went to another claim, has a null policy key.
     """
-    return _fact(spark, data_dir, insurer.FACT_CLAIMS)
+    return _fact(spark, data_dir, insurer.FACT_CLAIMS_PER_LINK)
 
 
 def fact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,10 @@ def _derived(spark: SparkSession, data_dir: str, fact: Fact) -> Tables:
     specs = {spec.table: spec for spec in fact.sources}
     specs |= {dimension.table: dimension.hub for dimension in fact.dimensions}
     feeds = _feeds(spark, data_dir, specs.values())
-    return {name: vault_rows(feed_of(feeds, spec), spec, now()) for name, spec in specs.items()}
+    tables = {name: vault_rows(feed_of(feeds, spec), spec, now()) for name, spec in specs.items()}
+    for link in fact.links if fact.grain is Grain.PER_COMBINATION else ():
+        tables[link.table] = combination_rows(feed_of(feeds, link), link, now())
+    return tables
 
 
 def _built(spark: SparkSession, data_dir: str, model: Model) -> Lakehouse:

@@ -1,4 +1,3 @@
-SELECT hash_key AS claim_hash_key, business_key AS claim_id, measure AS claim_amount,
-    policy_hash_key, load_date
-FROM gold_facts
-WHERE table_name = 'fact_claims'
+SELECT md5(claim_id) AS claim_hash_key, claim_id, claim_amount, policy_key AS policy_hash_key,
+    event_timestamp AS load_date
+FROM current_claims LEFT JOIN link_combinations ON entity = 'claim' AND id = claim_id

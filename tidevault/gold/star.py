@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidevault.functions.money import total
+from tidevault.operators.frames import union_all
 from tidevault.operators.joins import fan_out, lookup
 from tidevault.operators.picks import last_per_key
 from tidevault.operators.skew import HotKeys
 from tidevault.plans.specs import Dimension, DimensionKey, Fact, Grain, Link, Satellite
-from tidevault.sources.tables import REVISION
 from tidevault.vault.rows import LOAD_DATE, hash_key
 
 type Tables = Mapping[str, DataFrame]
@@ -27,9 +27,8 @@ _MULTIPLYING_SLICE_ROWS = 50
 
 def latest_state(tables: Tables, satellite: Satellite) -> DataFrame:
     """Each hub key with its latest satellite row. Keys without any are left out."""
-    hub, history = satellite.hub, tables[satellite.table]
-    recency = [name for name in (LOAD_DATE, REVISION) if name in history.columns]
-    latest = last_per_key(history, [hub.hash_key], recency)
+    hub = satellite.hub
+    latest = last_per_key(tables[satellite.table], [hub.hash_key], [LOAD_DATE])
     return tables[hub.table].select(hub.hash_key, hub.business_key).join(latest, hub.hash_key)
 
 
@@ -78,10 +77,11 @@ def grain_report(tables: Tables, fact: Fact) -> DataFrame:
     The report can thus warn of a fact that would be too large to build.
     """
     own = fact.hub.hash_key
+    members = tables[fact.hub.table].select(own)
     factors = [
-        _count_rows(_resolved(tables[link.table], tables, chain(*joins)), own, joins)
+        _count_rows(members, _resolved(tables[link.table], tables, chain(*joins)), joins)
         for link, joins in _joins_by_link(fact).items()
-    ] or [_count_rows(fact_rows(tables, fact), own, [list(fact.keys)])]
+    ] or [_count_rows(members, fact_rows(tables, fact), [list(fact.keys)])]
 
     def multiplied(left: DataFrame, right: DataFrame) -> DataFrame:
         products = [(left[name] * right[name]).alias(name) for name in ("rows", "resolved")]
@@ -106,24 +106,35 @@ def _joins_by_link(fact: Fact) -> dict[Link, Joins]:
 
 
 def _along_link(rows: DataFrame, tables: Tables, link: Link, joins: Joins) -> DataFrame:
-    """Add the dimension keys behind one link. Unless a key is hot, the rows stay where they are."""
+    """Add the dimension keys behind one link. Only the rows of hot keys are moved for it."""
     own, edges = link.hub.hash_key, tables[link.table]
     max_slice_rows = _MULTIPLYING_SLICE_ROWS if len(joins) > 1 else None
     hot = HotKeys.find(edges, [own], max_slice_rows=max_slice_rows)
-    for keys in joins:
-        references = edges.select(link.hash_key, own, *[key.reference.hash_key for key in keys])
-        rows = fan_out(rows, _resolved(references, tables, keys), own, link.hash_key, hot)
-    return rows
+
+    def joined(parents: DataFrame, children: DataFrame, spread: HotKeys | None) -> DataFrame:
+        for keys in joins:
+            named = children.select(link.hash_key, own, *[key.reference.hash_key for key in keys])
+            parents = fan_out(parents, _resolved(named, tables, keys), own, link.hash_key, spread)
+        return parents
+
+    if not hot:
+        return joined(rows, edges, None)
+    ordinary = joined(rows.where(~hot.is_hot), edges.where(~hot.is_hot), None)
+    return ordinary.unionByName(joined(rows.where(hot.is_hot), edges.where(hot.is_hot), hot))
 
 
-def _count_rows(edges: DataFrame, own: str, joins: Joins) -> DataFrame:
-    """Per key: the ``rows`` that the joins make of its edges, and those that are ``resolved``."""
+def _count_rows(members: DataFrame, edges: DataFrame, joins: Joins) -> DataFrame:
+    """Per key: the ``rows`` that the joins make of its edges, and those that are ``resolved``.
+
+    A key without an edge keeps one row, which is not resolved.
+    """
 
     def has_all(keys: Sequence[DimensionKey]) -> Column:
         return reduce(and_, [F.isnotnull(key.reference.hash_key) for key in keys], F.lit(True))
 
-    return edges.groupBy(own).agg(
-        math.prod(F.count("*") for _ in joins).alias("rows"),
+    stacked = union_all([edges.withColumn("_is_edge", F.lit(True)), members])
+    return stacked.groupBy(*members.columns).agg(
+        math.prod(F.greatest(F.count("_is_edge"), F.lit(1)) for _ in joins).alias("rows"),
         math.prod(F.count_if(has_all(keys)) for keys in joins).alias("resolved"),
     )
 

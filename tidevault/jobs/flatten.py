@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.sql import DataFrame
+
 from tidevault.audit.run import JobRun, Step
 from tidevault.concurrency import side_by_side
 from tidevault.ingestion.drift import schema_changes
 from tidevault.ingestion.payloads import flatten, flatten_schema
+from tidevault.jobs.rule_tables import check_flatten_tables
 from tidevault.plans.specs import Topic
 from tidevault.quality.rules import TableRule
 from tidevault.sources.broker import BronzeTables, MessageSource
-from tidevault.sources.lakehouse import Layer
+from tidevault.sources.lakehouse import Lakehouse, Layer
 
 NAME = "bronze_to_flatten"
 HISTORY_NAME = "history_to_flatten"
@@ -21,6 +24,7 @@ def flatten_topics(
     source: MessageSource | None = None,
     *,
     replay: bool = False,
+    rules: DataFrame | None = None,
 ) -> list[Step]:
     """Append the topics' new messages side by side, then check the tables against their rules.
 
@@ -30,6 +34,7 @@ def flatten_topics(
     Args:
         source: where the raw messages are; by default the lakehouse's bronze tables.
         replay: rebuild the tables from all messages, to fill a new field or change a type.
+        rules: a table of rules to check instead of the topics' own.
     """
     lakehouse = run.lakehouse
     source = source or BronzeTables(lakehouse)
@@ -52,8 +57,11 @@ def flatten_topics(
     try:
         return side_by_side(lakehouse.spark, parse, topics, keep_going=True)
     finally:
-        rules = [TableRule(each.name, rule, each.name) for each in finished for rule in each.rules]
-        run.check(Layer.FLATTEN, rules)
+        if rules is None:
+            own = [TableRule(each.name, one, each.name) for each in finished for one in each.rules]
+            run.check(Layer.FLATTEN, own)
+        else:
+            check_flatten_tables(run, rules, finished)
 
 
 def import_history(run: JobRun, history: Mapping[Topic, str]) -> list[Step]:
@@ -64,10 +72,16 @@ def import_history(run: JobRun, history: Mapping[Topic, str]) -> list[Step]:
     """
 
     def adopt(topic: Topic) -> Step:
-        table = run.lakehouse.stream_table(Layer.FLATTEN, topic.name)
-        with run.step(Layer.FLATTEN, table.name, topic.event_table, topic=topic.name) as step:
-            has_history = table.create_if_missing(flatten_schema(topic.schema)).folders
-            step.records_inserted = 0 if has_history else table.adopt(history[topic])
+        target = run.lakehouse.table_name(Layer.FLATTEN, topic.name)
+        with run.step(Layer.FLATTEN, target, topic.event_table, topic=topic.name) as step:
+            step.records_inserted = adopt_history(run.lakehouse, topic, history[topic])
         return step
 
     return side_by_side(run.lakehouse.spark, adopt, history)
+
+
+def adopt_history(lakehouse: Lakehouse, topic: Topic, path: str) -> int:
+    """Import one topic's history unless it has one, and return the number of rows gained."""
+    table = lakehouse.stream_table(Layer.FLATTEN, topic.name)
+    has_history = table.create_if_missing(flatten_schema(topic.schema)).folders
+    return 0 if has_history else table.adopt(path)

@@ -3,15 +3,14 @@
 Each function works in a new lakehouse under the session's shared folder and returns what it wrote.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from tidevault.audit.run import JobRun, Step
+from tidevault.audit.run import STEP_COUNTS, JobRun
 from tidevault.gold.star import dimension_changes
 from tidevault.ingestion.payloads import RESCUED_DATA
 from tidevault.jobs import bronze, flatten, gold, vault
@@ -27,16 +26,21 @@ from tidevault.plans.insurer import (
     DIM_POLICY,
     FACT_CLAIMS,
     FACT_RISKS,
+    LINK_POLICY_AGENT,
     MODEL,
     PAYMENTS,
+    POLICIES,
+    POLICIES_WITH_COVER,
     SAT_CUSTOMER,
+    SAT_POLICY_COVER,
     TOPICS,
+    UNMODELLED_PAYMENTS,
 )
 from tidevault.plans.specs import POSITION, Dimension, Fact, Model, Satellite
-from tidevault.sources.broker import MESSAGE_ID, KafkaBroker, MessageArchive
+from tidevault.sources.broker import MESSAGE_ID, KafkaBroker, MessageArchive, MessageSource
 from tidevault.sources.datasets import Dataset
 from tidevault.sources.lakehouse import Lakehouse, Layer
-from tidevault.vault.feeds import Feed, event_feeds, table_feed
+from tidevault.vault.feeds import Feed, event_feed, event_feeds, table_feed
 from tidevault.vault.loading import load_tables, merge_feeds
 from tidevault.vault.rows import HASH_DIFF, LOAD_DATE, RECORD_SOURCE
 
@@ -52,13 +56,8 @@ _GOLD_ROW_SCHEMA = schema_of(
     agent_hash_key=StringType(),
     load_date=TimestampType(),
 )
-_LOAD_COUNTS_SCHEMA = schema_of(
-    entity=StringType(),
-    records_in=LongType(),
-    records_rejected=LongType(),
-    records_inserted=LongType(),
-    records_updated=LongType(),
-)
+_LOAD_COUNTS_SCHEMA = schema_of(table_name=StringType(), **dict.fromkeys(STEP_COUNTS, LongType()))
+_VAULT_TABLES = [spec for topic in TOPICS for spec in topic.entity.tables]
 
 
 def kafka_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +72,16 @@ def kafka_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(lakehouse.read(Layer.BRONZE, topic.name) for topic in TOPICS)
 
 
-def secured_broker_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the topics from the broker that the environment names; return the offsets landed.
+def secured_broker_ingest(
+    spark: SparkSession, data_dir: str, source: MessageSource | None = None
+) -> DataFrame:
+    """Land the topics from a broker that is reached over TLS with a login; return the offsets.
 
-    The broker is reached over TLS with the environment's login. Where none is named, the folder's
-    archived messages are landed instead. The column ``source`` tells which it was.
+    Pass a ``KafkaBroker`` with its credentials, or name one in the environment. Without either, the
+    folder's archived messages are landed instead. The column ``source`` tells which it was.
     """
-    source = KafkaBroker.from_environment(spark) or MessageArchive.of(Dataset(spark, data_dir))
+    archive = MessageArchive.of(Dataset(spark, data_dir))
+    source = source or KafkaBroker.from_environment(spark) or archive
     with JobRun(Lakehouse.scratch(spark), bronze.NAME) as run:
         steps = bronze.land_topics(run, TOPICS, source)
     landed = union_all(
@@ -115,8 +117,8 @@ def flatten_to_rdv(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected ones without a key.
     """
     with JobRun(Lakehouse.scratch(spark), vault.NAME) as run:
-        steps = vault.load_vault(run, _feeds(spark, data_dir))
-    return _load_counts(spark, steps)
+        vault.load_vault(run, _feeds(spark, data_dir))
+    return _load_counts(run)
 
 
 def rdv_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,16 +150,14 @@ def kafka_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def rdv_load_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the history's vault up to date from the waiting messages, without rereading it.
 
-    Returns, for each vault table whose topic had messages, their number and the rows they added.
+    Returns each vault table's counts: the messages read and rejected, the rows that they inserted
+    and corrected, and the rows that it has now.
     """
     lakehouse = Lakehouse.scratch(spark)
     options = JobOptions(broker=MessageArchive.of(Dataset(spark, data_dir)), incremental=True)
-    tables = [spec for topic in TOPICS for spec in topic.entity.tables]
-    load_tables(lakehouse, _feeds(spark, data_dir), tables)
-    run = _run(lakehouse, options, bronze.NAME, flatten.NAME, vault.NAME)
-    counts = [F.sum(name).alias(name) for name in ("records_in", "records_inserted")]
-    per_table = run.run_records().groupBy(F.col("entity").alias("table_name")).agg(*counts)
-    return per_table.where(F.col("records_in") > 0)
+    load_tables(lakehouse, _feeds(spark, data_dir), _VAULT_TABLES)
+    *_, run = _run(lakehouse, options, bronze.NAME, flatten.NAME, vault.NAME)
+    return _with_rows_total(_load_counts(run), lakehouse)
 
 
 def rdv_incremental_load(spark: SparkSession, data_dir: str, since: date = MID_2024) -> DataFrame:
@@ -166,9 +166,8 @@ def rdv_incremental_load(spark: SparkSession, data_dir: str, since: date = MID_2
     with JobRun(lakehouse, vault.NAME) as run:
         merge_feeds(run, [feed.arrived_before(since) for feed in feeds])
     with JobRun(lakehouse, vault.NAME) as run:
-        steps = merge_feeds(run, feeds)
-    counts = _load_counts(spark, steps).drop("records_rejected")
-    return counts.join(lakehouse.row_counts(Layer.VAULT), "table_name", "left").fillna(0)
+        merge_feeds(run, feeds)
+    return _with_rows_total(_load_counts(run).drop("records_rejected"), lakehouse)
 
 
 def gold_refresh(spark: SparkSession, data_dir: str, since: date = MID_2024) -> DataFrame:
@@ -212,8 +211,9 @@ def onboard_payments_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     options = JobOptions(Model(topics=(PAYMENTS,)), MessageArchive.of(Dataset(spark, data_dir)))
     _run(lakehouse, options, bronze.NAME, flatten.NAME, vault.NAME)
     hub, satellite, link = PAYMENTS.entity.tables
-    ties = lakehouse.read(Layer.VAULT, link.table).groupBy(hub.hash_key).count()
-    return lookup(_versions_with_keys(lakehouse, satellite), ties, hub.hash_key).select(
+    pairs = lakehouse.read(Layer.FLATTEN, PAYMENTS.name).select(*link.columns).distinct()
+    ties = pairs.groupBy(hub.business_key).count()
+    return lookup(_versions_with_keys(lakehouse, satellite), ties, hub.business_key).select(
         hub.hash_key,
         hub.business_key,
         "amount",
@@ -225,6 +225,56 @@ def onboard_payments_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_without_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and flatten payments, which have no vault model, while the other topics go on.
+
+    Returns the payments' flatten table.
+    """
+    lakehouse, model = Lakehouse.scratch(spark), MODEL.extended(topics=[UNMODELLED_PAYMENTS])
+    options = JobOptions(model, MessageArchive.of(Dataset(spark, data_dir)))
+    _run(lakehouse, options, bronze.NAME, flatten.NAME, vault.NAME)
+    return lakehouse.read(Layer.FLATTEN, UNMODELLED_PAYMENTS.name).drop("topic", RESCUED_DATA)
+
+
+def jobs_with_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the flatten and vault jobs under the rules of a table; return each rule's outcome.
+
+    A new check or threshold then needs no change of code.
+    """
+    data = Dataset(spark, data_dir)
+    rules = data.read("quality_rules")
+    options = JobOptions(broker=MessageArchive.of(data), history=data_dir, rules=rules)
+    jobs = flatten.HISTORY_NAME, bronze.NAME, flatten.NAME, vault.NAME
+    *_, flattened, loaded = _run(Lakehouse.scratch(spark), options, *jobs)
+    reported = "check_type", "threshold", "severity", "actual", "outcome"
+    return union_all(
+        run.check_results.select("rule_id", F.lit(layer).alias("layer"), *reported)
+        for layer, run in ((Layer.FLATTEN, flattened), (Layer.VAULT, loaded))
+    )
+
+
+def vault_extend_from_spec(spark: SparkSession, data_dir: str, since: date = MID_2024) -> DataFrame:
+    """Give the loaded policy hub a second satellite and a second link, by spec alone.
+
+    The next load fills both from the whole history and merges into the older tables. Returns the
+    rows of the two new ones.
+    """
+    lakehouse, events = Lakehouse.scratch(spark), Dataset(spark, data_dir).events(POLICIES)
+    earlier = event_feed(POLICIES, events).arrived_before(since)
+    for feed in (earlier, event_feed(POLICIES_WITH_COVER, events)):
+        with JobRun(lakehouse, vault.NAME) as run:
+            merge_feeds(run, [feed])
+
+    def stored(table: str, *columns: Column | str) -> DataFrame:
+        label, own = F.lit(table).alias("table_name"), POLICIES.entity.hub.hash_key
+        return lakehouse.read(Layer.VAULT, table).select(label, own, *columns)
+
+    satellite, link = SAT_POLICY_COVER, LINK_POLICY_AGENT
+    time, key = F.col(LOAD_DATE).alias("version_time"), F.col(link.hash_key).alias("link_hash_key")
+    versions = stored(satellite.table, time, *satellite.attributes, HASH_DIFF)
+    return union_all([versions, stored(link.table, key, link.references[0].hash_key)])
+
+
 def master_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the customer extracts into the vault; return the customer satellite."""
     lakehouse = Lakehouse.scratch(spark)
@@ -256,17 +306,21 @@ def star_from_batch_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse.read(Layer.GOLD, wholesale.FACT_ORDERS.table)
 
 
-def _run(lakehouse: Lakehouse, options: JobOptions, *job_names: str) -> JobRun:
-    """Run jobs as a scheduler would, and return the last run."""
+def _run(lakehouse: Lakehouse, options: JobOptions, *job_names: str) -> list[JobRun]:
+    """Run jobs as a scheduler would."""
     place = lakehouse.catalog, lakehouse.env, lakehouse.base_location
-    runs = [run for name in job_names for run in run_job(lakehouse.spark, name, *place, options)]
-    return runs[-1]
+    return [run for name in job_names for run in run_job(lakehouse.spark, name, *place, options)]
 
 
-def _load_counts(spark: SparkSession, steps: Iterable[Step]) -> DataFrame:
-    counts = local_frame(spark, map(asdict, steps), _LOAD_COUNTS_SCHEMA)
+def _load_counts(run: JobRun) -> DataFrame:
+    records = [{"table_name": spec.table, **run.totals[spec.table]} for spec in _VAULT_TABLES]
+    counts = local_frame(run.lakehouse.spark, records, _LOAD_COUNTS_SCHEMA).fillna(0)
     skipped = F.col("records_in") - F.col("records_inserted") - F.col("records_updated")
-    return counts.withColumnRenamed("entity", "table_name").withColumn("records_skipped", skipped)
+    return counts.withColumn("records_skipped", skipped)
+
+
+def _with_rows_total(counts: DataFrame, lakehouse: Lakehouse) -> DataFrame:
+    return counts.join(lakehouse.row_counts(Layer.VAULT), "table_name", "left").fillna(0)
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> list[Feed]:

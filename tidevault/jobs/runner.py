@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidevault.audit.run import JobRun
+from tidevault.concurrency import DEFAULT_WORKERS
 from tidevault.ingestion.extracts import read_lines
-from tidevault.jobs import bronze, flatten, gold, live, screening, vault
+from tidevault.jobs import bronze, flatten, gold, live, maintenance, screening, vault
 from tidevault.plans import insurer
 from tidevault.plans.specs import Model
 from tidevault.sources.broker import BronzeTables, MessageSource
@@ -29,7 +30,8 @@ class JobOptions:
         extracts: a folder with each topic's CSV extracts as ``TOPIC/*.csv``.
         replay: rebuild the flatten tables from all of bronze.
         incremental: load the vault only from the messages flattened since the last such run.
-        database: where in Spark's catalog to publish the gold tables as views.
+        rules: a table of quality rules for the flatten and vault jobs, in place of the model's.
+        workers: how many vault tables are merged at once.
         run_type, job_id, job_run_id, stop_on_critical: see ``JobRun``.
     """
 
@@ -39,7 +41,8 @@ class JobOptions:
     extracts: str | None = None
     replay: bool = False
     incremental: bool = False
-    database: str | None = None
+    rules: DataFrame | None = None
+    workers: int = DEFAULT_WORKERS
     run_type: str = "SCHEDULED"
     job_id: str | None = None
     job_run_id: str | None = None
@@ -53,22 +56,23 @@ def _land(run: JobRun, options: JobOptions) -> None:
 
 def _flatten(run: JobRun, options: JobOptions) -> None:
     """Parse landed messages into typed tables, noting drift and checking quality."""
-    flatten.flatten_topics(run, options.model.topics, replay=options.replay)
+    flatten.flatten_topics(run, options.model.topics, replay=options.replay, rules=options.rules)
 
 
 def _load_vault(run: JobRun, options: JobOptions) -> None:
     """Merge the typed tables into hubs, satellites and links, and check references."""
-    if options.incremental:
-        vault.load_new_rows(run, options.model.topics)
-    else:
-        vault.load_vault(run, vault.flatten_feeds(run.lakehouse, options.model.topics))
+    vault.load_topics(
+        run,
+        options.model.vault_topics,
+        incremental=options.incremental,
+        rules=options.rules,
+        workers=options.workers,
+    )
 
 
 def _build_gold(run: JobRun, options: JobOptions) -> None:
     """Rebuild the dimensions and facts from the vault."""
     gold.build_gold(run, options.model)
-    if options.database:
-        gold.publish_views(run.lakehouse, options.database)
 
 
 def _import_history(run: JobRun, options: JobOptions) -> None:
@@ -87,7 +91,7 @@ def _load_extracts(run: JobRun, options: JobOptions) -> None:
 def _stream_vault(run: JobRun, options: JobOptions) -> None:
     """Merge landed messages straight into the vault, without typed tables."""
     landed = BronzeTables(run.lakehouse)
-    streamed_vault.stream_messages_into_vault(run, options.model.topics, landed)
+    streamed_vault.stream_messages_into_vault(run, options.model.vault_topics, landed)
 
 
 def _update_live_tables(run: JobRun, _: JobOptions) -> None:
@@ -105,6 +109,11 @@ def _publish(run: JobRun, options: JobOptions) -> None:
     screening.publish_flattened(run, options.model.topics)
 
 
+def _compact(run: JobRun, _: JobOptions) -> None:
+    """Fold the small folders that merges and streams have left, while no other job runs."""
+    maintenance.compact_tables(run)
+
+
 _JOBS: dict[str, Callable[[JobRun, JobOptions], None]] = {
     bronze.NAME: _land,
     flatten.NAME: _flatten,
@@ -116,6 +125,7 @@ _JOBS: dict[str, Callable[[JobRun, JobOptions], None]] = {
     live.NAME: _update_live_tables,
     screening.QUARANTINE_NAME: _quarantine,
     screening.GATE_NAME: _publish,
+    maintenance.NAME: _compact,
 }
 # The option that names the input of each job that reads from outside the lakehouse.
 _INPUTS = {bronze.NAME: "broker", flatten.HISTORY_NAME: "history", vault.EXTRACTS_NAME: "extracts"}

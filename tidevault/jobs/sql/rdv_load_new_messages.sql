@@ -1,31 +1,30 @@
-WITH messages AS (
-    SELECT replace(fields[1], '_id', '') AS entity, id, event_timestamp, true AS is_new,
-        CASE
-            WHEN entity = 'policy' THEN 'link_policy_customer_agent'
-            WHEN entity IN ('booking', 'claim', 'risk') THEN 'link_' || entity || '_policy'
-        END AS link_table,
-        concat_ws('||', booking_id, claim_id, risk_id, policy_id, customer_id, agent_id)
-            AS link_text
-    FROM typed_messages
-    WHERE topic <> 'payments'
-), events AS (
-    SELECT * FROM messages
-    UNION ALL
-    SELECT entity, id, event_timestamp, false, link_table, link_text FROM all_events
+WITH events AS (
+    SELECT *, (kafka_timestamp, kafka_partition, kafka_offset, is_message) AS arrival,
+        concat_ws('||', name, region, experience_years, email, phone, address, transaction_type,
+            policy_type, amount, claim_amount, premium_amount, risk_score, currency,
+            transaction_date, claim_date, claim_status, fraud_flag, start_date, end_date, status,
+            risk_category, assessment_date, event_type, event_id) AS content
+    FROM flattened_events
 ), keyed AS (
-    SELECT 'hub_' || entity AS table_name, id, id AS key, NULL AS time, is_new FROM events
+    SELECT 'hub_' || entity AS table_name, id AS key, NULL AS time, '' AS content, id, arrival,
+        is_message
+    FROM events
     UNION ALL
-    SELECT 'sat_' || entity, id, id, event_timestamp, is_new FROM events
+    SELECT 'sat_' || entity, id, event_timestamp, content, id, arrival, is_message FROM events
     UNION ALL
-    SELECT link_table, id, link_text, NULL, is_new FROM events WHERE link_table IS NOT NULL
+    SELECT link_table, link_text, NULL, '', id, arrival, is_message FROM events
 ), per_key AS (
-    SELECT table_name, count(*) FILTER (is_new) AS new_rows,
-        bool_and(is_new) FILTER (id IS NOT NULL) AS is_inserted
+    SELECT table_name, id IS NULL AS rejected, count(*) FILTER (is_message) AS messages,
+        bool_and(is_message) AS is_new,
+        arg_max(content, arrival) <> arg_max(content, arrival) FILTER (NOT is_message) AS changed
     FROM keyed
-    GROUP BY table_name, key, time
+    GROUP BY table_name, key, time, rejected
 )
-SELECT table_name, sum(new_rows)::BIGINT AS records_in,
-    count(*) FILTER (is_inserted) AS records_inserted
-FROM per_key
+SELECT table_name, coalesce(sum(messages), 0)::BIGINT AS records_in,
+    coalesce(sum(messages) FILTER (rejected), 0)::BIGINT AS records_rejected,
+    count(*) FILTER (is_new AND NOT rejected) AS records_inserted,
+    count(*) FILTER (changed AND NOT rejected) AS records_updated,
+    records_in - records_inserted - records_updated AS records_skipped,
+    count(*) FILTER (NOT rejected) AS rows_total
+FROM vault_tables LEFT JOIN per_key USING (table_name)
 GROUP BY table_name
-HAVING records_in > 0

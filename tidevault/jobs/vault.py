@@ -5,18 +5,48 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from tidevault.audit.run import JobRun, Step
+from tidevault.concurrency import DEFAULT_WORKERS
 from tidevault.ingestion.extracts import accepted_records, classify_lines, quarantine_lines
+from tidevault.jobs.rule_tables import check_vault_references
 from tidevault.plans.specs import Topic
 from tidevault.quality.rules import TableRule, link_rules
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.streaming.vault import stream_into_vault
 from tidevault.vault.feeds import Feed, event_feed, extract_feed
-from tidevault.vault.loading import merge_feeds
+from tidevault.vault.loading import load_recorded, merge_feeds
 
 NAME = "flatten_to_rdv"
 EXTRACTS_NAME = "extracts_to_rdv"
 
 
+def load_topics(
+    run: JobRun,
+    topics: Sequence[Topic],
+    *,
+    incremental: bool = False,
+    rules: DataFrame | None = None,
+    workers: int = DEFAULT_WORKERS,
+) -> None:
+    """Load the vault from the topics' flatten tables, then check references.
+
+    Args:
+        incremental: read only the messages flattened since the last such run. Imported history
+            is no message; one full load brings it in.
+        rules: a table of rules to check instead of the links' own.
+        workers: how many tables a full load merges at once.
+    """
+    feeds = flatten_feeds(run.lakehouse, topics)
+    if incremental:
+        _fill_new_tables(run, feeds)
+        _load_new_rows(run, topics)
+    else:
+        merge_feeds(run, feeds, workers=workers)
+    if rules is None:
+        check_references(run, feeds)
+    else:
+        check_vault_references(run, rules, topics)
+
+
 def flatten_feeds(lakehouse: Lakehouse, topics: Iterable[Topic]) -> list[Feed]:
     """The topics' whole flatten tables."""
     tables = {topic: lakehouse.table(Layer.FLATTEN, topic.name) for topic in topics}
@@ -34,21 +64,6 @@ def load_vault(run: JobRun, feeds: Sequence[Feed]) -> list[Step]:
     return steps
 
 
-def load_new_rows(run: JobRun, topics: Iterable[Topic]) -> None:
-    """Like ``load_vault``, but for the messages flattened since the last such run only.
-
-    Imported history is no message; one full load brings it in. Progress is tied to a flatten
-    table's stream folder, so a table that was replayed is read from its start.
-    """
-    feeds = {}
-    for topic in topics:
-        table = run.lakehouse.stream_table(Layer.FLATTEN, topic.name)
-        progress = f"vault_{topic.name}_{table.snapshot().stream_folder}"
-        feeds[progress] = event_feed(topic, table.read_stream(), table.name)
-    stream_into_vault(run, feeds)
-    check_references(run, feeds.values())
-
-
 def load_extracts(
     run: JobRun, lines: DataFrame, topics: Sequence[Topic], source: str
 ) -> list[Step]:
@@ -67,3 +82,22 @@ def check_references(run: JobRun, feeds: Iterable[Feed]) -> DataFrame:
         for rule in link_rules(link)
     ]
     return run.check(Layer.VAULT, rules)
+
+
+def _fill_new_tables(run: JobRun, feeds: Iterable[Feed]) -> None:
+    """Give a satellite or link that was added to a loaded hub all that came before it."""
+    for feed in feeds:
+        tables = feed.entity.tables
+        new = [spec for spec in tables if not run.lakehouse.table(Layer.VAULT, spec.table).exists()]
+        for spec in new if feed.entity.hub not in new else ():
+            load_recorded(run, feed, spec, run.started_at)
+
+
+def _load_new_rows(run: JobRun, topics: Iterable[Topic]) -> None:
+    """Progress is tied to a table's stream folder, so one that was replayed is read anew."""
+    feeds = {}
+    for topic in topics:
+        table = run.lakehouse.stream_table(Layer.FLATTEN, topic.name)
+        progress = f"vault_{topic.name}_{table.snapshot().stream_folder}"
+        feeds[progress] = event_feed(topic, table.read_stream(), table.name)
+    stream_into_vault(run, feeds)

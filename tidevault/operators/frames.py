@@ -1,6 +1,6 @@
 """Building, combining and keeping DataFrames."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
@@ -72,31 +72,32 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def write_counted(
-    rows: DataFrame,
-    folder: str,
-    *conditions: Column,
-    omit: Sequence[str] = (),
-    partition_by: str | None = None,
-) -> list[int]:
-    """Write a new Parquet folder; return the number of its rows, then of those per condition.
-
-    The rows are counted in the writing stage, where a task that is run again counts once.
-    ``omit`` names columns that only the conditions need.
+    rows: DataFrame, folder: str, *aggregates: Column, partition_by: str | None = None
+) -> list:
+    """Write a new Parquet folder; return the number of its rows, then some aggregates over them.
+
+    These are taken in the writing stage, where a task that is run again counts once.
     """
-    counts = [F.count("*"), *map(F.count_if, conditions)]
+    values = [each.alias(str(n)) for n, each in enumerate([F.count("*"), *aggregates])]
     observation = Observation()
-    observed = rows.observe(observation, *[each.alias(str(n)) for n, each in enumerate(counts)])
-    observed.drop(*omit).write.options(**PARQUET_OPTIONS).parquet(folder, partitionBy=partition_by)
+    observed = rows.observe(observation, *values)
+    observed.write.options(**PARQUET_OPTIONS).parquet(folder, partitionBy=partition_by)
     found = observation.get
-    return [found[str(n)] for n in range(len(counts))]
+    return [found[str(n)] for n in range(len(values))]
 
 
-def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Like ``materialize``, with the number of rows that meet ``where``, or of all."""
+def materialize_observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like ``materialize``, with the number of rows and some aggregates over them."""
     spark = rows.sparkSession
     folder = new_scratch_folder(spark, "rows")
-    _, count = write_counted(rows, folder, F.lit(True) if where is None else where)
-    return spark.read.schema(rows.schema).parquet(folder), count
+    values = write_counted(rows, folder, *aggregates)
+    return spark.read.schema(rows.schema).parquet(folder), values
+
+
+def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Like ``materialize``, with the number of rows that meet ``where``, or of all."""
+    stored, counts = materialize_observed(rows, *([] if where is None else [F.count_if(where)]))
+    return stored, counts[-1]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

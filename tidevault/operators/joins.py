@@ -37,10 +37,15 @@ def lookup(
     return joined.select(*rows.columns, *added)
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur among the others. Null keys match each other."""
-    other_keys = others.select([F.col(key).alias(f"_other_{key}") for key in keys])
-    return rows.join(other_keys, [F.equal_null(key, f"_other_{key}") for key in keys], "left_anti")
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the keys, going by a 64-bit hash of their columns.
+
+    Unless the distinct keys are too many to broadcast, the rows are sifted where they lie.
+    """
+    digest = F.xxhash64(*keys.columns)
+    wanted = keys.select(digest.alias("_wanted")).distinct()
+    wanted = broadcast_if_few(wanted, wanted.count())
+    return rows.join(wanted, digest == F.col("_wanted"), "left_semi")
 
 
 def fan_out(

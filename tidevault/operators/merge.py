@@ -3,8 +3,8 @@
 Incoming rows must be unique per key. Keys are never null; a part that can be goes into a struct,
 within which nulls are equal. Rows that were just reduced by the same key are not shuffled again.
 
-A stream's batch is usually small next to the table. It passes ``sift_by``: some or all of its key
-columns, taken before any shuffle so that they are cheap to read. See ``stored_near``.
+A stream's batch is usually small next to the table. It passes ``sift_by``: its key columns, taken
+before any shuffle so that they are cheap to read. Only stored rows with those keys are then joined.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.operators.joins import MAX_BROADCAST_KEYS
-from tidevault.sources.tables import Snapshot, Table
+from tidevault.operators.frames import materialize_observed
+from tidevault.operators.joins import broadcast_if_few, matching
+from tidevault.sources.tables import PARTITION, WHOLE, Table
 
 # A condition over a stored row and the incoming row with the same key, both given as structs.
 type Comparison = Callable[[Column, Column], Column]
@@ -28,11 +29,12 @@ class MergeCounts(NamedTuple):
 def insert_new(
     table: Table, rows: DataFrame, keys: Sequence[str], *, sift_by: DataFrame | None = None
 ) -> MergeCounts:
-    """Add the rows whose key the table lacks. Stored rows stay untouched."""
+    """Add the rows whose key the table lacks. Of the stored rows, only the keys are read."""
     base = table.snapshot_or_empty(rows.schema)
     if base.folders:
-        rows = rows.join(stored_near(table, sift_by, base), list(keys), "left_anti")
-    return MergeCounts(table.insert(base, rows))
+        stored = table.read(base) if sift_by is None else matching(table.read(base), sift_by)
+        rows = rows.join(stored, list(keys), "left_anti")
+    return MergeCounts(table.write(base, rows))
 
 
 def upsert(
@@ -40,22 +42,48 @@ def upsert(
     rows: DataFrame,
     keys: Sequence[str],
     *,
+    partition: Column,
     replace_if: Comparison,
     count_if: Comparison | None = None,
     sift_by: DataFrame | None = None,
 ) -> MergeCounts:
     """Add rows with new keys and replace stored rows where ``replace_if`` holds.
 
-    ``count_if`` narrows which replacements are reported as updates.
+    Only partitions in which a row is replaced are rewritten. With ``sift_by``, only those of the
+    batch's keys are read.
+
+    Args:
+        partition: a short name such as a month, never null, that follows from the key columns.
+        count_if: narrows which replacements are reported as updates.
     """
     base = table.snapshot_or_empty(rows.schema)
     if not base.folders:
-        return MergeCounts(table.insert(base, rows))
+        return MergeCounts(table.write(base, rows.withColumn(PARTITION, partition)))
+    if WHOLE in base.folders:
+        # Rows that were added without a partition must first move to where they are looked for.
+        table.write(base, table.read(base, [WHOLE]).withColumn(PARTITION, partition), [WHOLE])
+        base = table.snapshot()
+    if sift_by is None:
+        stored = table.read(base)
+    else:
+        [touched] = sift_by.agg(F.collect_set(partition)).first()
+        stored = matching(table.read(base, touched), sift_by)
+
     is_update = F.col("is_update")
     is_reported = count_if(F.col("stored"), F.struct(*rows.columns)) if count_if else is_update
-    stored = stored_near(table, sift_by, base)
-    changes = changes_to(stored, table.checked(rows, base), keys, replace_if)
-    return MergeCounts(*table.apply_changes(base, changes, keys, is_update, is_reported))
+    changes, (total, replaced, reported, rewritten) = materialize_observed(
+        changes_to(stored, table.checked(rows, base), keys, replace_if).select(
+            *rows.columns, is_update, is_reported.alias("is_reported")
+        ),
+        F.count_if(is_update),
+        F.count_if("is_reported"),
+        F.collect_set(F.when(is_update, partition)),
+    )
+    outdated = broadcast_if_few(changes.where(is_update).select(*keys), replaced)
+    kept = table.read(base, rewritten).join(outdated, list(keys), "left_anti")
+    merged = kept.unionByName(changes.select(*rows.columns)).withColumn(PARTITION, partition)
+    table.write(base, merged, replacing=rewritten)
+    return MergeCounts(total - replaced, reported)
 
 
 def changes_to(
@@ -69,18 +97,3 @@ def changes_to(
     known = stored.select(*keys, whole_row.alias("stored"), F.lit(True).alias("is_update"))
     paired = rows.join(known, list(keys), "left").withColumn("is_update", F.isnotnull("is_update"))
     return paired.where(~F.col("is_update") | replace_if(F.col("stored"), whole_row))
-
-
-def stored_near(table: Table, keys: DataFrame | None, base: Snapshot | None = None) -> DataFrame:
-    """All stored rows of the given keys, and perhaps all of some other keys too.
-
-    The keys are counted. If they are few, and fewer than the table's rows, their hashes are
-    broadcast to sift the table, which then need not be shuffled. Otherwise all of it is returned.
-    """
-    base = base or table.snapshot()
-    limit = min(MAX_BROADCAST_KEYS, base.stored_rows)
-    if keys is None or not limit or keys.count() >= limit:
-        return table.read(base)
-    digest = F.xxhash64(*keys.columns)
-    wanted = F.broadcast(keys.select(digest.alias("_wanted")))
-    return table.read(base, lambda part: part.join(wanted, digest == F.col("_wanted"), "left_semi"))

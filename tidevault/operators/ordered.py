@@ -86,6 +86,27 @@ def last_known(value: Column | str) -> Measure:
     )
 
 
+def last_items(items: str, count: int) -> Measure:
+    """The last ``count`` items in the arrays of all rows before. No array may be empty."""
+
+    def before(arrays: Column | str, window: WindowSpec) -> Column:
+        return tail(F.flatten(F.collect_list(arrays).over(window.rowsBetween(-count, -1))), count)
+
+    def summary(position: Column) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct(position, items)))
+        return tail(F.flatten(in_order[items]), count)
+
+    def combine(own: Column, carried: Column) -> Column:
+        return F.coalesce(tail(F.concat(carried, own), count), own)
+
+    return Measure(lambda window: before(items, window), summary, before, combine)
+
+
+def tail(items: Column, count: int) -> Column:
+    """The last ``count`` items of an array, or all if it has fewer."""
+    return F.reverse(F.slice(F.reverse(items), 1, count))
+
+
 def previous(value: Column | str) -> Measure:
     """The value in the row before; null in a group's first row."""
     return _neighbour(value, F.lag, F.max_by)

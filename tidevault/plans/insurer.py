@@ -1,5 +1,7 @@
 """The insurer's model: six event topics, their vault tables and the reporting star."""
 
+from dataclasses import replace
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -119,13 +121,21 @@ DIM_POLICY = Dimension(
 
 _PARTIES = (DimensionKey(LINK_POLICY, DIM_CUSTOMER), DimensionKey(LINK_POLICY, DIM_AGENT))
 FACT_CLAIMS = Fact(
-    "fact_claims", SAT_CLAIM, ("claim_amount",), (DimensionKey(LINK_CLAIM, DIM_POLICY),)
+    "fact_claims",
+    SAT_CLAIM,
+    ("claim_amount",),
+    (DimensionKey(LINK_CLAIM, DIM_POLICY),),
+    Grain.PER_COMBINATION,
 )
 FACT_POLICIES = Fact(
     "fact_policies", SAT_POLICY, ("premium_amount",), _PARTIES, Grain.PER_DIMENSION
 )
 FACT_BOOKINGS = Fact(
-    "fact_bookings", SAT_BOOKING, ("amount",), (DimensionKey(LINK_BOOKING, DIM_POLICY),)
+    "fact_bookings",
+    SAT_BOOKING,
+    ("amount",),
+    (DimensionKey(LINK_BOOKING, DIM_POLICY),),
+    Grain.PER_COMBINATION,
 )
 
 MODEL = Model(
@@ -143,12 +153,15 @@ PAYMENTS = event_topic(
     ),
     refers_to=(HUB_POLICY,),
 )
+UNMODELLED_PAYMENTS = Topic(PAYMENTS.name, PAYMENTS.schema)
 FACT_RISKS = Fact(
     "fact_risks",
     SAT_RISK,
     ("risk_score", "risk_category", "assessment_date"),
     (DimensionKey(LINK_RISK, DIM_POLICY),),
+    Grain.PER_COMBINATION,
 )
+FACT_CLAIMS_PER_LINK = replace(FACT_CLAIMS, grain=Grain.PER_LINK)
 FACT_POLICIES_PER_LINK = Fact("fact_policies_per_link", SAT_POLICY, ("premium_amount",), _PARTIES)
 SAT_POLICY_PARTIES = Satellite(
     HUB_POLICY, ("premium_amount", "customer_id", "agent_id"), table="sat_policy_parties"
@@ -157,6 +170,16 @@ FACT_POLICIES_CURRENT = Fact(
     "fact_policies_current", SAT_POLICY_PARTIES, ("premium_amount",), _PARTIES, Grain.CURRENT
 )
 
+# Policies with a second satellite, for their cover alone, and a second link, to their agent alone.
+SAT_POLICY_COVER = Satellite(
+    HUB_POLICY, ("start_date", "end_date", "status"), table="sat_policy_cover"
+)
+LINK_POLICY_AGENT = Link(HUB_POLICY, (Reference(HUB_AGENT),))
+POLICIES_WITH_COVER = replace(
+    POLICIES,
+    entity=Entity(HUB_POLICY, (SAT_POLICY, SAT_POLICY_COVER), (LINK_POLICY, LINK_POLICY_AGENT)),
+)
+
 # The next version of the booking schema, which drops the type and gains the sales channel.
 SAT_BOOKING_WITH_CHANNEL = Satellite(
     HUB_BOOKING,

@@ -124,6 +124,15 @@ class Link:
     def columns(self) -> tuple[str, ...]:
         return (self.hub.business_key, *(reference.column for reference in self.references))
 
+    @property
+    def collisions(self) -> str | None:
+        """The quarantine table of the combinations that may share a key with another.
+
+        With one reference, that takes a separator inside an id, which is rare enough to list.
+        """
+        is_listed = len(self.references) == 1 and not self.null_safe
+        return f"{self.table}_collisions" if is_listed else None
+
     def reference_to(self, hub: Hub) -> Reference:
         matching = [reference for reference in self.references if reference.hub == hub]
         if len(matching) != 1:
@@ -167,29 +176,33 @@ class Topic:
 
     Attributes:
         name: also the name of its bronze and flatten tables.
+        entity: the vault tables that it feeds. Without any, it is only landed and flattened.
         broker_topic: its name on the broker, if that differs.
-        rules: checks of its flatten table; by default no null key and at least one row.
+        rules: checks of its flatten table. With an entity, by default no null key and at least
+            one row.
     """
 
     name: str
     schema: StructType = field(hash=False)
-    entity: Entity
+    entity: Entity | None = None
     broker_topic: str = ""
     rules: tuple[Rule, ...] = ()
 
     def __post_init__(self) -> None:
-        has_key = Rule(CheckType.NULL_RATE, 0.0, self.key, Severity.CRITICAL)
-        _default(self, broker_topic=self.name, rules=(has_key, NOT_EMPTY))
-        columns = [*self.schema.names, *ARRIVAL_ORDER]
-        _require(f"topic {self.name}", self.entity.source_columns, columns)
+        _default(self, broker_topic=self.name)
+        if self.entity:
+            has_key = Rule(CheckType.NULL_RATE, 0.0, self.key, Severity.CRITICAL)
+            _default(self, rules=(has_key, NOT_EMPTY))
+            columns = [*self.schema.names, *ARRIVAL_ORDER]
+            _require(f"topic {self.name}", self.entity.source_columns, columns)
 
     @property
-    def key(self) -> str:
-        return self.entity.hub.business_key
+    def key(self) -> str | None:
+        return self.entity.hub.business_key if self.entity else None
 
     @property
     def entity_name(self) -> str:
-        return self.entity.hub.name
+        return self.entity.hub.name if self.entity else self.name
 
     @property
     def event_table(self) -> str:
@@ -242,12 +255,16 @@ class Grain(Enum):
         PER_DIMENSION: each dimension is resolved on its own, so two dimensions behind a link
             with n rows give n squared. Kept for reports that were built on that shape.
         PER_LINK: one row per link row, with the references that occurred together.
+        PER_COMBINATION: likewise, but combinations that share a link row, such as ``('a', 'b')``
+            and ``('a||b', null)``, each get their own. Links with several references must then be
+            ``null_safe``.
         CURRENT: exactly one row, with the references of the latest satellite row. The satellite
             must keep them among its attributes, since a link can't tell which is current.
     """
 
     PER_DIMENSION = auto()
     PER_LINK = auto()
+    PER_COMBINATION = auto()
     CURRENT = auto()
 
 
@@ -267,6 +284,9 @@ class Fact:
         if self.grain is Grain.CURRENT:
             references = [key.reference.column for key in self.keys]
             _require(self.table, references, self.satellite.attributes)
+        merging = [link.table for link in self.links if not (link.null_safe or link.collisions)]
+        if self.grain is Grain.PER_COMBINATION and merging:
+            raise ValueError(f"{self.table} needs {', '.join(merging)} to be null_safe")
 
     @property
     def hub(self) -> Hub:
@@ -305,6 +325,10 @@ class Model:
             if len(set(names)) < len(names):
                 raise ValueError(f"a name is declared twice among {', '.join(names)}")
 
+    @property
+    def vault_topics(self) -> tuple[Topic, ...]:
+        return tuple(topic for topic in self.topics if topic.entity)
+
     @property
     def gold_sources(self) -> tuple[VaultTable, ...]:
         """The vault tables that the dimensions and facts are built from."""

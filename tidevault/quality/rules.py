@@ -110,9 +110,9 @@ def evaluate(rules: DataFrame, tables: Tables) -> DataFrame:
     However many rules there are, a table is scanned once for all its row counts and null rates,
     and all references share one shuffle.
     """
-    described = rules.withColumn("_subject", F.struct(*_Subject._fields))
-    # Rules are configuration. What they measure shapes the plan, so that much is collected.
-    named = described.where(F.col("table_name").isin(*tables)).select("_subject.*").distinct()
+    described = rules.withColumn("_subject", _known_subject(tables))
+    # What the rules measure shapes the plan. The tables' columns bound how much that can be.
+    named = described.where(F.isnotnull("_subject")).select("_subject.*").distinct()
     counts = _measure(map(_Subject._make, named.collect()), tables)
     records = [{"_subject": subject._asdict(), **found} for subject, found in counts.items()]
     measurements = local_frame(rules.sparkSession, records, _MEASUREMENT_SCHEMA)
@@ -129,6 +129,22 @@ def evaluate_declared(spark: SparkSession, rules: Iterable[TableRule], tables: T
     return _judged(local_frame(spark, records, _MEASURED_RULE_SCHEMA))
 
 
+def _known_subject(tables: Tables) -> Column:
+    """A rule's subject without the parts that its type ignores; null if any other is unknown."""
+    columns = [f"{table}\n{column}" for table, rows in tables.items() for column in rows.columns]
+    check_type = F.col("check_type")
+    is_rate, is_reference = check_type.isin(*_RATES), check_type == CheckType.REFERENTIAL_INTEGRITY
+    is_known = (
+        check_type.isin(*CheckType)
+        & F.col("table_name").isin(*tables)
+        & (~is_rate | F.concat("table_name", F.lit("\n"), "column_name").isin(columns))
+        & (~is_reference | F.concat("ref_table", F.lit("\n"), "ref_column").isin(columns))
+    )
+    used = {"column_name": is_rate, "ref_table": is_reference, "ref_column": is_reference}
+    parts = [F.when(is_used, F.col(name)).alias(name) for name, is_used in used.items()]
+    return F.when(is_known, F.struct("check_type", "table_name", *parts))
+
+
 def _judged(measured: DataFrame) -> DataFrame:
     rate = F.try_divide("violations", "row_count")
     actual = F.when(F.col("check_type").isin(*_RATES), rate).otherwise(F.col("row_count"))

@@ -1,12 +1,15 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+import fcntl
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-# The local file system renames over an existing file, so threads take turns to check and rename.
-_PUBLISHING = threading.Lock()
+_TAKING_TURNS = threading.Lock()
 
 
 class Folder:
@@ -14,7 +17,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location.rstrip("/")
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._path_type = self._hadoop("Path")
         self._files = self._path_type(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -41,19 +45,63 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Create a file that appears whole or not at all. False if the name is taken."""
-        target, draft = self._resolve(name), self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def publish_text(self, name: str, text: str) -> None:
+        """Create or replace a file, so that readers find either the old text or the new one."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        if mounted := self._mounted():
+            (mounted / draft).write_text(text, encoding="utf-8")
+            (mounted / draft).replace(mounted / name)
+        elif self._files.getScheme() in ("s3a", "gs"):
+            # An object appears whole when it is closed, whereas renaming one takes two steps.
+            self._write_text(name, text)
+        else:
+            self._write_text(draft, text)
+            modes = self._hadoop("Options$Rename")
+            overwrite = self._spark.sparkContext._gateway.new_array(modes, 1)
+            overwrite[0] = modes.OVERWRITE
+            context = self._hadoop("FileContext").getFileContext(self._files.getConf())
+            context.rename(self._resolve(draft), self._resolve(name), overwrite)
+
+    @contextmanager
+    def staging_for(self, name: str) -> Iterator[str]:
+        """A new path to write to, whose files then move into a subfolder one by one."""
+        staging = f"_staging-{uuid.uuid4().hex}"
+        yield self.path(staging)
+        self._files.mkdirs(self._resolve(name))
+        for file in self.names_in(staging):
+            source, target = (self._resolve(f"{folder}/{file}") for folder in (staging, name))
+            if not self._files.rename(source, target):
+                raise OSError(f"could not move {file} to {self.path(name)}")
+        self._files.delete(self._resolve(staging), True)
+
+    @contextmanager
+    def locked(self) -> Iterator[None]:
+        """Keep out other threads and, where the folder is mounted, other processes too."""
+        if mounted := self._mounted():
+            with open(mounted / "_lock", "w") as lock:
+                fcntl.flock(lock, fcntl.LOCK_EX)
+                yield
+        else:
+            with _TAKING_TURNS:
+                yield
+
+    def _mounted(self) -> Path | None:
+        """The folder, created if need be, if it is on this machine's own file system."""
+        scheme, _, path = self.uri.partition(":")
+        if scheme != "file":
+            return None
+        Path(path).mkdir(parents=True, exist_ok=True)
+        return Path(path)
+
+    def _write_text(self, name: str, text: str) -> None:
+        stream = self._files.create(self._resolve(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        with _PUBLISHING:
-            published = not self._files.exists(target) and self._files.rename(draft, target)
-        if not published:
-            self._files.delete(draft, False)
-        return published
+
+    def _hadoop(self, class_name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{class_name}")
 
     def _resolve(self, name: str):
         return self._path_type(self.path(name))

@@ -1,6 +1,7 @@
 """Names and locations of the tables and stream checkpoints of one catalog in one environment."""
 
 import re
+import uuid
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import Self
@@ -12,8 +13,10 @@ from pyspark.sql.types import StringType
 from tidevault.operators.frames import empty_frame, schema_of, union_all
 from tidevault.session import new_scratch_folder
 from tidevault.sources.files import Folder
+from tidevault.sources.logs import ChangeLog, RecordLog
 from tidevault.sources.stream_tables import StreamTable
 from tidevault.sources.tables import Table
+from tidevault.sources.views import View
 
 
 class Layer(StrEnum):
@@ -35,12 +38,16 @@ class Lakehouse:
     """Tables are named ``catalog.layer.table`` and stored under ``base_location/env/catalog``.
 
     Checkpoints lie under the same root, so environments and catalogs never share progress.
+
+    Attributes:
+        in_catalog: whether every table has a view in Spark's catalog; see ``sql_name``.
     """
 
     spark: SparkSession
     catalog: str
     env: str
     base_location: str
+    in_catalog: bool = True
 
     def __post_init__(self) -> None:
         _require_name("catalog", self.catalog)
@@ -51,7 +58,8 @@ class Lakehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty lakehouse in the session's shared folder, for one-off runs."""
-        return cls(spark, "main", "adhoc", new_scratch_folder(spark, "lakehouse"))
+        env, location = f"adhoc_{uuid.uuid4().hex[:12]}", new_scratch_folder(spark, "lakehouse")
+        return cls(spark, "main", env, location, in_catalog=False)
 
     @property
     def root(self) -> str:
@@ -61,14 +69,24 @@ class Lakehouse:
         _require_name("table", name)
         return f"{self.catalog}.{layer}.{name}"
 
+    def sql_name(self, layer: Layer, name: str) -> str:
+        """What plain SQL calls the table: ``CATALOG_ENV_LAYER.TABLE``."""
+        return str(self._view(layer, name))
+
     def table(self, layer: Layer, name: str) -> Table:
         if layer in _STREAMED_LAYERS:
             return self.stream_table(layer, name)
-        return Table(self.spark, self.table_name(layer, name), f"{self.root}/{layer}/{name}")
+        kind = {Layer.LIVE: ChangeLog, Layer.AUDIT: RecordLog}.get(layer, Table)
+        return kind(*self._place(layer, name))
 
     def stream_table(self, layer: Layer, name: str) -> StreamTable:
-        location, checkpoints = f"{self.root}/{layer}/{name}", self.checkpoint(layer, name)
-        return StreamTable(self.spark, self.table_name(layer, name), location, checkpoints)
+        return StreamTable(*self._place(layer, name), self.checkpoint(layer, name))
+
+    def change_log(self, name: str) -> ChangeLog:
+        return ChangeLog(*self._place(Layer.LIVE, name))
+
+    def audit_log(self, name: str) -> RecordLog:
+        return RecordLog(*self._place(Layer.AUDIT, name))
 
     def read(self, layer: Layer, name: str) -> DataFrame:
         return self.table(layer, name).read()
@@ -89,18 +107,20 @@ class Lakehouse:
         names = union_all([empty_frame(self.spark, schema_of(table_name=StringType())), *parts])
         return names.groupBy("table_name").agg(F.count("*").alias("rows_total"))
 
-    def register_views(self, *layers: Layer) -> None:
-        """Make the layers' tables, as they are now, available to SQL as ``layer_table``."""
-        for layer in layers:
-            for name, table in self.tables(layer).items():
-                table.read().createOrReplaceTempView(f"`{layer}_{name}`")
-
     def checkpoint(self, layer: Layer, name: str) -> str:
         return f"{self.root}/checkpoints/{layer}/{name}"
 
     def model_location(self, name: str, version: str) -> str:
         return f"{self.root}/models/{name}/{version}"
 
+    def _place(self, layer: Layer, name: str) -> tuple[SparkSession, str, str, View | None]:
+        view = self._view(layer, name) if self.in_catalog else None
+        return self.spark, self.table_name(layer, name), f"{self.root}/{layer}/{name}", view
+
+    def _view(self, layer: Layer, name: str) -> View:
+        names = (re.sub(r"\W", "_", part) for part in (f"{self.catalog}_{self.env}_{layer}", name))
+        return View(self.spark, *names, f"{self.root}/databases/{layer}")
+
 
 def _require_name(kind: str, name: str) -> None:
     if not name or not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):

@@ -1,7 +1,7 @@
 """Append-only tables that one stream writes and the next one reads."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +11,8 @@ from pyspark.sql.types import StructType
 
 from tidevault.operators.frames import PARQUET_OPTIONS, conform
 from tidevault.sources.files import Folder
-from tidevault.sources.tables import (
-    KeyFilter,
-    MissingTableError,
-    SchemaMismatchError,
-    Snapshot,
-    Table,
-)
+from tidevault.sources.tables import WHOLE, MissingTableError, SchemaMismatchError, Snapshot, Table
+from tidevault.sources.views import View
 
 # Spark keeps only the latest progress reports, so they are read while the stream runs.
 _PROGRESS_POLL_SECONDS = 1
@@ -30,19 +25,21 @@ class StreamTable(Table):
     A sink folder and its checkpoint share a name, so neither is ever resumed without the other.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str, checkpoints: str) -> None:
-        super().__init__(spark, name, location)
+    def __init__(
+        self, spark: SparkSession, name: str, location: str, view: View | None, checkpoints: str
+    ) -> None:
+        super().__init__(spark, name, location, view)
         self._checkpoints = checkpoints
 
-    def read(self, snapshot: Snapshot | None = None, only: KeyFilter | None = None) -> DataFrame:
+    def read(
+        self, snapshot: Snapshot | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
         snapshot = snapshot or self.snapshot()
         if not self._has_sink(snapshot):
-            return super().read(snapshot, only)
+            return super().read(snapshot, partitions)
         # Spark goes by a sink's log only if the sink is the one path that it is given.
         rows = self._scan(snapshot.schema, [snapshot.stream_folder])
-        if snapshot.folders:
-            rows = rows.unionByName(super().read(snapshot))
-        return only(rows) if only else rows
+        return rows.unionByName(super().read(snapshot, partitions)) if snapshot.folders else rows
 
     def adopt(self, path: str) -> int:
         """Make existing Parquet files part of the table where they lie; return their row count.
@@ -53,7 +50,7 @@ class StreamTable(Table):
         rows = self.spark.read.parquet(uri)
         self._widened(base.schema, rows.schema.toNullable())
         count = rows.count()
-        self._publish(base.successor(folders={**base.folders, uri: count}))
+        self._switch(base, folders={WHOLE: [*base.folders_of(), uri]})
         return count
 
     def read_stream(self, **options: str) -> DataFrame:
@@ -72,9 +69,12 @@ class StreamTable(Table):
         base = self.snapshot_or_empty(stream.schema)
         schema = self._widened(base.schema, stream.schema.toNullable())
         folder = base.stream_folder or _new_stream_folder()
-        if (schema, folder) != (base.schema, base.stream_folder):
-            self._publish(base.successor(schema=schema, stream_folder=folder))
-        return self._run(stream, folder)
+        state = self._switch(base, schema=schema, stream_folder=folder)
+        try:
+            return self._run(stream, folder)
+        finally:
+            # The view takes in the finished batches, also those of a stream that then failed.
+            self._switch(state)
 
     def replay(self, stream: DataFrame) -> int:
         """Replace the streamed rows and the schema by reading the stream from its start.
@@ -86,11 +86,17 @@ class StreamTable(Table):
         schema, folder = stream.schema.toNullable(), _new_stream_folder()
         imported = {}
         if base.folders:
-            imported = self._write(conform(super().read(base), schema))
+            imported, _ = self._write_folders(conform(super().read(base), schema), base)
         count = self._run(stream, folder)
-        self._publish(base.successor(schema=schema, folders=imported, stream_folder=folder))
+        self._switch(base, schema=schema, folders=imported, stream_folder=folder)
         return count
 
+    def _query(self, state: Snapshot) -> str:
+        names = [*state.folders_of(), *([state.stream_folder] if self._has_sink(state) else [])]
+        uris = [Folder(self.spark, self.folder.path(name)).uri for name in names]
+        parts = [self.view.typed_files(uri, state.schema) for uri in uris]
+        return " UNION ALL ".join(parts) or super()._query(state)
+
     def _run(self, stream: DataFrame, folder: str) -> int:
         writer = (
             stream.observe("written", F.count("*").alias("rows"))

@@ -1,37 +1,29 @@
 """Parquet tables whose changes become visible whole or not at all.
 
-Spark writes every change to a new folder. The change is then published by adding a small numbered
-file that lists the table's folders. Readers go by the highest number, so they never see half a
-write, and a failed write needs no cleanup before the next attempt.
-
-A changed row is written as a *correction* beside the row that it replaces, so a merge writes only
-what changed, however large the table is. No data is overwritten or deleted here.
+Spark writes every change to a new folder. The change is then published by replacing one small
+file, the pointer, which names the folders of each partition. Readers never see half a write, and a
+failed write needs no cleanup before the next attempt. No data is overwritten or deleted here.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidevault.operators.frames import empty_frame, write_counted
-from tidevault.operators.joins import without_keys
 from tidevault.sources.files import Folder
+from tidevault.sources.views import View, folders_query
 
-# The number of the snapshot in which a row took the place of another. Null in first rows.
-REVISION = "_revision"
-# A writer that leaves a table beyond one of these limits compacts it.
-MAX_FOLDERS = 64
-MAX_CORRECTED_SHARE = 0.5
-
-_APPEND_ATTEMPTS = 20
+# Rows that are written with this column are partitioned by it. It is not read back.
+PARTITION = "table_partition"
+# The one partition of all other rows.
+WHOLE = ""
 
-# Picks rows by their key, and so can be applied before corrections are.
-type KeyFilter = Callable[[DataFrame], DataFrame]
+_POINTER = "_current.json"
 
 
 class MissingTableError(LookupError):
@@ -52,37 +44,28 @@ class MicroBatch(NamedTuple):
     stream_id: str
     number: int
 
-    def __str__(self) -> str:
-        return f"{self.stream_id}/{self.number:010d}"
-
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table.
+    """What the pointer says.
 
     Attributes:
-        folders: its folders, with the number of rows in each.
-        corrections: likewise for the rows that replace all earlier ones with the same ``key``.
-        stream_folder: the folder that a stream appends to, if any.
-        batches: per stream, the last micro-batch that this state includes.
+        version: how often it has been switched.
+        folders: the folders of each partition.
+        batches: per stream, the last micro-batch that has been written.
+        key, stream_folder: see ``ChangeLog`` and ``StreamTable``.
     """
 
     version: int
     schema: StructType
-    folders: Mapping[str, int] = field(default_factory=dict)
-    corrections: Mapping[str, int] = field(default_factory=dict)
-    key: Sequence[str] = ()
-    stream_folder: str | None = None
+    folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
     batches: Mapping[str, int] = field(default_factory=dict)
+    key: Sequence[str] = field(default_factory=list)
+    stream_folder: str | None = None
 
-    @property
-    def stored_rows(self) -> int:
-        """The number of rows, replaced ones included."""
-        return sum(self.folders.values()) + sum(self.corrections.values())
-
-    def successor(self, batch: MicroBatch | None = None, **changes) -> Self:
-        batches = {**self.batches, batch.stream_id: batch.number} if batch else self.batches
-        return replace(self, version=self.version + 1, batches=batches, **changes)
+    def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
+        chosen = self.folders if partitions is None else partitions
+        return [name for partition in chosen for name in self.folders.get(partition, ())]
 
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
@@ -94,214 +77,122 @@ class Snapshot:
 
 
 class Table:
-    """A named table at a location.
+    """A named table at a location, for one writer at a time.
 
-    A write that takes a ``base`` fails unless the table is still in that state. One that takes a
-    ``batch`` notes it in the same step, so that a stream can tell when it is being replayed.
+    A write that takes a ``batch`` notes it in the same step, so that a stream can tell when it is
+    being replayed. Every write ends by pointing the table's ``view``, if it has one, at its rows.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str) -> None:
+    def __init__(
+        self, spark: SparkSession, name: str, location: str, view: View | None = None
+    ) -> None:
         self.spark = spark
         self.name = name
         self.folder = Folder(spark, location)
+        self.view = view
 
     def exists(self) -> bool:
-        return self._has_version(1)
+        return self.folder.exists(_POINTER)
 
     def includes(self, batch: MicroBatch) -> bool:
         """Whether a write has noted the batch, which must then not be applied again."""
         return self.exists() and self.snapshot().batches.get(batch.stream_id, -1) >= batch.number
 
     def snapshot(self) -> Snapshot:
-        """The current state. Versions have no gaps, so the last is found without listing them."""
-        version, stride = 0, 1
-        while stride:
-            if self._has_version(version + stride):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if not version:
+        if not self.exists():
             raise MissingTableError(f"{self.name} does not exist at {self.folder.location}")
-        return Snapshot.from_json(self.folder.read_text(_snapshot_file(version)))
+        return Snapshot.from_json(self.folder.read_text(_POINTER))
 
     def snapshot_or_empty(self, schema: StructType) -> Snapshot:
         """The current state or, if there is none, one from which a write creates the table."""
-        return self.snapshot() if self.exists() else Snapshot(0, schema.toNullable())
+        columns = StructType([column for column in schema if column.name != PARTITION])
+        return self.snapshot() if self.exists() else Snapshot(0, columns.toNullable())
 
     def create_if_missing(self, schema: StructType) -> Snapshot:
         """The current state, of a new empty table if there was none."""
-        first = Snapshot(1, schema.toNullable())
-        return first if not self.exists() and self._try_publish(first) else self.snapshot()
+        return self._switch(self.snapshot_or_empty(schema))
 
-    def read(self, snapshot: Snapshot | None = None, only: KeyFilter | None = None) -> DataFrame:
+    def read(
+        self, snapshot: Snapshot | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
         """The rows as they are now, or in a given state. Later writes don't show in them."""
-        return self._in_force(snapshot or self.snapshot(), only).drop(REVISION)
-
-    def read_revisions(self, *, replaced_too: bool) -> DataFrame:
-        """The rows with their ``REVISION``.
+        snapshot = snapshot or self.snapshot()
+        return self._scan(snapshot.schema, snapshot.folders_of(partitions))
 
-        Taking the replaced ones too spares a join to a caller who picks the last per key anyway.
-        """
-        state = self.snapshot()
-        if replaced_too:
-            return self._scan(_with_revision(state.schema), [*state.folders, *state.corrections])
-        return self._in_force(state)
+    def append(self, rows: DataFrame, batch: MicroBatch | None = None) -> int:
+        """Add rows and return their number. A batch that the table includes is not added again."""
+        if batch and self.includes(batch):
+            return 0
+        return self.write(self.snapshot_or_empty(rows.schema), rows, batch=batch)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows and return their number. Several writers may append at once."""
-        base = self.snapshot_or_empty(rows.schema)
-        added = self._write(self.checked(rows, base))
-        for _ in range(_APPEND_ATTEMPTS):
-            try:
-                self._extend(base, added)
-                return sum(added.values())
-            except ConcurrentWriteError:
-                base = self.snapshot()
-        raise ConcurrentWriteError(f"{self.name} kept changing during an append")
-
-    def insert(self, base: Snapshot, rows: DataFrame, batch: MicroBatch | None = None) -> int:
-        """Add rows that were found missing from a state, and return their number."""
-        added = self._write(self.checked(rows, base))
-        self._extend(base, added, batch=batch)
-        return sum(added.values())
-
-    def apply_changes(
+    def write(
         self,
         base: Snapshot,
-        changes: DataFrame,
-        key: Sequence[str],
-        is_update: Column,
-        counted: Column,
-    ) -> tuple[int, int]:
-        """Add some rows and correct others in one step; return how many are added and ``counted``.
-
-        ``changes`` has the table's columns and any others that the two conditions need.
-        """
-        name = _new_folder()
-        rows = changes.select(
-            *base.schema.names,
-            F.when(is_update, _next_revision(base)).alias(REVISION),
-            is_update.alias("is_update"),
-            counted.alias("_counted"),
-        )
-        conditions = F.col("is_update"), F.col("_counted")
-        total, updated, count = write_counted(
-            rows, self.folder.path(name), *conditions, omit=["_counted"], partition_by="is_update"
-        )
-        added = {f"{name}/is_update=false": total - updated} if total > updated else {}
-        corrections = {f"{name}/is_update=true": updated} if updated else {}
-        self._extend(replace(base, key=key), added, corrections)
-        return total - updated, count
-
-    def overwrite_keys(
-        self, rows: DataFrame, key: Sequence[str], batch: MicroBatch | None = None
-    ) -> None:
-        """Put the rows in place of all that share a key with them, without reading the table."""
-        base = self.snapshot_or_empty(rows.schema)
-        if not base.folders:
-            self.insert(base, rows, batch)
-            return
-        revised = self.checked(rows, base).withColumn(REVISION, _next_revision(base))
-        self._extend(replace(base, key=key), {}, self._write(revised), batch)
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        batch: MicroBatch | None = None,
+    ) -> int:
+        """Add rows to a state, in place of some partitions. Fails if the table has moved on."""
+        written, count = self._write_folders(self.checked(rows, base), base)
+        folders = {name: each for name, each in base.folders.items() if name not in replacing}
+        folders |= {name: [*folders.get(name, ()), *each] for name, each in written.items()}
+        self._switch(base, batch, folders=folders)
+        return count
 
     def replace(self, rows: DataFrame, batch: MicroBatch | None = None) -> int:
         """Make the rows, with their schema, the whole table and return their number."""
-        folders, schema = self._write(rows), rows.schema.toNullable()
-        base = self.snapshot_or_empty(schema)
-        emptied = Snapshot(base.version, schema, batches=base.batches)
-        self._publish(emptied.successor(batch, folders=folders))
-        return sum(folders.values())
+        base = self.snapshot_or_empty(rows.schema)
+        folders, count = self._write_folders(rows, base)
+        self._switch(base, batch, schema=rows.drop(PARTITION).schema.toNullable(), folders=folders)
+        return count
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier states and of unfinished writes, for a retention policy to expire."""
         current = self.snapshot()
-        used = {name.split("/")[0] for name in (*current.folders, *current.corrections)}
-        unused = set(self.folder.names_in(".")) - used - {current.stream_folder}
-        return [self.folder.path(name) for name in sorted(unused)]
+        used = {*current.folders_of(), current.stream_folder}
+        split = {name.split("/")[0] for name in current.folders_of() if f"/{PARTITION}=" in name}
+        found = set(self.folder.names_in(".")) - split
+        found |= {f"{name}/{part}" for name in split for part in self.folder.names_in(name)}
+        return [self.folder.path(name) for name in sorted(found - used)]
 
     def checked(self, rows: DataFrame, base: Snapshot) -> DataFrame:
         """The rows, which must have exactly the columns and types of that state."""
-        expected = {column.name: column.dataType.simpleString() for column in base.schema}
-        if dict(rows.dtypes) != expected:
-            differing = sorted({name for name, _ in set(rows.dtypes) ^ set(expected.items())})
+        expected = {(column.name, column.dataType.simpleString()) for column in base.schema}
+        if differing := sorted({name for name, _ in set(rows.dtypes) ^ expected} - {PARTITION}):
             raise SchemaMismatchError(f"rows differ from {self.name} in {', '.join(differing)}")
         return rows
 
-    def _in_force(self, state: Snapshot, only: KeyFilter | None = None) -> DataFrame:
-        def scan(folders: Collection[str]) -> DataFrame:
-            rows = self._scan(_with_revision(state.schema), folders)
-            return only(rows) if only else rows
-
-        if not state.corrections:
-            return scan(state.folders)
-        corrections = scan(state.corrections)
-        rank = F.rank().over(Window.partitionBy(*state.key).orderBy(F.desc(REVISION)))
-        newest = corrections.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
-        return without_keys(scan(state.folders), corrections, state.key).unionByName(newest)
-
-    def _extend(
-        self,
-        base: Snapshot,
-        folders: Mapping[str, int],
-        corrections: Mapping[str, int] | None = None,
-        batch: MicroBatch | None = None,
-    ) -> None:
-        if base.version and not (folders or corrections or batch):
-            return
-        extended = base.successor(
-            batch,
-            folders={**base.folders, **folders},
-            corrections={**base.corrections, **(corrections or {})},
-        )
-        self._publish(self._compacted(extended))
-
-    def _compacted(self, state: Snapshot) -> Snapshot:
-        """The same rows within the limits. All are rewritten only once many have changed."""
-        if sum(state.corrections.values()) > MAX_CORRECTED_SHARE * sum(state.folders.values()):
-            return replace(state, folders=self._write(self._in_force(state)), corrections={})
-
-        def fewer(folders: Mapping[str, int]) -> Mapping[str, int]:
-            if len(folders) <= MAX_FOLDERS:
-                return folders
-            smallest = sorted(folders, key=folders.get)[: MAX_FOLDERS // 2]
-            rows = self._scan(_with_revision(state.schema), smallest).hint("rebalance")
-            kept = {name: count for name, count in folders.items() if name not in smallest}
-            return kept | self._write(rows)
-
-        return replace(state, folders=fewer(state.folders), corrections=fewer(state.corrections))
+    def _query(self, state: Snapshot) -> str:
+        """``read`` in SQL, for the view."""
+        return folders_query(self.folder.uri, state.folders_of(), state.schema)
 
     def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(self.folder.path, folders))
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        name = _new_folder()
-        [count] = write_counted(rows, self.folder.path(name))
-        return {name: count} if count else {}
-
-    def _has_version(self, version: int) -> bool:
-        return self.folder.exists(_snapshot_file(version))
-
-    def _try_publish(self, snapshot: Snapshot) -> bool:
-        return self.folder.publish_text(_snapshot_file(snapshot.version), snapshot.to_json())
-
-    def _publish(self, snapshot: Snapshot) -> None:
-        if not self._try_publish(snapshot):
-            raise ConcurrentWriteError(f"{self.name} was changed by another writer")
-
-
-def _with_revision(schema: StructType) -> StructType:
-    return StructType([*schema, StructField(REVISION, LongType())])
-
-
-def _next_revision(base: Snapshot) -> Column:
-    return F.lit(base.version + 1).cast("long")
-
-
-def _new_folder() -> str:
-    return f"rows-{uuid.uuid4().hex}"
-
-
-def _snapshot_file(version: int) -> str:
-    return f"_snapshots/{version:010d}.json"
+    def _write_folders(self, rows: DataFrame, base: Snapshot) -> tuple[dict[str, list[str]], int]:
+        """Write rows that nothing points at yet; return their folders and their number."""
+        name = f"rows-{base.version + 1}-{uuid.uuid4().hex[:16]}"
+        if PARTITION not in rows.columns:
+            [count] = write_counted(rows, self.folder.path(name))
+            return {WHOLE: [name]} if count else {}, count
+        gathered = rows.hint("rebalance", PARTITION)
+        [count] = write_counted(gathered, self.folder.path(name), partition_by=PARTITION)
+        parts = self.folder.names_in(name)
+        return {part.removeprefix(f"{PARTITION}="): [f"{name}/{part}"] for part in parts}, count
+
+    def _switch(self, base: Snapshot, batch: MicroBatch | None = None, **changes) -> Snapshot:
+        if batch:
+            changes["batches"] = {**base.batches, batch.stream_id: batch.number}
+        state = replace(base, **changes)
+        if state != base or not base.version:
+            state = replace(state, version=base.version + 1)
+            with self.folder.locked():
+                if self.snapshot_or_empty(base.schema).version != base.version:
+                    raise ConcurrentWriteError(f"{self.name} was changed by another writer")
+                self.folder.publish_text(_POINTER, state.to_json())
+        # Also without a change, in case the last writer died between the pointer and the view.
+        if self.view:
+            self.view.point_at(self._query(state))
+        return state

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidevault.operators.frames import materialize
-from tidevault.operators.joins import lookup
-from tidevault.operators.merge import insert_new
+from tidevault.operators.joins import lookup, matching
 from tidevault.plans.specs import POSITION
-from tidevault.sources.lakehouse import Lakehouse, Layer
+from tidevault.sources.lakehouse import Lakehouse
 from tidevault.sources.tables import MicroBatch, Table
-from tidevault.streaming.batches import for_each_batch
+from tidevault.streaming.batches import for_each_batch, rereading
 
 FIRST_REPORT = "CLAIM_CREATED"
 EARLY_DAYS = 30
@@ -36,18 +35,19 @@ def raise_claim_alerts(
 ) -> Table:
     """Append each alert on a stream of claim events to a table, exactly once.
 
-    ``policies`` is the policy dimension, which is read once when the stream starts.
+    ``policies`` is the policy dimension, which is read once when the stream starts. Each batch
+    joins only its own policies, and the stream's state is the positions that it has seen.
     """
-    table = lakehouse.table(Layer.LIVE, "claim_alerts")
+    table = lakehouse.change_log("claim_alerts")
     terms = materialize(policies.select("policy_id", "premium_amount", "start_date", "end_date"))
     reports = claims.where(F.isnotnull("claim_id") & (F.col("event_type") == FIRST_REPORT)).select(
         *POSITION, "claim_id", "policy_id", "claim_amount", "claim_date"
     )
 
-    def store(rows: DataFrame, _: MicroBatch) -> None:
-        alerts = screen_claims(rows.distinct(), terms)
-        insert_new(table, alerts, [*POSITION, "alert"], sift_by=rows.select(*POSITION))
+    def store(rows: DataFrame, batch: MicroBatch) -> None:
+        table.append(screen_claims(rows, matching(terms, rows.select("policy_id"))), batch)
 
     table.create_if_missing(screen_claims(reports, terms).schema)
-    for_each_batch(lakehouse, "claim_alerts", reports, store, every=every)
+    unseen = reports.dropDuplicates(list(POSITION))
+    for_each_batch(lakehouse, "claim_alerts", unseen, rereading(store), stateful=True, every=every)
     return table

@@ -1,8 +1,12 @@
 """Learn each policy's usual bookings and flag unusual amounts or rhythms as they arrive.
 
-A *series* is a policy's bookings of one type in one currency. Its *profile* is a count, two sums
-and two times, so it stays one row however many bookings it has seen. Every booking is judged once,
-on its first arrival, against the profile of the bookings that arrived before it.
+A *series* is a policy's bookings of one type in one currency. Its *profile* is its last few
+amounts, a count and two times, so it stays one small row however many bookings it has seen.
+
+An amount is judged by the median of those before it and their median deviation (a Hampel filter).
+Outliers move neither, so a run of them is flagged one by one, until they are the new normal. A
+series that is still short borrows the last amounts of its *peers*, the same type and currency on
+all policies. A correction that changes an amount is judged again, and takes the old one's place.
 """
 
 import math
@@ -14,23 +18,24 @@ from pyspark.sql import functions as F
 from tidevault.functions.money import finite
 from tidevault.functions.text import clean_code, or_unknown
 from tidevault.functions.times import MICROS_PER_DAY
-from tidevault.operators.frames import empty_frame, materialize, union_all
-from tidevault.operators.joins import lookup
-from tidevault.operators.merge import insert_new, stored_near
-from tidevault.operators.ordered import running_max, running_sum, scan
-from tidevault.operators.picks import first_per_key
+from tidevault.operators.frames import cached, materialize, union_all, with_column_once
+from tidevault.operators.joins import lookup, matching
+from tidevault.operators.ordered import OrderedGroups, last_items, running_max, running_sum, tail
+from tidevault.operators.picks import last_per_key
 from tidevault.plans.specs import ARRIVAL_ORDER
-from tidevault.sources.lakehouse import Lakehouse, Layer
+from tidevault.sources.lakehouse import Lakehouse
 from tidevault.sources.tables import MicroBatch, Table
-from tidevault.streaming.batches import for_each_batch, signed, written_by
+from tidevault.streaming.batches import for_each_batch, remembered, rereading
 
-_SERIES = ("policy_id", "transaction_type", "currency")
-_SUMS = ("bookings", "size_sum", "size_squares")
+_PEERS = ("transaction_type", "currency")
+_SERIES = ("policy_id", *_PEERS)
 # The earliest time is kept negated, so that both ends of a series are maxima.
 _MAXIMA = ("latest", "negated_earliest")
-# A booking's size is the logarithm of its amount in these units. As an integer, it adds up to
-# the same profile however the stream is cut into batches.
-_SIZE_UNITS = 100
+_RECENT_AMOUNTS = 15
+# What is large for one policy is usual for another, so a few cannot speak for all.
+_MIN_PEER_POLICIES = 8
+# The standard deviation of a normal distribution, in median deviations.
+_SIGMA = 1.4826
 
 
 @dataclass(frozen=True)
@@ -38,71 +43,28 @@ class Sensitivity:
     """When a booking counts as unusual.
 
     Attributes:
-        min_history: earlier bookings that a series needs before amounts are judged.
-        amount_factor, amount_sigmas: an amount must be off the series' geometric mean by this
-            factor, and by this many standard deviations.
-        premium_factor: a premium booking may be this multiple of the policy's premium. The test
-            needs no history, so it also covers a policy's first bookings.
+        min_history: earlier bookings that a series needs to be judged by its own amounts.
+        amount_factor, amount_sigmas: an amount must be off the median by this factor, and its
+            logarithm by this many standard deviations. A correction may raise it by less than that
+            factor.
+        peer_factor: takes the place of ``amount_factor`` against peers, which differ more, and
+            against which only large amounts stand out.
+        premium_factor: a premium booking may be this multiple of the policy's premium.
         min_rhythm_history: earlier bookings that a series needs before gaps are judged.
         rapid_share, silence_factor: a gap below this share of the series' mean gap, or above this
             multiple of it, is unusual.
     """
 
-    min_history: int = 4
+    min_history: int = 3
     amount_factor: float = 10.0
-    amount_sigmas: float = 4.0
+    amount_sigmas: float = 3.5
+    peer_factor: float = 25.0
     premium_factor: float = 3.0
     min_rhythm_history: int = 8
     rapid_share: float = 0.001
     silence_factor: float = 10.0
 
 
-def flag_bookings(
-    bookings: DataFrame, profiles: DataFrame, premiums: DataFrame, limits: Sensitivity
-) -> DataFrame:
-    """One row per new booking and ``anomaly``, with the ``observed`` and the ``usual`` value.
-
-    Those two are amounts for the anomalies of amount, and days for those of rhythm.
-    """
-    # A stored profile has no arrival, so it comes first and stands for all earlier batches.
-    scanned = scan(
-        union_all([bookings, profiles]),
-        _SERIES,
-        ARRIVAL_ORDER,
-        **{f"{name}_through": running_sum(name) for name in _SUMS},
-        **{f"{name}_before": running_max(name, inclusive=False) for name in _MAXIMA},
-    ).where(F.isnotnull("booking_id"))
-
-    history, size_sum, size_squares = (F.col(f"{name}_through") - F.col(name) for name in _SUMS)
-    mean_size = F.try_divide(size_sum, history)
-    spread = F.sqrt(F.greatest(F.try_divide(size_squares, history) - mean_size**2, F.lit(0.0)))
-    least_deviation = F.lit(math.log(limits.amount_factor) * _SIZE_UNITS)
-    tolerance = F.greatest(limits.amount_sigmas * spread, least_deviation)
-    is_off = (history >= limits.min_history) & (F.abs(F.col("size_sum") - mean_size) > tolerance)
-
-    amount, premium = F.abs("amount"), F.col("premium_amount")
-    is_premium = (F.col("transaction_type") == "PREMIUM") & (premium > 0)
-    is_over = is_premium & (amount > limits.premium_factor * premium)
-
-    gap = (F.col("latest") - F.col("latest_before")) / MICROS_PER_DAY
-    span = (F.col("latest_before") + F.col("negated_earliest_before")) / MICROS_PER_DAY
-    mean_gap = F.try_divide(span, history - 1)
-    # A booking dated before the latest one is merely late.
-    has_rhythm = (history >= limits.min_rhythm_history) & (gap >= 0) & (span > 0)
-    is_rapid = has_rhythm & (gap < limits.rapid_share * mean_gap)
-    ends_silence = has_rhythm & (gap > limits.silence_factor * mean_gap)
-
-    findings = F.array(
-        _finding("UNUSUAL_AMOUNT", is_off, amount, F.exp(mean_size / _SIZE_UNITS)),
-        _finding("OVER_PREMIUM", is_over, amount, premium),
-        _finding("RAPID_REPEAT", is_rapid, gap, mean_gap),
-        _finding("AFTER_SILENCE", ends_silence, gap, mean_gap),
-    )
-    return lookup(scanned, premiums, "policy_id").select(
-        "booking_id", *_SERIES, "amount", "transaction_date", F.inline(F.array_compact(findings))
-    )
-
-
 def watch_bookings(
     lakehouse: Lakehouse,
     events: DataFrame,
@@ -113,65 +75,142 @@ def watch_bookings(
 ) -> Table:
     """Append the anomalies on a stream of booking events to a table, each exactly once.
 
+    Each has the ``observed`` and the ``usual`` value: amounts, or days for those of rhythm.
     ``policies`` is the policy dimension, which is read once when the stream starts.
     """
-    anomalies = lakehouse.table(Layer.LIVE, "booking_anomalies")
-    profiles = lakehouse.table(Layer.LIVE, "booking_profiles")
-    seen = lakehouse.table(Layer.LIVE, "bookings_seen")
+    names = "booking_anomalies", "booking_profiles"
+    anomalies, profiles = map(lakehouse.change_log, names)
     premiums = materialize(policies.select("policy_id", "premium_amount"))
-    observations = _observations(events)
+    bookings = _changed_bookings(events)
 
     def update(rows: DataFrame, batch: MicroBatch) -> None:
         # The profiles are written last. Once they include the batch, there is nothing left to do.
         if profiles.includes(batch):
             return
-        firsts = first_per_key(rows, ["booking_id"], ARRIVAL_ORDER)
-        insert_new(seen, signed(firsts, batch), ["booking_id"], sift_by=rows.select("booking_id"))
-        new = _with_own_profile(written_by(seen, batch))
-        known = stored_near(profiles, rows.select(*_SERIES))
-        if not anomalies.includes(batch):
-            flagged = flag_bookings(new, known, premiums, limits)
-            anomalies.insert(anomalies.snapshot(), flagged, batch)
-        profiles.overwrite_keys(_profiles(union_all([new, known])), _SERIES, batch)
-
-    nothing = _with_own_profile(empty_frame(lakehouse.spark, observations.schema))
-    profiles.create_if_missing(_profiles(nothing).schema)
-    anomalies.create_if_missing(flag_bookings(nothing, nothing, premiums, limits).schema)
-    for_each_batch(lakehouse, "booking_anomalies", observations, update, every=every)
+        known = profiles.read_keys(union_all([rows.select(*_SERIES), rows.select(*_PEERS)]))
+        with cached(known), cached(_with_history(rows, known)) as judged:
+            terms = matching(premiums, rows.select("policy_id"))
+            anomalies.append(_findings(lookup(judged, terms, "policy_id"), limits), batch)
+            profiles.append(_profiles(judged), batch)
+
+    blank = F.lit("").alias("anomaly"), F.lit(0.0).alias("observed"), F.lit(0.0).alias("usual")
+    anomalies.create_if_missing(_described(bookings, *blank).schema)
+    profile = bookings.select(*_SERIES, "recent", "bookings", *_MAXIMA)
+    profiles.create_if_missing(profile.schema, _SERIES)
+    for_each_batch(lakehouse, names[0], bookings, rereading(update), stateful=True, every=every)
     return anomalies
 
 
-def _observations(events: DataFrame) -> DataFrame:
-    """The events that move money on a policy."""
+def _changed_bookings(events: DataFrame) -> DataFrame:
+    """The events that give a booking a new amount or series, each with a profile of itself."""
     usable = F.isnotnull("booking_id") & F.isnotnull("policy_id") & (finite("amount") != 0)
-    return events.where(usable).select(
-        "booking_id",
-        "policy_id",
-        or_unknown(clean_code("transaction_type")).alias("transaction_type"),
-        or_unknown(clean_code("currency")).alias("currency"),
-        "amount",
-        "transaction_date",
-        *ARRIVAL_ORDER,
+    codes = [or_unknown(clean_code(name)).alias(name) for name in _PEERS]
+    content = F.struct("policy_id", *codes, "amount").alias("content")
+    version = F.struct(*ARRIVAL_ORDER, "transaction_date", content)
+
+    versions, rank = F.concat("earlier", "new"), F.col("rank")
+    owners = F.xxhash64("booking_id").alias("id"), F.hash("policy_id").alias("policy")
+    size = F.struct(*owners, F.log(F.abs("amount")).alias("size"))
+    time = F.when(rank == 0, F.unix_micros("transaction_date"))
+    return (
+        remembered(events.where(usable), ["booking_id"], version)
+        .select("booking_id", versions["content"].alias("all"), F.posexplode(versions))
+        .select("booking_id", "all", F.col("pos").alias("rank"), "col.*")
+        .where(F.array_position("all", F.col("content")) == rank + 1)
+        .select("*", "content.*")
+        .select(
+            "booking_id",
+            *_SERIES,
+            "amount",
+            "transaction_date",
+            *ARRIVAL_ORDER,
+            F.get("all", rank - 1)["amount"].alias("corrected_amount"),
+            F.array(size).alias("recent"),
+            (rank == 0).cast("long").alias("bookings"),
+            time.alias("latest"),
+            (-time).alias("negated_earliest"),
+        )
+    )
+
+
+def _with_history(bookings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add what came before each booking. A profile has no arrival, so it comes before them all."""
+    is_booking, of_peers = F.isnotnull("booking_id"), F.isnull("policy_id")
+    recent = last_items("recent", _RECENT_AMOUNTS)
+    own = OrderedGroups.of(bookings, _SERIES, ARRIVAL_ORDER).scan(
+        union_all([bookings, profiles.where(~of_peers)]),
+        own_recent=recent,
+        bookings_through=running_sum("bookings"),
+        **{f"{name}_before": running_max(name, inclusive=False) for name in _MAXIMA},
+    )
+    with_peers = union_all([own.where(is_booking), profiles.where(of_peers)])
+    peers = OrderedGroups.of(bookings, _PEERS, ARRIVAL_ORDER)
+    return peers.scan(with_peers, peer_recent=recent).where(is_booking)
+
+
+def _profiles(judged: DataFrame) -> DataFrame:
+    """The profiles after their last bookings. Those of peers have no policy."""
+
+    def recent(before: str) -> Column:
+        return tail(F.concat(before, "recent"), _RECENT_AMOUNTS).alias("recent")
+
+    own = last_per_key(judged, _SERIES, ARRIVAL_ORDER).select(
+        *_SERIES,
+        recent("own_recent"),
+        F.col("bookings_through").alias("bookings"),
+        *[F.greatest(name, f"{name}_before").alias(name) for name in _MAXIMA],
     )
+    peers = last_per_key(judged, _PEERS, ARRIVAL_ORDER).select(*_PEERS, recent("peer_recent"))
+    return union_all([own, peers])
+
+
+def _findings(judged: DataFrame, limits: Sensitivity) -> DataFrame:
+    def still_stands(entry: Column, rank: Column) -> Column:
+        later = F.slice(F.concat("own_recent.id", "recent.id"), rank + 2, _RECENT_AMOUNTS)
+        return ~F.array_contains(later, entry["id"])
+
+    has_history = F.size("own_sizes") >= limits.min_history
+    has_peers = F.size(F.array_distinct("peer_recent.policy")) >= _MIN_PEER_POLICIES
+    sizes = F.when(has_history, F.col("own_sizes")).when(has_peers, F.col("peer_recent.size"))
+    judged = with_column_once(judged, "own_sizes", F.filter("own_recent", still_stands)["size"])
+    judged = with_column_once(judged, "median", _median(sizes))
+
+    amount, premium = F.abs("amount"), F.col("premium_amount")
+    excess = F.log(amount) - F.col("median")
+    is_far = F.when(has_history, F.abs(excess) > math.log(limits.amount_factor)).otherwise(
+        excess > math.log(limits.peer_factor)
+    )
+    spread = _SIGMA * _median(F.transform(sizes, lambda size: F.abs(size - F.col("median"))))
+    is_off = is_far & (F.abs(excess) > limits.amount_sigmas * spread)
+    is_raised = amount >= limits.amount_factor * F.abs("corrected_amount")
+    is_premium = (F.col("transaction_type") == "PREMIUM") & (premium > 0)
+    is_over = is_premium & (amount > limits.premium_factor * premium)
 
+    history = F.col("bookings_through") - F.col("bookings")
+    gap = (F.col("latest") - F.col("latest_before")) / MICROS_PER_DAY
+    span = (F.col("latest_before") + F.col("negated_earliest_before")) / MICROS_PER_DAY
+    mean_gap = F.try_divide(span, history - 1)
+    # A booking dated before the latest one is merely late.
+    has_rhythm = (history >= limits.min_rhythm_history) & (gap >= 0) & (span > 0)
+    is_rapid = has_rhythm & (gap < limits.rapid_share * mean_gap)
+    ends_silence = has_rhythm & (gap > limits.silence_factor * mean_gap)
 
-def _with_own_profile(bookings: DataFrame) -> DataFrame:
-    """Each booking with the profile of itself alone."""
-    size = F.round(F.log(F.abs("amount")) * _SIZE_UNITS).cast("long")
-    time = F.unix_micros("transaction_date")
-    return bookings.select(
-        "*",
-        F.lit(1).cast("long").alias("bookings"),
-        size.alias("size_sum"),
-        (size * size).alias("size_squares"),
-        time.alias("latest"),
-        (-time).alias("negated_earliest"),
+    findings = F.array(
+        _finding("UNUSUAL_AMOUNT", is_off, amount, F.exp("median")),
+        _finding("RAISED_BY_CORRECTION", is_raised, amount, F.abs("corrected_amount")),
+        _finding("OVER_PREMIUM", is_over, amount, premium),
+        _finding("RAPID_REPEAT", is_rapid, gap, mean_gap),
+        _finding("AFTER_SILENCE", ends_silence, gap, mean_gap),
     )
+    return _described(judged, F.inline(F.array_compact(findings)))
+
+
+def _described(bookings: DataFrame, *finding: Column) -> DataFrame:
+    return bookings.select("booking_id", *_SERIES, "amount", "transaction_date", *finding)
 
 
-def _profiles(parts: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in _SUMS]
-    return parts.groupBy(*_SERIES).agg(*sums, *[F.max(name).alias(name) for name in _MAXIMA])
+def _median(values: Column) -> Column:
+    return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))
 
 
 def _finding(name: str, applies: Column, observed: Column, usual: Column) -> Column:

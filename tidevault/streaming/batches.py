@@ -1,30 +1,34 @@
-"""Run a stream batch by batch from its saved progress."""
+"""Run a stream batch by batch from its saved progress, with its memory in Spark's state store."""
 
+import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidevault.operators.frames import cached
+from tidevault.session import STATE_STORE_SETTINGS
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.sources.stream_tables import stopping
-from tidevault.sources.tables import REVISION, MicroBatch, Table
+from tidevault.sources.tables import MicroBatch
 
-# Names the batch that wrote a row, so that later steps of that batch can read it back.
-_WRITTEN_BY = "_batch"
-_ADAPTIVE = "spark.sql.adaptive.enabled"
 # The local property in which Spark names a stream. The id lives as long as the checkpoint.
 _STREAM_ID = "sql.streaming.queryId"
+# A stream copies the session's settings as it starts, so streams take turns to start.
+_STARTING = threading.Lock()
+
+type Handler = Callable[[DataFrame, MicroBatch], None]
 
 
 def for_each_batch(
     lakehouse: Lakehouse,
     name: str,
     stream: DataFrame,
-    handle: Callable[[DataFrame, MicroBatch], None],
+    handle: Handler,
     *,
-    output_mode: str = "append",
+    stateful: bool = False,
     every: str | None = None,
 ) -> None:
     """Pass each batch to ``handle``, which must be safe to repeat after a crash.
@@ -33,49 +37,81 @@ def for_each_batch(
 
     Args:
         name: identifies the saved progress within the lakehouse.
+        stateful: the stream keeps state, in RocksDB unless the session names another store, and a
+            batch holds the keys that it touched. The handler must read it exactly once; see
+            ``rereading``.
         every: an interval such as ``"1 minute"`` to keep running; by default the stream stops
             when it is drained.
     """
 
     def run(rows: DataFrame, number: int) -> None:
         session = rows.sparkSession
-        if output_mode == "update":
+        if stateful:
             # Changed state comes in the state store's fixed partitions, however little it is.
             rows = rows.hint("rebalance")
-        with _adaptive_execution(session):
+        # Spark turns this off for a stateful stream, but what follows is batch work.
+        with _configured(session, {"spark.sql.adaptive.enabled": "true"}):
             handle(rows, MicroBatch(session.sparkContext.getLocalProperty(_STREAM_ID), number))
 
+    spark = stream.sparkSession
     writer = (
         stream.writeStream.foreachBatch(run)
         .queryName(f"{lakehouse.table_name(Layer.LIVE, name)}/{uuid.uuid4().hex}")
-        .outputMode(output_mode)
+        .outputMode("update" if stateful else "append")
         .option("checkpointLocation", lakehouse.checkpoint(Layer.LIVE, name))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with stopping(writer.start()) as query:
+    with _STARTING:
+        unset = [key for key in STATE_STORE_SETTINGS if spark.conf.get(key, None) is None]
+        with _configured(spark, {key: STATE_STORE_SETTINGS[key] for key in unset}):
+            started = writer.start()
+    with stopping(started) as query:
         query.awaitTermination()
 
 
-def signed(rows: DataFrame, batch: MicroBatch) -> DataFrame:
-    """Mark rows as written by a batch, for ``written_by`` to find."""
-    return rows.withColumn(_WRITTEN_BY, F.lit(str(batch)))
+def rereading(handle: Handler) -> Handler:
+    """Compute each batch once up front, for a handler that reads it often or not at all."""
+
+    def handle_cached(rows: DataFrame, batch: MicroBatch) -> None:
+        with cached(rows):
+            rows.count()
+            handle(rows, batch)
+
+    return handle_cached
 
 
-def written_by(table: Table, batch: MicroBatch) -> DataFrame:
-    """The rows that the running batch has ``signed`` and stored, now or before a crash.
+def remembered(stream: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Per key of a batch: the values that came ``earlier`` and those that are ``new``, both sorted.
 
-    Parquet's statistics let the scan skip the files of all other batches.
+    A key's distinct values are one entry in the state store. That suits the versions of a booking
+    or a claim, and not a key as broad as a policy.
     """
-    rows = table.read_revisions(replaced_too=True).where(F.col(_WRITTEN_BY) == str(batch))
-    return rows.drop(_WRITTEN_BY, REVISION)
+    # Within a stream, this is the time of the batch, and stays so when the batch is replayed.
+    this_batch = F.current_timestamp()
+    entries = (
+        stream.select(*keys, value.alias("value"), this_batch.alias("batch"))
+        .groupBy(*keys)
+        .agg(F.collect_set(F.struct("value", "batch")).alias("entries"))
+        .withColumn("this_batch", this_batch)
+    )
+    before = F.filter("entries", lambda entry: entry["batch"] != F.col("this_batch"))["value"]
+    return entries.select(
+        *keys,
+        F.sort_array(F.array_distinct(before)).alias("earlier"),
+        F.sort_array(F.array_except("entries.value", before)).alias("new"),
+    )
 
 
 @contextmanager
-def _adaptive_execution(session: SparkSession) -> Iterator[None]:
-    """Spark turns this off for a stateful stream, but the merges behind it are batch work."""
-    before = session.conf.get(_ADAPTIVE)
-    session.conf.set(_ADAPTIVE, "true")
+def _configured(session: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: session.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        session.conf.set(key, value)
     try:
         yield
     finally:
-        session.conf.set(_ADAPTIVE, before)
+        for key, value in before.items():
+            if value is None:
+                session.conf.unset(key)
+            else:
+                session.conf.set(key, value)

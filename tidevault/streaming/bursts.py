@@ -1,65 +1,88 @@
-"""Spot policies on which several claims are reported in quick succession."""
+"""Spot policies on which several claims are reported in quick succession.
 
-from pyspark.sql import DataFrame, Window
+Time is cut into slots as long as the allowed gap, so the reports of one slot always share a burst.
+All that is kept of a slot are its ends and a count, however busy the policy is. A report counts as
+a claim of its burst unless the same claim's previous report lies in that burst too, so the counts
+are kept apart by the slot of that previous report.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidevault.functions.times import MICROS_PER_DAY, micros_between
-from tidevault.operators.joins import lookup
-from tidevault.operators.merge import insert_new, stored_near
+from tidevault.functions.times import MICROS_PER_DAY, micros_between, period_number
+from tidevault.operators.joins import matching
 from tidevault.plans.specs import EVENT_TIME
-from tidevault.sources.lakehouse import Lakehouse, Layer
+from tidevault.sources.lakehouse import Lakehouse
 from tidevault.sources.tables import MicroBatch, Table
 from tidevault.streaming.alerts import FIRST_REPORT
-from tidevault.streaming.batches import for_each_batch
+from tidevault.streaming.batches import for_each_batch, remembered, rereading
 
 MAX_GAP_DAYS = 7
 MIN_CLAIMS = 3
 
-_REPORT = ("policy_id", "claim_id", EVENT_TIME)
-
-
-def find_bursts(reports: DataFrame) -> DataFrame:
-    """Each policy's longest runs of closely following reports that span enough claims.
-
-    Time is cut into slots as long as the allowed gap, so the reports of one slot always share a
-    burst. Only the slots' ends are compared in order: one row per policy and week, however busy
-    the policy is.
-    """
-    max_gap = MAX_GAP_DAYS * MICROS_PER_DAY
-    micros = F.unix_micros(EVENT_TIME)
-    slotted = reports.withColumn("slot", micros - F.pmod(micros, max_gap))
-    in_order = Window.partitionBy("policy_id").orderBy("slot")
-    continues = micros_between(F.lag("last").over(in_order), "first") <= max_gap
-    slots = (
-        slotted.groupBy("policy_id", "slot")
-        .agg(F.min(EVENT_TIME).alias("first"), F.max(EVENT_TIME).alias("last"))
-        .withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
-        .select("policy_id", "slot", "last", F.max("opens").over(in_order).alias("burst_start"))
-    )
-    return (
-        lookup(slotted, slots, ["policy_id", "slot"], "inner")
-        .groupBy("policy_id", "burst_start")
-        .agg(F.max("last").alias("burst_end"), F.count_distinct("claim_id").alias("claim_count"))
-        .where(F.col("claim_count") >= MIN_CLAIMS)
-    )
-
 
 def maintain_bursts(lakehouse: Lakehouse, claims: DataFrame, *, every: str | None = None) -> Table:
     """Keep all bursts, open ones too, in a table.
 
     A report of any age can join two bursts, which a session window with a watermark would miss.
-    So the reports are kept, and each batch finds the bursts of its own policies anew.
+    So each batch adds to the slots, and finds the bursts of its own policies anew from those.
     """
-    bursts = lakehouse.table(Layer.LIVE, "claim_bursts")
-    history = lakehouse.table(Layer.LIVE, "claim_reports")
-    reports = claims.where(F.col("event_type") == FIRST_REPORT).select(*_REPORT).dropna()
+    bursts, slots = map(lakehouse.change_log, ("claim_bursts", "claim_report_slots"))
+    reports = claims.where(F.col("event_type") == FIRST_REPORT)
+    reports = reports.select("policy_id", "claim_id", EVENT_TIME).dropna()
+    times = remembered(reports, ["policy_id", "claim_id"], F.col(EVENT_TIME))
 
-    def update(rows: DataFrame, _: MicroBatch) -> None:
-        insert_new(history, rows.distinct(), _REPORT, sift_by=rows)
-        affected = stored_near(history, rows.select("policy_id"))
+    def update(rows: DataFrame, batch: MicroBatch) -> None:
+        slots.append(_slot_changes(rows), batch)
         # Bursts only grow, so a policy that had one always has one to put in its place.
-        bursts.overwrite_keys(find_bursts(affected), ["policy_id"])
+        bursts.append(_find_bursts(matching(slots.read(), rows.select("policy_id"))), batch)
 
-    bursts.create_if_missing(find_bursts(reports).schema)
-    for_each_batch(lakehouse, "claim_bursts", reports, update, every=every)
+    slots.create_if_missing(_slot_changes(times).schema)
+    bursts.create_if_missing(_find_bursts(slots.read()).schema, ["policy_id"])
+    for_each_batch(lakehouse, "claim_bursts", times, rereading(update), stateful=True, every=every)
     return bursts
+
+
+def _slot_changes(claims: DataFrame) -> DataFrame:
+    """Withdraw each claim's earlier reports from their slots, and enter all that it has now."""
+
+    def entries(times: Column, sign: int) -> Column:
+        return F.transform(
+            times,
+            lambda time, rank: F.struct(
+                time.alias("time"),
+                period_number(time, MAX_GAP_DAYS).alias("slot"),
+                period_number(F.get(times, rank - 1), MAX_GAP_DAYS).alias("previous_slot"),
+                F.lit(sign).alias("reports"),
+            ),
+        )
+
+    both = F.concat(entries(F.col("times"), 1), entries(F.col("earlier"), -1))
+    return (
+        claims.withColumn("times", F.sort_array(F.concat("earlier", "new")))
+        .select("policy_id", F.inline(both))
+        .groupBy("policy_id", "slot", "previous_slot")
+        .agg(
+            F.min("time").alias("first"),
+            F.max("time").alias("last"),
+            F.sum("reports").alias("reports"),
+        )
+    )
+
+
+def _find_bursts(slots: DataFrame) -> DataFrame:
+    """Each policy's longest runs of closely following reports that span enough claims."""
+    in_order = Window.partitionBy("policy_id").orderBy("first")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = micros_between(reached, "first") <= MAX_GAP_DAYS * MICROS_PER_DAY
+    is_repeat = F.col("previous_slot") >= period_number("burst_start", MAX_GAP_DAYS)
+    return (
+        slots.withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
+        .withColumn("burst_start", F.max("opens").over(in_order))
+        .groupBy("policy_id", "burst_start")
+        .agg(
+            F.max("last").alias("burst_end"),
+            F.sum(F.when(is_repeat, 0).otherwise(F.col("reports"))).alias("claim_count"),
+        )
+        .where(F.col("claim_count") >= MIN_CLAIMS)
+    )

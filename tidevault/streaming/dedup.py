@@ -1,12 +1,10 @@
 """Remove resent and twice-stored events before they reach the vault."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.operators.merge import upsert
-from tidevault.operators.picks import first_per_key
 from tidevault.plans.specs import ARRIVAL_ORDER, POSITION
-from tidevault.sources.lakehouse import Lakehouse, Layer
+from tidevault.sources.lakehouse import Lakehouse
 from tidevault.sources.tables import MicroBatch, Table
 from tidevault.streaming.batches import for_each_batch
 
@@ -18,24 +16,20 @@ def deduplicate_events(
 ) -> Table:
     """Keep the first arrival per ``EVENT_KEY``: the event's id or, lacking one, its position.
 
-    The table itself remembers what was seen. Unlike ``dropDuplicates``, this needs no horizon
-    after which a resend slips through, and an earlier arrival that is read later still wins.
+    The stream's state is that arrival. Unlike with ``dropDuplicates``, an earlier one that is read
+    later still wins. There is no horizon after which a resend slips through.
     """
-    table = lakehouse.table(Layer.LIVE, name)
+    table = lakehouse.change_log(name)
     by_id, by_position = F.concat(F.lit("id:"), "event_id"), F.concat_ws(":", *POSITION)
-    keyed = events.withColumn(EVENT_KEY, F.coalesce(by_id, by_position))
+    firsts = (
+        events.groupBy(F.coalesce(by_id, by_position).alias(EVENT_KEY))
+        .agg(F.min_by(F.struct(*events.columns), F.struct(*ARRIVAL_ORDER)).alias("first"))
+        .select("first.*", EVENT_KEY)
+    )
 
     def store(rows: DataFrame, _: MicroBatch) -> None:
-        firsts = first_per_key(rows, [EVENT_KEY], ARRIVAL_ORDER)
-        upsert(table, firsts, [EVENT_KEY], replace_if=_came_first, sift_by=rows.select(EVENT_KEY))
+        table.append(rows)
 
-    table.create_if_missing(keyed.schema)
-    for_each_batch(lakehouse, name, keyed, store, every=every)
+    table.create_if_missing(firsts.schema, [EVENT_KEY])
+    for_each_batch(lakehouse, name, firsts, store, stateful=True, every=every)
     return table
-
-
-def _came_first(stored: Column, incoming: Column) -> Column:
-    def arrival(row: Column) -> Column:
-        return F.struct([row[name].alias(name) for name in ARRIVAL_ORDER])
-
-    return arrival(incoming) < arrival(stored)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidevault.plans.specs import EVENT_TIME, Dimension
-from tidevault.sources.lakehouse import Lakehouse, Layer
+from tidevault.sources.lakehouse import Lakehouse
 from tidevault.sources.tables import MicroBatch, Table
 from tidevault.streaming.batches import for_each_batch
 from tidevault.vault.history import RECENCY
@@ -20,7 +20,7 @@ def maintain_dimension(
     which events are read, so no event is too late and no watermark is needed.
     """
     key = dimension.hub.business_key
-    table = lakehouse.table(Layer.LIVE, dimension.table)
+    table = lakehouse.change_log(dimension.table)
     latest = F.col("latest")
     changed = (
         events.where(F.isnotnull(key))
@@ -39,8 +39,8 @@ def maintain_dimension(
     )
 
     def store(rows: DataFrame, _: MicroBatch) -> None:
-        table.overwrite_keys(rows, [key])
+        table.append(rows)
 
-    table.create_if_missing(changed.schema)
-    for_each_batch(lakehouse, dimension.table, changed, store, output_mode="update", every=every)
+    table.create_if_missing(changed.schema, [key])
+    for_each_batch(lakehouse, dimension.table, changed, store, stateful=True, every=every)
     return table

@@ -11,7 +11,7 @@ from tidevault.ingestion.payloads import parse_messages
 from tidevault.operators.frames import schema_of
 from tidevault.plans.specs import Topic
 from tidevault.sources.broker import MessageSource, messages_of
-from tidevault.sources.lakehouse import Lakehouse, Layer
+from tidevault.sources.lakehouse import Lakehouse
 from tidevault.sources.tables import MicroBatch, Table
 from tidevault.streaming.batches import for_each_batch
 
@@ -45,12 +45,12 @@ def monitor_quality(
     every: str | None = None,
 ) -> Table:
     """Keep ``daily_quality`` up to date in a table."""
-    table = lakehouse.table(Layer.LIVE, "message_quality")
+    table = lakehouse.change_log("message_quality")
     counts = daily_quality(source.stream(*topics), topics)
 
     def store(rows: DataFrame, _: MicroBatch) -> None:
-        table.overwrite_keys(rows, ["topic", "arrival_date"])
+        table.append(rows)
 
-    table.create_if_missing(counts.schema)
-    for_each_batch(lakehouse, "message_quality", counts, store, output_mode="update", every=every)
+    table.create_if_missing(counts.schema, ["topic", "arrival_date"])
+    for_each_batch(lakehouse, "message_quality", counts, store, stateful=True, every=every)
     return table

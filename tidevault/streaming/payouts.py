@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from tidevault.concurrency import side_by_side
-from tidevault.functions.times import MICROS_PER_DAY
-from tidevault.operators.frames import cached, schema_of, union_all
-from tidevault.operators.joins import lookup
-from tidevault.operators.merge import insert_new, stored_near
+from tidevault.functions.times import MICROS_PER_DAY, period_number
+from tidevault.operators.frames import schema_of, union_all
+from tidevault.operators.joins import lookup, matching
 from tidevault.operators.ordered import following, last_known, running_sum, scan
 from tidevault.plans.specs import EVENT_TIME
-from tidevault.sources.lakehouse import Lakehouse, Layer
-from tidevault.sources.tables import MicroBatch, Table
-from tidevault.streaming.batches import for_each_batch
+from tidevault.sources.lakehouse import Lakehouse
+from tidevault.sources.tables import PARTITION, MicroBatch, Table
+from tidevault.streaming.batches import for_each_batch, rereading
 
 MAX_DAYS_TO_BOOK = 7
 
@@ -29,7 +28,9 @@ _MATCH_SCHEMA = schema_of(
 _DEBT = ("policy_id", "claim_amount")
 _PAYMENT = ("claim_id", "policy_id", "paid_at", "claim_amount")
 _PAYOUT = ("booking_id", "policy_id", "booked_at", "claim_amount")
-_SIDES = {"claim_payments": _PAYMENT, "claim_payouts": _PAYOUT}
+_SIDES = {"claim_payments": (_PAYMENT, "paid_at"), "claim_payouts": (_PAYOUT, "booked_at")}
+# A slot is as long as a payout may take, so a match lies in the same slot or in the next.
+_SLOTS_PER_PARTITION = 8
 
 
 def match_payments(payments: DataFrame, payouts: DataFrame) -> DataFrame:
@@ -78,26 +79,32 @@ def maintain_payout_matches(
 ) -> Table:
     """Keep every payment with its match in a table, whichever side arrives first.
 
-    Both sides are kept, and each batch matches anew the policies and amounts that it touches.
+    Both sides are kept, partitioned by time. A batch matches anew only the payments of its own
+    policies and amounts that lie within reach of its rows, and reads no other partitions.
     """
-    matches = lakehouse.table(Layer.LIVE, "payout_matches")
+    matches = lakehouse.change_log("payout_matches")
+    partition = F.floor(F.col("slot") / _SLOTS_PER_PARTITION).cast("string")
+
+    def update(rows: DataFrame, batch: MicroBatch) -> None:
+        slot = period_number(F.coalesce("paid_at", "booked_at"), MAX_DAYS_TO_BOOK)
+        affected = rows.select(*_DEBT, F.explode(F.sequence(slot - 1, slot)).alias("slot"))
+        nearby = rows.select(*_DEBT, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        [partitions] = nearby.agg(F.collect_set(partition)).first()
 
-    def update(rows: DataFrame, _: MicroBatch) -> None:
         def keep(side: str) -> DataFrame:
-            table, columns = lakehouse.table(Layer.LIVE, side), _SIDES[side]
-            own = _complete(rows.select(*columns))
-            insert_new(table, own.distinct(), columns, sift_by=own)
-            return stored_near(table, rows.select(*_DEBT))
-
-        with cached(rows):
-            payments, payouts = side_by_side(lakehouse.spark, keep, _SIDES)
-            # Only for the batch's own policies and amounts are the payouts sure to be complete.
-            touched = lookup(payments, rows.select(*_DEBT).distinct(), _DEBT, "left_semi")
-            matches.overwrite_keys(match_payments(touched, payouts), _PAYMENT)
-
-    matches.create_if_missing(_MATCH_SCHEMA)
+            table, (columns, time) = lakehouse.change_log(side), _SIDES[side]
+            own = _complete(rows.select(*columns)).distinct()
+            own = own.withColumn("slot", period_number(time, MAX_DAYS_TO_BOOK))
+            table.append(own.withColumn(PARTITION, partition), batch)
+            return matching(table.read(partitions=partitions), nearby).distinct()
+
+        payments, payouts = side_by_side(lakehouse.spark, keep, _SIDES)
+        touched = lookup(payments, affected.distinct(), affected.columns, "left_semi")
+        matches.append(match_payments(touched.drop("slot"), payouts.drop("slot")), batch)
+
+    matches.create_if_missing(_MATCH_SCHEMA, _PAYMENT)
     both = union_all([_payments(claims), _payouts(bookings)])
-    for_each_batch(lakehouse, "payout_matches", both, update, every=every)
+    for_each_batch(lakehouse, "payout_matches", both, rereading(update), every=every)
     return matches
 
 

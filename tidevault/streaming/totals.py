@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
-from tidevault.functions.money import cents
+from tidevault.functions.money import cents, is_absurd
 from tidevault.functions.times import utc_day
-from tidevault.operators.frames import empty_frame, schema_of
-from tidevault.operators.merge import changes_to, stored_near
+from tidevault.operators.frames import schema_of
+from tidevault.plans.specs import POSITION
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.sources.tables import MicroBatch, Table
-from tidevault.streaming.batches import for_each_batch, signed, written_by
-from tidevault.vault.history import RECENCY, current
+from tidevault.streaming.batches import for_each_batch, remembered, rereading
+from tidevault.vault.history import RECENCY
+
+ABSURD_AMOUNTS = "booking_amounts"
 
 _SCHEMA = schema_of(
     booking_date=DateType(),
@@ -20,7 +22,6 @@ _SCHEMA = schema_of(
     inflow_cents=LongType(),
     outflow_cents=LongType(),
 )
-_BOOKING = ("booking_id",)
 _DAY = ("booking_date", "currency")
 _TOTALS = ("booking_count", "inflow_cents", "outflow_cents")
 
@@ -30,51 +31,55 @@ def maintain_daily_totals(
 ) -> Table:
     """Keep the count, inflow and outflow of bookings per day and currency in a table.
 
-    A second table holds what each booking currently contributes. A newer event withdraws that and
-    adds its own, so a batch never adds up the history again. Each table notes the batches that it
-    has taken in, so one that is replayed after a crash counts once.
+    The stream's state holds each booking's versions. A batch withdraws the one that was current
+    and adds the one that now is, so it never adds up the history again. The table notes the batches
+    that it has taken in, so one that is replayed after a crash counts once.
+
+    An amount too large for cents counts 0, and its event goes to the quarantine.
     """
     totals = lakehouse.table(Layer.LIVE, "bookings_daily")
-    counted = lakehouse.table(Layer.LIVE, "bookings_counted")
 
-    def update(rows: DataFrame, batch: MicroBatch) -> None:
-        if not counted.includes(batch):
-            counted.overwrite_keys(signed(_newer_states(counted, rows), batch), _BOOKING, batch)
-        if not totals.includes(batch):
-            entries = _entries(written_by(counted, batch))
-            totals.replace(_added_up(entries.unionByName(totals.read())), batch)
+    def update(bookings: DataFrame, batch: MicroBatch) -> None:
+        if totals.includes(batch):
+            return
+        absurd = _absurd_versions(bookings)
+        if not absurd.isEmpty():
+            lakehouse.table(Layer.QUARANTINE, ABSURD_AMOUNTS).append(absurd, batch)
+        totals.replace(_added_up(_entries(bookings).unionByName(totals.read())), batch)
 
     totals.create_if_missing(_SCHEMA)
-    needed = events.select(*_BOOKING, "amount", "currency", "transaction_date", *RECENCY)
-    for_each_batch(lakehouse, "bookings_daily", needed, update, every=every)
+    day = utc_day("transaction_date").alias("booking_date")
+    version = F.struct(*RECENCY, day, "currency", "amount")
+    versions = remembered(events.where(F.isnotnull("booking_id")), ["booking_id"], version)
+    handle = rereading(update)
+    for_each_batch(lakehouse, "bookings_daily", versions, handle, stateful=True, every=every)
     return totals
 
 
-def _newer_states(counted: Table, events: DataFrame) -> DataFrame:
-    """For each booking with a newer state: what is ``added`` to the totals and ``withdrawn``."""
-    day = utc_day("transaction_date").alias("booking_date")
-    contribution = F.struct(day, "currency", cents("amount").alias("cents"))
-    incoming = current(events, "booking_id").select(
-        *_BOOKING, F.struct(*RECENCY).alias("recency"), contribution.alias("added")
-    )
-    stored = empty_frame(events.sparkSession, incoming.schema)
-    if counted.exists():
-        stored = stored_near(counted, events.select(*_BOOKING))
-    changes = changes_to(stored, incoming, _BOOKING, lambda old, new: new.recency > old.recency)
-    return changes.select(*incoming.columns, F.col("stored.added").alias("withdrawn"))
+def _absurd_versions(bookings: DataFrame) -> DataFrame:
+    reason = F.lit("AMOUNT_OUT_OF_RANGE").alias("reason")
+    versions = bookings.select("booking_id", F.inline("new"))
+    return versions.where(is_absurd("amount")).select("booking_id", *POSITION, "amount", reason)
 
 
-def _entries(states: DataFrame) -> DataFrame:
-    def entry(contribution: Column, sign: int) -> Column:
+def _entries(bookings: DataFrame) -> DataFrame:
+    def entry(version: Column, sign: int) -> Column:
+        amount = cents(version["amount"])
         return F.struct(
-            *[contribution[name].alias(name) for name in _DAY],
+            *[version[name].alias(name) for name in _DAY],
             F.lit(sign).cast("long").alias("booking_count"),
-            (sign * F.greatest(contribution["cents"], F.lit(0))).alias("inflow_cents"),
-            (sign * F.least(contribution["cents"], F.lit(0))).alias("outflow_cents"),
+            (sign * F.greatest(amount, F.lit(0))).alias("inflow_cents"),
+            (sign * F.least(amount, F.lit(0))).alias("outflow_cents"),
         )
 
+    withdrawn = F.array_max("earlier")
+    added = F.greatest(withdrawn, F.array_max("new"))
     both = F.array(entry(F.col("added"), 1), entry(F.col("withdrawn"), -1))
-    return states.select(F.inline(both)).where(F.isnotnull("booking_date"))
+    return (
+        bookings.select(added.alias("added"), withdrawn.alias("withdrawn"))
+        .select(F.inline(both))
+        .where(F.isnotnull("booking_date"))
+    )
 
 
 def _added_up(entries: DataFrame) -> DataFrame:

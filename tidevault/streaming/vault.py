@@ -45,8 +45,6 @@ def stream_into_vault(run: JobRun, feeds: Mapping[str, Feed], *, every: str | No
         def merge(rows: DataFrame, _: MicroBatch) -> None:
             with cached(rows):
                 merge_feeds(run, [replace(feed, rows=rows)], load_time=now(), incremental=True)
-            if every:
-                run.flush()
 
         needed = {*feed.entity.source_columns, *feed.order}
         stream = feed.rows.select([name for name in feed.rows.columns if name in needed])

@@ -1,7 +1,6 @@
 """What the vault's rules do to the events: which are merged, overwritten, late or lost."""
 
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +15,8 @@ from tidevault.operators.ordered import OrderedGroups, running_max
 from tidevault.operators.skew import HotKeys
 from tidevault.operators.statistics import nested_distinct_counts
 from tidevault.plans.specs import ARRIVAL_ORDER, EVENT_TIME, POSITION, Link, Satellite, Topic
-from tidevault.sources.tables import REVISION, Table
-from tidevault.vault.feeds import ARRIVAL
 from tidevault.vault.history import dated
-from tidevault.vault.rows import LOAD_DATE
+from tidevault.vault.rows import HASH_DIFF, LOAD_DATE, VERSION
 
 # The most telling column comes first, since Spark sorts fastest by that one.
 _ID = ("business_key", "entity")
@@ -106,17 +103,15 @@ def reconcile(events: Mapping[Topic, DataFrame]) -> DataFrame:
     )
 
 
-def merge_actions(table: Table, satellite: Satellite, since: datetime) -> DataFrame:
-    """A stored satellite's rows with what the arrivals since a time did to each.
-
-    That is its ``merge_action``: INSERTED, UPDATED or KEPT.
-    """
+def merge_actions(before: DataFrame, after: DataFrame, satellite: Satellite) -> DataFrame:
+    """A satellite's rows after a merge, with their ``merge_action``: INSERTED, UPDATED or KEPT."""
+    key, earlier = [satellite.hub.hash_key, VERSION], F.col("earlier")
     action = (
-        F.when(F.col(ARRIVAL)["arrived_at"] < since, "KEPT")
-        .when(F.isnull(REVISION), "INSERTED")
-        .otherwise("UPDATED")
+        F.when(earlier.isNull(), "INSERTED")
+        .when(earlier != F.col(HASH_DIFF), "UPDATED")
+        .otherwise("KEPT")
     )
-    return table.read_revisions(replaced_too=False).select(
+    return after.join(before.select(*key, F.col(HASH_DIFF).alias("earlier")), key, "left").select(
         satellite.hub.hash_key, LOAD_DATE, *satellite.attributes, action.alias("merge_action")
     )
 

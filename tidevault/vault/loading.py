@@ -1,23 +1,34 @@
 """Merge feeds into stored vault tables. Loading the same rows again changes nothing."""
 
-import operator
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Observation
 from pyspark.sql import functions as F
 
 from tidevault.audit.run import JobRun, Step
 from tidevault.concurrency import DEFAULT_WORKERS, side_by_side
 from tidevault.functions.times import now
-from tidevault.operators.frames import union_all
+from tidevault.operators.frames import materialize_counted
+from tidevault.operators.joins import matching
 from tidevault.operators.merge import MergeCounts, insert_new, upsert
-from tidevault.plans.specs import Satellite, VaultTable
+from tidevault.plans.specs import Link, Satellite, VaultTable
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.vault.feeds import ARRIVAL, Feed, feed_of
-from tidevault.vault.rows import HASH_DIFF, merge_key, rejected_rows, vault_rows
+from tidevault.vault.rows import (
+    HASH_DIFF,
+    combination_rows,
+    merge_key,
+    rejection,
+    vault_rows,
+    version_month,
+)
+
+# In a link's collision table, the key of the link row that a combination has or shares.
+SHARED_KEY = "shared_link_key"
 
 
 class FeedCounts(NamedTuple):
@@ -46,38 +57,26 @@ def merge_feeds(
         workers: how many tables are merged at once.
         incremental: see ``load_table``.
     """
-    load_time = load_time or run.started_at
-    counted = list(zip(feeds, count_feeds(feeds), strict=True))
-    merges = [
-        partial(load_recorded, run, feed, spec, load_time, counts=counts, incremental=incremental)
-        for feed, counts in counted
-        for spec in feed.entity.tables
-    ]
-    set_aside = partial(set_aside_rejects, run.lakehouse)
-    rejections = [partial(set_aside, feed) for feed, counts in counted if counts.rejected]
-    results = side_by_side(run.lakehouse.spark, operator.call, merges + rejections, workers=workers)
-    return results[: len(merges)]
-
-
-def count_feeds(feeds: Sequence[Feed]) -> list[FeedCounts]:
-    """Count all feeds in one pass over their key columns."""
-    if not feeds:
-        return []
-    keys = union_all(
-        feed.rows.select(
-            F.lit(number).alias("number"), F.isnull(feed.entity.hub.business_key).alias("no_key")
-        )
-        for number, feed in enumerate(feeds)
-    )
-    per_feed = keys.groupBy("number").agg(F.count("*"), F.count_if("no_key")).collect()
-    found = {number: FeedCounts(*counts) for number, *counts in per_feed}
-    return [found.get(number, FeedCounts(0, 0)) for number in range(len(feeds))]
+    spark, load_time = run.lakehouse.spark, load_time or run.started_at
+    counted = side_by_side(spark, partial(set_aside_rejects, run.lakehouse), feeds)
+    counts = dict(zip(feeds, counted, strict=True))
+
+    def merge(pair: tuple[Feed, VaultTable]) -> Step:
+        return load_recorded(run, *pair, load_time, counts=counts[pair[0]], incremental=incremental)
+
+    pairs = [(feed, spec) for feed in feeds for spec in feed.entity.tables]
+    return side_by_side(spark, merge, pairs, workers=workers)
 
 
-def set_aside_rejects(lakehouse: Lakehouse, feed: Feed) -> None:
-    """Quarantine the rows without a business key, each of them once."""
-    quarantine = lakehouse.table(Layer.QUARANTINE, f"{feed.entity.hub.name}_without_key")
-    insert_new(quarantine, rejected_rows(feed), [ARRIVAL, "payload"])
+def set_aside_rejects(lakehouse: Lakehouse, feed: Feed) -> FeedCounts:
+    """Quarantine the rows without a business key, each once. The same scan counts the feed."""
+    seen = Observation()
+    rows = feed.rows.select(rejection(feed).alias("row")).observe(seen, F.count("*").alias("rows"))
+    rejected, count = materialize_counted(rows.where(F.isnotnull("row")).select("row.*"))
+    if count:
+        quarantine = lakehouse.table(Layer.QUARANTINE, f"{feed.entity.hub.name}_without_key")
+        insert_new(quarantine, rejected.distinct(), [ARRIVAL, "payload"])
+    return FeedCounts(seen.get["rows"], count)
 
 
 def load_table(
@@ -91,7 +90,8 @@ def load_table(
     """Merge the feed into one vault table.
 
     Hubs and links only gain rows, so a key keeps the time at which it was first seen. A satellite
-    row is overwritten by a later arrival with another change hash.
+    row is overwritten by a later arrival with another change hash. Satellites are partitioned by
+    month, and only the months with such rows are rewritten.
 
     ``incremental`` is for feeds that hold only new rows, as the batches of a stream do. These are
     small and may come out of order. A later arrival then takes a satellite row even if it changes
@@ -100,10 +100,19 @@ def load_table(
     table, rows = lakehouse.table(Layer.VAULT, spec.table), vault_rows(feed, spec, load_time)
     key = merge_key(feed, spec)
     sift_by = feed.rows.withColumns(key).select(*key) if incremental else None
+    if isinstance(spec, Link) and spec.collisions:
+        _list_collisions(lakehouse, feed, spec, load_time)
     if not isinstance(spec, Satellite):
         return insert_new(table, rows, list(key), sift_by=sift_by)
-    replace_if = _supersedes if incremental else _corrects
-    return upsert(table, rows, list(key), replace_if=replace_if, count_if=_differs, sift_by=sift_by)
+    return upsert(
+        table,
+        rows,
+        list(key),
+        partition=version_month(rows),
+        replace_if=_supersedes if incremental else _corrects,
+        count_if=_differs,
+        sift_by=sift_by,
+    )
 
 
 def load_recorded(
@@ -148,6 +157,19 @@ def create_tables(lakehouse: Lakehouse, feed: Feed) -> None:
             table.create_if_missing(vault_rows(feed, spec, now()).schema)
 
 
+def _list_collisions(lakehouse: Lakehouse, feed: Feed, link: Link, load_time: datetime) -> None:
+    """Keep every combination under a link key that an id with a bar in it has ever produced."""
+    table = lakehouse.table(Layer.QUARANTINE, link.collisions)
+    keyed = feed.rows.withColumn(SHARED_KEY, merge_key(feed, link)[link.hash_key])
+    doubtful = keyed.where(F.concat_ws("", *link.columns).contains("|")).select(SHARED_KEY)
+    if table.exists():
+        doubtful = doubtful.union(table.read().select(SHARED_KEY))
+    elif not doubtful.count():
+        return
+    affected = replace(feed, rows=matching(keyed, doubtful))
+    insert_new(table, combination_rows(affected, link, load_time, SHARED_KEY), [link.hash_key])
+
+
 def _differs(stored: Column, incoming: Column) -> Column:
     return stored[HASH_DIFF] != incoming[HASH_DIFF]
 

@@ -6,12 +6,15 @@ computed after it.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tidevault.functions.hashing import as_text, joined_hash, texts_of, unambiguous_hash
+from tidevault.functions.times import utc_day
 from tidevault.operators.picks import first_per_key, last_per_key
 from tidevault.plans.specs import Hub, Link, Satellite, VaultTable
 from tidevault.vault.feeds import ARRIVAL, Feed
@@ -84,7 +87,7 @@ def satellite_rows(feed: Feed, satellite: Satellite) -> DataFrame:
     )
 
 
-def link_rows(feed: Feed, link: Link, load_time: datetime) -> DataFrame:
+def link_rows(feed: Feed, link: Link, load_time: datetime, *carried: str) -> DataFrame:
     """One row per link key. Where combinations share a key, the first arrival supplies the row."""
     rows = _identified(feed, link.hub).withColumns(merge_key(feed, link))
     return first_per_key(rows, [link.hash_key], feed.ranking(link.columns)).select(
@@ -93,22 +96,30 @@ def link_rows(feed: Feed, link: Link, load_time: datetime) -> DataFrame:
         *[hash_key(feed.rows, ref.column).alias(ref.hash_key) for ref in link.references],
         F.lit(load_time).alias(LOAD_DATE),
         F.lit(feed.record_source).alias(RECORD_SOURCE),
+        *carried,
     )
 
 
-def rejected_rows(feed: Feed) -> DataFrame:
-    """The distinct rows without a business key, in one shape for all entities."""
+def combination_rows(feed: Feed, link: Link, load_time: datetime, *carried: str) -> DataFrame:
+    """Like ``link_rows``, but one row per combination, under a key that no other shares."""
+    return link_rows(feed, replace(link, null_safe=True), load_time, *carried)
+
+
+def version_month(rows: DataFrame) -> Column:
+    """The partition of a satellite row: the month of its event time, in UTC."""
+    time = F.col(VERSION)[LOAD_DATE]
+    is_instant = isinstance(rows.schema[LOAD_DATE].dataType, TimestampType)
+    day = utc_day(time) if is_instant else time.cast("string").try_cast("date")
+    return F.coalesce((F.year(day) * 100 + F.month(day)).cast("string"), F.lit("undated"))
+
+
+def rejection(feed: Feed) -> Column:
+    """For a row without a business key, that row in one shape for all entities; else null."""
     fields = [name for name in feed.rows.columns if name in feed.entity.source_columns]
     exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-    return (
-        feed.rows.where(F.isnull(feed.entity.hub.business_key))
-        .select(
-            feed.arrival,
-            F.lit(feed.record_source).alias(RECORD_SOURCE),
-            F.to_json(F.struct(fields), exact_times).alias("payload"),
-        )
-        .distinct()
-    )
+    payload = F.to_json(F.struct(fields), exact_times).alias("payload")
+    described = F.struct(feed.arrival, F.lit(feed.record_source).alias(RECORD_SOURCE), payload)
+    return F.when(F.isnull(feed.entity.hub.business_key), described)
 
 
 def _event_time(satellite: Satellite) -> Column:
