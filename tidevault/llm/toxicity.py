@@ -82,6 +82,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_docs`` whole labelled documents of ``max_bytes`` in all.
 
+    They are picked by a hash of their id, and none may take over an eighth of those bytes.
+
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels are ignored, an id counts once, and
     it is toxic if any of its labels is. Threshold and curve are calibrated on windows that were
     compressed with dictionaries trained without their documents. Without examples of both kinds,
