@@ -7,17 +7,18 @@ That alone cannot tell a menu or advert that changes on every page from the arti
 sentence that two articles share from the template. The markup therefore has the last word, where
 it says anything: what it declares to be furniture goes, and prose inside the article stays.
 
-Pages are parsed once. Neighbours are found by a sort of line hashes that spreads a large host
-over many tasks, and only the numbers of the deleted lines are joined back to the text.
+Pages are parsed once. Their outlines, which hold line hashes, are sorted by URL in ranges that
+ignore where a host ends. Only the numbers of the deleted lines are joined back to the text.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched, chain, pairwise
 from os.path import commonprefix
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,7 +28,6 @@ from tidevault.llm.arrays import slices
 from tidevault.llm.columns import readable
 from tidevault.llm.html_lines import Line, Zone, visible_lines
 from tidevault.operators.frames import materialize
-from tidevault.operators.ordered import OrderedGroups, following, previous
 from tidevault.session import new_scratch_folder
 
 _MAX_BROADCAST_BYTES = 16 << 20
@@ -44,7 +44,17 @@ _PARSED = pa.schema(
         "places": pa.list_(pa.int32()),
     }
 )
-_DELETIONS = pa.schema({"outline": pa.binary(), "is_shared": pa.list_(pa.bool_())})
+_OUTLINE = pa.struct(
+    [
+        *pa.schema({"host": pa.string(), "path": pa.string(), "outline": pa.binary()}),
+        *map(_PARSED.field, ["hashes", "places"]),
+    ]
+)
+# Either a verdict, or a page at the edge of a range that still lacks a neighbour.
+_FINDINGS = pa.schema(
+    {"outline": pa.binary(), "is_shared": pa.list_(pa.bool_())}
+    | dict.fromkeys(["before", "page", "after"], _OUTLINE)
+)
 
 
 def extract_main_text(pages: DataFrame, *, trust_markup: bool = True) -> DataFrame:
@@ -69,9 +79,7 @@ def extract_main_text(pages: DataFrame, *, trust_markup: bool = True) -> DataFra
     )
     parsed = spark.read.parquet(folder)
 
-    deletions = materialize(
-        _with_neighbours(parsed).mapInArrow(_difference_pages, from_arrow_schema(_DELETIONS))
-    )
+    deletions = materialize(_deletions(parsed))
     if (deletions.agg(F.sum(F.size("is_shared") + 64)).first()[0] or 0) <= _MAX_BROADCAST_BYTES:
         deletions = F.broadcast(deletions)
     is_shared = F.coalesce("is_shared", F.array())
@@ -85,17 +93,26 @@ def extract_main_text(pages: DataFrame, *, trust_markup: bool = True) -> DataFra
     )
 
 
-def _with_neighbours(parsed: DataFrame) -> DataFrame:
-    """Each distinct outline, with those before and after it among its host's paths."""
-    hosted = parsed.where((F.col("host") != "") & (F.size("hashes") > 0))
-    outlines = hosted.groupBy("host", "outline").agg(
-        F.min("path").alias("path"),
-        F.first("hashes").alias("hashes"),
-        F.first("places").alias("places"),
+def _deletions(parsed: DataFrame) -> DataFrame:
+    """For each distinct ``outline`` that loses lines, which of them ``is_shared``."""
+    order, schema = ("host", "path", "outline"), from_arrow_schema(_FINDINGS)
+    found = materialize(
+        parsed.where((F.col("host") != "") & (F.size("hashes") > 0))
+        .groupBy("host", "outline", "hashes", "places")
+        .agg(F.min("path").alias("path"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(_difference_range, schema)
+    )
+    # Two pages per range are left. What each lacks is the page next to it among these.
+    in_order = Window.orderBy(*[f"page.{name}" for name in order])
+    edges = found.where(F.isnotnull("page")).select(
+        F.coalesce("before", F.lag("page").over(in_order)).alias("before"),
+        "page",
+        F.coalesce("after", F.lead("page").over(in_order)).alias("after"),
     )
-    hosts = OrderedGroups.of(hosted, ["host"], ["path", "outline"])
-    page = F.struct("path", "hashes")
-    return hosts.scan(outlines, before=previous(page), after=following(page))
+    verdicts = found.union(edges.mapInArrow(_difference_edges, schema))
+    return verdicts.where(F.isnotnull("outline")).select("outline", "is_shared")
 
 
 def _parse_pages(batches: Iterator[pa.RecordBatch], trust_markup: bool) -> Iterator[pa.RecordBatch]:
@@ -124,23 +141,42 @@ def _places(lines: list[Line]) -> list[int]:
     return list(map(place, lines))
 
 
-def _difference_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _difference_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def finding(before: dict | None, page: dict, after: dict | None) -> dict | None:
+        around = {"before": before, "page": page, "after": after}
+        return _verdict(**around) if before and after else around
+
+    steps = pairwise(pairwise(chain([None], _rows(batches), [None])))
+    return _as_batches(finding(before, page, after) for (before, page), (_, after) in steps)
+
+
+def _difference_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _as_batches(_verdict(**around) for around in _rows(batches))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), _PAGES_AT_ONCE):
-            deletions = []
-            for page in batch.slice(start, _PAGES_AT_ONCE).to_pylist():
-                if deleted := _template_lines(page):
-                    is_shared = [at in deleted for at in range(len(page["hashes"]))]
-                    deletions.append({"outline": page["outline"], "is_shared": is_shared})
-            yield pa.RecordBatch.from_pylist(deletions, _DELETIONS)
+            yield from batch.slice(start, _PAGES_AT_ONCE).to_pylist()
+
+
+def _as_batches(findings: Iterator[dict | None]) -> Iterator[pa.RecordBatch]:
+    for some in batched(filter(None, findings), _PAGES_AT_ONCE):
+        yield pa.RecordBatch.from_pylist(list(some), _FINDINGS)
+
+
+def _verdict(before: dict | None, page: dict, after: dict | None) -> dict | None:
+    deleted = _template_lines(page, before, after)
+    is_shared = [at in deleted for at in range(len(page["hashes"]))]
+    return {"outline": page["outline"], "is_shared": is_shared} if deleted else None
 
 
-def _template_lines(page: dict) -> set[int]:
+def _template_lines(page: dict, *adjacent: dict | None) -> set[int]:
     """The lines shared with the nearest neighbour that isn't the same article over again."""
     places = page["places"]
     prose = {at for at, place in enumerate(places) if place not in (_LOOSE, _FURNITURE)}
     content = prose or {at for at, place in enumerate(places) if place == _LOOSE}
-    neighbours = [page[side] for side in ("before", "after") if page[side]]
+    neighbours = [other for other in adjacent if other and other["host"] == page["host"]]
     neighbours.sort(key=lambda other: -len(commonprefix([page["path"], other["path"]])))
     for neighbour in neighbours:
         shared = set(common_positions(page["hashes"], neighbour["hashes"]))
