@@ -85,7 +85,7 @@ def _import_history(run: JobRun, options: JobOptions) -> None:
 def _load_extracts(run: JobRun, options: JobOptions) -> None:
     """Load CSV extracts of master data into the vault, setting refused lines aside."""
     lines = read_lines(run.lakehouse.spark, options.extracts)
-    vault.load_extracts(run, lines, options.model.topics, options.extracts)
+    vault.load_extracts(run, lines, options.model.vault_topics, options.extracts)
 
 
 def _stream_vault(run: JobRun, options: JobOptions) -> None:

@@ -42,7 +42,7 @@ def judge_batches(topic: Topic, events: DataFrame) -> DataFrame:
         .groupBy(*BATCH)
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(F.isnull(topic.key)).alias("null_ids"),
+            F.count_if(F.isnull(topic.key) if topic.key else F.lit(False)).alias("null_ids"),
             F.array(readings).cast(f"array<{_READING}>").alias("readings"),
         )
         .select(

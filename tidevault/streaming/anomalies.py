@@ -108,14 +108,14 @@ def _changed_bookings(events: DataFrame) -> DataFrame:
     content = F.struct("policy_id", *codes, "amount").alias("content")
     version = F.struct(*ARRIVAL_ORDER, "transaction_date", content)
 
-    versions, rank = F.concat("earlier", "new"), F.col("rank")
+    contents, rank = F.concat("earlier.content", "new.content"), F.col("rank")
     owners = F.xxhash64("booking_id").alias("id"), F.hash("policy_id").alias("policy")
     size = F.struct(*owners, F.log(F.abs("amount")).alias("size"))
     time = F.when(rank == 0, F.unix_micros("transaction_date"))
     return (
         remembered(events.where(usable), ["booking_id"], version)
-        .select("booking_id", versions["content"].alias("all"), F.posexplode(versions))
-        .select("booking_id", "all", F.col("pos").alias("rank"), "col.*")
+        .select("booking_id", contents.alias("all"), "earlier", F.posexplode("new"))
+        .select("booking_id", "all", (F.size("earlier") + F.col("pos")).alias("rank"), "col.*")
         .where(F.array_position("all", F.col("content")) == rank + 1)
         .select("*", "content.*")
         .select(
