@@ -4,6 +4,7 @@ import random
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
 
@@ -133,6 +134,12 @@ def test_planted_booking_anomalies_are_flagged_once_each(spark, ordeal):
     ]
 
 
+@pytest.fixture
+def lakehouse(lakehouse):
+    """Without views, which would look into the files that some tests damage."""
+    return replace(lakehouse, in_catalog=False)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Add events to a topic's table, and return the stream of all of them."""
@@ -156,8 +163,7 @@ def last_write(spark, table, *columns):
     return rows_of(spark.read.parquet(folder).select(*columns))
 
 
-def test_deduplicating_a_batch_reads_nothing_that_is_stored(spark, deliver):
-    lakehouse = Lakehouse.scratch(spark)
+def test_deduplicating_a_batch_reads_nothing_that_is_stored(spark, lakehouse, deliver):
     first = deliver(BOOKINGS, {"event_id": "A"}, {"event_id": "B"})
     spoil(deduplicate_events(lakehouse, first, "cleaned"))
     second = deliver(BOOKINGS, *[{"event_id": name, "kafka_offset": 7} for name in "BC"])
@@ -165,8 +171,8 @@ def test_deduplicating_a_batch_reads_nothing_that_is_stored(spark, deliver):
     assert last_write(spark, table, "event_id", "kafka_offset") == [("B", 1), ("C", 7)]
 
 
-def test_matching_a_batch_reads_no_distant_payment_and_rewrites_none(spark, deliver):
-    lakehouse, debt = Lakehouse.scratch(spark), {"policy_id": "P", "claim_amount": 5.0}
+def test_matching_a_batch_reads_no_distant_payment_and_rewrites_none(spark, lakehouse, deliver):
+    debt = {"policy_id": "P", "claim_amount": 5.0}
     for name, time in (("old", day(1)), ("new", day(300))):
         paid = {"claim_id": name, "claim_status": "PAID", "event_timestamp": time}
         booked = {"booking_id": name, "transaction_type": "CLAIM_PAYOUT", "transaction_date": time}
@@ -177,12 +183,11 @@ def test_matching_a_batch_reads_no_distant_payment_and_rewrites_none(spark, deli
             spoil(each)
 
 
-def test_a_busy_policy_is_kept_as_a_row_per_week_and_others_are_not_rewritten(spark, deliver):
+def test_a_busy_policy_is_kept_by_the_week_and_rewrites_no_other(spark, lakehouse, deliver):
     def reports(policy, numbers):
         shared = {"policy_id": policy, "event_type": "CLAIM_CREATED"}
         return [shared | {"claim_id": str(n), "event_timestamp": day(n / 100)} for n in numbers]
 
-    lakehouse = Lakehouse.scratch(spark)
     first = deliver(CLAIMS, *reports("hot", range(200)), *reports("P", range(3)))
     maintain_bursts(lakehouse, first)
     table = maintain_bursts(lakehouse, deliver(CLAIMS, *reports("hot", range(199, 202))))

@@ -168,6 +168,17 @@ def test_plain_sql_sees_every_write_under_one_name(spark, table, rows):
     assert by_name() == [("d", 3)]
 
 
+def test_tables_work_on_a_file_system_that_only_spark_reaches(spark, rows, tmp_path):
+    link = "fs.viewfs.mounttable.remote.link./lake"
+    spark.sparkContext._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    remote = Lakehouse(spark, "acme", "remote", "viewfs://remote/lake")
+    for number in (1, 2):
+        upsert(remote.table(Layer.VAULT, "numbers"), rows(a=number))
+        remote.audit_log("numbers").add(rows(a=number), made_here=number == 1)
+    assert rows_of(spark.table("acme_remote_rdv.numbers")) == [("a", 2)]
+    assert rows_of(spark.table("acme_remote_audit.numbers")) == [("a", 1), ("a", 2)]
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b"])
 def test_names_cannot_leave_the_base_location(spark, lakehouse, name):
     with pytest.raises(ValueError, match="not a valid"):

@@ -64,9 +64,9 @@ class AuditTables:
             with self._tolerating_failure(name):
                 table.create_if_missing(records.SCHEMAS[name])
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, *, made_here: bool = False) -> None:
         with self._tolerating_failure(name):
-            self._tables[name].add(rows)
+            self._tables[name].add(rows, made_here=made_here)
 
     def read(self, name: str) -> DataFrame:
         return self._tables[name].read()
@@ -213,7 +213,7 @@ class JobRun:
             if steps:
                 reports = [asdict(step) | self._labels for step in steps]
                 frame = local_frame(self.lakehouse.spark, reports, records.REPORT_SCHEMA)
-                self.audit.append(records.RUNS, records.run_records(frame))
+                self.audit.append(records.RUNS, records.run_records(frame), made_here=True)
 
     def _react_to(self, unmet: list[dict]) -> None:
         describe = "{severity} {check_type} on {table_name}: {outcome} at {actual}".format_map

@@ -46,16 +46,21 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create or replace a file, so that readers find either the old text or the new one."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, data: bytes) -> None:
+        """Create or replace a file, so that readers find either the old content or the new."""
+        draft = f"_draft-{uuid.uuid4().hex}"
         if mounted := self._mounted():
-            (mounted / draft).write_text(text, encoding="utf-8")
+            (mounted / name).parent.mkdir(exist_ok=True)
+            (mounted / draft).write_bytes(data)
             (mounted / draft).replace(mounted / name)
         elif self._files.getScheme() in ("s3a", "gs"):
             # An object appears whole when it is closed, whereas renaming one takes two steps.
-            self._write_text(name, text)
+            self._write(name, data)
         else:
-            self._write_text(draft, text)
+            self._write(draft, data)
+            self._files.mkdirs(self._resolve(name).getParent())
             modes = self._hadoop("Options$Rename")
             overwrite = self._spark.sparkContext._gateway.new_array(modes, 1)
             overwrite[0] = modes.OVERWRITE
@@ -93,10 +98,10 @@ class Folder:
         Path(path).mkdir(parents=True, exist_ok=True)
         return Path(path)
 
-    def _write_text(self, name: str, text: str) -> None:
+    def _write(self, name: str, data: bytes) -> None:
         stream = self._files.create(self._resolve(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
 

@@ -1,8 +1,11 @@
 """Tables that only ever gain rows, so that a write costs what it adds."""
 
+import io
+import uuid
 from collections.abc import Collection, Sequence
 from contextlib import suppress
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -27,10 +30,17 @@ class RecordLog(Table):
             return super().create_if_missing(schema)
         return self.snapshot()
 
-    def add(self, records: DataFrame) -> None:
+    def add(self, records: DataFrame, *, made_here: bool = False) -> None:
+        """Append records. The few that this process ``made_here`` need no distributed write."""
         base = self.snapshot() if self.exists() else self.create_if_missing(records.schema)
-        with self.folder.staging_for(_RECORDS) as staging:
-            self.checked(records, base).coalesce(1).write.parquet(staging)
+        records = self.checked(records, base).coalesce(1)
+        if made_here:
+            file = io.BytesIO()
+            pq.write_table(records.toArrow(), file)
+            self.folder.publish(f"{_RECORDS}/{uuid.uuid4().hex}.parquet", file.getvalue())
+        else:
+            with self.folder.staging_for(_RECORDS) as staging:
+                records.write.parquet(staging)
         if not base.folders:
             # Whoever got there first has published just the same.
             with suppress(ConcurrentWriteError):

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from tidevault.functions.text import quoted
 
+# What this process last pointed each view at. Doing so again would list all the table's files.
+_POINTED_AT: dict[str, int] = {}
+
 
 @dataclass(frozen=True)
 class View:
@@ -23,11 +26,12 @@ class View:
         return f"{quoted(self.database)}.{quoted(self.name)}"
 
     def point_at(self, query: str) -> None:
-        if self.spark.catalog.tableExists(str(self)):
-            self.spark.sql(f"ALTER VIEW {self} AS {query}")
-        else:
+        if not self.spark.catalog.tableExists(str(self)):
             self._create_database()
             self.spark.sql(f"CREATE OR REPLACE VIEW {self} AS {query}")
+        elif _POINTED_AT.get(str(self)) != hash(query):
+            self.spark.sql(f"ALTER VIEW {self} AS {query}")
+        _POINTED_AT[str(self)] = hash(query)
 
     def typed_files(self, uri: str, schema: StructType) -> str:
         """A query over files that may lack some of the columns, by way of an external table."""

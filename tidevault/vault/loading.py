@@ -1,12 +1,13 @@
 """Merge feeds into stored vault tables. Loading the same rows again changes nothing."""
 
+import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidevault.audit.run import JobRun, Step
@@ -58,25 +59,18 @@ def merge_feeds(
         incremental: see ``load_table``.
     """
     spark, load_time = run.lakehouse.spark, load_time or run.started_at
-    counted = side_by_side(spark, partial(set_aside_rejects, run.lakehouse), feeds)
-    counts = dict(zip(feeds, counted, strict=True))
-
-    def merge(pair: tuple[Feed, VaultTable]) -> Step:
-        return load_recorded(run, *pair, load_time, counts=counts[pair[0]], incremental=incremental)
-
-    pairs = [(feed, spec) for feed in feeds for spec in feed.entity.tables]
-    return side_by_side(spark, merge, pairs, workers=workers)
-
-
-def set_aside_rejects(lakehouse: Lakehouse, feed: Feed) -> FeedCounts:
-    """Quarantine the rows without a business key, each once. The same scan counts the feed."""
-    seen = Observation()
-    rows = feed.rows.select(rejection(feed).alias("row")).observe(seen, F.count("*").alias("rows"))
-    rejected, count = materialize_counted(rows.where(F.isnotnull("row")).select("row.*"))
-    if count:
-        quarantine = lakehouse.table(Layer.QUARANTINE, f"{feed.entity.hub.name}_without_key")
-        insert_new(quarantine, rejected.distinct(), [ARRIVAL, "payload"])
-    return FeedCounts(seen.get["rows"], count)
+    screened = list(zip(feeds, side_by_side(spark, _screen, feeds), strict=True))
+    merges = [
+        partial(load_recorded, run, feed, spec, load_time, counts=counts, incremental=incremental)
+        for feed, (counts, _) in screened
+        for spec in feed.entity.tables
+    ]
+    rejections = [
+        partial(_set_aside, run.lakehouse, feed, rejected)
+        for feed, (counts, rejected) in screened
+        if counts.rejected
+    ]
+    return side_by_side(spark, operator.call, merges + rejections, workers=workers)[: len(merges)]
 
 
 def load_table(
@@ -157,6 +151,19 @@ def create_tables(lakehouse: Lakehouse, feed: Feed) -> None:
             table.create_if_missing(vault_rows(feed, spec, now()).schema)
 
 
+def _screen(feed: Feed) -> tuple[FeedCounts, DataFrame]:
+    """Pick out the rows without a business key. The same scan counts the feed."""
+    seen = Observation()
+    rows = feed.rows.select(rejection(feed).alias("row")).observe(seen, F.count("*").alias("rows"))
+    rejected, count = materialize_counted(rows.where(F.isnotnull("row")).select("row.*"))
+    return FeedCounts(seen.get["rows"], count), rejected
+
+
+def _set_aside(lakehouse: Lakehouse, feed: Feed, rejected: DataFrame) -> None:
+    quarantine = lakehouse.table(Layer.QUARANTINE, f"{feed.entity.hub.name}_without_key")
+    insert_new(quarantine, rejected.distinct(), [ARRIVAL, "payload"])
+
+
 def _list_collisions(lakehouse: Lakehouse, feed: Feed, link: Link, load_time: datetime) -> None:
     """Keep every combination under a link key that an id with a bar in it has ever produced."""
     table = lakehouse.table(Layer.QUARANTINE, link.collisions)
