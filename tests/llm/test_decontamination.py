@@ -64,6 +64,16 @@ def test_edited_and_partial_quotations_count_but_shared_vocabulary_does_not(spar
     assert rows_of(leaks) == [(0, "question_and_answer"), (1, "question"), (2, "answer")]
 
 
+def test_a_book_length_item_and_quotations_far_apart_are_verified_whole(spark, items):
+    question, answer = prose("book", 40_000), prose("ending", 20_000)
+    _, asked, answered = ITEMS[20]
+    texts = [f"{question} {answer}", f"{asked} {prose(1, 5_000)} {asked} {answered}", prose(2)]
+    book = spark.createDataFrame([(99, question, answer)], items.schema)
+    leaks = find_leaks(documents(spark, texts), items.union(book))
+    overlaps = leaks.select("doc_id", "item_id", "question_overlap", "answer_overlap")
+    assert_same_rows(overlaps, [(0, 99, 1.0, 1.0), (1, 20, 1.0, 1.0)])
+
+
 def test_clean_rows_stay_untouched_whatever_their_columns(spark, items):
     leak = prose("unnamed", 20)
     clean = [(1, prose(1)), (1, prose(1)), (None, prose(2)), (3, None)]

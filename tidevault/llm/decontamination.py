@@ -165,10 +165,8 @@ class _LeakFinder:
         rules = self._rules
         start, middle, end = self._part_offsets[2 * item : 2 * item + 3]
         reach = end - start + rules.segment_words
-        stretches = [
-            terms[max(0, first - reach) : first + rules.segment_words + reach].tolist()
-            for first in {first for first, _ in hits}
-        ]
+        firsts = np.unique([first for first, _ in hits])
+        stretches = _around(terms, firsts, reach, rules.segment_words + reach)
         parts = {"question": self._terms[start:middle], "answer": self._terms[middle:end]}
         verdict, leaked = {"score": round(max(score for _, score in hits), 6)}, {}
         for name, part in parts.items():
@@ -181,6 +179,12 @@ class _LeakFinder:
         return verdict | {"leaked": "_and_".join(leaked)}
 
 
+def _around(terms: np.ndarray, places: np.ndarray, before: int, after: int) -> list[list[int]]:
+    """The stretches around ascending places. Those that overlap are one, so no word comes twice."""
+    runs = np.split(places, np.flatnonzero(np.diff(places) >= before + after) + 1)
+    return [terms[max(0, run[0] - before) : run[-1] + after].tolist() for run in runs]
+
+
 def _quoted_words(part: list[int], stretches: list[list[int]], size: int) -> int:
     """How many words of the part lie in an n-gram that one of the stretches has too."""
 
