@@ -210,6 +210,20 @@ def test_an_incremental_load_reads_new_messages_only_and_all_after_a_replay(run,
     assert stored(Layer.VAULT, "sat_claim", "claim_amount") == [(1.0,), (2.0,), (3.0,)]
 
 
+def test_incremental_checks_find_what_whole_checks_find(run, producer, lakehouse):
+    producer.send(CLAIMS, claim("A", policy_id="P"), claim("B", policy_id="Q"), claim(None))
+    producer.send(POLICIES, {"policy_id": "P"})
+    run(BRONZE, FLATTEN, VAULT, model=SMALL_MODEL, incremental=True)
+    producer.send(CLAIMS, claim("C", policy_id="R"))
+    producer.send(POLICIES, {"policy_id": "Q"})
+    run(BRONZE, model=SMALL_MODEL)
+    for job in (FLATTEN, VAULT):
+        running = run(job, model=SMALL_MODEL, incremental=True).check_results
+        assert rows_of(running) == rows_of(run(job, model=SMALL_MODEL).check_results)
+    tallied = {name.rpartition("_")[0] for name in lakehouse.tables(Layer.TALLY)}
+    assert tallied == {"flatten_claims", "flatten_policies", "rdv_link_claim_policy"}
+
+
 def test_history_is_imported_once_and_yields_to_a_message(spark, run, producer, stored, tmp_path):
     old = {"claim_id": "C", "event_timestamp": day(1), "claim_amount": 9.0}
     events(spark, CLAIMS, old).write.parquet(str(tmp_path / "claim_events.parquet"))

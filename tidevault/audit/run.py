@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import partial
 from types import TracebackType
 from typing import Self
 
@@ -18,7 +19,8 @@ from tidevault.audit import records
 from tidevault.functions.times import now
 from tidevault.operators.frames import conform, local_frame
 from tidevault.plans.specs import Severity
-from tidevault.quality.rules import TableRule, evaluate_declared
+from tidevault.quality.rules import Measure, TableRule, evaluate_declared
+from tidevault.quality.tallies import measure_growth
 from tidevault.sources.lakehouse import Lakehouse, Layer
 
 log = logging.getLogger(__name__)
@@ -97,6 +99,7 @@ class JobRun:
         run_type: how the run came about: SCHEDULED, MANUAL or BACKFILL.
         job_id, job_run_id: the scheduler's names for the job and for this run.
         stop_on_critical: fail the job when a critical rule doesn't pass, after recording it.
+        incremental: check the flatten and vault tables by what they gained since the last such run.
     """
 
     def __init__(
@@ -108,6 +111,7 @@ class JobRun:
         job_id: str | None = None,
         job_run_id: str | None = None,
         stop_on_critical: bool = False,
+        incremental: bool = False,
     ) -> None:
         self.lakehouse = lakehouse
         self.job_name = job_name
@@ -117,6 +121,7 @@ class JobRun:
         self.totals: dict[str, Counter] = defaultdict(Counter)
         self.check_results: DataFrame | None = None
         self._stop_on_critical = stop_on_critical
+        self._incremental = incremental
         self._labels = {
             "run_id": self.run_id,
             "job_name": job_name,
@@ -167,11 +172,16 @@ class JobRun:
         names = {name for table, rule, _ in rules for name in (table, rule.ref_table) if name}
         stored = {name: self.lakehouse.table(layer, name) for name in sorted(names)}
         tables = {name: table.read() for name, table in stored.items() if table.exists()}
-        results = evaluate_declared(self.lakehouse.spark, rules, tables)
+        results = evaluate_declared(self.lakehouse.spark, rules, tables, self.measure_for(layer))
         if rules:
             self.conclude(layer, results)
         return results
 
+    def measure_for(self, layer: Layer) -> Measure | None:
+        """How this run gets the counts for a layer's rules, unless by reading whole tables."""
+        is_tallied = self._incremental and layer in (Layer.FLATTEN, Layer.VAULT)
+        return partial(measure_growth, self.lakehouse, layer) if is_tallied else None
+
     def conclude(self, layer: Layer, results: DataFrame) -> None:
         """Record one result per rule on a layer's tables, and stop if a critical one demands it."""
         self.check_results = results

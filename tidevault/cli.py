@@ -88,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     work.add_argument("--topics", nargs="+", metavar="TOPIC", help="only these of its topics")
     work.add_argument("--replay", action="store_true", help="rebuild flatten tables from bronze")
     work.add_argument(
-        "--incremental", action="store_true", help="load the vault from new messages only"
+        "--incremental", action="store_true", help="load and check new messages only"
     )
     work.add_argument(
         "--stop-on-critical", action="store_true", help="fail when a critical rule doesn't pass"

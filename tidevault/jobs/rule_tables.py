@@ -59,7 +59,8 @@ def _check(
     """Evaluate rules under the stored names. What has none is recorded as the rule spelt it."""
     translated = rules.withColumns({"_given": F.struct(*stored_names), **stored_names})
     shown = {name: F.coalesce(name, F.col("_given")[name]) for name in stored_names}
-    run.conclude(layer, evaluate(translated, tables).withColumns(shown).drop("_given"))
+    results = evaluate(translated, tables, run.measure_for(layer))
+    run.conclude(layer, results.withColumns(shown).drop("_given"))
 
 
 def _is_referential() -> Column:

@@ -29,7 +29,8 @@ class JobOptions:
         history: a folder with each topic's earlier events as ``ENTITY_events.parquet``.
         extracts: a folder with each topic's CSV extracts as ``TOPIC/*.csv``.
         replay: rebuild the flatten tables from all of bronze.
-        incremental: load the vault only from the messages flattened since the last such run.
+        incremental: load the vault only from the messages flattened since the last such run, and
+            check quality from the new rows and the counts kept of the earlier ones.
         rules: a table of quality rules for the flatten and vault jobs, in place of the model's.
         workers: how many vault tables are merged at once.
         run_type, job_id, job_run_id, stop_on_critical: see ``JobRun``.
@@ -162,6 +163,7 @@ def run_job(
             job_id=options.job_id,
             job_run_id=options.job_run_id,
             stop_on_critical=options.stop_on_critical,
+            incremental=options.incremental,
         ) as run:
             _JOBS[name](run, options)
         runs.append(run)

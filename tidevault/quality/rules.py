@@ -1,6 +1,6 @@
 """Evaluate quality rules, given as rows or declared in specs, against named tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict
 from enum import StrEnum
 from typing import NamedTuple
@@ -34,7 +34,7 @@ class TableRule(NamedTuple):
     topic: str | None = None
 
 
-class _Subject(NamedTuple):
+class Subject(NamedTuple):
     """What a rule measures. Rules that differ only in threshold or severity share one."""
 
     check_type: str
@@ -58,15 +58,18 @@ class _Subject(NamedTuple):
         return self.check_type == CheckType.REFERENTIAL_INTEGRITY
 
 
-_SUBJECT_TYPES = dict.fromkeys(_Subject._fields, StringType())
-_COUNT_TYPES = dict.fromkeys(("row_count", "null_count", "violations"), LongType())
-_MEASUREMENT_SCHEMA = schema_of(_subject=schema_of(**_SUBJECT_TYPES), **_COUNT_TYPES)
+# Gives the ``COUNT_TYPES`` of each subject that can be measured on the tables.
+type Measure = Callable[[Iterable[Subject], Tables], dict[Subject, dict[str, int]]]
+
+_SUBJECT_TYPES = dict.fromkeys(Subject._fields, StringType())
+COUNT_TYPES = dict.fromkeys(("row_count", "null_count", "violations"), LongType())
+_MEASUREMENT_SCHEMA = schema_of(_subject=schema_of(**_SUBJECT_TYPES), **COUNT_TYPES)
 _MEASURED_RULE_SCHEMA = schema_of(
     topic=StringType(),
     **_SUBJECT_TYPES,
     threshold=DoubleType(),
     severity=StringType(),
-    **_COUNT_TYPES,
+    **COUNT_TYPES,
 )
 
 
@@ -100,7 +103,7 @@ def meets_threshold() -> Column:
     )
 
 
-def evaluate(rules: DataFrame, tables: Tables) -> DataFrame:
+def evaluate(rules: DataFrame, tables: Tables, measure: Measure | None = None) -> DataFrame:
     """Add to each rule its ``actual`` value, ``outcome``, ``passed`` and the counts behind them.
 
     A missing threshold is 0 and a missing severity WARNING. A rule of an unknown type, or on a
@@ -108,22 +111,24 @@ def evaluate(rules: DataFrame, tables: Tables) -> DataFrame:
     empty table are 0.
 
     However many rules there are, a table is scanned once for all its row counts and null rates,
-    and all references share one shuffle.
+    and all references share one shuffle. ``measure`` gets the counts in another way.
     """
     described = rules.withColumn("_subject", _known_subject(tables))
     # What the rules measure shapes the plan. The tables' columns bound how much that can be.
     named = described.where(F.isnotnull("_subject")).select("_subject.*").distinct()
-    counts = _measure(map(_Subject._make, named.collect()), tables)
+    counts = (measure or _measure)(map(Subject._make, named.collect()), tables)
     records = [{"_subject": subject._asdict(), **found} for subject, found in counts.items()]
     measurements = local_frame(rules.sparkSession, records, _MEASUREMENT_SCHEMA)
     return _judged(described.join(measurements, "_subject", "left").drop("_subject"))
 
 
-def evaluate_declared(spark: SparkSession, rules: Iterable[TableRule], tables: Tables) -> DataFrame:
+def evaluate_declared(
+    spark: SparkSession, rules: Iterable[TableRule], tables: Tables, measure: Measure | None = None
+) -> DataFrame:
     """``evaluate`` for the rules of specs."""
     records = [each._asdict() | asdict(each.rule) for each in rules]
-    subjects = [_Subject._make(map(record.get, _Subject._fields)) for record in records]
-    counts = _measure(subjects, tables)
+    subjects = [Subject._make(map(record.get, Subject._fields)) for record in records]
+    counts = (measure or _measure)(subjects, tables)
     for record, subject in zip(records, subjects, strict=True):
         record.update(counts.get(subject, {}))
     return _judged(local_frame(spark, records, _MEASURED_RULE_SCHEMA))
@@ -162,23 +167,23 @@ def _judged(measured: DataFrame) -> DataFrame:
     )
 
 
-def _measure(named: Iterable[_Subject], tables: Tables) -> dict[_Subject, dict[str, int]]:
+def _measure(named: Iterable[Subject], tables: Tables) -> dict[Subject, dict[str, int]]:
     """The counts of each subject that can be measured, from one query with one row per subject."""
-    counts = {each: dict.fromkeys(_COUNT_TYPES, 0) for each in named if each.is_measurable(tables)}
+    counts = {each: dict.fromkeys(COUNT_TYPES, 0) for each in named if each.is_measurable(tables)}
     subjects, parts = dict(enumerate(counts)), []
     if references := {n: subject for n, subject in subjects.items() if subject.is_reference}:
         parts.append(_count_orphans(references, tables))
     if others := {n: subject for n, subject in subjects.items() if not subject.is_reference}:
         parts.append(_count_nulls(others, tables))
     for row in union_all(parts).collect() if parts else []:
-        counts[subjects[row.number]] = {name: row[name] for name in _COUNT_TYPES}
+        counts[subjects[row.number]] = {name: row[name] for name in COUNT_TYPES}
     return counts
 
 
-def _count_nulls(subjects: Mapping[int, _Subject], tables: Tables) -> DataFrame:
+def _count_nulls(subjects: Mapping[int, Subject], tables: Tables) -> DataFrame:
     """Row counts and null counts, from one aggregate per table."""
 
-    def counts(number: int, subject: _Subject) -> Column:
+    def counts(number: int, subject: Subject) -> Column:
         is_null = F.isnull(subject.column_name) if subject.check_type in _RATES else F.lit(False)
         return F.struct(F.lit(number).alias("number"), F.count_if(is_null).alias("null_count"))
 
@@ -190,7 +195,7 @@ def _count_nulls(subjects: Mapping[int, _Subject], tables: Tables) -> DataFrame:
     return counted.withColumn("violations", F.col("null_count"))
 
 
-def _count_orphans(subjects: Mapping[int, _Subject], tables: Tables) -> DataFrame:
+def _count_orphans(subjects: Mapping[int, Subject], tables: Tables) -> DataFrame:
     """Rows whose reference is null or has no target.
 
     References and targets are stacked and counted per value instead of joined, so a hot value

@@ -28,6 +28,7 @@ class Layer(StrEnum):
     PUBLISHED = "published"
     QUARANTINE = "quarantine"
     AUDIT = "audit"
+    TALLY = "tally"
 
 
 _STREAMED_LAYERS = (Layer.BRONZE, Layer.FLATTEN)
