@@ -57,6 +57,18 @@ def test_documents_read_back_in_the_order_of_their_ids(spark, tmp_path, byte_bpe
     assert store.fetch(-3) is store.fetch(10**6) is None
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_the_rows_of_one_id_spread_over_tasks_and_stay_in_order(spark, tmp_path, byte_bpe, doc_id):
+    texts = [*map(prose, range(600)), *(f"{prose(0)} {end}" for end in "cab")]
+    docs = frame(spark, DOCUMENTS, [(doc_id, text) for text in texts])
+    store = write_tokens(docs, str(tmp_path), byte_bpe, 2, sample_docs=50, task_text_bytes=80_000)
+
+    expected = [np.array([*ids, 2], "<u4").tobytes() for ids in ids_of(byte_bpe, sorted(texts))]
+    assert [ids for _, ids in rows_of(store.read().select("start", "ids"))] == expected
+    sizes = [size for (size,) in rows_of(store.manifest().select("n_tokens"))]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_the_dictionary_pays_off_on_short_documents_and_is_verified(spark, tmp_path, byte_bpe):
     texts = [" ".join(prose((number + step) % 40, 8) for step in (0, 7)) for number in range(1_000)]
 

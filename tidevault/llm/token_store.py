@@ -45,6 +45,7 @@ _INDEX_ENTRY = np.dtype(
     [("doc_id", "<i8"), ("has_id", "?"), ("offset", "<i8"), ("size", "<u4"), ("n_tokens", "<u4")]
 )
 _LEVEL = 3
+_OPENING_BYTES = 128
 _SLICE_BYTES = 4 << 20
 _TOKENS_PER_BATCH = 1 << 20
 _PARTS = "task int, number int, file string, first_id long, last_id long, n_tokens long"
@@ -105,8 +106,9 @@ def write_tokens(
 
     count, size = texts.count(), F.zeroifnull(F.octet_length("text"))
     short = F.when(size <= MAX_SAMPLE_DOC_BYTES, readable("text"))
+    draw = uniform(0, "doc_id", "text")
     sample = (
-        texts.select(uniform(0, "doc_id").alias("draw"), size.alias("size"), short.alias("text"))
+        texts.select(draw.alias("draw"), size.alias("size"), short.alias("text"))
         .where(F.col("draw") * count < sample_docs)
         .orderBy("draw", "text")
         .limit(sample_docs)
@@ -119,9 +121,11 @@ def write_tokens(
     writer.publish("dictionary", ".zdict")
 
     text_bytes = count * (pc.mean(sample["size"]).as_py() or 0)
+    # Texts sort as their openings do, so the rows of one id, or of none, can span many tasks.
+    opening = F.substring(F.col("text").cast("binary"), 1, _OPENING_BYTES)
     before = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
     (
-        texts.repartitionByRange(max(1, math.ceil(text_bytes / task_text_bytes)), "doc_id")
+        texts.repartitionByRange(max(1, math.ceil(text_bytes / task_text_bytes)), "doc_id", opening)
         .sortWithinPartitions("doc_id", "text")
         .withColumn("text", readable("text"))
         .mapInArrow(partial(_write_parts, folder=uri, codec=codec, dictionary=dictionary), _PARTS)
