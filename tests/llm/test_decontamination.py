@@ -83,6 +83,17 @@ def test_clean_rows_stay_untouched_whatever_their_columns(spark, items):
     assert find_leaks(docs.limit(0), items).isEmpty()
 
 
+@pytest.mark.parametrize("max_index_bytes", [1 << 20, 20_000])
+def test_each_row_is_judged_by_its_own_text_without_a_join(spark, items, max_index_bytes, capsys):
+    clean = [(1, prose(1)), (None, prose(2)), *enumerate(ODD_TEXTS)]
+    leaks = [(number % 2 or None, question) for number, question, _ in ITEMS]
+    docs = frame(spark, DOCUMENTS, clean + leaks)
+    kept = without_leaks(docs, items, max_index_bytes=max_index_bytes)
+    assert_same_rows(kept, clean)
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_a_plain_passage_is_split_into_prompt_and_completion(spark):
     passages = frame(spark, "item_id long, text string", [(1, "a b\nc d e f"), (2, "a"), (3, None)])
     assert rows_of(as_completions(passages)) == [(1, "a b c d", "e f"), (2, "a", ""), (3, "", "")]

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -77,25 +77,28 @@ def find_leaks(
     a repeated document is reported each time. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
-    parts = [readable(name).alias(name) for name in ("question", "answer")]
-    items = materialize(items.select(F.col("item_id").cast("long"), *parts).distinct())
-    size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 8)).first()[0]
-    index_count = math.ceil((size or 0) / max_index_bytes)
-
-    schema = from_arrow_schema(_LEAKS)
+    schema, shares = from_arrow_schema(_LEAKS), _index_shares(items, max_index_bytes)
     found = [empty_frame(docs.sparkSession, schema)]
-    for number in range(index_count):
-        share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(index_count)) == number)
-        finder = _LeakFinder(share.orderBy(*items.columns).toArrow(), rules)
-        if finder.index is not None:
-            leaks = texts.mapInArrow(finder.scan, schema)
-            found.append(materialize(leaks) if index_count > 1 else leaks)
+    for finder in _finders(shares, rules):
+        leaks = texts.mapInArrow(finder.scan, schema)
+        found.append(materialize(leaks) if len(shares) > 1 else leaks)
     return union_all(found)
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The documents whose id has no leak, with all their columns. Rows without an id stay."""
-    return without_ids(docs, find_leaks(docs, items, rules))
+def without_leaks(
+    docs: DataFrame,
+    items: DataFrame,
+    rules: LeakRules = LeakRules(),
+    max_index_bytes: int = MAX_INDEX_BYTES,
+) -> DataFrame:
+    """The rows whose ``text`` gives no item away, with all their columns.
+
+    Each row is judged where it is read and by its own text, also if its id is null or repeated.
+    """
+    for number, finder in enumerate(_finders(_index_shares(items, max_index_bytes), rules)):
+        # Storing the rows between two indexes means that no task holds both.
+        docs = (materialize(docs) if number else docs).where(finder.is_clean(readable("text")))
+    return docs
 
 
 def as_completions(passages: DataFrame) -> DataFrame:
@@ -109,6 +112,22 @@ def as_completions(passages: DataFrame) -> DataFrame:
     )
 
 
+def _index_shares(items: DataFrame, max_index_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt into as many indexes as their size calls for."""
+    parts = [readable(name).alias(name) for name in ("question", "answer")]
+    items = materialize(items.select(F.col("item_id").cast("long"), *parts).distinct())
+    size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 8)).first()[0]
+    count = math.ceil((size or 0) / max_index_bytes)
+    share = F.pmod(F.xxhash64(*items.columns), F.lit(count))
+    return [items.where(share == number).orderBy(*items.columns) for number in range(count)]
+
+
+def _finders(shares: list[DataFrame], rules: LeakRules) -> Iterator["_LeakFinder"]:
+    """Build one index at a time, passing over those without any word."""
+    finders = (_LeakFinder(share.toArrow(), rules) for share in shares)
+    return (finder for finder in finders if finder.index is not None)
+
+
 class _LeakFinder:
     """One index with the items behind it, as a task needs them."""
 
@@ -130,16 +149,27 @@ class _LeakFinder:
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words, offsets = plain_words(batch["text"])
-            terms = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy()
-            leaks = []
-            for (row, item), hits in self._retrieve(terms, offsets).items():
-                verdict = self._verify(terms[offsets[row] : offsets[row + 1]], item, hits)
-                if verdict:
-                    ids = {"doc_id": batch["doc_id"][row].as_py(), "item_id": self._item_ids[item]}
-                    leaks.append(ids | verdict)
+            ids = batch["doc_id"].to_pylist()
+            leaks = [{"doc_id": ids[row]} | leak for row, leak in self._leaks(batch["text"])]
             yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
 
+    def is_clean(self, text: Column) -> Column:
+        def judge(texts: pa.Array) -> pa.Array:
+            verdicts = []
+            for batch in slices([pa.record_batch({"text": texts})], "text"):
+                leaking = {row for row, _ in self._leaks(batch["text"])}
+                verdicts += (row not in leaking for row in range(len(batch)))
+            return pa.array(verdicts, pa.bool_())
+
+        return F.arrow_udf(judge, "boolean")(text)
+
+    def _leaks(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
+        words, offsets = plain_words(texts)
+        terms = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy()
+        for (row, item), hits in self._retrieve(terms, offsets).items():
+            if verdict := self._verify(terms[offsets[row] : offsets[row + 1]], item, hits):
+                yield row, {"item_id": self._item_ids[item]} | verdict
+
     def _retrieve(
         self, terms: np.ndarray, offsets: np.ndarray
     ) -> dict[tuple[int, int], list[tuple[int, float]]]:
