@@ -1,6 +1,7 @@
 """The compression classifier on documents that it has not seen. The insults are made up."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,22 @@ def test_unseen_documents_are_told_apart(model, docs):
     assert sum(score for _, score in scores) == pytest.approx(80, rel=0.1)
 
 
+def test_unseen_forms_of_an_inflected_insult_count(spark):
+    def inflected(doc_id: int) -> str:
+        ending = prose(("ending", doc_id), 2).replace(" ", "")
+        return re.sub("|".join(INSULTS), rf"\g<0>{ending}", text_of(doc_id))
+
+    docs = documents(spark, list(map(inflected, range(800))))
+    model = fit_toxicity(docs, frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(400)]))
+    scores = rows_of(model.score(docs.where("doc_id >= 400")).select("doc_id", "score"))
+    assert sum((score >= 0.3) != (doc_id % 5 == 0) for doc_id, score in scores) <= 2
+
+
+def test_a_word_that_only_starts_like_an_insult_is_harmless(spark, model):
+    lookalikes = documents(spark, ["the gruel of a quagmire in wexford " * 5])
+    assert rows_of(model.score(lookalikes).select("n_toxic_windows")) == [(0,)]
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     long = prose("long", 300_000)
     docs = documents(spark, [long, f"{long} {' '.join(map(text_of, range(0, 200, 5)))}"])

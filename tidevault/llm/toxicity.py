@@ -4,8 +4,9 @@ One zstandard dictionary is trained on each kind of text. Every window of a docu
 with both, and is a hit if the toxic dictionary saves more bytes than a calibrated threshold. A
 logistic curve turns the number and the density of hits into a probability.
 
-Two things make the comparison sharp. Each word is written as a code of fixed width, because a
-match on a four-letter insult saves less than it costs to encode. And since a toxic document is
+Three things make the comparison sharp. Each word is written as a code of fixed width, because a
+match on a four-letter insult saves less than it costs to encode. The inflected forms of an insult
+share the code of their stem, so that rare and unseen ones match too. And since a toxic document is
 mostly ordinary words, the trainer is shown only the commonest words and those typical of its side;
 otherwise both dictionaries fill up with different chance picks of the same vocabulary.
 
@@ -14,10 +15,12 @@ The model is fitted on a bounded sample and is a few hundred kilobytes. Scoring
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, Window
@@ -34,6 +37,7 @@ _CODE = np.dtype("V16")
 _LEVEL = 4
 _COMMON_WORDS = 8
 _MAX_TYPICAL_WORDS = 2_000
+_STEM_CHARS = range(3, 9)
 # A word is typical of one side if it is this much likelier there, with this log-likelihood ratio.
 _MIN_ODDS, _MIN_EVIDENCE = 12.0, 4.0
 # Among many words some pass by chance. Shuffled labels show how many, and this share is tolerated.
@@ -44,12 +48,31 @@ _THRESHOLDS = (2, 4, 6, 8, 10, 12, 16, 24)
 _RIDGE = 0.05
 
 
+@dataclass(frozen=True)
+class Dictionaries:
+    """One zstandard dictionary per kind of text, and the stems that they know, best first."""
+
+    ordinary: bytes = b""
+    toxic: bytes = b""
+    stems: tuple[str, ...] = ()
+
+    def savings(self, texts: "_CodedTexts") -> np.ndarray:
+        """Per window of all texts, by how many bytes the toxic dictionary does better."""
+        compressors = _compressor(self.ordinary), _compressor(self.toxic)
+        saved = [np.zeros(0, np.int64)]
+        for windows in texts.stemmed(self.stems).windows():
+            ordinary, toxic = (
+                np.fromiter(map(len, map(each.compress, windows)), np.int64) for each in compressors
+            )
+            saved.append(ordinary - toxic)
+        return np.concatenate(saved)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the bytes saved that make a window a hit, and the logistic weights."""
+    """The dictionaries, the bytes saved that make a window a hit, and the logistic weights."""
 
-    ordinary: bytes
-    toxic: bytes
+    dictionaries: Dictionaries
     threshold: int
     weights: tuple[float, ...]
 
@@ -64,10 +87,9 @@ class ToxicityModel:
         return texts.mapInArrow(self._score_batches, schema)
 
     def _score_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressors = _compressor(self.ordinary), _compressor(self.toxic)
         for batch in slices(batches, "text"):
             texts = _CodedTexts.of(batch["text"])
-            hits = texts.count_per_text(texts.savings(*compressors) >= self.threshold)
+            hits = texts.count_per_text(self.dictionaries.savings(texts) >= self.threshold)
             score = _logistic(_features(hits, texts.window_counts) @ self.weights)
             columns = [batch["doc_id"], score, texts.window_counts, hits]
             yield pa.record_batch(columns, ["doc_id", "score", "n_windows", "n_toxic_windows"])
@@ -99,13 +121,12 @@ def fit_toxicity(
     hits = np.zeros((len(_THRESHOLDS), len(is_toxic)))
     for number in range(_FOLDS):
         held = fold == number
-        dictionaries = _train_dictionaries(texts.only(~held), is_toxic[~held])
         unseen = texts.only(held)
-        savings = unseen.savings(*map(_compressor, dictionaries))
+        savings = _train_dictionaries(texts.only(~held), is_toxic[~held]).savings(unseen)
         hits[:, held] = [unseen.count_per_text(savings >= least) for least in _THRESHOLDS]
     fits = [_fit_logistic(_features(row, texts.window_counts), is_toxic) for row in hits]
     best = int(np.argmin([loss for loss, _ in fits]))
-    return ToxicityModel(*_train_dictionaries(texts, is_toxic), _THRESHOLDS[best], fits[best][1])
+    return ToxicityModel(_train_dictionaries(texts, is_toxic), _THRESHOLDS[best], fits[best][1])
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -> pa.Table:
@@ -132,21 +153,24 @@ def _sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -
 
 @dataclass(frozen=True)
 class _CodedTexts:
-    """Texts as numbered words: each text's offset in ``words``, and the code of each number."""
+    """Texts as numbered words: each text's offset in ``words``, and how each number is spelled."""
 
     words: np.ndarray
     offsets: np.ndarray
-    codes: np.ndarray
+    spellings: pa.Array
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_CodedTexts":
         batches = slices([pa.record_batch({"text": texts})], "text")
         parts = [plain_words(batch["text"]) for batch in batches]
         encoded = pa.chunked_array([words for words, _ in parts], pa.large_string())
-        encoded = encoded.combine_chunks().cast(pa.large_binary()).dictionary_encode()
-        codes = b"".join(map(xxhash.xxh3_128_digest, encoded.dictionary.to_pylist()))
+        encoded = encoded.combine_chunks().dictionary_encode()
         lengths = np.concatenate([[], *(np.diff(offsets) for _, offsets in parts)])
-        return cls(encoded.indices.to_numpy(), offsets_of(lengths), np.frombuffer(codes, _CODE))
+        return cls(encoded.indices.to_numpy(), offsets_of(lengths), encoded.dictionary)
+
+    @cached_property
+    def codes(self) -> np.ndarray:
+        return _codes(self.spellings)
 
     @property
     def window_counts(self) -> np.ndarray:
@@ -155,7 +179,23 @@ class _CodedTexts:
     def only(self, wanted: np.ndarray) -> "_CodedTexts":
         lengths = np.diff(self.offsets)
         words = self.words[np.repeat(wanted, lengths)]
-        return _CodedTexts(words, offsets_of(lengths[wanted]), self.codes)
+        return _CodedTexts(words, offsets_of(lengths[wanted]), self.spellings)
+
+    def beginnings(self, size: int) -> pa.Array:
+        return pc.utf8_slice_codeunits(self.spellings, 0, size)
+
+    def respelled(self, spellings: pa.Array) -> "_CodedTexts":
+        """The same texts, in which words that are now spelled alike have one number."""
+        encoded = spellings.dictionary_encode()
+        return _CodedTexts(encoded.indices.to_numpy()[self.words], self.offsets, encoded.dictionary)
+
+    def stemmed(self, stems: tuple[str, ...]) -> "_CodedTexts":
+        """Cut each word back to the first of the stems that it starts with, if any."""
+        if not stems:
+            return self
+        known = pa.array(stems, self.spellings.type)
+        ranks = [pc.index_in(self.beginnings(size), known) for size in set(map(len, stems))]
+        return self.respelled(pc.coalesce(known.take(pc.min_element_wise(*ranks)), self.spellings))
 
     def first_of_kind(self) -> np.ndarray:
         """Which texts share none of a few MinHash values of their shingles with an earlier one."""
@@ -170,53 +210,80 @@ class _CodedTexts:
             seen |= least
         return np.array(is_first, bool)
 
-    def distinct_words(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number paired once with each word that it has."""
-        lengths = np.diff(self.offsets)
-        pairs = np.sort(np.repeat(np.arange(len(lengths)) << 32, lengths) | self.words)
-        return np.divmod(pairs[run_starts(pairs)], 1 << 32)
+    def without_repeats(self) -> "_CodedTexts":
+        """Each text as the set of its words."""
+        firsts = np.arange(len(self.offsets)) << 32
+        pairs = np.sort(np.repeat(firsts[:-1], np.diff(self.offsets)) | self.words)
+        pairs = pairs[run_starts(pairs)]
+        return _CodedTexts(pairs.astype(np.int32), np.searchsorted(pairs, firsts), self.spellings)
 
-    def savings(
-        self, ordinary: zstandard.ZstdCompressor, toxic: zstandard.ZstdCompressor
-    ) -> np.ndarray:
-        """Per window of all texts, by how many bytes the toxic dictionary does better."""
+    def word_counts(self) -> np.ndarray:
+        return np.bincount(self.words, minlength=len(self.spellings))
+
+    def windows(self) -> Iterator[list[bytes]]:
+        """The coded windows of all texts, a few megabytes at a time."""
         counts = self.window_counts
         starts = np.repeat(self.offsets[:-1], counts) + ranges(0, counts) * WINDOW_WORDS
         cuts = np.append(starts, len(self.words))
-        saved = np.zeros(len(starts), np.int64)
         for first, last in spans(np.diff(cuts), 1 << 18):
             data = self.codes[self.words[cuts[first] : cuts[last]]].tobytes()
             edges = (cuts[first : last + 1] - cuts[first]) * _CODE.itemsize
-            windows = [data[start:end] for start, end in pairwise(edges.tolist())]
-            for sign, compressor in ((1, ordinary), (-1, toxic)):
-                sizes = np.fromiter(map(len, map(compressor.compress, windows)), np.int64)
-                saved[first:last] += sign * sizes
-        return saved
+            yield [data[start:end] for start, end in pairwise(edges.tolist())]
 
     def count_per_text(self, is_hit: np.ndarray) -> np.ndarray:
         return np.diff(offsets_of(is_hit)[offsets_of(self.window_counts)])
 
 
-def _train_dictionaries(texts: _CodedTexts, is_toxic: np.ndarray) -> tuple[bytes, bytes]:
-    """The ordinary and the toxic dictionary; both empty unless there are texts of both kinds."""
+def _codes(spellings: pa.Array) -> np.ndarray:
+    words = spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), _CODE)
+
+
+def _train_dictionaries(texts: _CodedTexts, is_toxic: np.ndarray) -> Dictionaries:
+    """Both are empty unless there are texts of both kinds."""
     if is_toxic.all() or not is_toxic.any():
-        return b"", b""
-    holder, word = texts.distinct_words()
-    holders = np.bincount(word, minlength=len(texts.codes))
-    common = np.argsort(-holders, kind="stable")[:_COMMON_WORDS]
+        return Dictionaries()
+    stems = _toxic_stems(texts.without_repeats(), is_toxic)
+    texts = texts.stemmed(stems)
+    sets = texts.without_repeats()
+    common = np.argsort(-sets.word_counts(), kind="stable")[:_COMMON_WORDS]
+    found, chance = _evidence(sets, is_toxic)
+    return Dictionaries(
+        _train(texts.only(~is_toxic), np.union1d(common, _typical(-found, -chance))),
+        _train(texts.only(is_toxic), np.union1d(common, _typical(found, chance))),
+        stems,
+    )
+
+
+def _toxic_stems(sets: _CodedTexts, is_toxic: np.ndarray) -> tuple[str, ...]:
+    """The beginnings of words that are typical of toxic texts, by falling evidence.
+
+    A stem must tell more than every longer one that starts with it. Otherwise it would take in
+    harmless words that the sample merely lacks.
+    """
+    evidence, to_beat = {}, {}
+    for size in reversed(_STEM_CHARS):
+        cut = sets.respelled(sets.beginnings(size)).without_repeats()
+        found, chance = _evidence(cut, is_toxic)
+        typical = _typical(found, chance)
+        for stem, own in zip(cut.spellings.take(typical).to_pylist(), found[typical], strict=True):
+            if len(stem) == size and own > to_beat.get(stem, 0):
+                evidence[stem] = own
+                to_beat |= {stem[:n]: max(own, to_beat.get(stem[:n], 0)) for n in range(size)}
+    return tuple(sorted(evidence, key=evidence.get, reverse=True))
+
+
+def _evidence(sets: _CodedTexts, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's leaning, and all the leanings that shuffled labels give by chance."""
+    holders = sets.word_counts()
 
     def leaning(labels: np.ndarray) -> np.ndarray:
-        in_toxic = np.bincount(word[labels[holder]], minlength=len(holders))
+        in_toxic = sets.only(labels).word_counts()
         return _leaning(in_toxic, holders - in_toxic, labels.mean())
 
     shuffle = np.random.default_rng(0).permutation
-    found = leaning(is_toxic)
-    chance = np.concatenate([leaning(shuffle(is_toxic)) for _ in range(_SHUFFLES)])
-    chance = chance[chance != 0]
-    return (
-        _train(texts.only(~is_toxic), np.union1d(common, _typical(-found, -chance))),
-        _train(texts.only(is_toxic), np.union1d(common, _typical(found, chance))),
-    )
+    chance = (leaning(shuffle(is_toxic)) for _ in range(_SHUFFLES))
+    return leaning(is_toxic), np.concatenate([each[each != 0] for each in chance])
 
 
 def _leaning(in_toxic: np.ndarray, in_ordinary: np.ndarray, toxic_share: float) -> np.ndarray:
@@ -242,12 +309,12 @@ def _typical(evidence: np.ndarray, by_chance: np.ndarray) -> np.ndarray:
 
 def _train(texts: _CodedTexts, vocabulary: np.ndarray) -> bytes:
     """Run zstandard's trainer on the texts' words within a vocabulary, at damped frequencies."""
-    counts = np.bincount(texts.words, minlength=len(texts.codes))[vocabulary]
+    counts = texts.word_counts()[vocabulary]
     words = np.repeat(vocabulary, np.ceil(np.log2(1 + counts)).astype(int))
     if not len(words):
         return b""
     # The gap keeps words that happen to be neighbours here from matching as a phrase.
-    entries = [code.tobytes() + b"\0" for code in texts.codes[words]]
+    entries = [code.tobytes() + b"\0" for code in _codes(texts.spellings.take(words))]
     samples = [b"".join(dict.fromkeys(entries))] * 8 + entries
     size = 4096 + 2 * len(samples[0])
     trained = zstandard.train_dictionary(size, samples, k=256, d=8, split_point=1.0, level=_LEVEL)
