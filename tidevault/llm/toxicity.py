@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidevault.llm.arrays import offsets_of, plain_words, ranges, run_starts, slices, spans
 from tidevault.llm.columns import readable
+from tidevault.operators.frames import materialize
 
 MAX_SAMPLE_DOCS = 10_000
 MAX_SAMPLE_BYTES = 24 << 20
@@ -139,16 +140,21 @@ def _sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -
         .limit(max_docs)
     )
     size = F.octet_length("text")
-    return (
+    candidates = materialize(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.max(readable("text")).alias("text"))
         .where(size <= max_bytes // 8)
-        .withColumn("so_far", F.sum(size).over(Window.orderBy(*order)))
-        .where(F.col("so_far") <= max_bytes)
-        .toArrow()
+        .withColumn("size", size)
     )
+    # Only the sizes meet in one task, and only the texts that fit are collected.
+    fitting = candidates.select(
+        "doc_id",
+        F.sum("size").over(Window.orderBy(*order)).alias("so_far"),
+        F.row_number().over(Window.orderBy(*order)).alias("rank"),
+    ).where(F.col("so_far") <= max_bytes)
+    return candidates.join(F.broadcast(fitting), "doc_id").toArrow().sort_by("rank")
 
 
 @dataclass(frozen=True)
