@@ -1,5 +1,7 @@
 """Block-max WAND against exhaustive scoring, and leaks planted in made-up documents."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tidevault.llm.bm25 import Bm25Index
 from tidevault.llm.decontamination import as_completions, find_leaks, without_leaks
+from tidevault.operators.frames import materialize
 
 ITEMS = [(n, prose(("question", n), 12 + 9 * n), prose(("answer", n), 2 + n)) for n in range(30)]
 
@@ -84,14 +87,25 @@ def test_clean_rows_stay_untouched_whatever_their_columns(spark, items):
 
 
 @pytest.mark.parametrize("max_index_bytes", [1 << 20, 20_000])
-def test_each_row_is_judged_by_its_own_text_without_a_join(spark, items, max_index_bytes, capsys):
+def test_each_row_is_judged_by_its_own_text_where_it_lies(spark, items, max_index_bytes, capsys):
     clean = [(1, prose(1)), (None, prose(2)), *enumerate(ODD_TEXTS)]
     leaks = [(number % 2 or None, question) for number, question, _ in ITEMS]
     docs = frame(spark, DOCUMENTS, clean + leaks)
     kept = without_leaks(docs, items, max_index_bytes=max_index_bytes)
     assert_same_rows(kept, clean)
     kept.explain()
-    assert "Exchange" not in capsys.readouterr().out
+    exchanges = re.findall(r"\w*Exchange", capsys.readouterr().out)
+    assert set(exchanges) == (set() if max_index_bytes == 1 << 20 else {"BroadcastExchange"})
+
+
+def test_further_indexes_store_no_copy_of_the_corpus(spark, items):
+    clean = [(number, prose(number)) for number in range(20)]
+    leaks = [(-1, question) for _, question, _ in ITEMS]
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, clean + leaks))
+    docs = materialize(docs.withColumn("leak", docs["doc_id"]))
+    kept = without_leaks(docs, items, max_index_bytes=12_000)
+    assert_same_rows(kept, docs.where("doc_id >= 0"))
+    assert set(docs.inputFiles()) < set(kept.inputFiles())
 
 
 def test_a_plain_passage_is_split_into_prompt_and_completion(spark):

@@ -23,8 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidevault.llm.arrays import offsets_of, plain_words, ranges, slices
 from tidevault.llm.bm25 import Bm25Index
-from tidevault.llm.columns import readable, spaced_words, without_ids
-from tidevault.operators.frames import empty_frame, materialize, union_all
+from tidevault.llm.columns import readable, spaced_words
+from tidevault.operators.frames import empty_frame, materialize, materialize_counted, union_all
+from tidevault.operators.joins import broadcast_if_few
 
 MAX_INDEX_BYTES = 8 << 20
 
@@ -93,12 +94,23 @@ def without_leaks(
 ) -> DataFrame:
     """The rows whose ``text`` gives no item away, with all their columns.
 
-    Each row is judged where it is read and by its own text, also if its id is null or repeated.
+    Each row is judged by its own text, also if its id is null or repeated. One index is applied
+    where the rows are read. Each further one scans the texts beforehand and stores only the digests
+    of those that leak, so no task holds two indexes and the corpus is never copied.
     """
-    for number, finder in enumerate(_finders(_index_shares(items, max_index_bytes), rules)):
-        # Storing the rows between two indexes means that no task holds both.
-        docs = (materialize(docs) if number else docs).where(finder.is_clean(readable("text")))
-    return docs
+    finders = _finders(_index_shares(items, max_index_bytes), rules)
+    if (first := next(finders, None)) is None:
+        return docs
+    text = readable(docs["text"])
+    kept, digest = docs.where(first.is_clean(text)), F.unhex(F.sha2(text, 256))
+    found = [
+        materialize(docs.where(~finder.is_clean(text)).select(digest.alias("leak")))
+        for finder in finders
+    ]
+    if not found:
+        return kept
+    leaks, count = materialize_counted(union_all(found).distinct())
+    return kept.join(broadcast_if_few(leaks, count), digest == leaks["leak"], "left_anti")
 
 
 def as_completions(passages: DataFrame) -> DataFrame:
