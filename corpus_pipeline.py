@@ -1,10 +1,13 @@
 """From raw documents to shuffled training shards: ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 
 Each stage takes the documents that the one before it kept. Its result is written to the shared
-folder and read again, so the loss of an executor costs part of one stage at most.
+folder and read again, so the loss of an executor costs part of one stage at most. With ``--work``,
+the loss of the whole job costs no more than one stage either.
 """
 
 import argparse
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +16,7 @@ from tidevault.llm.decontamination import without_leaks
 from tidevault.llm.quality import keep_prose
 from tidevault.llm.sharding import write_shards
 from tidevault.llm.simhash import keep_one_per_group
-from tidevault.operators.frames import materialize
+from tidevault.llm.stages import StageResults, files_version
 from tidevault.session import build_session, new_scratch_folder
 from tidevault.sources.datasets import Dataset
 
@@ -55,15 +58,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, work: str | None = None
+) -> DataFrame:
     """Take the folder's ``documents`` through all stages; return them with shard and slot.
 
     The last stage writes Parquet itself, to ``output`` if given, and returns what it reads there.
+
+    A run with the same ``work`` folder and the same input files skips the stages that an earlier
+    one finished. Name a new folder after changing a stage or its settings.
     """
-    docs = Dataset(spark, sf_dir).read("documents")
+    data = Dataset(spark, sf_dir)
+    docs = data.read("documents")
+    if work:
+        work = f"{work}/{files_version(spark, map(data.path, ['documents', 'benchmark']))}"
+    results = StageResults(spark, work or new_scratch_folder(spark, "stages"))
     *filters, (_, last) = STAGES
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in filters:
+        docs = results.get_or_compute(name, partial(stage, spark, docs, sf_dir))
     return last(spark, docs, sf_dir, output)
 
 
@@ -71,8 +83,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--work", help="a shared folder that keeps finished stages for a rerun")
     args = parser.parse_args()
-    run(build_session("corpus pipeline"), args.data_dir, args.output)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tidevault").setLevel(logging.INFO)
+    run(build_session("corpus pipeline"), args.data_dir, args.output, args.work)
 
 
 if __name__ == "__main__":
