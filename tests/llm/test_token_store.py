@@ -40,6 +40,15 @@ def test_encoding_by_words_equals_encoding_whole_texts(byte_bpe, name, monkeypat
         assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == ids_of(path, texts)
 
 
+def test_words_encoded_together_are_cut_apart_again(byte_bpe):
+    texts = [prose(0, 20_000), " ".join(["", "Ġ", "aĠb", "語語", "à", "ß", "Жук", "𝔘"] * 3), " one"]
+    for some in (texts, texts[-1:], ["..."]):
+        encoder = tokenizing.Encoder(byte_bpe.read_text(encoding="utf-8"))
+        ids, offsets = encoder.encode(pa.array(some))
+        found = [ids[start:end].tolist() for start, end in pairwise(offsets)]
+        assert found == ids_of(byte_bpe, some)
+
+
 @pytest.mark.parametrize("end_id", [2, 70_000])
 def test_documents_read_back_in_the_order_of_their_ids(spark, tmp_path, byte_bpe, end_id):
     texts = [*ODD_TEXTS, prose("long", 50_000), *map(prose, range(300))]

@@ -19,6 +19,9 @@ _MAX_REMEMBERED_BYTES = 24 << 20
 _PIECES_AT_ONCE = 8192
 _IS_LETTER = np.array([code < 128 and chr(code).isalpha() for code in range(256)])
 _SPACES, _PUNCTUATION = b" \n", b".,!?"
+_MAY_END_WORD = np.array([code in _SPACES + _PUNCTUATION for code in range(256)])
+# How a byte-level vocabulary spells a space.
+_SPACE_MARK = "Ġ"
 
 
 class Encoder:
@@ -31,13 +34,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _encodes_words_apart(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab()
+        self.max_id = max(vocabulary.values())
+        self._opens_word = np.zeros(self.max_id + 1, bool)
+        self._opens_word[[n for token, n in vocabulary.items() if token[:1] == _SPACE_MARK]] = True
         self._pieces = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
-    @property
-    def max_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with no special tokens added, and each text's offset in those."""
         data, offsets = utf8_bytes(texts)
@@ -65,10 +68,18 @@ class Encoder:
         return ids.take(rows)
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        encoded = self._tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
+        """Plain words go to the library as one text, whose ids are cut again at its spaces."""
+        is_plain = pc.match_substring_regex(pieces, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        is_joined = is_plain & self._by_words
+        order = np.argsort(~is_joined, kind="stable")
+        texts, joined = pieces.take(order).to_pylist(), is_joined.sum()
+        texts[:joined] = ["".join(texts[:joined])]
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         lists = [each.ids for each in encoded]
-        offsets = offsets_of(np.fromiter(map(len, lists), np.int64))
-        return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain(*lists), np.uint32))
+        ids = np.fromiter(chain(*lists), np.uint32)
+        ends = offsets_of(np.fromiter(map(len, lists), np.int64))[1:]
+        offsets = np.append(np.flatnonzero(self._opens_word[ids[: ends[0]]]), ends)
+        return pa.LargeListArray.from_arrays(offsets, ids).take(np.argsort(order))
 
 
 def _encodes_words_apart(definition: dict) -> bool:
@@ -77,6 +88,7 @@ def _encodes_words_apart(definition: dict) -> bool:
         added["lstrip"]
         or added["rstrip"]
         or added["single_word"]
+        or _SPACE_MARK in added["content"]
         or set(added["content"].encode()) & set(_SPACES + _PUNCTUATION)
         for added in definition["added_tokens"]
     )
@@ -85,13 +97,15 @@ def _encodes_words_apart(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and definition["model"].get("type") == "BPE"
+        and _SPACE_MARK in definition["model"]["vocab"]
         and not any(spans_a_cut)
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Offsets that no token spans: punctuation after a letter, and spaces after a non-space."""
-    at = np.flatnonzero(np.isin(data, list(_SPACES + _PUNCTUATION), kind="table"))
+    at = np.flatnonzero(_MAY_END_WORD[data])
     at = at[at >= 3]
     before = data[at - 1]
     # All white space beyond ASCII starts with the byte C2, or with E1 to E3.
