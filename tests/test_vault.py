@@ -20,7 +20,7 @@ from tidevault.plans.specs import DimensionKey, Link, Reference
 from tidevault.sources.datasets import Dataset
 from tidevault.sources.lakehouse import Layer
 from tidevault.vault.feeds import event_feed
-from tidevault.vault.loading import load_table, load_tables, merge_feeds
+from tidevault.vault.loading import SHARED_KEY, load_table, load_tables, merge_feeds
 from tidevault.vault.rows import VERSION, satellite_rows, vault_rows
 
 
@@ -185,6 +185,25 @@ def test_each_grain_of_a_policy_that_changed_hands_and_back(spark, feed, fact, p
     assert rows_of(report) == [(len(parties), "".join(parties).count("-"), len(parties) == 1)]
 
 
+@pytest.mark.parametrize(("claim_id", "searches"), [("a", 0), ("a||b", 1)])
+def test_only_a_feed_with_a_bar_in_an_id_is_searched_for_collisions(
+    spark, lakehouse, monkeypatch, claim_id, searches
+):
+    rows, counted = events(spark, insurer.CLAIMS, {"claim_id": claim_id}), []
+    count = type(rows).count
+
+    def noted_count(frame):
+        counted.append(frame.columns)
+        return count(frame)
+
+    monkeypatch.setattr(type(rows), "count", noted_count)
+    with JobRun(lakehouse, "load") as run:
+        merge_feeds(run, [event_feed(insurer.CLAIMS, rows)])
+    [link] = insurer.CLAIMS.entity.links
+    assert counted.count([SHARED_KEY]) == searches
+    assert lakehouse.table(Layer.QUARANTINE, link.collisions).exists() == bool(searches)
+
+
 def test_a_hub_reads_only_its_key(spark, sample_dir):
     feed = event_feed(POLICIES, Dataset(spark, sample_dir).events(POLICIES))
     plan = plan_of(vault_rows(feed, HUB_POLICY, day(0)))

@@ -33,10 +33,11 @@ SHARED_KEY = "shared_link_key"
 
 
 class FeedCounts(NamedTuple):
-    """A feed's rows, and those of them that have no business key."""
+    """A feed's rows, those without a business key, and those with a bar in a linked id."""
 
     rows: int
     rejected: int
+    barred: int
 
 
 def merge_feeds(
@@ -80,6 +81,7 @@ def load_table(
     load_time: datetime,
     *,
     incremental: bool = False,
+    may_collide: bool = True,
 ) -> MergeCounts:
     """Merge the feed into one vault table.
 
@@ -90,12 +92,14 @@ def load_table(
     ``incremental`` is for feeds that hold only new rows, as the batches of a stream do. These are
     small and may come out of order. A later arrival then takes a satellite row even if it changes
     nothing, or one in between could overwrite it afterwards.
+
+    A caller who has seen that no id holds a bar turns ``may_collide`` off, which saves a scan.
     """
     table, rows = lakehouse.table(Layer.VAULT, spec.table), vault_rows(feed, spec, load_time)
     key = merge_key(feed, spec)
     sift_by = feed.rows.withColumns(key).select(*key) if incremental else None
     if isinstance(spec, Link) and spec.collisions:
-        _list_collisions(lakehouse, feed, spec, load_time)
+        _list_collisions(lakehouse, feed, spec, load_time, may_collide)
     if not isinstance(spec, Satellite):
         return insert_new(table, rows, list(key), sift_by=sift_by)
     return upsert(
@@ -121,9 +125,12 @@ def load_recorded(
     """``load_table`` as a step of a job run."""
     target = run.lakehouse.table_name(Layer.VAULT, spec.table)
     with run.step(Layer.VAULT, target, feed.source, topic=feed.topic, entity=spec.table) as step:
-        merged = load_table(run.lakehouse, feed, spec, load_time, incremental=incremental)
-        step.records_inserted, step.records_updated = merged
-        step.records_in, step.records_rejected = counts or (None, None)
+        may_collide = counts is None or counts.barred > 0
+        step.records_inserted, step.records_updated = load_table(
+            run.lakehouse, feed, spec, load_time, incremental=incremental, may_collide=may_collide
+        )
+        if counts is not None:
+            step.records_in, step.records_rejected = counts.rows, counts.rejected
     return step
 
 
@@ -154,9 +161,12 @@ def create_tables(lakehouse: Lakehouse, feed: Feed) -> None:
 def _screen(feed: Feed) -> tuple[FeedCounts, DataFrame]:
     """Pick out the rows without a business key. The same scan counts the feed."""
     seen = Observation()
-    rows = feed.rows.select(rejection(feed).alias("row")).observe(seen, F.count("*").alias("rows"))
+    has_bar = _has_bar(link for link in feed.entity.links if link.collisions)
+    rows = feed.rows.select(rejection(feed).alias("row"), has_bar.alias("has_bar")).observe(
+        seen, F.count("*").alias("rows"), F.count_if("has_bar").alias("barred")
+    )
     rejected, count = materialize_counted(rows.where(F.isnotnull("row")).select("row.*"))
-    return FeedCounts(seen.get["rows"], count), rejected
+    return FeedCounts(seen.get["rows"], count, seen.get["barred"]), rejected
 
 
 def _set_aside(lakehouse: Lakehouse, feed: Feed, rejected: DataFrame) -> None:
@@ -164,14 +174,20 @@ def _set_aside(lakehouse: Lakehouse, feed: Feed, rejected: DataFrame) -> None:
     insert_new(quarantine, rejected.distinct(), [ARRIVAL, "payload"])
 
 
-def _list_collisions(lakehouse: Lakehouse, feed: Feed, link: Link, load_time: datetime) -> None:
+def _has_bar(links: Iterable[Link]) -> Column:
+    return F.concat_ws("", *[name for link in links for name in link.columns]).contains("|")
+
+
+def _list_collisions(
+    lakehouse: Lakehouse, feed: Feed, link: Link, load_time: datetime, may_collide: bool
+) -> None:
     """Keep every combination under a link key that an id with a bar in it has ever produced."""
     table = lakehouse.table(Layer.QUARANTINE, link.collisions)
     keyed = feed.rows.withColumn(SHARED_KEY, merge_key(feed, link)[link.hash_key])
-    doubtful = keyed.where(F.concat_ws("", *link.columns).contains("|")).select(SHARED_KEY)
+    doubtful = keyed.where(_has_bar([link])).select(SHARED_KEY)
     if table.exists():
         doubtful = doubtful.union(table.read().select(SHARED_KEY))
-    elif not doubtful.count():
+    elif not (may_collide and doubtful.count()):
         return
     affected = replace(feed, rows=matching(keyed, doubtful))
     insert_new(table, combination_rows(affected, link, load_time, SHARED_KEY), [link.hash_key])
