@@ -1,5 +1,6 @@
 """Block-max WAND against exhaustive scoring, and leaks planted in made-up documents."""
 
+import random
 import re
 
 import numpy as np
@@ -67,6 +68,61 @@ def test_edited_and_partial_quotations_count_but_shared_vocabulary_does_not(spar
     assert rows_of(leaks) == [(0, "question_and_answer"), (1, "question"), (2, "answer")]
 
 
+def words_of(text):
+    return re.findall(r"\w+", text.lower())
+
+
+def short_items():
+    """Made-up items of 15 to 60 words. Every third opens with the same ten, as under a template."""
+    for length in range(15, 61):
+        opening = words_of(prose("template", 10)) if length % 3 == 0 else []
+        words = (opening + words_of(prose(("short", length), length)))[:length]
+        cut = -(-length * 2 // 3)
+        yield length, " ".join(words[:cut]), " ".join(words[cut:])
+
+
+def verify_every_pair(texts, items):
+    """The default rules by plain substring search, without any index."""
+
+    def starts(words, size, text):
+        places = range(len(words) - size + 1)
+        return [at for at in places if f" {' '.join(words[at : at + size])} " in text]
+
+    for doc_id, text in enumerate(f" {' '.join(words_of(text))} " for text in texts):
+        for item_id, question, answer in items:
+            parts, quoted = {"question": question.split(), "answer": answer.split()}, {}
+            for name, part in parts.items():
+                quoted[name] = len({at + n for at in starts(part, 4, text) for n in range(4)})
+            overlaps = {name: quoted[name] / len(part) for name, part in parts.items()}
+            leaked = [name for name in parts if overlaps[name] >= 0.6]
+            if sum(quoted[name] for name in leaked) >= 8:
+                yield doc_id, item_id, *overlaps.values(), "_and_".join(leaked)
+
+
+def test_retrieval_finds_what_verifying_every_pair_finds(spark, items):
+    rng, short, texts = random.Random(0), list(short_items()), []
+    for _, question, answer in short:
+        words = f"{question} {answer}".split()
+        start = rng.randrange(len(words) - 8)
+        excerpts = [words[: len(words) // 2], words[start : start + rng.randint(8, 30)]]
+        edited = ["changed" if rng.random() < 0.15 else word for word in words]
+        pieces = (" ".join(words[at : at + 4]) for at in range(0, len(words), 5))
+        scattered = f" {prose('gap', 150)} ".join(pieces)
+        for quote in (question, answer, scattered, *map(" ".join, [edited, *excerpts])):
+            texts.append(f"{prose(len(texts), rng.randrange(70))} {quote} {prose('after', 40)}")
+    expected = list(verify_every_pair(texts, short))
+    assert len(expected) > 200
+    leaks = find_leaks(documents(spark, texts), spark.createDataFrame(short, items.schema))
+    assert_same_rows(leaks.drop("score"), expected)
+
+
+def test_a_document_can_hold_the_whole_benchmark(spark, items):
+    many = [(n, f"which of these is {prose(('many', n), 12)}", "yes") for n in range(700)]
+    texts = [prose(1), " ".join(question for _, question, _ in many)]
+    leaks = find_leaks(documents(spark, texts), spark.createDataFrame(many, items.schema))
+    assert_same_rows(leaks.select("doc_id", "item_id", "score"), [(1, n, 1.0) for n in range(700)])
+
+
 def test_a_book_length_item_and_quotations_far_apart_are_verified_whole(spark, items):
     question, answer = prose("book", 40_000), prose("ending", 20_000)
     _, asked, answered = ITEMS[20]

@@ -12,10 +12,6 @@ from tidevault.llm.arrays import ranges, run_starts
 
 K1, B = 1.2, 0.75
 BLOCK_POSTINGS = 8
-# A term is a stop word if more entries hold it than both of these allow.
-_STOP_WORD_SHARE, _STOP_WORD_ENTRIES = 0.02, 8
-# An entry with fewer other terms than this keeps its stop words, so that it can still be found.
-_MIN_TERMS = 5
 # Rounding in the running sums must never make a bound look lower than the score below it.
 _SLACK = 1e-6
 
@@ -23,25 +19,27 @@ _SLACK = 1e-6
 class Bm25Index:
     """Postings in blocks that know their highest weight.
 
-    An entry's weights are divided by its BM25 score against itself, so a query that holds all
-    its terms scores 1 whatever the entry's length, and one threshold suits all entries.
-
     Attributes:
         terms, entries, weights: the postings, by term and then by entry. Each term's list ends
             with a posting of weight 0 for ``end``, an entry beyond all others.
     """
 
-    def __init__(self, terms: np.ndarray, entries: np.ndarray) -> None:
-        """Index words, given as their term and their entry, both numbered from 0."""
+    def __init__(
+        self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray | None = None
+    ) -> None:
+        """Index occurrences, given as their term and their entry, both numbered from 0.
+
+        A posting weighs what its occurrences do together: by default, their ``score_shares``.
+        """
         self.end = int(entries.max()) + 1
         term_count = int(terms.max()) + 1
-        keys, counts = np.unique(self._key(terms, entries), return_counts=True)
-        weights = _weights(*np.divmod(keys, self.end + 1), counts, np.bincount(entries))
+        keys, postings = np.unique(self._key(terms, entries), return_inverse=True)
+        weights = score_shares(terms, entries) if weights is None else weights
 
-        keys = np.append(keys[weights > 0], self._key(np.arange(term_count), self.end))
+        keys = np.append(keys, self._key(np.arange(term_count), self.end))
         order = np.argsort(keys)
         self._keys = keys[order]
-        self.weights = np.append(weights[weights > 0], np.zeros(term_count))[order]
+        self.weights = np.append(np.bincount(postings, weights), np.zeros(term_count))[order]
         self.terms, self.entries = np.divmod(self._keys, self.end + 1)
 
         self._firsts = run_starts(self.terms)
@@ -98,7 +96,8 @@ class Bm25Index:
         at = at[np.argsort(self._key(query, self.entries[at]), kind="stable")]
         starts = run_starts(query)
         sizes = np.diff(starts, append=len(at))
-        bounds = self.term_max[self.terms[at]]
+        # Beyond the threshold a bound moves no pivot, and would cost the running sum its precision.
+        bounds = np.minimum(self.term_max[self.terms[at]], threshold)
         total = np.cumsum(bounds)
         reached = total - np.repeat(total[starts] - bounds[starts], sizes) >= threshold - _SLACK
         pivots = np.minimum.reduceat(np.where(reached, self.entries[at], self.end), starts)
@@ -110,14 +109,13 @@ class Bm25Index:
         return major.astype(np.int64, copy=False) * (self.end + 1) + entry
 
 
-def _weights(
-    terms: np.ndarray, entries: np.ndarray, counts: np.ndarray, lengths: np.ndarray
-) -> np.ndarray:
-    """The share that each posting has in its entry's BM25 score; 0 for stop words."""
-    holders = np.bincount(terms)[terms]
-    rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-    damping = K1 * (1 - B + B * lengths[entries] / lengths.mean())
-    is_rare = holders <= max(_STOP_WORD_ENTRIES, _STOP_WORD_SHARE * len(lengths))
-    is_kept = is_rare | (np.bincount(entries, is_rare)[entries] < _MIN_TERMS)
-    weights = is_kept * rarity * counts * (K1 + 1) / (counts + damping)
+def score_shares(terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """The share that each occurrence has in its entry's BM25 score against itself; never 0."""
+    lengths = np.bincount(entries)
+    keys = terms.astype(np.int64) * len(lengths) + entries
+    keys, postings, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    holders, entry_count = np.bincount(keys // len(lengths))[terms], np.count_nonzero(lengths)
+    rarity = np.log1p((entry_count - holders + 0.5) / (holders + 0.5))
+    damping = K1 * (1 - B + B * lengths[entries] / (len(entries) / entry_count))
+    weights = rarity * (K1 + 1) / (counts[postings] + damping)
     return weights / np.bincount(entries, weights)[entries]

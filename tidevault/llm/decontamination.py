@@ -1,9 +1,9 @@
 """Find the training documents that give away benchmark items.
 
-The items go into a BM25 index, long ones in several segments. Every passage of every document is a
-query, and all segments that score high enough are retrieved. The item's question and answer are
-then each verified by word n-grams against the text around those passages, which tells a quotation
-from mere shared vocabulary. Case, punctuation and spacing play no part.
+Each question and each answer is an entry of a BM25 index whose terms are word n-grams, and every
+document is a query. An entry is retrieved from the lowest score that a leak of it can have, so the
+search loses none. The retrieved items are then verified word by word against the whole document.
+Case, punctuation and spacing play no part.
 
 The index goes to the documents, so the corpus is scanned and never shuffled. A benchmark too large
 for one index is split into several, at the price of one scan each.
@@ -13,6 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tidevault.llm.arrays import offsets_of, plain_words, ranges, slices
-from tidevault.llm.bm25 import Bm25Index
+from tidevault.llm.arrays import plain_words, ranges, slices
+from tidevault.llm.bm25 import Bm25Index, score_shares
 from tidevault.llm.columns import readable, spaced_words
 from tidevault.operators.frames import empty_frame, materialize, materialize_counted, union_all
 from tidevault.operators.joins import broadcast_if_few
 
 MAX_INDEX_BYTES = 8 << 20
 
+# A query takes a step over all its terms for each entry it finds. Entries are searched in groups
+# of this size, so that a document which holds a whole benchmark doesn't take quadratic time.
+_GROUP_ENTRIES = 256
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_ROUNDING = 1e-9
+
+_Gram = tuple[int, ...]
+
 _LEAKS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -46,21 +55,25 @@ class LeakRules:
     """What counts as a leak.
 
     Attributes:
-        segment_words: the most words in an index entry. Passages are twice as long and overlap
-            by half, so a quoted segment always lies whole in one of them.
-        min_score: the share of a segment's own BM25 score that retrieves it.
         gram_words: how many consecutive words must agree for them to count as quoted.
         min_overlap: the share of a question's or an answer's words that must be quoted.
         min_words: the fewest quoted words in a leak. Shorter items can't be told from chance,
             and match nothing.
     """
 
-    segment_words: int = 32
-    min_score: float = 0.5
     gram_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 8
 
+    @property
+    def term_words(self) -> int:
+        """The words in a term of the index: so few that every leak quotes a whole one."""
+        return max(1, min(self.gram_words, math.ceil(self.min_words / 2)))
+
+    def fewest_terms(self, lengths: np.ndarray) -> np.ndarray:
+        """How many of its terms a leaked question or answer of so many words shows at least."""
+        return np.maximum(1, np.ceil(self.min_overlap * lengths / self.term_words - _ROUNDING))
+
 
 def find_leaks(
     docs: DataFrame,
@@ -71,8 +84,9 @@ def find_leaks(
     """One row per document and item that it gives away; clean documents have none.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. The result has ``doc_id``, ``item_id``,
-    the best ``score`` of a passage, ``question_overlap``, ``answer_overlap`` and what ``leaked``:
-    ``question``, ``answer`` or ``question_and_answer``.
+    ``score``, ``question_overlap``, ``answer_overlap`` and what ``leaked``: ``question``,
+    ``answer`` or ``question_and_answer``. The score is that of the best retrieved part, as a share
+    of its BM25 score against itself.
 
     Null texts are empty and match nothing; null ids are passed on. A repeated item counts once, and
     a repeated document is reported each time. Other columns are ignored.
@@ -150,14 +164,29 @@ class _LeakFinder:
         texts = pa.array([text for pair in pairs for text in pair], pa.string())
         words, self._part_offsets = plain_words(texts)
         encoded = words.dictionary_encode()
-        self._vocabulary, self._terms = encoded.dictionary, encoded.indices.to_numpy()
-
-        lengths = np.diff(self._part_offsets[::2])
-        segments = -(-lengths // rules.segment_words)
-        self._item_of_entry = np.repeat(np.arange(len(lengths)), segments)
-        item = np.repeat(np.arange(len(lengths)), lengths)
-        entries = offsets_of(segments)[item] + ranges(0, lengths) * segments[item] // lengths[item]
-        self.index = Bm25Index(self._terms, entries) if len(entries) else None
+        self._vocabulary, self._words = encoded.dictionary, encoded.indices.to_numpy()
+
+        lengths = np.diff(self._part_offsets)
+        sizes = np.maximum(lengths - rules.term_words + 1, 0)
+        entries = np.repeat(np.arange(len(sizes)), sizes)
+        self.index = None
+        if not len(entries):
+            return
+        hashes = _hashes(self._words, ranges(self._part_offsets[:-1], sizes), rules.term_words)
+        distinct, grams = np.unique(hashes, return_inverse=True)
+        weights = score_shares(grams, entries)
+
+        # No leak scores less than the lightest terms do, taking as few as a leak can show.
+        is_lightest = ranges(0, sizes) < rules.fewest_terms(lengths)[entries]
+        self._floors = np.bincount(entries, weights[np.lexsort((weights, entries))] * is_lightest)
+
+        self._group_count = len(sizes) // _GROUP_ENTRIES + 1
+        keys = grams * self._group_count + entries // _GROUP_ENTRIES
+        keys, terms = np.unique(keys, return_inverse=True)
+        self._term_hashes = distinct[keys // self._group_count]
+        self._term_groups = keys % self._group_count
+        # In units of their floors, all entries are retrieved from a score of 1.
+        self.index = Bm25Index(terms, entries, weights / self._floors[entries])
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -177,42 +206,53 @@ class _LeakFinder:
 
     def _leaks(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
         words, offsets = plain_words(texts)
-        terms = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy()
-        for (row, item), hits in self._retrieve(terms, offsets).items():
-            if verdict := self._verify(terms[offsets[row] : offsets[row + 1]], item, hits):
-                yield row, {"item_id": self._item_ids[item]} | verdict
-
-    def _retrieve(
-        self, terms: np.ndarray, offsets: np.ndarray
-    ) -> dict[tuple[int, int], list[tuple[int, float]]]:
-        """By row and item, the first word and the score of each passage that retrieves it."""
-        stride = self._rules.segment_words
-        first_passages = offsets_of(-(-np.diff(offsets) // stride))
-        places = np.flatnonzero((terms >= 0) & (self.index.term_max[terms] > 0))
-        rows = np.searchsorted(offsets, places, side="right") - 1
-        steps = (places - offsets[rows]) // stride
-        passages = first_passages[rows] + steps
-        # A word lies in the passage that starts at its step, and in the one before.
-        queries = np.concatenate([passages, passages - (steps > 0)])
-
-        hits = defaultdict(list)
-        found = self.index.search(queries, np.tile(terms[places], 2), self._rules.min_score)
-        for passage, entry, score in found:
-            row = np.searchsorted(first_passages, passage, side="right") - 1
-            start = (passage - first_passages[row]) * stride
-            hits[row, self._item_of_entry[entry]].append((start, score))
+        words = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy()
+        for row, scores in self._retrieve(words, offsets).items():
+            sought = {gram for item in scores for gram in self._sought(item)}
+            held = _held(words[offsets[row] : offsets[row + 1]].tolist(), sought)
+            for item, score in scores.items():
+                if verdict := self._verify(item, held):
+                    yield row, {"item_id": self._item_ids[item], "score": round(score, 6)} | verdict
+
+    def _retrieve(self, words: np.ndarray, offsets: np.ndarray) -> dict[int, dict[int, float]]:
+        """By row, the items that it may give away, each with its score."""
+        size = self._rules.term_words
+        known = np.flatnonzero(words >= 0)
+        lasts = known[size - 1 :]
+        starts = lasts[lasts - known[: len(lasts)] == size - 1] - (size - 1)
+        rows = np.searchsorted(offsets, starts, side="right") - 1
+        hashes = _hashes(words, starts, size)
+        firsts = np.searchsorted(self._term_hashes, hashes)
+        is_term = self._term_hashes.take(firsts, mode="clip") == hashes
+        is_term &= starts + size <= offsets[rows + 1]
+        pairs = np.unique(rows[is_term] * len(self._term_hashes) + firsts[is_term])
+        rows, firsts = np.divmod(pairs, len(self._term_hashes))
+
+        # An n-gram is a term in each group that has it, and a row asks each group apart.
+        ends = np.searchsorted(self._term_hashes, self._term_hashes[firsts], side="right")
+        terms = ranges(firsts, ends - firsts)
+        queries = np.repeat(rows, ends - firsts) * self._group_count + self._term_groups[terms]
+        hits = defaultdict(dict)
+        for query, entry, score in self.index.search(queries, terms, 1 - _ROUNDING):
+            scores, item = hits[query // self._group_count], entry // 2
+            scores[item] = max(scores.get(item, 0), score * float(self._floors[entry]))
         return hits
 
-    def _verify(self, terms: np.ndarray, item: int, hits: list[tuple[int, float]]) -> dict | None:
-        rules = self._rules
+    def _parts(self, item: int) -> dict[str, list[int]]:
         start, middle, end = self._part_offsets[2 * item : 2 * item + 3]
-        reach = end - start + rules.segment_words
-        firsts = np.unique([first for first, _ in hits])
-        stretches = _around(terms, firsts, reach, rules.segment_words + reach)
-        parts = {"question": self._terms[start:middle], "answer": self._terms[middle:end]}
-        verdict, leaked = {"score": round(max(score for _, score in hits), 6)}, {}
+        question, answer = self._words[start:middle], self._words[middle:end]
+        return {"question": question.tolist(), "answer": answer.tolist()}
+
+    def _sought(self, item: int) -> Iterator[_Gram]:
+        """The n-grams that the verdict on an item rests on."""
+        for part in self._parts(item).values():
+            yield from _grams(part, min(self._rules.gram_words, len(part)))
+
+    def _verify(self, item: int, held: set[_Gram]) -> dict | None:
+        rules, parts = self._rules, self._parts(item)
+        verdict, leaked = {}, {}
         for name, part in parts.items():
-            quoted = _quoted_words(part.tolist(), stretches, min(rules.gram_words, len(part)))
+            quoted = _quoted_words(part, held, min(rules.gram_words, len(part)))
             verdict[f"{name}_overlap"] = overlap = quoted / max(len(part), 1)
             if overlap >= rules.min_overlap:
                 leaked[name] = quoted
@@ -221,18 +261,26 @@ class _LeakFinder:
         return verdict | {"leaked": "_and_".join(leaked)}
 
 
-def _around(terms: np.ndarray, places: np.ndarray, before: int, after: int) -> list[list[int]]:
-    """The stretches around ascending places. Those that overlap are one, so no word comes twice."""
-    runs = np.split(places, np.flatnonzero(np.diff(places) >= before + after) + 1)
-    return [terms[max(0, run[0] - before) : run[-1] + after].tolist() for run in runs]
+def _hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the n-gram at each start. A collision can add a candidate, but never lose one."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for step in range(size):
+        hashes = (hashes + words[starts + step].astype(np.uint64)) * _HASH_FACTOR
+        hashes ^= hashes >> 32
+    return hashes
+
+
+def _grams(words: list[int], size: int) -> Iterator[_Gram]:
+    return zip(*(islice(words, skip, None) for skip in range(size)), strict=False)
 
 
-def _quoted_words(part: list[int], stretches: list[list[int]], size: int) -> int:
-    """How many words of the part lie in an n-gram that one of the stretches has too."""
+def _held(words: list[int], sought: set[_Gram]) -> set[_Gram]:
+    """Those of the n-grams, of whatever sizes, that occur in the words."""
+    sizes = set(map(len, sought))
+    return sought.intersection(chain.from_iterable(_grams(words, size) for size in sizes))
 
-    def grams(terms: list[int]) -> Iterator[tuple[int, ...]]:
-        return zip(*(terms[skip:] for skip in range(size)), strict=False)
 
-    seen = {gram for stretch in stretches for gram in grams(stretch)}
-    starts = [at for at, gram in enumerate(grams(part)) if gram in seen]
+def _quoted_words(part: list[int], held: set[_Gram], size: int) -> int:
+    """How many words of the part lie in an n-gram that the document holds too."""
+    starts = [at for at, gram in enumerate(_grams(part, size)) if gram in held]
     return len({at + step for at in starts for step in range(size)})
