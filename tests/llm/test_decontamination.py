@@ -95,8 +95,11 @@ def verify_every_pair(texts, items):
                 quoted[name] = len({at + n for at in starts(part, 4, text) for n in range(4)})
             overlaps = {name: quoted[name] / len(part) for name, part in parts.items()}
             leaked = [name for name in parts if overlaps[name] >= 0.6]
-            if sum(quoted[name] for name in leaked) >= 8:
-                yield doc_id, item_id, *overlaps.values(), "_and_".join(leaked)
+            owners = [name for name, part in parts.items() for _ in part]
+            runs = [owners[at + 6] for at in starts(f"{question} {answer}".split(), 13, text)]
+            if runs or sum(quoted[name] for name in leaked) >= 8:
+                names = [name for name in parts if name in leaked + runs]
+                yield doc_id, item_id, *overlaps.values(), "_and_".join(names)
 
 
 def test_retrieval_finds_what_verifying_every_pair_finds(spark, items):
@@ -116,6 +119,21 @@ def test_retrieval_finds_what_verifying_every_pair_finds(spark, items):
     assert_same_rows(leaks.drop("score"), expected)
 
 
+def test_thirteen_consecutive_words_are_a_leak_anywhere_in_an_item(spark):
+    words = words_of(prose("passage", 1_000))
+    item = as_completions(frame(spark, "item_id long, text string", [(1, " ".join(words))]))
+    # The answer starts at word 667.
+    starts = [0, 300, *range(654, 668), 987]
+    runs = [words[:400], *(words[at : at + 13] for at in starts)]
+    too_short = [words[at : at + 12] for at in starts]
+    broken = [[*words[at : at + 6], "changed", *words[at + 6 : at + 13]] for at in starts]
+    quotes = [" ".join(quote) for quote in runs + too_short + broken]
+    docs = documents(spark, [f"{prose(1)} quote {quote} unquote {prose(2)}" for quote in quotes])
+    leaked = ["question" if at + 6 < 667 else "answer" for at in [0, *starts]]
+    assert_same_rows(find_leaks(docs, item).select("doc_id", "leaked"), list(enumerate(leaked)))
+    assert_same_rows(without_leaks(docs, item), docs.where(docs["doc_id"] >= len(runs)))
+
+
 def test_a_document_can_hold_the_whole_benchmark(spark, items):
     many = [(n, f"which of these is {prose(('many', n), 12)}", "yes") for n in range(700)]
     texts = [prose(1), " ".join(question for _, question, _ in many)]

@@ -59,20 +59,27 @@ class LeakRules:
         min_overlap: the share of a question's or an answer's words that must be quoted.
         min_words: the fewest quoted words in a leak. Shorter items can't be told from chance,
             and match nothing.
+        run_words: how many consecutive words of an item are a leak by themselves, however small a
+            share they are. The run may cross from the question into the answer, and counts for the
+            part that has its middle word.
     """
 
     gram_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 8
+    run_words: int = 13
 
     @property
     def term_words(self) -> int:
         """The words in a term of the index: so few that every leak quotes a whole one."""
-        return max(1, min(self.gram_words, math.ceil(self.min_words / 2)))
+        return max(1, min(self.gram_words, math.ceil(min(self.min_words, self.run_words) / 2)))
 
     def fewest_terms(self, lengths: np.ndarray) -> np.ndarray:
         """How many of its terms a leaked question or answer of so many words shows at least."""
-        return np.maximum(1, np.ceil(self.min_overlap * lengths / self.term_words - _ROUNDING))
+        by_overlap = np.ceil(self.min_overlap * lengths / self.term_words - _ROUNDING)
+        # Wherever a run lies, at least half of it is in one part.
+        by_run = math.ceil(self.run_words / 2) - self.term_words + 1
+        return np.maximum(1, np.minimum(by_overlap, by_run))
 
 
 def find_leaks(
@@ -245,8 +252,10 @@ class _LeakFinder:
 
     def _sought(self, item: int) -> Iterator[_Gram]:
         """The n-grams that the verdict on an item rests on."""
-        for part in self._parts(item).values():
+        question, answer = self._parts(item).values()
+        for part in (question, answer):
             yield from _grams(part, min(self._rules.gram_words, len(part)))
+        yield from _grams(question + answer, self._rules.run_words)
 
     def _verify(self, item: int, held: set[_Gram]) -> dict | None:
         rules, parts = self._rules, self._parts(item)
@@ -256,9 +265,16 @@ class _LeakFinder:
             verdict[f"{name}_overlap"] = overlap = quoted / max(len(part), 1)
             if overlap >= rules.min_overlap:
                 leaked[name] = quoted
-        if sum(leaked.values()) < rules.min_words:
+        question, answer = parts.values()
+        with_run = {
+            "question" if at + rules.run_words // 2 < len(question) else "answer"
+            for at, run in enumerate(_grams(question + answer, rules.run_words))
+            if run in held
+        }
+        if not with_run and sum(leaked.values()) < rules.min_words:
             return None
-        return verdict | {"leaked": "_and_".join(leaked)}
+        names = [name for name in parts if name in leaked or name in with_run]
+        return verdict | {"leaked": "_and_".join(names)}
 
 
 def _hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
