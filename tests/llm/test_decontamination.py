@@ -9,7 +9,7 @@ import pytest
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
-from tidevault.llm.bm25 import Bm25Index
+from tidevault.llm.bm25 import Bm25Index, score_shares, weigh_entries
 from tidevault.llm.decontamination import as_completions, find_leaks, without_leaks
 from tidevault.operators.frames import materialize
 
@@ -42,6 +42,16 @@ def test_the_search_finds_what_scoring_every_entry_finds(threshold):
     assert found == pytest.approx(expected)
 
 
+def test_spark_weighs_terms_as_an_index_in_memory_does(spark):
+    rng = np.random.default_rng(0)
+    lengths = rng.integers(0, 12, 80)
+    entries, terms = np.repeat(np.arange(80), lengths), rng.integers(0, 25, lengths.sum())
+    rows = [(entry, terms[entries == entry].tolist()) for entry in range(80)]
+    weighed = weigh_entries(spark.createDataFrame(rows, "entry long, terms array<long>"))
+    weights = [weight for row in weighed.orderBy("entry").collect() for weight in row["weights"]]
+    assert weights == pytest.approx(score_shares(terms, entries).tolist())
+
+
 def test_every_item_is_found_wherever_it_lies(spark, items):
     def planted(number, question, answer):
         before = prose(number, 20_000 if number == 29 else number * 7)
@@ -134,6 +144,25 @@ def test_thirteen_consecutive_words_are_a_leak_anywhere_in_an_item(spark):
     assert_same_rows(without_leaks(docs, item), docs.where(docs["doc_id"] >= len(runs)))
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, items):
+    short = list(short_items())
+    docs = documents(spark, [" ".join(question.split()[:14]) for _, question, _ in short])
+    benchmark = spark.createDataFrame(short, items.schema)
+    whole = set(rows_of(find_leaks(docs, benchmark)))
+    split = set(rows_of(find_leaks(docs, benchmark, max_index_bytes=3_000)))
+    assert sum(score < 1 for _, _, score, *_ in whole) > 30
+    assert split == whole, f"{len(whole - split)} of {len(whole)} rows differ"
+
+
+def test_indexes_without_items_or_terms_are_passed_over(spark, items):
+    question = "a b c d e f g h"
+    few = spark.createDataFrame([(1, question, None), (2, None, None), (3, "a", "")], items.schema)
+    docs = documents(spark, [question, "a b", None])
+    leaks = find_leaks(docs, few, max_index_bytes=10)
+    assert rows_of(leaks) == [(0, 1, 1.0, 1.0, 0.0, "question")]
+    assert_same_rows(without_leaks(docs, few.where("item_id > 1")), docs)
+
+
 def test_a_document_can_hold_the_whole_benchmark(spark, items):
     many = [(n, f"which of these is {prose(('many', n), 12)}", "yes") for n in range(700)]
     texts = [prose(1), " ".join(question for _, question, _ in many)]

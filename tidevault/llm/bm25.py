@@ -7,8 +7,12 @@ batch take each step together, as array operations.
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidevault.llm.arrays import ranges, run_starts
+from tidevault.llm.columns import bound
+from tidevault.operators.joins import lookup
 
 K1, B = 1.2, 0.75
 BLOCK_POSTINGS = 8
@@ -119,3 +123,32 @@ def score_shares(terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
     damping = K1 * (1 - B + B * lengths[entries] / (len(entries) / entry_count))
     weights = rarity * (K1 + 1) / (counts[postings] + damping)
     return weights / np.bincount(entries, weights)[entries]
+
+
+def weigh_entries(entries: DataFrame) -> DataFrame:
+    """``score_shares`` for a collection of any size, with a row per ``entry`` and its ``terms``.
+
+    Gives each entry that has terms their ``weights``, in the same order.
+    """
+    entries = entries.withColumn("length", F.size("terms"))
+    entry_count, total = entries.agg(F.count_if(F.col("length") > 0), F.sum("length")).first()
+    postings = (
+        entries.select("entry", "length", F.posexplode("terms").alias("at", "term"))
+        .groupBy("entry", "length", "term")
+        .agg(F.collect_list("at").alias("places"))
+    )
+    holders = postings.groupBy("term").agg(F.count("*").alias("holders"))
+    rarity = F.log1p((entry_count - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
+    damping = K1 * (1 - B + B * F.col("length") / (total / entry_count if entry_count else 1))
+    weight = rarity * (K1 + 1) / (F.size("places") + damping)
+    weighed = (
+        lookup(postings, holders, "term", "inner")
+        .withColumn("weight", weight)
+        .select("entry", "weight", F.explode("places").alias("at"))
+        .groupBy("entry")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "weight")))["weight"].alias("weights"))
+    )
+    # Summed in the order of the terms, the score doesn't depend on how rows were shuffled.
+    own_score = F.aggregate("weights", F.lit(0.0), lambda score, each: score + each)
+    shares = bound(own_score, lambda score: F.transform("weights", lambda each: each / score))
+    return weighed.select("entry", shares.alias("weights"))

@@ -5,8 +5,9 @@ document is a query. An entry is retrieved from the lowest score that a leak of
 search loses none. The retrieved items are then verified word by word against the whole document.
 Case, punctuation and spacing play no part.
 
-The index goes to the documents, so the corpus is scanned and never shuffled. A benchmark too large
-for one index is split into several, at the price of one scan each.
+Spark splits the items into words and weighs their terms over the whole benchmark. The index then
+goes to the documents, so the corpus is scanned and never shuffled. A benchmark too large for one
+index is split into several, at the price of one scan each and with the same result.
 """
 
 import math
@@ -22,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tidevault.llm.arrays import plain_words, ranges, slices
-from tidevault.llm.bm25 import Bm25Index, score_shares
+from tidevault.llm.arrays import offsets_of, plain_words, ranges, slices
+from tidevault.llm.bm25 import Bm25Index, weigh_entries
 from tidevault.llm.columns import readable, spaced_words
 from tidevault.operators.frames import empty_frame, materialize, materialize_counted, union_all
 from tidevault.operators.joins import broadcast_if_few
@@ -99,7 +100,7 @@ def find_leaks(
     a repeated document is reported each time. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
-    schema, shares = from_arrow_schema(_LEAKS), _index_shares(items, max_index_bytes)
+    schema, shares = from_arrow_schema(_LEAKS), _index_shares(items, rules, max_index_bytes)
     found = [empty_frame(docs.sparkSession, schema)]
     for finder in _finders(shares, rules):
         leaks = texts.mapInArrow(finder.scan, schema)
@@ -119,7 +120,7 @@ def without_leaks(
     where the rows are read. Each further one scans the texts beforehand and stores only the digests
     of those that leak, so no task holds two indexes and the corpus is never copied.
     """
-    finders = _finders(_index_shares(items, max_index_bytes), rules)
+    finders = _finders(_index_shares(items, rules, max_index_bytes), rules)
     if (first := next(finders, None)) is None:
         return docs
     text = readable(docs["text"])
@@ -145,18 +146,49 @@ def as_completions(passages: DataFrame) -> DataFrame:
     )
 
 
-def _index_shares(items: DataFrame, max_index_bytes: int) -> list[DataFrame]:
-    """The distinct items, dealt into as many indexes as their size calls for."""
+def _index_shares(items: DataFrame, rules: LeakRules, max_index_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt into as many indexes as their size calls for.
+
+    An item is two consecutive rows, question and answer, with ``item_id``, ``words`` and the
+    ``weights`` that their terms have among all items.
+    """
     parts = [readable(name).alias(name) for name in ("question", "answer")]
     items = materialize(items.select(F.col("item_id").cast("long"), *parts).distinct())
     size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 8)).first()[0]
     count = math.ceil((size or 0) / max_index_bytes)
+    if not count:
+        return []
     share = F.pmod(F.xxhash64(*items.columns), F.lit(count))
-    return [items.where(share == number).orderBy(*items.columns) for number in range(count)]
+    texts = F.posexplode(F.array("question", "answer")).alias("part", "text")
+    entry = (F.col("item") * 2 + F.col("part")).alias("entry")
+    entries = materialize(
+        items.withColumns({"share": share, "item": F.monotonically_increasing_id()})
+        .select("item_id", "share", "item", texts)
+        .select("item_id", "share", entry, _words_of("text").alias("words"))
+    )
+    terms = entries.select("entry", _terms_of("words", rules.term_words).alias("terms"))
+    weighed = materialize(entries.join(weigh_entries(terms), "entry", "left"))
+    shares = (weighed.where(F.col("share") == number).orderBy("entry") for number in range(count))
+    return [each.select("item_id", "words", "weights") for each in shares]
+
+
+def _words_of(text: str) -> Column:
+    """A column's words, split just as those of the documents are."""
+
+    def split(texts: pa.Array) -> pa.Array:
+        words, offsets = plain_words(texts)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), words.cast(pa.string()))
+
+    return F.arrow_udf(split, "array<string>")(text)
+
+
+def _terms_of(words: str, size: int) -> Column:
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - size + 1, F.lit(0)))
+    return F.transform(firsts, lambda _, at: F.array_join(F.slice(words, at + 1, size), " "))
 
 
 def _finders(shares: list[DataFrame], rules: LeakRules) -> Iterator["_LeakFinder"]:
-    """Build one index at a time, passing over those without any word."""
+    """Build one index at a time, passing over those without any term."""
     finders = (_LeakFinder(share.toArrow(), rules) for share in shares)
     return (finder for finder in finders if finder.index is not None)
 
@@ -164,16 +196,14 @@ def _finders(shares: list[DataFrame], rules: LeakRules) -> Iterator["_LeakFinder
 class _LeakFinder:
     """One index with the items behind it, as a task needs them."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules) -> None:
+    def __init__(self, parts: pa.Table, rules: LeakRules) -> None:
         self._rules = rules
-        self._item_ids = items["item_id"].to_pylist()
-        pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist(), strict=True)
-        texts = pa.array([text for pair in pairs for text in pair], pa.string())
-        words, self._part_offsets = plain_words(texts)
-        encoded = words.dictionary_encode()
+        self._item_ids = parts["item_id"].to_pylist()[::2]
+        encoded = parts["words"].combine_chunks().flatten().dictionary_encode()
         self._vocabulary, self._words = encoded.dictionary, encoded.indices.to_numpy()
 
-        lengths = np.diff(self._part_offsets)
+        lengths = pc.list_value_length(parts["words"]).to_numpy()
+        self._part_offsets = offsets_of(lengths)
         sizes = np.maximum(lengths - rules.term_words + 1, 0)
         entries = np.repeat(np.arange(len(sizes)), sizes)
         self.index = None
@@ -181,7 +211,7 @@ class _LeakFinder:
             return
         hashes = _hashes(self._words, ranges(self._part_offsets[:-1], sizes), rules.term_words)
         distinct, grams = np.unique(hashes, return_inverse=True)
-        weights = score_shares(grams, entries)
+        weights = parts["weights"].combine_chunks().flatten().to_numpy()
 
         # No leak scores less than the lightest terms do, taking as few as a leak can show.
         is_lightest = ranges(0, sizes) < rules.fewest_terms(lengths)[entries]
