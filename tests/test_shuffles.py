@@ -1,11 +1,15 @@
 """What loads, builds and scans move between tasks and write. All ids here are made up."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import day, events
 from tests.comparing import plan_of, rows_of
 from tidevault.gold.star import grain_report
 from tidevault.plans.insurer import BOOKINGS, FACT_BOOKINGS, HUB_BOOKING
+from tidevault.sources.lakehouse import Layer
 from tidevault.vault.feeds import event_feed
 from tidevault.vault.rows import vault_rows
 
@@ -34,3 +38,10 @@ def test_a_grain_report_does_not_stack_the_hub_under_its_links(feed):
     report = grain_report(sources, FACT_BOOKINGS)
     assert "Union" not in plan_of(report)
     assert rows_of(report) == [("fact_bookings", 3, 2, 1, 2, 2, True, False)]
+
+
+def test_a_stored_hash_takes_little_more_than_its_sixteen_bytes(spark, lakehouse):
+    table = lakehouse.table(Layer.VAULT, "hashes")
+    count = table.append(spark.range(0, 20_000, 1, 1).select(F.md5(F.hex("id")).alias("hash")))
+    files = Path(table.folder.location).rglob("*.parquet")
+    assert 16 < sum(file.stat().st_size for file in files) / count < 20
