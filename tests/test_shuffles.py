@@ -1,5 +1,6 @@
 """What loads, builds and scans move between tasks and write. All ids here are made up."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from tests.building import day, events
 from tests.comparing import plan_of, rows_of
 from tidevault.gold.star import grain_report
+from tidevault.operators import joins, merge
 from tidevault.plans.insurer import BOOKINGS, FACT_BOOKINGS, HUB_BOOKING
-from tidevault.sources.lakehouse import Layer
+from tidevault.sources import tables
+from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.vault.feeds import event_feed
 from tidevault.vault.rows import vault_rows
 
@@ -45,3 +48,45 @@ def test_a_stored_hash_takes_little_more_than_its_sixteen_bytes(spark, lakehouse
     count = table.append(spark.range(0, 20_000, 1, 1).select(F.md5(F.hex("id")).alias("hash")))
     files = Path(table.folder.location).rglob("*.parquet")
     assert 16 < sum(file.stat().st_size for file in files) / count < 20
+
+
+@pytest.fixture
+def vault(strained_spark):
+    return Lakehouse.scratch(strained_spark)
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The plan of each write to a table."""
+    plans, write = [], tables.write_counted
+
+    def noted(rows, *place, **options):
+        plans.append(plan_of(rows))
+        return write(rows, *place, **options)
+
+    monkeypatch.setattr(tables, "write_counted", noted)
+    return plans
+
+
+def shuffles(plan):
+    """The names of the columns that each shuffle of a plan carries."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_a_batch_of_many_keys_does_not_shuffle_the_table_to_sift_it(vault, writes, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 4)
+    table, batch = vault.table(Layer.VAULT, "numbers"), vault.spark.range(990, 1010)
+    table.append(vault.spark.range(1000))
+    assert merge.insert_new(table, batch, ["id"], sift_by=batch) == (10, 0)
+    assert re.findall(r"(\w+) LeftSemi", writes[-1]) == ["BroadcastHashJoin"]
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 5000), (200, 550)])
+def test_a_sieve_loses_no_key_however_full_it_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", words)
+    sieve, rows = joins.Sieve.of(spark.range(500)), spark.range(5000)
+    passing, failing = rows_of(sieve.passing(rows)), rows_of(sieve.failing(rows))
+    assert passing[:500] == rows_of(spark.range(500))
+    assert len(passing) <= most
+    assert sorted(passing + failing) == rows_of(rows)

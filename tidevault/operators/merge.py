@@ -4,7 +4,8 @@ Incoming rows must be unique per key. Keys are never null; a part that can be go
 within which nulls are equal. Rows that were just reduced by the same key are not shuffled again.
 
 A stream's batch is usually small next to the table. It passes ``sift_by``: its key columns, taken
-before any shuffle so that they are cheap to read. Only stored rows with those keys are then joined.
+before any shuffle so that they are cheap to read. Stored rows are then sifted by those keys where
+they lie, and only the ones that pass are joined.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidevault.operators.frames import materialize_observed
-from tidevault.operators.joins import broadcast_if_few, matching
+from tidevault.operators.joins import Sieve, broadcast_if_few
 from tidevault.sources.tables import PARTITION, WHOLE, Table
 
 # A condition over a stored row and the incoming row with the same key, both given as structs.
@@ -32,7 +33,9 @@ def insert_new(
     """Add the rows whose key the table lacks. Of the stored rows, only the keys are read."""
     base = table.snapshot_or_empty(rows.schema)
     if base.folders:
-        stored = table.read(base) if sift_by is None else matching(table.read(base), sift_by)
+        stored = table.read(base)
+        if sift_by is not None:
+            stored = Sieve.of(sift_by).passing(stored)
         rows = rows.join(stored, list(keys), "left_anti")
     return MergeCounts(table.write(base, rows))
 
@@ -67,7 +70,7 @@ def upsert(
         stored = table.read(base)
     else:
         [touched] = sift_by.agg(F.collect_set(partition)).first()
-        stored = matching(table.read(base, touched), sift_by)
+        stored = Sieve.of(sift_by).passing(table.read(base, touched))
 
     is_update = F.col("is_update")
     is_reported = count_if(F.col("stored"), F.struct(*rows.columns)) if count_if else is_update
