@@ -10,9 +10,10 @@ from tests.building import day, events
 from tests.comparing import plan_of, rows_of
 from tidevault.gold.star import grain_report
 from tidevault.operators import joins, merge
-from tidevault.plans.insurer import BOOKINGS, FACT_BOOKINGS, HUB_BOOKING
+from tidevault.plans.insurer import BOOKINGS, FACT_BOOKINGS, HUB_BOOKING, SAT_BOOKING
 from tidevault.sources import tables
 from tidevault.sources.lakehouse import Lakehouse, Layer
+from tidevault.vault import loading
 from tidevault.vault.feeds import event_feed
 from tidevault.vault.rows import vault_rows
 
@@ -90,3 +91,18 @@ def test_a_sieve_loses_no_key_however_full_it_is(spark, monkeypatch, words, most
     assert passing[:500] == rows_of(spark.range(500))
     assert len(passing) <= most
     assert sorted(passing + failing) == rows_of(rows)
+
+
+@pytest.mark.parametrize("limit", [2, 1])
+def test_corrections_leave_the_rest_of_their_month_unshuffled(
+    vault, feed, writes, monkeypatch, limit
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    for names, amount in (("ABC", 1.0), ("AB", 2.0)):
+        batch = feed(*[{"booking_id": name, "amount": amount} for name in names])
+        counts = loading.load_table(vault, batch, SAT_BOOKING, day(9), incremental=True)
+    assert counts == (0, 2)
+    assert "REBALANCE" not in writes[-1]
+    assert bool(shuffles(writes[-1])) == (limit == 1)
+    stored = vault.read(Layer.VAULT, SAT_BOOKING.table)
+    assert rows_of(stored.select("amount")) == [(1.0,), (2.0,), (2.0,)]

@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidevault.operators.frames import materialize_observed
-from tidevault.operators.joins import Sieve, broadcast_if_few
+from tidevault.operators.joins import Sieve, without
 from tidevault.sources.tables import PARTITION, WHOLE, Table
 
 # A condition over a stored row and the incoming row with the same key, both given as structs.
 type Comparison = Callable[[Column, Column], Column]
 
+# Enough for a task to write large files, though it may have rows for every partition.
+_CHANGES_PER_TASK = 500_000
+
 
 class MergeCounts(NamedTuple):
     inserted: int
@@ -82,10 +85,10 @@ def upsert(
         F.count_if("is_reported"),
         F.collect_set(F.when(is_update, partition)),
     )
-    outdated = broadcast_if_few(changes.where(is_update).select(*keys), replaced)
-    kept = table.read(base, rewritten).join(outdated, list(keys), "left_anti")
-    merged = kept.unionByName(changes.select(*rows.columns)).withColumn(PARTITION, partition)
-    table.write(base, merged, replacing=rewritten)
+    kept = without(table.read(base, rewritten), changes.where(is_update).select(*keys), replaced)
+    added = changes.select(*rows.columns).coalesce(total // _CHANGES_PER_TASK + 1)
+    merged = kept.unionByName(added).withColumn(PARTITION, partition)
+    table.write(base, merged, replacing=rewritten, gather=False)
     return MergeCounts(total - replaced, reported)
 
 

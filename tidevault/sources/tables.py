@@ -131,9 +131,15 @@ class Table:
         rows: DataFrame,
         replacing: Collection[str] = (),
         batch: MicroBatch | None = None,
+        *,
+        gather: bool = True,
     ) -> int:
-        """Add rows to a state, in place of some partitions. Fails if the table has moved on."""
-        written, count = self._write_folders(self.checked(rows, base), base)
+        """Add rows to a state, in place of some partitions. Fails if the table has moved on.
+
+        Turn ``gather`` off for rows that make large files without being shuffled by partition.
+        """
+        rows = self.checked(rows, base)
+        written, count = self._write_folders(_gathered(rows) if gather else rows, base)
         folders = {name: each for name, each in base.folders.items() if name not in replacing}
         folders |= {name: [*folders.get(name, ()), *each] for name, each in written.items()}
         self._switch(base, batch, folders=folders)
@@ -142,7 +148,7 @@ class Table:
     def replace(self, rows: DataFrame, batch: MicroBatch | None = None) -> int:
         """Make the rows, with their schema, the whole table and return their number."""
         base = self.snapshot_or_empty(rows.schema)
-        folders, count = self._write_folders(rows, base)
+        folders, count = self._write_folders(_gathered(rows), base)
         self._switch(base, batch, schema=rows.drop(PARTITION).schema.toNullable(), folders=folders)
         return count
 
@@ -177,8 +183,7 @@ class Table:
         if PARTITION not in rows.columns:
             [count] = write_counted(rows, self.folder.path(name))
             return {WHOLE: [name]} if count else {}, count
-        gathered = rows.hint("rebalance", PARTITION)
-        [count] = write_counted(gathered, self.folder.path(name), partition_by=PARTITION)
+        [count] = write_counted(rows, self.folder.path(name), partition_by=PARTITION)
         parts = self.folder.names_in(name)
         return {part.removeprefix(f"{PARTITION}="): [f"{name}/{part}"] for part in parts}, count
 
@@ -196,3 +201,7 @@ class Table:
         if self.view:
             self.view.point_at(self._query(state))
         return state
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", PARTITION) if PARTITION in rows.columns else rows
