@@ -106,3 +106,18 @@ def test_corrections_leave_the_rest_of_their_month_unshuffled(
     assert bool(shuffles(writes[-1])) == (limit == 1)
     stored = vault.read(Layer.VAULT, SAT_BOOKING.table)
     assert rows_of(stored.select("amount")) == [(1.0,), (2.0,), (2.0,)]
+
+
+def test_a_new_satellite_takes_one_shuffle_without_hashes(vault, feed, writes):
+    history = feed({}, {"amount": 1.0}, {"event_timestamp": day(40)}, {"event_timestamp": None})
+    assert loading.load_table(vault, history, SAT_BOOKING, day(99)) == (3, 0)
+    [moved] = shuffles(writes[-1])
+    assert not moved & {"booking_hash_key", "hash_diff"}
+
+
+def test_a_hot_version_is_reduced_before_it_meets_in_one_task(vault, feed, writes):
+    history = feed(*[{"amount": float(number)} for number in range(40)], {"booking_id": "other"})
+    loading.load_table(vault, history, SAT_BOOKING, day(9))
+    assert re.findall(r"(\w+)partitioning", writes[-1]) == ["hash", "range"]
+    stored = vault.read(Layer.VAULT, SAT_BOOKING.table)
+    assert rows_of(stored.select("amount")) == [(None,), (39.0,)]

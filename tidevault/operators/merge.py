@@ -52,6 +52,7 @@ def upsert(
     replace_if: Comparison,
     count_if: Comparison | None = None,
     sift_by: DataFrame | None = None,
+    gather: bool = True,
 ) -> MergeCounts:
     """Add rows with new keys and replace stored rows where ``replace_if`` holds.
 
@@ -61,10 +62,11 @@ def upsert(
     Args:
         partition: a short name such as a month, never null, that follows from the key columns.
         count_if: narrows which replacements are reported as updates.
+        gather: see ``Table.write``; for the rows that fill an empty table.
     """
     base = table.snapshot_or_empty(rows.schema)
     if not base.folders:
-        return MergeCounts(table.write(base, rows.withColumn(PARTITION, partition)))
+        return MergeCounts(table.write(base, rows.withColumn(PARTITION, partition), gather=gather))
     if WHOLE in base.folders:
         # Rows that were added without a partition must first move to where they are looked for.
         table.write(base, table.read(base, [WHOLE]).withColumn(PARTITION, partition), [WHOLE])

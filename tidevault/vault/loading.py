@@ -95,8 +95,9 @@ def load_table(
 
     A caller who has seen that no id holds a bar turns ``may_collide`` off, which saves a scan.
     """
-    table, rows = lakehouse.table(Layer.VAULT, spec.table), vault_rows(feed, spec, load_time)
-    key = merge_key(feed, spec)
+    table, key = lakehouse.table(Layer.VAULT, spec.table), merge_key(feed, spec)
+    initial = not (table.exists() and table.snapshot().folders)
+    rows = vault_rows(feed, spec, load_time, initial=initial)
     sift_by = feed.rows.withColumns(key).select(*key) if incremental else None
     if isinstance(spec, Link) and spec.collisions:
         _list_collisions(lakehouse, feed, spec, load_time, may_collide)
@@ -110,6 +111,7 @@ def load_table(
         replace_if=_supersedes if incremental else _corrects,
         count_if=_differs,
         sift_by=sift_by,
+        gather=not initial,
     )
 
 
