@@ -121,3 +121,28 @@ def test_a_hot_version_is_reduced_before_it_meets_in_one_task(vault, feed, write
     assert re.findall(r"(\w+)partitioning", writes[-1]) == ["hash", "range"]
     stored = vault.read(Layer.VAULT, SAT_BOOKING.table)
     assert rows_of(stored.select("amount")) == [(None,), (39.0,)]
+
+
+@pytest.fixture
+def merged(monkeypatch):
+    """How many rows the latest load brought to the merge of each table."""
+    counts = {}
+
+    def counted(feed, spec, *arguments, **options):
+        counts[spec] = feed.rows.count()
+        return vault_rows(feed, spec, *arguments, **options)
+
+    monkeypatch.setattr(loading, "vault_rows", counted)
+    return counts
+
+
+def test_a_grown_history_is_merged_only_where_it_differs(vault, feed, merged):
+    first = [{"booking_id": name, "amount": 1.0} for name in "ABCDEF"]
+    later = [{"booking_id": name, "amount": 2.0} for name in "ABG"]
+    taken_back = first[1]
+    loading.load_table(vault, feed(*first), SAT_BOOKING, day(9))
+    history = feed(*first, *later, taken_back)
+    assert loading.load_table(vault, history, SAT_BOOKING, day(9)) == (1, 1)
+    assert merged[SAT_BOOKING] == 6
+    stored = vault.read(Layer.VAULT, SAT_BOOKING.table)
+    assert rows_of(stored.select("amount")) == [(1.0,)] * 5 + [(2.0,)] * 2

@@ -8,13 +8,15 @@ before any shuffle so that they are cheap to read. Stored rows are then sifted b
 they lie, and only the ones that pass are joined.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.operators.frames import materialize_observed
+from tidevault.functions.hashing import fingerprint
+from tidevault.operators.frames import materialize, materialize_observed
 from tidevault.operators.joins import Sieve, without
 from tidevault.sources.tables import PARTITION, WHOLE, Table
 
@@ -94,6 +96,22 @@ def upsert(
     return MergeCounts(total - replaced, reported)
 
 
+def unsettled(
+    rows: DataFrame, stored: DataFrame, key: Mapping[str, Column], content: Mapping[str, Column]
+) -> DataFrame:
+    """All rows of each key that is new or has a row with other content, and of a few more keys.
+
+    This narrows a whole history down to what is worth merging, and shuffles only two 64-bit hashes
+    per row for it. Keys may repeat. ``key`` and ``content`` say how the stored columns of those
+    names follow from the rows.
+    """
+    digests = F.xxhash64(*key).alias("key"), fingerprint([*key, *content], 1).alias("content")
+    offered = rows.withColumns({**key, **content}).select(*digests).distinct()
+    unknown = offered.join(stored.select(*digests).hint("merge"), offered.columns, "left_anti")
+    sieve = Sieve.of_digests(unknown.select("key"), F.xxhash64(*key.values()))
+    return replace(sieve, words=materialize(sieve.words)).passing(rows)
+
+
 def changes_to(
     stored: DataFrame, rows: DataFrame, keys: Sequence[str], replace_if: Comparison
 ) -> DataFrame:

@@ -15,12 +15,13 @@ from tidevault.concurrency import DEFAULT_WORKERS, side_by_side
 from tidevault.functions.times import now
 from tidevault.operators.frames import materialize_counted
 from tidevault.operators.joins import matching
-from tidevault.operators.merge import MergeCounts, insert_new, upsert
-from tidevault.plans.specs import Link, Satellite, VaultTable
+from tidevault.operators.merge import MergeCounts, insert_new, unsettled, upsert
+from tidevault.plans.specs import Hub, Link, Satellite, VaultTable
 from tidevault.sources.lakehouse import Lakehouse, Layer
 from tidevault.vault.feeds import ARRIVAL, Feed, feed_of
 from tidevault.vault.rows import (
     HASH_DIFF,
+    change_hash,
     combination_rows,
     merge_key,
     rejection,
@@ -91,16 +92,22 @@ def load_table(
 
     ``incremental`` is for feeds that hold only new rows, as the batches of a stream do. These are
     small and may come out of order. A later arrival then takes a satellite row even if it changes
-    nothing, or one in between could overwrite it afterwards.
+    nothing, or one in between could overwrite it afterwards. Other feeds mostly repeat what a
+    filled table holds, and are first narrowed down to the keys that bring something else.
 
     A caller who has seen that no id holds a bar turns ``may_collide`` off, which saves a scan.
     """
     table, key = lakehouse.table(Layer.VAULT, spec.table), merge_key(feed, spec)
     initial = not (table.exists() and table.snapshot().folders)
-    rows = vault_rows(feed, spec, load_time, initial=initial)
-    sift_by = feed.rows.withColumns(key).select(*key) if incremental else None
     if isinstance(spec, Link) and spec.collisions:
         _list_collisions(lakehouse, feed, spec, load_time, may_collide)
+    # A hub's merge moves nothing but business keys as it is.
+    narrowed = not (initial or incremental or isinstance(spec, Hub))
+    if narrowed:
+        content = {HASH_DIFF: change_hash(feed, spec)} if isinstance(spec, Satellite) else {}
+        feed = replace(feed, rows=unsettled(feed.rows, table.read(), key, content))
+    rows = vault_rows(feed, spec, load_time, initial=initial)
+    sift_by = feed.rows.withColumns(key).select(*key) if incremental or narrowed else None
     if not isinstance(spec, Satellite):
         return insert_new(table, rows, list(key), sift_by=sift_by)
     return upsert(
