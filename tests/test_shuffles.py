@@ -6,13 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import day, events
+from tests.building import day, events, frame
 from tests.comparing import plan_of, rows_of
 from tidevault.gold.star import grain_report
 from tidevault.operators import joins, merge
+from tidevault.operators.ordered import last_items, scan
 from tidevault.plans.insurer import BOOKINGS, FACT_BOOKINGS, HUB_BOOKING, SAT_BOOKING
 from tidevault.sources import tables
+from tidevault.sources.datasets import Dataset
 from tidevault.sources.lakehouse import Lakehouse, Layer
+from tidevault.streaming.anomalies import watch_bookings
 from tidevault.vault import loading
 from tidevault.vault.feeds import event_feed
 from tidevault.vault.rows import vault_rows
@@ -146,3 +149,33 @@ def test_a_grown_history_is_merged_only_where_it_differs(vault, feed, merged):
     assert merged[SAT_BOOKING] == 6
     stored = vault.read(Layer.VAULT, SAT_BOOKING.table)
     assert rows_of(stored.select("amount")) == [(1.0,)] * 5 + [(2.0,)] * 2
+
+
+def test_rows_take_no_carry_through_the_shuffle_of_a_scan(strained_spark):
+    rows = strained_spark.range(40).select("id", (F.col("id") % 2).alias("key"))
+    items = rows.withColumn("items", F.array("id"))
+    scanned = scan(items, ["key"], ["id"], before=last_items("items", 2))
+    plan = plan_of(scanned)
+    assert "_carry" in plan
+    assert not any("_carry" in moved for moved in shuffles(plan))
+    assert rows_of(scanned.select("id", "before"))[-1] == (39, [35, 37])
+
+
+def test_bookings_are_judged_without_shuffling_their_histories(vault, writes, tmp_path):
+    amounts = {"long": [10.0, 11.0, 12.0, 900.0], "too short": [10.0, 11.0, 900.0]}
+    bookings = [
+        {"booking_id": f"{name} {amount}", "policy_id": name, "amount": amount}
+        | {"transaction_type": "PREMIUM"}
+        for name, series in amounts.items()
+        for amount in series
+    ]
+    data = Dataset(vault.spark, str(tmp_path))
+    events(vault.spark, BOOKINGS, *bookings).write.parquet(data.path(BOOKINGS.event_table))
+    policies = frame(vault.spark, "policy_id string, premium_amount double", [("too short", 10.0)])
+    found = watch_bookings(vault, data.event_stream(BOOKINGS), policies).read()
+    moved = set().union(*[columns for plan in writes for columns in shuffles(plan)])
+    assert not moved & {"own_recent", "peer_recent"}
+    assert rows_of(found.select("booking_id", "anomaly")) == [
+        ("long 900.0", "UNUSUAL_AMOUNT"),
+        ("too short 900.0", "OVER_PREMIUM"),
+    ]

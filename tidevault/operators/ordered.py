@@ -163,15 +163,18 @@ class OrderedGroups:
         slice_id = F.struct(*self.keys, self.hot.slice_number().alias("_number"))
         carries = self._carries(rows.where(is_cut).withColumn("_slice", slice_id), measures)
         window = Window.partitionBy(*self.keys, "_slice._number").orderBy(*self.order)
+        within = {f"_own_{name}": measure.within(window) for name, measure in measures.items()}
         values = {
-            name: measure.finish(measure.combine(measure.within(window), F.col("_carry")[name]))
+            name: measure.finish(measure.combine(F.col(f"_own_{name}"), F.col("_carry")[name]))
             for name, measure in measures.items()
         }
+        # Carries are added after the window, or every row would take a copy through its shuffle.
         return (
             rows.withColumn("_slice", F.when(is_cut, slice_id))
+            .withColumns(within)
             .join(F.broadcast(carries), "_slice", "left")
             .withColumns(values)
-            .drop("_slice", "_carry")
+            .drop("_slice", "_carry", *within)
         )
 
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
