@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.building import day, events, frame
 from tests.comparing import plan_of, rows_of
-from tidevault.gold.star import grain_report
+from tidevault.gold.star import fact_rows, grain_report
 from tidevault.operators import joins, merge
 from tidevault.operators.ordered import last_items, scan
 from tidevault.plans.insurer import BOOKINGS, FACT_BOOKINGS, HUB_BOOKING, SAT_BOOKING
@@ -179,3 +179,11 @@ def test_bookings_are_judged_without_shuffling_their_histories(vault, writes, tm
         ("long 900.0", "UNUSUAL_AMOUNT"),
         ("too short 900.0", "OVER_PREMIUM"),
     ]
+
+
+def test_a_fact_joins_on_packed_keys_and_returns_hex(strained_spark, feed):
+    fact = fact_rows(fact_sources(feed({}, {"policy_id": "unknown"})), FACT_BOOKINGS)
+    assert "unhex(policy_hash_key" in plan_of(fact)
+    [(own, held)] = rows_of(strained_spark.sql("SELECT md5('B'), md5('P')"))
+    keys = fact.select("booking_hash_key", "policy_hash_key")
+    assert rows_of(keys) == [(own, None), (own, held)]
