@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.building import day, events, frame
 from tests.comparing import plan_of, rows_of
+from tidevault.audit.run import JobRun
 from tidevault.gold.star import fact_rows, grain_report
 from tidevault.operators import joins, merge
 from tidevault.operators.ordered import last_items, scan
-from tidevault.plans.insurer import BOOKINGS, FACT_BOOKINGS, HUB_BOOKING, SAT_BOOKING
+from tidevault.plans.insurer import BOOKINGS, FACT_BOOKINGS, HUB_BOOKING, LINK_BOOKING, SAT_BOOKING
 from tidevault.sources import tables
 from tidevault.sources.datasets import Dataset
 from tidevault.sources.lakehouse import Lakehouse, Layer
@@ -187,3 +188,12 @@ def test_a_fact_joins_on_packed_keys_and_returns_hex(strained_spark, feed):
     [(own, held)] = rows_of(strained_spark.sql("SELECT md5('B'), md5('P')"))
     keys = fact.select("booking_hash_key", "policy_hash_key")
     assert rows_of(keys) == [(own, None), (own, held)]
+
+
+def test_a_repeated_load_counts_every_row_but_merges_no_version_again(vault, feed, merged):
+    history = feed({}, {}, {"event_timestamp": None}, {"booking_id": "C", "policy_id": None})
+    for _ in range(2):
+        with JobRun(vault, "load") as run:
+            steps = loading.merge_feeds(run, [history])
+    assert [(step.records_in, step.records_inserted) for step in steps] == [(4, 0)] * 3
+    assert (merged[SAT_BOOKING], merged[LINK_BOOKING]) == (0, 0)
