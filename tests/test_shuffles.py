@@ -197,3 +197,11 @@ def test_a_repeated_load_counts_every_row_but_merges_no_version_again(vault, fee
             steps = loading.merge_feeds(run, [history])
     assert [(step.records_in, step.records_inserted) for step in steps] == [(4, 0)] * 3
     assert (merged[SAT_BOOKING], merged[LINK_BOOKING]) == (0, 0)
+
+
+def test_a_half_loaded_vault_is_completed_by_merging_only_what_it_lacks(vault, feed, merged):
+    loading.load_tables(vault, [feed({})], [HUB_BOOKING, LINK_BOOKING])
+    with JobRun(vault, "load") as run:
+        steps = loading.merge_feeds(run, [feed({}, {"policy_id": "Q", "event_timestamp": day(2)})])
+    assert [step.records_inserted for step in steps] == [0, 2, 1]
+    assert (merged[SAT_BOOKING], merged[LINK_BOOKING]) == (2, 1)
