@@ -1,6 +1,7 @@
 """What loads, builds and scans move between tasks and write. All ids here are made up."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -205,3 +206,13 @@ def test_a_half_loaded_vault_is_completed_by_merging_only_what_it_lacks(vault, f
         steps = loading.merge_feeds(run, [feed({}, {"policy_id": "Q", "event_timestamp": day(2)})])
     assert [step.records_inserted for step in steps] == [0, 2, 1]
     assert (merged[SAT_BOOKING], merged[LINK_BOOKING]) == (2, 1)
+
+
+@pytest.mark.parametrize(("null_safe", "count"), [(False, 1), (True, 2)])
+def test_a_new_link_is_hashed_after_its_shuffle(vault, feed, writes, null_safe, count):
+    link = replace(LINK_BOOKING, null_safe=null_safe)
+    pairs = feed({"booking_id": "B||P", "policy_id": None}, {}, {})
+    assert loading.load_table(vault, pairs, link, day(9)) == (count, 0)
+    [moved] = shuffles(writes[-1])
+    assert link.hash_key not in moved
+    assert rows_of(vault.read(Layer.VAULT, link.table)) == rows_of(vault_rows(pairs, link, day(9)))
