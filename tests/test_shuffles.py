@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tests.building import day, events, frame
 from tests.comparing import plan_of, rows_of
 from tidevault.audit.run import JobRun
-from tidevault.gold.star import fact_rows, grain_report
+from tidevault.gold.star import dimension_rows, fact_rows, grain_report
 from tidevault.operators import joins, merge
 from tidevault.operators.ordered import last_items, scan
 from tidevault.plans.insurer import BOOKINGS, FACT_BOOKINGS, HUB_BOOKING, LINK_BOOKING, SAT_BOOKING
+from tidevault.plans.specs import Dimension
 from tidevault.sources import tables
 from tidevault.sources.datasets import Dataset
 from tidevault.sources.lakehouse import Lakehouse, Layer
@@ -216,3 +217,11 @@ def test_a_new_link_is_hashed_after_its_shuffle(vault, feed, writes, null_safe,
     [moved] = shuffles(writes[-1])
     assert link.hash_key not in moved
     assert rows_of(vault.read(Layer.VAULT, link.table)) == rows_of(vault_rows(pairs, link, day(9)))
+
+
+def test_a_hub_meets_its_satellite_with_its_business_keys_alone(feed):
+    dimension = Dimension("dim_booking", SAT_BOOKING, ("amount",))
+    rows = dimension_rows(fact_sources(feed({"amount": 1.0}, {"amount": 2.0})), dimension)
+    assert {"booking_id"} in shuffles(plan_of(rows))
+    assert len(shuffles(plan_of(rows))) == 2
+    assert rows_of(rows.select("booking_id", "amount")) == [("B", 2.0)]
