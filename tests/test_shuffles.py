@@ -11,6 +11,7 @@ from tests.building import day, events, frame
 from tests.comparing import plan_of, rows_of
 from tidevault.audit.run import JobRun
 from tidevault.gold.star import dimension_rows, fact_rows, grain_report
+from tidevault.jobs.vault import load_vault
 from tidevault.operators import joins, merge
 from tidevault.operators.ordered import last_items, scan
 from tidevault.plans.insurer import BOOKINGS, FACT_BOOKINGS, HUB_BOOKING, LINK_BOOKING, SAT_BOOKING
@@ -225,3 +226,11 @@ def test_a_hub_meets_its_satellite_with_its_business_keys_alone(feed):
     assert {"booking_id"} in shuffles(plan_of(rows))
     assert len(shuffles(plan_of(rows))) == 2
     assert rows_of(rows.select("booking_id", "amount")) == [("B", 2.0)]
+
+
+def test_filling_an_empty_vault_takes_one_shuffle_per_table(vault, feed, writes):
+    with JobRun(vault, "load") as run:
+        steps = load_vault(run, [feed({}, {"policy_id": "Q", "event_timestamp": day(40)})])
+    assert [step.records_inserted for step in steps] == [1, 2, 2]
+    assert [len(shuffles(plan)) for plan in writes] == [1, 1, 1]
+    assert not [name for plan in writes for name in shuffles(plan)[0] if "hash" in name]
