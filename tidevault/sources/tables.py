@@ -199,7 +199,8 @@ class Table:
                 self.folder.publish_text(_POINTER, state.to_json())
         # Also without a change, in case the last writer died between the pointer and the view.
         if self.view:
-            self.view.point_at(self._query(state))
+            with self.view.turn():
+                self.view.point_at(self._query(self.snapshot()))
         return state
 
 

@@ -1,7 +1,9 @@
 """Lasting names in Spark's catalog, by which plain SQL finds a table without this library."""
 
 import hashlib
+import threading
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -11,6 +13,7 @@ from tidevault.functions.text import quoted
 
 # What this process last pointed each view at. Doing so again would list all the table's files.
 _POINTED_AT: dict[str, int] = {}
+_TURNS: dict[str, AbstractContextManager] = {}
 
 
 @dataclass(frozen=True)
@@ -25,6 +28,10 @@ class View:
     def __str__(self) -> str:
         return f"{quoted(self.database)}.{quoted(self.name)}"
 
+    def turn(self) -> AbstractContextManager:
+        """Keeps this process's other writers off the view. Spark doesn't replace one atomically."""
+        return _TURNS.setdefault(str(self), threading.Lock())
+
     def point_at(self, query: str) -> None:
         if not self.spark.catalog.tableExists(str(self)):
             self._create_database()
