@@ -234,3 +234,17 @@ def test_filling_an_empty_vault_takes_one_shuffle_per_table(vault, feed, writes)
     assert [step.records_inserted for step in steps] == [1, 2, 2]
     assert [len(shuffles(plan)) for plan in writes] == [1, 1, 1]
     assert not [name for plan in writes for name in shuffles(plan)[0] if "hash" in name]
+
+
+@pytest.mark.parametrize("as_job", [True, False])
+def test_a_longer_history_is_sorted_in_more_tasks(vault, feed, writes, monkeypatch, as_job):
+    monkeypatch.setattr("tidevault.vault.rows.VERSIONS_PER_TASK", 2, raising=False)
+    history = feed(*[{"event_timestamp": day(n % 7 * 20), "amount": float(n)} for n in range(10)])
+    if as_job:
+        with JobRun(vault, "load") as run:
+            loading.merge_feeds(run, [history])
+    else:
+        loading.load_tables(vault, [history], [SAT_BOOKING])
+    assert re.findall(r"rangepartitioning\(.*, (\d+)\)", "\n".join(writes)) == ["5"]
+    stored = vault.read(Layer.VAULT, SAT_BOOKING.table)
+    assert rows_of(stored.select("amount")) == [(float(n),) for n in range(3, 10)]

@@ -83,6 +83,7 @@ def load_table(
     *,
     incremental: bool = False,
     may_collide: bool = True,
+    row_count: int | None = None,
 ) -> MergeCounts:
     """Merge the feed into one vault table.
 
@@ -96,6 +97,7 @@ def load_table(
     filled table holds, and are first narrowed down to the keys that bring something else.
 
     A caller who has seen that no id holds a bar turns ``may_collide`` off, which saves a scan.
+    One who knows the feed's ``row_count`` saves a new satellite from counting it.
     """
     table, key = lakehouse.table(Layer.VAULT, spec.table), merge_key(feed, spec)
     initial = not (table.exists() and table.snapshot().folders)
@@ -106,7 +108,7 @@ def load_table(
     if narrowed:
         content = {HASH_DIFF: change_hash(feed, spec)} if isinstance(spec, Satellite) else {}
         feed = replace(feed, rows=unsettled(feed.rows, table.read(), key, content))
-    rows = vault_rows(feed, spec, load_time, initial=initial)
+    rows = vault_rows(feed, spec, load_time, initial=initial, row_count=row_count)
     sift_by = feed.rows.withColumns(key).select(*key) if incremental or narrowed else None
     if not isinstance(spec, Satellite):
         return insert_new(table, rows, list(key), sift_by=sift_by)
@@ -134,9 +136,14 @@ def load_recorded(
     """``load_table`` as a step of a job run."""
     target = run.lakehouse.table_name(Layer.VAULT, spec.table)
     with run.step(Layer.VAULT, target, feed.source, topic=feed.topic, entity=spec.table) as step:
-        may_collide = counts is None or counts.barred > 0
         step.records_inserted, step.records_updated = load_table(
-            run.lakehouse, feed, spec, load_time, incremental=incremental, may_collide=may_collide
+            run.lakehouse,
+            feed,
+            spec,
+            load_time,
+            incremental=incremental,
+            may_collide=counts is None or counts.barred > 0,
+            row_count=None if counts is None else counts.rows,
         )
         if counts is not None:
             step.records_in, step.records_rejected = counts.rows, counts.rejected
