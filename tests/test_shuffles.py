@@ -248,3 +248,15 @@ def test_a_longer_history_is_sorted_in_more_tasks(vault, feed, writes, monkeypat
     assert re.findall(r"rangepartitioning\(.*, (\d+)\)", "\n".join(writes)) == ["5"]
     stored = vault.read(Layer.VAULT, SAT_BOOKING.table)
     assert rows_of(stored.select("amount")) == [(float(n),) for n in range(3, 10)]
+
+
+@pytest.mark.parametrize(("first_id", "count"), [("C", 4), ("B||P", 3)])
+def test_a_new_link_moves_arrivals_only_if_keys_can_collide(vault, feed, writes, first_id, count):
+    first = {"booking_id": first_id, "policy_id": None}
+    pairs = feed(first, {}, {}, {"policy_id": ""}, {"policy_id": None})
+    with JobRun(vault, "load") as run:
+        steps = loading.merge_feeds(run, [pairs], load_time=day(9), workers=1)
+    assert steps[-1].records_inserted == count
+    assert (shuffles(writes[-1]) == [{"booking_id", "policy_id"}]) == ("|" not in first_id)
+    stored = vault.read(Layer.VAULT, LINK_BOOKING.table)
+    assert rows_of(stored) == rows_of(vault_rows(pairs, LINK_BOOKING, day(9)))

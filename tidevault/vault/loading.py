@@ -108,7 +108,9 @@ def load_table(
     if narrowed:
         content = {HASH_DIFF: change_hash(feed, spec)} if isinstance(spec, Satellite) else {}
         feed = replace(feed, rows=unsettled(feed.rows, table.read(), key, content))
-    rows = vault_rows(feed, spec, load_time, initial=initial, row_count=row_count)
+    rows = vault_rows(
+        feed, spec, load_time, initial=initial, may_collide=may_collide, row_count=row_count
+    )
     sift_by = feed.rows.withColumns(key).select(*key) if incremental or narrowed else None
     if not isinstance(spec, Satellite):
         return insert_new(table, rows, list(key), sift_by=sift_by)
