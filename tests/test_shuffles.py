@@ -15,7 +15,8 @@ from tidevault.jobs.vault import load_vault
 from tidevault.operators import joins, merge
 from tidevault.operators.ordered import last_items, scan
 from tidevault.plans.insurer import BOOKINGS, FACT_BOOKINGS, HUB_BOOKING, LINK_BOOKING, SAT_BOOKING
-from tidevault.plans.specs import Dimension
+from tidevault.plans.specs import CheckType, Dimension
+from tidevault.quality import rules
 from tidevault.sources import tables
 from tidevault.sources.datasets import Dataset
 from tidevault.sources.lakehouse import Lakehouse, Layer
@@ -260,3 +261,16 @@ def test_a_new_link_moves_arrivals_only_if_keys_can_collide(vault, feed, writes,
     assert (shuffles(writes[-1]) == [{"booking_id", "policy_id"}]) == ("|" not in first_id)
     stored = vault.read(Layer.VAULT, LINK_BOOKING.table)
     assert rows_of(stored) == rows_of(vault_rows(pairs, LINK_BOOKING, day(9)))
+
+
+def test_references_are_checked_as_bytes_and_still_compare_exactly(spark):
+    targets = ["ab", "41", "0abc", "é", "P-1"]
+    orphans = ["AB", "A", "abc", "c3a9", "ab ", "", None]
+    named = {
+        "hub": frame(spark, "id string", [(each,) for each in [*targets, None]]),
+        "link": frame(spark, "id string", [(each,) for each in targets * 2 + orphans]),
+    }
+    subject = rules.Subject(CheckType.REFERENTIAL_INTEGRITY, "link", "id", "hub", "id")
+    counted = rules._count_orphans({0: subject}, {n: rows.coalesce(2) for n, rows in named.items()})
+    assert "unhex(" in plan_of(counted)
+    assert rows_of(counted.select("row_count", "null_count", "violations")) == [(17, 1, 7)]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from tidevault.functions.hashing import as_text
+from tidevault.functions.hashing import as_text, compact_text
 from tidevault.functions.money import sum_where
 from tidevault.operators.frames import local_frame, schema_of, union_all
 from tidevault.plans.specs import CheckType, Link, Rule, Severity
@@ -199,13 +199,14 @@ def _count_orphans(subjects: Mapping[int, Subject], tables: Tables) -> DataFrame
     """Rows whose reference is null or has no target.
 
     References and targets are stacked and counted per value instead of joined, so a hot value
-    leaves each task as one row.
+    leaves each task as one row. Hash keys are moved as bytes.
     """
 
     def values(number: int, table: str, column: str, is_target: bool) -> DataFrame:
         rows = tables[table]
-        picked = rows.select(F.lit(number), as_text(rows.schema[column]), F.lit(is_target))
-        return picked.toDF("number", "value", "is_target")
+        value, is_packed = compact_text(as_text(rows.schema[column]))
+        picked = rows.select(F.lit(number), is_packed, value, F.lit(is_target))
+        return picked.toDF("number", "is_packed", "value", "is_target")
 
     stacked = []
     for number, subject in subjects.items():
@@ -214,7 +215,7 @@ def _count_orphans(subjects: Mapping[int, Subject], tables: Tables) -> DataFrame
     is_null = F.isnull("value")
     return (
         union_all(stacked)
-        .groupBy("number", "value")
+        .groupBy("number", "is_packed", "value")
         .agg(F.count_if(~F.col("is_target")).alias("rows"), F.bool_or("is_target").alias("found"))
         .groupBy("number")
         .agg(
